@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -13,11 +14,16 @@ from gatebook.functions.times import as_column
 
 @dataclass(frozen=True)
 class Period:
-    """The dates from ``first`` through ``last``. It is empty if ``last`` comes before ``first``."""
+    """The dates from ``first`` through ``last``: none if ``last`` comes before ``first``."""
 
     first: date
     last: date
 
+    @classmethod
+    def spanning(cls, dates: Collection[date]) -> Period:
+        """From the earliest through the latest of ``dates``, and empty if there are none."""
+        return cls(min(dates, default=date.max), max(dates, default=date.min))
+
     @classmethod
     def week(cls, first: date) -> Period:
         """Seven dates, starting with ``first``."""
@@ -50,6 +56,10 @@ class Period:
         """The dates that lie in both periods."""
         return Period(max(self.first, other.first), min(self.last, other.last))
 
+    def widened(self, days: int) -> Period:
+        """The period with ``days`` more dates on either side."""
+        return Period(self.first - timedelta(days=days), self.last + timedelta(days=days))
+
     def contains(self, day: Column | str) -> Column:
         """Whether a date column lies in the period."""
         return as_column(day).between(self.first, self.last)
@@ -76,6 +86,17 @@ def date_key(day: Column | str) -> Column:
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def date_of_key(key: Column | str) -> Column:
+    """The date that an integer yyyymmdd stands for."""
+    key = as_column(key)
+    return F.make_date((key / 10_000).cast("int"), (key / 100).cast("int") % 100, key % 100)
+
+
+def year_and_month(day: Column | str) -> list[Column]:
+    """The grouping columns ``year`` and ``month`` of a date."""
+    return [F.year(day).alias("year"), F.month(day).alias("month")]
+
+
 def month_label(year: Column | str, month: Column | str) -> Column:
     """The axis label of the trend charts, with the month unpadded: ``2024-9``."""
     return F.concat_ws("-", year, month)

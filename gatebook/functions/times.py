@@ -54,8 +54,8 @@ def at_hour(date: Column | str, hour: Column | str) -> Column:
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Microseconds from ``start`` to ``end``, negative if the end comes first."""
-    seconds = (as_column(end) - as_column(start)).cast("decimal(18,6)")
-    return (seconds * MICROS_PER_SECOND).cast("long")
+    elapsed = as_column(end) - as_column(start)
+    return F.call_function("div", elapsed, F.expr("INTERVAL '0.000001' SECOND"))
 
 
 def micros_of_day(time: Column | str) -> Column:
@@ -74,8 +74,14 @@ def whole_units(micros: Column | str, unit: int) -> Column:
 
 
 def total_micros(micros: Column | str) -> Column:
-    """Sum durations as decimals: 64 bits would overflow at 2.6 billion hours."""
-    return F.sum(as_column(micros).cast("decimal(18,0)"))
+    """Sum durations to a decimal, since 64 bits would overflow at 2.6 billion hours.
+
+    Seconds and their fractions are summed apart as integers, which is twice as fast as summing
+    decimals. The time of one badge, unless it overlaps, is small enough for a plain ``sum``.
+    """
+    seconds = F.sum(whole_units(micros, MICROS_PER_SECOND))
+    fractions = F.sum(as_column(micros) % MICROS_PER_SECOND)
+    return seconds.cast("decimal(20,0)") * MICROS_PER_SECOND + fractions
 
 
 def hours(micros: Column | str) -> Column:
@@ -83,6 +89,11 @@ def hours(micros: Column | str) -> Column:
     return as_column(micros).cast("double") / float(MICROS_PER_HOUR)
 
 
+def micros_of_hours(day_hours: Column | str) -> Column:
+    """Undo ``hours``. For the hours of one day this is lossless, which keeps ties exact."""
+    return F.rint(as_column(day_hours) * MICROS_PER_HOUR).cast("long")
+
+
 def rounded_hours(micros: Column | str) -> Column:
     """A non-negative duration in hours, to two decimals, with exact halves going up."""
     hundredth = MICROS_PER_HOUR // 100

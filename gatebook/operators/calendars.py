@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatebook.functions.dates import Period, date_key, day_of_week, each_date, is_weekend
-from gatebook.functions.times import date_of
+from gatebook.operators.sessions import swipe_date
 
 # The dates covered by the warehouse's date dimension and by the reports' calendar.
 WAREHOUSE_PERIOD = Period(date(2026, 1, 1), date(2027, 12, 31))
@@ -23,15 +23,13 @@ def dates_in(spark: SparkSession, period: Period) -> DataFrame:
 
 def event_bounds(events: DataFrame) -> DataFrame:
     """One row with the ``first`` and ``last`` date that has a swipe, null without swipes."""
-    return events.agg(
-        date_of(F.min("event_time")).alias("first"), date_of(F.max("event_time")).alias("last")
-    )
+    day = swipe_date(events)
+    return events.agg(F.min(day).alias("first"), F.max(day).alias("last"))
 
 
-def event_period(events: DataFrame) -> Period | None:
-    """The period from the earliest through the latest swipe, if there is any."""
-    first, last = event_bounds(events).first()
-    return None if first is None else Period(first, last)
+def event_period(events: DataFrame) -> Period:
+    """The period from the earliest through the latest swipe, empty without swipes."""
+    return Period.spanning([day for day in event_bounds(events).first() if day is not None])
 
 
 def event_dates(events: DataFrame) -> DataFrame:
@@ -40,12 +38,12 @@ def event_dates(events: DataFrame) -> DataFrame:
 
 
 def dim_date(dates: DataFrame, holidays: DataFrame | None = None) -> DataFrame:
-    """The warehouse's date dimension, with ISO weeks. Without ``holidays`` no date is a holiday."""
+    """The warehouse's date dimension, with ISO weeks. Without ``holidays`` no date is one."""
     if holidays is None:
         dates = dates.withColumn("is_holiday", F.lit(False))
     else:
         marked = holidays.select("date_id", F.lit(True).alias("is_holiday")).distinct()
-        dates = dates.join(F.broadcast(marked), "date_id", "left").fillna({"is_holiday": False})
+        dates = dates.join(marked, "date_id", "left").fillna({"is_holiday": False})
     return dates.select(
         "date_id",
         F.year("date_id").alias("year"),

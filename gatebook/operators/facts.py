@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatebook.functions.dates import Period, date_key
+from gatebook.functions.dates import Period, date_key, year_and_month
 from gatebook.functions.times import date_of, hours, micros_between, rounded_hours, total_micros
 from gatebook.operators.sessions import (
     closed_sessions,
@@ -69,6 +69,11 @@ def no_attendance_rows(dates: DataFrame) -> DataFrame:
     )
 
 
+def is_no_attendance_row() -> Column:
+    """Whether a fact row is one of the ``no_attendance_rows``."""
+    return (F.col("badge_id") == NO_ATTENDANCE) & F.isnull("first_in_time")
+
+
 def day_spans(events: DataFrame, *measures: Column) -> DataFrame:
     """The first IN and last OUT per badge and ``full_date``, with any further ``measures``."""
     return events.groupBy("badge_id", date_of("event_time").alias("full_date")).agg(
@@ -98,10 +103,7 @@ def span_fact(spans: DataFrame) -> DataFrame:
 
 def monthly_fact(sessions: DataFrame, *attributes: str) -> DataFrame:
     """Hours, to two decimals, and sessions per badge, further ``attributes`` and month."""
-    day = date_of("in_time")
-    return sessions.groupBy(
-        "badge_id", *attributes, F.year(day).alias("year"), F.month(day).alias("month")
-    ).agg(
-        rounded_hours(total_micros(session_micros())).alias("total_hours"),
+    return sessions.groupBy("badge_id", *attributes, *year_and_month(date_of("in_time"))).agg(
+        rounded_hours(F.sum(session_micros())).alias("total_hours"),
         F.count("*").alias("session_count"),
     )

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,14 +19,22 @@ class ConstraintViolation(ValueError):
     """Rows break a key or lack a required value."""
 
 
-def require_key(rows: DataFrame, key: Sequence[str], required: Sequence[str] = ()) -> None:
-    """Fail unless ``key`` is unique and neither it nor a ``required`` column is null."""
-    filled = [*key, *required]
-    complete = F.least(F.count("*"), *map(F.count, filled))
-    counts = rows.groupBy(*key).agg(F.count("*").alias("rows"), complete.alias("complete"))
-    examples = counts.where("rows > 1 OR complete = 0").select(*key).take(5)
-    if examples:
-        raise ConstraintViolation(f"{list(key)} must be unique and {filled} not null: {examples}")
+def require_ids(rows: DataFrame, column: str, required: Sequence[str] = ()) -> None:
+    """Fail unless the id ``column`` is unique and neither it nor a ``required`` column is null.
+
+    Each sound row sets its id's bit in a word of 64 ids, and a word must have as many bits as
+    rows. Neighbouring ids are mostly stored together, so up to 64 rows are shuffled as one.
+    """
+    filled = [column, *required]
+    is_whole = reduce(and_, map(F.isnotnull, filled))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(column, 64).cast("int"))
+    words = rows.groupBy((F.shiftright(column, 6) * 64).alias("first_id")).agg(
+        (F.count("*") - F.bit_count(F.bit_or(F.when(is_whole, bit).otherwise(0)))).alias("faults")
+    )
+    faults, first_id = words.where("faults > 0").agg(F.sum("faults"), F.min("first_id")).first()
+    if faults:
+        hint = "" if first_id is None else f", first among the 64 ids from {first_id}"
+        raise ConstraintViolation(f"{faults} rows repeat a {column} or lack one of {filled}{hint}")
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -53,6 +63,19 @@ def repeated_keys(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame
     )
 
 
+def key_health(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row: the ``row_count``, the ``distinct_keys``, and how many are ``repeated_keys``."""
+    return (
+        rows.groupBy(*key)
+        .count()
+        .agg(
+            F.zeroifnull(F.sum("count")).alias("row_count"),
+            F.count("*").alias("distinct_keys"),
+            F.count_if(F.col("count") > 1).alias("repeated_keys"),
+        )
+    )
+
+
 def highest_id(rows: DataFrame, column: str) -> int:
     """The id that new ids must exceed: the greatest one in use, or 0."""
     return rows.agg(F.max(column)).first()[0] or 0

@@ -14,7 +14,7 @@ from gatebook.functions.times import (
     minute_of_day,
     whole_units,
 )
-from gatebook.operators.people import STUDENT_ROLE, TEACHER_ROLE
+from gatebook.operators.people import STUDENT_ROLE, TEACHER_ROLE, with_role
 
 
 def _next_full_hour(time: str) -> Column:
@@ -27,23 +27,23 @@ def _inside(role: str) -> Column:
     return F.sum(F.when(F.col("role") == role, F.col("badges")))
 
 
-def inside_each_hour(pieces: DataFrame, dates: DataFrame) -> DataFrame:
-    """Students and teachers inside at each full hour of ``dates``, from pieces with a ``role``.
+def inside_each_hour(pieces: DataFrame, people: DataFrame, dates: DataFrame) -> DataFrame:
+    """Students and teachers inside at each full hour of ``dates``, by the roles in ``people``.
 
-    Pieces that span the same full hours are counted together before they are spread over them.
+    At most 24 of a badge's pieces per date hold a full hour, so no badge is heavy in the join.
+    Pieces that hold the same hours are counted together before they are spread over them.
     """
-    spans = (
-        pieces.groupBy(
-            "date_id",
-            "role",
-            _next_full_hour("effective_in").alias("first_hour"),
-            (_next_full_hour("effective_out") - 1).alias("last_hour"),
-        )
-        .agg(F.count("*").alias("badges"))
-    )
-    covered = F.when(F.col("first_hour") <= F.col("last_hour"), F.sequence("first_hour", "last_hour"))
+    spans = pieces.select(
+        "badge_id",
+        "date_id",
+        _next_full_hour("effective_in").alias("first_hour"),
+        (_next_full_hour("effective_out") - 1).alias("last_hour"),
+    ).where("first_hour <= last_hour")
     counts = (
-        spans.withColumn("hour", F.explode(covered))
+        with_role(spans, people)
+        .groupBy("date_id", "role", "first_hour", "last_hour")
+        .agg(F.count("*").alias("badges"))
+        .withColumn("hour", F.explode(F.sequence("first_hour", "last_hour")))
         .groupBy("date_id", "hour")
         .agg(_inside(STUDENT_ROLE).alias("students"), _inside(TEACHER_ROLE).alias("teachers"))
     )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatebook.functions.times import hours
+from gatebook.functions.times import hours, total_micros
 from gatebook.operators.people import one_per_badge
 
 TOP_PLACES = 10
@@ -32,14 +32,19 @@ def ranked(
     return rows.orderBy(*order).limit(places).select(place.alias("place"), "*")
 
 
-def totals_by(badge_totals: DataFrame, dimension: DataFrame, groups: Sequence[str]) -> DataFrame:
+def badge_totals(rows: DataFrame, *groups: Column) -> DataFrame:
+    """Sum ``micros`` per badge and ``groups``, so that no badge is heavy in a join that follows."""
+    return rows.groupBy("badge_id", *groups).agg(F.sum("micros").alias("micros"))
+
+
+def totals_by(per_badge: DataFrame, dimension: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Sum the ``micros`` of a dimension's badges by ``groups``, columns of either input."""
-    known = badge_totals.join(one_per_badge(dimension), "badge_id")
-    return known.groupBy(*groups).agg(F.sum("micros").alias("micros"))
+    known = per_badge.join(one_per_badge(dimension), "badge_id")
+    return known.groupBy(*groups).agg(total_micros("micros").alias("micros"))
 
 
 def rank_people(
-    badge_totals: DataFrame,
+    per_badge: DataFrame,
     dimension: DataFrame,
     labels: Sequence[str],
     places: int,
@@ -49,6 +54,6 @@ def rank_people(
 
     People with equal ``labels`` merge, so include ``badge_id`` to keep namesakes apart.
     """
-    totals = totals_by(badge_totals, dimension, labels)
+    totals = totals_by(per_badge, dimension, labels)
     best = ranked(totals, "micros", labels, places, lowest)
     return best.select("place", *labels, hours("micros").alias("total_hours"))

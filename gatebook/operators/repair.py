@@ -1,49 +1,55 @@
 """Working out what new swipes change, without pairing a badge's whole history again.
 
-A new swipe alters nothing before its own date, unless the badge's swipe before that date is an IN:
-that IN may gain or lose its OUT. So each badge is redone from one date on, its ``from_date``.
+A new swipe can only make or break sessions with its two neighbours. Counted in the dates on which
+its badge swipes, it therefore alters the fact from the date before through the date after. To
+redo those, the swipes of one more such date on either side are enough.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatebook.functions.times import date_of
-from gatebook.operators.sessions import SWIPE_COLUMNS, is_in, ordered_swipe
-from gatebook.operators.skew import salted_join
+from gatebook.functions.dates import each_date
+from gatebook.operators.sessions import SWIPE_COLUMNS, swipe_date
 
+BADGE_DAY = ["badge_id", "date_id"]
 
-def reach_of(*swipes: DataFrame) -> DataFrame:
-    """Each badge of the given swipes, with the date of its earliest one as ``from_date``."""
-    together = swipes[0].select("badge_id", "event_time")
-    for more in swipes[1:]:
-        together = together.union(more.select("badge_id", "event_time"))
-    return together.groupBy("badge_id").agg(date_of(F.min("event_time")).alias("from_date"))
 
+def days_around(events: DataFrame, is_new: Column) -> DataFrame:
+    """The badge days whose swipes must be paired again because of those that are ``is_new``.
 
-def open_ins_before(events: DataFrame, reach: DataFrame) -> DataFrame:
-    """Each badge's last swipe before its ``from_date``, if that is an IN."""
-    earlier = salted_join(events, reach, ["badge_id"], "event_id").where(
-        date_of("event_time") < F.col("from_date")
+    The badge's fact may have changed from ``date_id`` through ``stale_until``, unless that is null.
+    The window has one row per date, so it is never larger than the calendar.
+    """
+    days = (
+        events.groupBy("badge_id", swipe_date(events).alias("date_id"))
+        .agg(F.bool_or(is_new).alias("has_new"))
+        .join(events.where(is_new).select("badge_id").distinct(), "badge_id", "left_semi")
     )
-    latest = earlier.groupBy("badge_id").agg(F.max(ordered_swipe()).alias("swipe"))
-    return latest.select("badge_id", "swipe.*").where(is_in()).select(*SWIPE_COLUMNS)
+    by_date = Window.partitionBy("badge_id").orderBy("date_id")
 
+    def new_within(first: int, last: int) -> Column:
+        return F.bool_or("has_new").over(by_date.rowsBetween(first, last))
 
-def swipes_to_pair(events: DataFrame, reach: DataFrame, open_ins: DataFrame) -> DataFrame:
-    """The swipes within ``reach`` and the ``open_ins`` whose sessions may run into it."""
-    reached = salted_join(events, reach, ["badge_id"], "event_id").where(
-        date_of("event_time") >= F.col("from_date")
-    )
-    return reached.select(*SWIPE_COLUMNS).union(open_ins.select(*SWIPE_COLUMNS))
+    eve_of_next = F.when(new_within(0, 1), F.date_sub(F.lead("date_id").over(by_date), 1))
+    stale_until = F.coalesce(eve_of_next, F.when(new_within(-1, 0), F.col("date_id")))
+    marked = days.withColumns({"stale_until": stale_until, "is_needed": new_within(-2, 2)})
+    return marked.where("is_needed").select(*BADGE_DAY, "stale_until")
+
+
+def swipes_on(events: DataFrame, days: DataFrame) -> DataFrame:
+    """The swipes of the given badge days."""
+    dated = events.withColumn("date_id", swipe_date(events))
+    return dated.join(days, BADGE_DAY, "left_semi").select(*SWIPE_COLUMNS)
 
 
-def fact_within(fact: DataFrame, reach: DataFrame) -> DataFrame:
-    """The daily fact rows of the badges in ``reach``, from their ``from_date`` on."""
-    return fact.join(reach, "badge_id").where("date_id >= from_date").select(*fact.columns)
+def stale_part(fact: DataFrame, days: DataFrame) -> DataFrame:
+    """The rows of a daily fact that ``days_around`` marks as possibly changed."""
+    stale = days.select("badge_id", each_date("date_id", "stale_until").alias("date_id"))
+    return fact.join(stale, BADGE_DAY, "left_semi")
 
 
 def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -44,6 +44,11 @@ def ordered_swipe() -> Column:
     return F.struct(*SWIPE_ORDER, "event_type")
 
 
+def swipe_date(events: DataFrame) -> Column:
+    """The date of a swipe: the partition column if there is one, so that filters skip folders."""
+    return F.col("event_date") if "event_date" in events.columns else date_of("event_time")
+
+
 def session_micros() -> Column:
     """The length of a session."""
     return micros_between("in_time", "out_time")
@@ -59,12 +64,15 @@ def pair_swipes(events: DataFrame) -> DataFrame:
     return with_next(events, ["badge_id"], SWIPE_ORDER, ["event_id", "event_time", "event_type"])
 
 
-def swipes_around(events: DataFrame, period: Period) -> DataFrame:
+def swipes_around(events: DataFrame, period: Period, max_stay_days: int | None = None) -> DataFrame:
     """The swipes that decide attendance in ``period``, so that a short reload pairs few rows.
 
-    These are the period's own swipes and each badge's nearest swipe on either side of it.
+    These are the period's own swipes and each badge's nearest swipe on either side of it. Those
+    are sought in the whole history, unless no session is known to outlast ``max_stay_days``.
     """
-    day = date_of("event_time")
+    day = swipe_date(events)
+    if max_stay_days is not None:
+        events = events.where(period.widened(max_stay_days).contains(day))
     inside = events.where(period.contains(day)).select(*SWIPE_COLUMNS)
     nearest = (
         events.where(~period.contains(day))

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatebook.functions.times import total_micros
 from gatebook.operators.people import teacher_directory, with_role
 from gatebook.operators.ranking import rank_order, totals_by
 
@@ -17,13 +18,13 @@ LEADING_NAMES = 5
 
 def monthly_totals(badge_months: DataFrame) -> DataFrame:
     """The time of all badges per month."""
-    return badge_months.groupBy(*MONTH).agg(F.sum("micros").alias("micros"))
+    return badge_months.groupBy(*MONTH).agg(total_micros("micros").alias("micros"))
 
 
-def role_totals(badge_totals: DataFrame, teachers: DataFrame) -> DataFrame:
+def role_totals(per_badge: DataFrame, teachers: DataFrame) -> DataFrame:
     """The time per ``role``. Every badge counts on exactly one side."""
-    known = with_role(badge_totals, teacher_directory(teachers))
-    return known.groupBy("role").agg(F.sum("micros").alias("micros"))
+    known = with_role(per_badge, teacher_directory(teachers))
+    return known.groupBy("role").agg(total_micros("micros").alias("micros"))
 
 
 def months_of_leaders(

@@ -4,26 +4,41 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatebook.operators.facts import span_fact
+from gatebook.operators.calendars import REPORT_PERIOD
+from gatebook.operators.facts import day_spans, monthly_fact, span_fact
 from gatebook.operators.keys import with_ids
-from gatebook.reports.datasets import log_months, log_spans
+from gatebook.operators.sessions import loose_sessions, pair_swipes
+from gatebook.operators.validation import readable_swipes
+from gatebook.sources.inputs import read_input
 from gatebook.sources.warehouse import MONTHLY_FACT, SPAN_FACT, Warehouse
 
 
+def rebuild_span_fact(warehouse: Warehouse, log: DataFrame) -> None:
+    """Replace the span fact with the log's days that lie in the reports' calendar."""
+    spans = day_spans(readable_swipes(log, REPORT_PERIOD))
+    warehouse.table(SPAN_FACT).replace_all(span_fact(spans))
+
+
+def rebuild_monthly_fact(warehouse: Warehouse, log: DataFrame) -> None:
+    """Replace the monthly fact. The same log always gives the same ``fact_id`` values."""
+    sessions = loose_sessions(pair_swipes(readable_swipes(log)), "person_type")
+    months = monthly_fact(sessions, "person_type")
+    warehouse.table(MONTHLY_FACT).replace_all(with_ids(months, "fact_id", MONTHLY_FACT.key))
+
+
 def span_fact_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the span fact: each badge's time from first IN to last OUT of a calendar date."""
-    table = Warehouse(spark, warehouse_dir).table(SPAN_FACT)
-    table.replace_all(span_fact(log_spans(spark, data_dir)))
-    return table.read()
+    warehouse = Warehouse(spark, warehouse_dir)
+    rebuild_span_fact(warehouse, read_input(spark, data_dir, "swipe_log"))
+    return warehouse.table(SPAN_FACT).read()
 
 
 def monthly_fact_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the monthly fact: hours and sessions per badge and month, any swipe ending an IN."""
-    table = Warehouse(spark, warehouse_dir).table(MONTHLY_FACT)
-    key = ["badge_id", "person_type", "year", "month"]
-    table.replace_all(with_ids(log_months(spark, data_dir), "fact_id", key))
-    return table.read()
+    warehouse = Warehouse(spark, warehouse_dir)
+    rebuild_monthly_fact(warehouse, read_input(spark, data_dir, "swipe_log"))
+    return warehouse.table(MONTHLY_FACT).read()

@@ -1,44 +1,64 @@
-"""Jobs that chain several loads. A stage starts only once the one before it has committed."""
+"""Jobs that chain several loads. A stage starts only once the one before it has committed.
+
+Every stage can be repeated. Started again under its ``run_id``, a job skips those it finished.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatebook.functions.times import MICROS_PER_HOUR
+from gatebook.functions.times import hours, micros_of_hours, total_micros
 from gatebook.operators.calendars import WAREHOUSE_PERIOD
-from gatebook.operators.keys import require_key
-from gatebook.operators.ranking import TOP_PLACES, rank_people
-from gatebook.plans.daily_fact import backfill, dates_since
-from gatebook.plans.dimensions import store_dates, store_people
+from gatebook.operators.facts import span_micros
+from gatebook.operators.keys import require_ids
+from gatebook.operators.ranking import TOP_PLACES, badge_totals, rank_people
+from gatebook.operators.trends import MONTH
+from gatebook.plans.analysis_facts import rebuild_monthly_fact, rebuild_span_fact
+from gatebook.plans.daily_fact import Backfill
+from gatebook.plans.dimensions import store_calendar, store_dates, store_people
 from gatebook.plans.events import append_visits, store_events
-from gatebook.reports.datasets import badge_totals
-from gatebook.sources.inputs import read_input, read_input_with_origin
-from gatebook.sources.warehouse import DAILY_FACT, EVENTS, STUDENTS, Warehouse
+from gatebook.session import run_together
+from gatebook.sources.inputs import read_input, read_input_with_origin, read_people
+from gatebook.sources.warehouse import (
+    DAILY_FACT,
+    DIM_CALENDAR,
+    EVENTS,
+    MONTHLY_FACT,
+    SPAN_FACT,
+    STUDENTS,
+    Warehouse,
+)
 
 
 def build_warehouse(warehouse: Warehouse, data_dir: str, run_id: str | None = None) -> None:
-    """Load the dimensions, the swipes and the daily fact from a data folder.
-
-    Every stage can be repeated. Started again under its ``run_id``, a build skips those it did.
-    """
-    students, teachers, holidays, events = (
-        read_input(warehouse.spark, data_dir, name)
-        for name in ("students", "teachers", "holidays", "badge_events")
-    )
-
-    def load_dimensions() -> None:
-        store_dates(warehouse, holidays)
-        store_people(warehouse, students, teachers)
+    """Load the dimensions, the swipes and the daily fact from a data folder."""
+    spark = warehouse.spark
+    events = read_input(spark, data_dir, "badge_events")
+    dates = partial(store_dates, warehouse, read_input(spark, data_dir, "holidays"))
+    people = partial(store_people, warehouse, *read_people(spark, data_dir))
 
     def load_events() -> None:
-        require_key(events, ["event_id"], required=["badge_id", "event_time"])
+        require_ids(events, "event_id", required=["badge_id", "event_time"])
         store_events(warehouse, events)
 
-    warehouse.once(run_id, "dimensions", load_dimensions)
+    warehouse.once(run_id, "dimensions", partial(run_together, spark, dates, people))
     warehouse.once(run_id, "events", load_events)
-    stored = warehouse.table(EVENTS).read()
-    backfill(warehouse, stored, dates_since(warehouse, stored, WAREHOUSE_PERIOD.first), run_id=run_id)
+    Backfill(warehouse, warehouse.table(EVENTS).read(), run_id).daily(WAREHOUSE_PERIOD.first)
+
+
+def build_analysis_tables(warehouse: Warehouse, data_dir: str, run_id: str | None = None) -> None:
+    """Load the people, the reports' calendar and the two facts of the swipe log."""
+    spark = warehouse.spark
+    log = read_input(spark, data_dir, "swipe_log")
+    calendar = partial(store_calendar, warehouse)
+    people = partial(store_people, warehouse, *read_people(spark, data_dir))
+    spans = partial(rebuild_span_fact, warehouse, log)
+    months = partial(rebuild_monthly_fact, warehouse, log)
+    warehouse.once(run_id, "analysis_dimensions", partial(run_together, spark, calendar, people))
+    warehouse.once(run_id, "analysis_facts", partial(run_together, spark, spans, months))
 
 
 def warehouse_run(
@@ -47,19 +67,47 @@ def warehouse_run(
     """Build the whole warehouse, then report from it the ten student names with the most hours."""
     warehouse = Warehouse(spark, warehouse_dir)
     build_warehouse(warehouse, data_dir, run_id)
-    # A day's hours convert back to whole microseconds without loss, which keeps ties exact.
-    micros = F.rint(F.col("total_hours") * MICROS_PER_HOUR).cast("long")
-    totals = badge_totals(warehouse.table(DAILY_FACT).read().withColumn("micros", micros))
-    best = rank_people(totals, warehouse.table(STUDENTS).read(), ["name"], TOP_PLACES)
+    fact = warehouse.table(DAILY_FACT).read().withColumn("micros", micros_of_hours("total_hours"))
+    best = rank_people(badge_totals(fact), warehouse.table(STUDENTS).read(), ["name"], TOP_PLACES)
     return best.withColumnRenamed("name", "student_name")
 
 
+def analysis_run(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Store all that the log's reports need, and return both facts' control totals per month.
+
+    From then on the rankings and trends can be given the warehouse as their data folder.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    build_analysis_tables(warehouse, data_dir, run_id)
+    spans = (
+        warehouse.table(SPAN_FACT)
+        .read()
+        .join(warehouse.table(DIM_CALENDAR).read(), "date_id")
+        .groupBy(*MONTH)
+        .agg(
+            F.count("*").alias("badge_days"),
+            hours(total_micros(span_micros())).alias("span_hours"),
+        )
+    )
+    months = (
+        warehouse.table(MONTHLY_FACT)
+        .read()
+        .groupBy(*MONTH)
+        .agg(
+            F.sum("session_count").alias("sessions"),
+            F.sum(F.col("total_hours").cast("decimal(18,2)")).cast("double").alias("session_hours"),
+        )
+    )
+    return spans.join(months, MONTH, "full").fillna(0, ["badge_days", "sessions"])
+
+
 def source_to_daily_fact(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Store the visits as swipes, then build the daily fact from the stored swipes and return it."""
+    """Store the visits as swipes, then build the daily fact from the stored swipes."""
     warehouse = Warehouse(spark, warehouse_dir)
     append_visits(warehouse, read_input_with_origin(spark, data_dir, "visits"))
-    stored = warehouse.table(EVENTS).read()
-    backfill(warehouse, stored, dates_since(warehouse, stored), run_id=run_id)
+    Backfill(warehouse, warehouse.table(EVENTS).read(), run_id).daily()
     return warehouse.table(DAILY_FACT).read()

@@ -6,8 +6,9 @@ dates, even by none, and touches no other date.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date, timedelta
+from enum import Enum
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,8 @@ from gatebook.functions.dates import Period
 from gatebook.operators.calendars import WAREHOUSE_PERIOD, dates_in, dim_date, event_period
 from gatebook.operators.facts import daily_fact, no_attendance_rows, weekly_fact
 from gatebook.operators.sessions import pair_swipes, swipes_around
-from gatebook.sources.inputs import read_input
+from gatebook.sources.inputs import read_dated_events
+from gatebook.sources.scratch import Scratch
 from gatebook.sources.warehouse import DAILY_FACT, DIM_DATE, Warehouse
 
 # Weeks run from Sunday to Saturday, and this is the warehouse's first Sunday.
@@ -26,13 +28,13 @@ FIRST_WEEK = date(2026, 1, 4)
 STEP_DAYS = 26 * 7
 MAX_STEPS = 16
 
-Reload = Callable[[Warehouse, DataFrame, Period], None]
 
+class Rule(Enum):
+    """How a run counts hours. See ``gatebook.operators.facts``."""
 
-def reload_daily(warehouse: Warehouse, events: DataFrame, period: Period) -> None:
-    """Replace the period's dates with the hours of complete sessions."""
-    fact = daily_fact(pair_swipes(swipes_around(events, period)), period)
-    warehouse.table(DAILY_FACT).replace_partitions(fact, period.dates())
+    DAILY = "daily"
+    WEEKLY = "weekly"
+    LEGACY_WEEKLY = "legacy_weekly"
 
 
 def _dimension_dates(warehouse: Warehouse, period: Period) -> DataFrame:
@@ -43,50 +45,80 @@ def _dimension_dates(warehouse: Warehouse, period: Period) -> DataFrame:
     return dimension.select("date_id").where(period.contains("date_id"))
 
 
-def reload_weekly(
-    warehouse: Warehouse, events: DataFrame, period: Period, legacy: bool = False
-) -> None:
-    """Replace the period's dates by the weekly rule, marking those on which nobody attended."""
-    table = warehouse.table(DAILY_FACT)
+def reload(warehouse: Warehouse, swipes: DataFrame, period: Period, rule: Rule) -> None:
+    """Replace the period's dates, from all swipes or from just the ``swipes_around`` it.
+
+    The weekly rules cover the dates of the date dimension and mark those on which nobody attended.
+    """
+    table, paired = warehouse.table(DAILY_FACT), pair_swipes(swipes)
+    if rule is Rule.DAILY:
+        table.replace_partitions(daily_fact(paired, period), period.dates())
+        return
     dates = _dimension_dates(warehouse, period)
-    fact = weekly_fact(pair_swipes(swipes_around(events, period)), period, legacy)
-    known = fact.join(F.broadcast(dates), "date_id", "left_semi")
-    attended = table.replace_partitions(known, period.dates())
+    fact = weekly_fact(paired, period, legacy=rule is Rule.LEGACY_WEEKLY)
+    attended = table.replace_partitions(fact.join(dates, "date_id", "left_semi"), period.dates())
     quiet = [day for day in period.dates() if str(day) not in attended]
     if quiet:
         markers = no_attendance_rows(dates.where(F.col("date_id").isin(quiet)))
         table.replace_partitions(markers, quiet)
 
 
-def backfill(
-    warehouse: Warehouse,
-    events: DataFrame,
-    period: Period,
-    reload: Reload = reload_daily,
-    run_id: str | None = None,
-    step_days: int = STEP_DAYS,
-) -> None:
-    """Reload a long period in steps. Started again under its ``run_id``, it skips those done."""
-    days = step_days * (len(period) // (step_days * MAX_STEPS) + 1)
-    for step in period.split(days):
-        name = f"fact_{step.first}_{step.last}"
-        warehouse.once(run_id, name, partial(reload, warehouse, events, step))
-
-
-def dates_since(warehouse: Warehouse, events: DataFrame, first: date | None = None) -> Period:
-    """From ``first``, or the beginning, through the last date with a swipe or a stored fact row."""
-    swiped = event_period(events)
-    known = [date.fromisoformat(day) for day in warehouse.table(DAILY_FACT).partitions()]
-    known += [swiped.first, swiped.last] if swiped else []
-    return Period(first or min(known, default=date.max), max(known, default=date.min))
+class Backfill:
+    """Catches up on many runs at once. Started again under its ``run_id``, it skips the steps done.
 
+    The result does not depend on ``step_days``. Shorter steps lose less work when the application
+    is stopped, but each of them looks through the rest of the history for open sessions.
+    """
 
-def whole_weeks(events: DataFrame, first_week: date) -> Period:
-    """The weeks from ``first_week`` through that of the last swipe, within the date dimension."""
-    swiped = event_period(events)
-    last = min(swiped.last, WAREHOUSE_PERIOD.last) if swiped else date.min
-    weeks = max((last - first_week).days // 7 + 1, 0)
-    return Period(first_week, first_week + timedelta(days=7 * weeks - 1)).overlap(WAREHOUSE_PERIOD)
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        events: DataFrame,
+        run_id: str | None = None,
+        step_days: int = STEP_DAYS,
+    ) -> None:
+        self.warehouse = warehouse
+        self.events = events
+        self.run_id = run_id
+        self.step_days = step_days
+        self.swiped = event_period(events)
+
+    def daily(self, first: date | None = None, last: date | None = None) -> None:
+        """Do the daily runs. An open end reaches to the furthest date with a swipe or fact row."""
+        known = [date.fromisoformat(day) for day in self.warehouse.table(DAILY_FACT).partitions()]
+        if self.swiped:
+            known += [self.swiped.first, self.swiped.last]
+        everything = Period.spanning(known)
+        self._in_steps(Period(first or everything.first, last or everything.last), Rule.DAILY)
+
+    def weekly(self, first_week: date, rule: Rule = Rule.WEEKLY) -> None:
+        """Do the weekly runs through the last swipe's week, as far as the date dimension goes."""
+        weeks = max((self.swiped.last - first_week).days // 7 + 1, 0)
+        days = min(7 * weeks, len(Period(first_week, self._end_of_dimension())))
+        self._in_steps(Period(first_week, first_week + timedelta(days=days - 1)), rule)
+
+    def _end_of_dimension(self) -> date:
+        stored = self.warehouse.table(DIM_DATE)
+        if stored.is_new():
+            return WAREHOUSE_PERIOD.last
+        return stored.read().agg(F.max("date_id")).first()[0] or date.min
+
+    def _in_steps(self, period: Period, rule: Rule) -> None:
+        days = self.step_days * (len(period) // (self.step_days * MAX_STEPS) + 1)
+        for step in period.split(days):
+            # Narrowing the swipes takes a pass of its own, which pays off only if it drops most.
+            holds_most = 2 * len(step.overlap(self.swiped)) > len(self.swiped)
+            swipes = self.events if holds_most else swipes_around(self.events, step)
+            action = partial(reload, self.warehouse, swipes, step, rule)
+            self.warehouse.once(self.run_id, f"{rule.value}_{step.first}_{step.last}", action)
+
+
+def _run(
+    warehouse: Warehouse, data_dir: str, period: Period, rule: Rule, max_stay_days: int | None
+) -> DataFrame:
+    events = read_dated_events(warehouse.spark, data_dir)
+    reload(warehouse, swipes_around(events, period, max_stay_days), period, rule)
+    return warehouse.table(DAILY_FACT).read(period.dates())
 
 
 def daily_fact_load(
@@ -94,11 +126,27 @@ def daily_fact_load(
     data_dir: str,
     warehouse_dir: str | None = None,
     run_date: date = date(2026, 3, 17),
+    max_stay_days: int | None = None,
 ) -> DataFrame:
-    """The daily run: reload one date of the fact from complete sessions, and return its rows."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    reload_daily(warehouse, read_input(spark, data_dir, "badge_events"), Period(run_date, run_date))
-    return warehouse.table(DAILY_FACT).read([run_date])
+    """The daily run: reload one date of the fact from complete sessions, and return its rows.
+
+    Sessions of any length count. A site that rules out stays of more than ``max_stay_days`` can
+    say so, and the run then reads only the dates that near.
+    """
+    day = Period(run_date, run_date)
+    return _run(Warehouse(spark, warehouse_dir), data_dir, day, Rule.DAILY, max_stay_days)
+
+
+def weekly_fact_load(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    week_start: date = date(2026, 3, 15),
+    max_stay_days: int | None = None,
+) -> DataFrame:
+    """The weekly run: reload seven dates, closing open INs at midnight, and return their rows."""
+    week = Period.week(week_start)
+    return _run(Warehouse(spark, warehouse_dir), data_dir, week, Rule.WEEKLY, max_stay_days)
 
 
 def daily_fact_backfill(
@@ -108,48 +156,38 @@ def daily_fact_backfill(
     first: date = WAREHOUSE_PERIOD.first,
     last: date | None = None,
     run_id: str | None = None,
+    step_days: int = STEP_DAYS,
 ) -> DataFrame:
     """Catch up on the daily runs from ``first`` on, many dates per job, and return the fact."""
     warehouse = Warehouse(spark, warehouse_dir)
-    events = read_input(spark, data_dir, "badge_events")
-    period = Period(first, last) if last else dates_since(warehouse, events, first)
-    backfill(warehouse, events, period, run_id=run_id)
+    Backfill(warehouse, read_dated_events(spark, data_dir), run_id, step_days).daily(first, last)
     return warehouse.table(DAILY_FACT).read()
 
 
-def weekly_fact_load(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    week_start: date = date(2026, 3, 15),
-) -> DataFrame:
-    """The weekly run: reload seven dates, closing open INs at midnight, and return their rows."""
-    warehouse, week = Warehouse(spark, warehouse_dir), Period.week(week_start)
-    reload_weekly(warehouse, read_input(spark, data_dir, "badge_events"), week)
-    return warehouse.table(DAILY_FACT).read(week.dates())
-
-
 def weekly_fact_backfill(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
     first_week: date = FIRST_WEEK,
     run_id: str | None = None,
-    legacy: bool = False,
+    step_days: int = STEP_DAYS,
 ) -> DataFrame:
     """Catch up on all weekly runs, after which every date has a row, and return the fact."""
     warehouse = Warehouse(spark, warehouse_dir)
-    events = read_input(spark, data_dir, "badge_events")
-    reload = partial(reload_weekly, legacy=legacy)
-    backfill(warehouse, events, whole_weeks(events, first_week), reload, run_id)
+    Backfill(warehouse, read_dated_events(spark, data_dir), run_id, step_days).weekly(first_week)
     return warehouse.table(DAILY_FACT).read()
 
 
 def weekly_fact_compat(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    first_week: date = FIRST_WEEK,
 ) -> DataFrame:
     """Load all weeks by the legacy rule, negative hours and all, to reconcile with old figures."""
-    return weekly_fact_backfill(spark, data_dir, warehouse_dir, legacy=True)
+    warehouse = Warehouse(spark, warehouse_dir)
+    Backfill(warehouse, read_dated_events(spark, data_dir)).weekly(first_week, Rule.LEGACY_WEEKLY)
+    return warehouse.table(DAILY_FACT).read()
 
 
 def shared_fact_reload(
@@ -161,13 +199,16 @@ def shared_fact_reload(
 ) -> DataFrame:
     """Run all daily loads, a weekly load and some daily reruns in turn on the one fact table.
 
-    Each date ends up as the last run that covered it left it.
+    Each date ends up as the last run that covered it left it. The short runs share one pass over
+    the history.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    events = read_input(spark, data_dir, "badge_events")
-    backfill(warehouse, events, dates_since(warehouse, events, WAREHOUSE_PERIOD.first))
-    reload_weekly(warehouse, events, Period.week(week_start))
-    for day in rerun_dates:
-        reload_daily(warehouse, events, Period(day, day))
+    warehouse, week = Warehouse(spark, warehouse_dir), Period.week(week_start)
+    events = read_dated_events(spark, data_dir)
+    Backfill(warehouse, events).daily(WAREHOUSE_PERIOD.first)
+    with Scratch(spark) as scratch:
+        nearby = scratch.save(swipes_around(events, Period.spanning([*week.dates(), *rerun_dates])))
+        reload(warehouse, nearby, week, Rule.WEEKLY)
+        for day in rerun_dates:
+            reload(warehouse, nearby, Period(day, day), Rule.DAILY)
     fact = warehouse.table(DAILY_FACT).read()
     return fact.select("badge_id", "date_id", "total_hours", "total_sessions")

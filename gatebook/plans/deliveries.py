@@ -34,6 +34,7 @@ def delivery_name(rows: DataFrame, given: str | None = None) -> str:
     return f"{count}-rows-{int(checksum or 0) % 2**64:016x}"
 
 
-def store_delivery(table: Table, rows: DataFrame, delivery: str) -> None:
-    """Store a delivery's rows in a ``by_delivery`` table, replacing an earlier attempt's."""
-    table.replace_partitions(rows.withColumn("delivery", F.lit(delivery)), [delivery])
+def quarantine(table: Table, refused: DataFrame, delivery: str) -> None:
+    """Store a delivery's refused rows, replacing those of an earlier attempt."""
+    # Each task refuses only a few rows, which would otherwise make a tiny file each.
+    table.replace_partition(refused.hint("rebalance"), delivery)

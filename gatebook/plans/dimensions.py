@@ -2,19 +2,37 @@
 
 from __future__ import annotations
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatebook.functions.dates import Period
-from gatebook.operators.calendars import WAREHOUSE_PERIOD, dates_in, dim_date
+from gatebook.operators.calendars import (
+    REPORT_PERIOD,
+    WAREHOUSE_PERIOD,
+    dates_in,
+    dim_calendar,
+    dim_date,
+)
 from gatebook.operators.keys import first_per_key, highest_id, with_ids
 from gatebook.operators.people import STUDENT, TEACHER, one_per_badge, placeholder_people, roster
 from gatebook.operators.validation import check_roster, invalid, valid
-from gatebook.plans.deliveries import delivery_name, quarantine_for, store_delivery
+from gatebook.plans.deliveries import delivery_name, quarantine, quarantine_for
+from gatebook.session import run_together
 from gatebook.sources import schemas
-from gatebook.sources.inputs import read_input
-from gatebook.sources.warehouse import DIM_DATE, HOLIDAYS, STUDENTS, TEACHERS, Warehouse
-
+from gatebook.sources.inputs import read_input, read_people
+from gatebook.sources.warehouse import (
+    DIM_CALENDAR,
+    DIM_DATE,
+    HOLIDAYS,
+    STUDENTS,
+    TEACHERS,
+    Warehouse,
+)
+
+DIMENSIONS = {STUDENT: STUDENTS, TEACHER: TEACHERS}
 QUARANTINED_ROSTER = quarantine_for("roster", schemas.ROSTER_FEED)
 
 
@@ -26,29 +44,66 @@ def store_dates(
     warehouse.table(DIM_DATE).insert_absent(dim_date(dates_in(warehouse.spark, period), holidays))
 
 
+def store_calendar(warehouse: Warehouse) -> None:
+    """Store the dates of the reports' calendar that the warehouse does not have yet."""
+    calendar = dim_calendar(dates_in(warehouse.spark, REPORT_PERIOD))
+    warehouse.table(DIM_CALENDAR).insert_absent(calendar)
+
+
+def _insert_numbered(warehouse: Warehouse, person_type: str, people: DataFrame) -> None:
+    """Insert ``people``, one row per badge, under new ids, unless their badge is stored."""
+    table, id_column = warehouse.table(DIMENSIONS[person_type]), f"{person_type}_id"
+    after = highest_id(table.read(), id_column)
+    table.insert_absent(with_ids(people, id_column, ["badge_id"], after))
+
+
+def _take_over(warehouse: Warehouse, person_type: str, dimension: DataFrame) -> None:
+    table, id_column = warehouse.table(DIMENSIONS[person_type]), f"{person_type}_id"
+    people = one_per_badge(dimension)
+    if table.is_new():
+        table.insert_absent(people)
+        return
+    table.insert_absent(people.join(table.read(), id_column, "left_anti"))
+    _insert_numbered(warehouse, person_type, people.drop(id_column))
+
+
 def store_people(warehouse: Warehouse, students: DataFrame, teachers: DataFrame) -> None:
-    """Take over existing dimensions with their ids, as far as their badges are not stored yet."""
-    warehouse.table(STUDENTS).insert_absent(one_per_badge(students))
-    warehouse.table(TEACHERS).insert_absent(one_per_badge(teachers))
+    """Take over the people of existing dimensions whose badges are not stored yet.
+
+    They keep their ids, unless the warehouse has given that id to someone else in the meantime.
+    """
+    run_together(
+        warehouse.spark,
+        partial(_take_over, warehouse, STUDENT, students),
+        partial(_take_over, warehouse, TEACHER, teachers),
+    )
 
 
 def apply_roster_feed(warehouse: Warehouse, feed: DataFrame, delivery: str | None = None) -> None:
-    """Insert the feed's first valid row for each new badge under a new id; quarantine the invalid."""
+    """Insert the feed's first valid row for each new badge, and quarantine the invalid rows."""
     checked = check_roster(feed)
-    delivery = delivery_name(feed, delivery)
-    store_delivery(warehouse.table(QUARANTINED_ROSTER), invalid(checked), delivery)
-    for person_type, spec in ((STUDENT, STUDENTS), (TEACHER, TEACHERS)):
-        table, id_column = warehouse.table(spec), f"{person_type}_id"
+
+    def set_aside() -> None:
+        table = warehouse.table(QUARANTINED_ROSTER)
+        quarantine(table, invalid(checked), delivery_name(feed, delivery))
+
+    def insert(person_type: str) -> None:
         offered = valid(checked).where(F.col("person_type") == person_type)
-        chosen = first_per_key(offered, ["badge_id"], ["row_id"])
-        after = highest_id(table.read(), id_column)
-        table.insert_absent(with_ids(chosen, id_column, ["badge_id"], after))
+        _insert_numbered(warehouse, person_type, first_per_key(offered, ["badge_id"], ["row_id"]))
 
+    run_together(warehouse.spark, set_aside, partial(insert, STUDENT), partial(insert, TEACHER))
 
-def dim_date_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Fill the date dimension, with its weekend and holiday flags, and return it."""
+
+def dim_date_load(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    first: date = WAREHOUSE_PERIOD.first,
+    last: date = WAREHOUSE_PERIOD.last,
+) -> DataFrame:
+    """Fill or extend the date dimension, with its weekend and holiday flags, and return it."""
     warehouse = Warehouse(spark, warehouse_dir)
-    store_dates(warehouse, read_input(spark, data_dir, "holidays"))
+    store_dates(warehouse, read_input(spark, data_dir, "holidays"), Period(first, last))
     return warehouse.table(DIM_DATE).read()
 
 
@@ -60,7 +115,7 @@ def dimension_load(
     Returns both dimensions. ``is_new`` marks the people that the input dimensions lack.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    students, teachers = (read_input(spark, data_dir, name) for name in ("students", "teachers"))
+    students, teachers = read_people(spark, data_dir)
     store_people(warehouse, students, teachers)
     apply_roster_feed(warehouse, read_input(spark, data_dir, "roster_feed"))
 
@@ -70,6 +125,16 @@ def dimension_load(
     return after.join(before, key, "left").fillna({"is_new": True})
 
 
-def seed_people_from_badges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Placeholder dimension rows for the badges that swipe, to start with before rosters exist."""
-    return placeholder_people(read_input(spark, data_dir, "badge_events"))
+def seed_people_from_badges(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Placeholder dimension rows for the badges that swipe, to start with before rosters exist.
+
+    Given a warehouse, those whose badge it lacks are also inserted there.
+    """
+    people = placeholder_people(read_input(spark, data_dir, "badge_events"))
+    if warehouse_dir is not None:
+        for person_type in DIMENSIONS:
+            of_type = people.where(F.col("person_type") == person_type)
+            _insert_numbered(Warehouse(spark, warehouse_dir), person_type, of_type)
+    return people

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatebook.functions.dates import Period
 from gatebook.functions.times import date_of
 from gatebook.operators.keys import first_per_key, highest_id
 from gatebook.operators.sessions import SWIPE_COLUMNS
 from gatebook.operators.validation import check_events, check_visits, invalid, valid
 from gatebook.operators.visits import visit_events
-from gatebook.plans.deliveries import by_delivery, delivery_name, quarantine_for, store_delivery
+from gatebook.plans.deliveries import by_delivery, delivery_name, quarantine, quarantine_for
+from gatebook.session import run_together
 from gatebook.sources import schemas
 from gatebook.sources.inputs import read_input, read_input_with_origin
 from gatebook.sources.table import Table
@@ -18,6 +22,8 @@ from gatebook.sources.warehouse import EVENTS, Warehouse
 
 # The delivery name of swipes taken over from an existing event table.
 INITIAL = "initial"
+# The run name of the steps that a warehouse goes through only once.
+SETUP = "setup"
 QUARANTINED_EVENTS = quarantine_for("events", schemas.BADGE_EVENTS)
 QUARANTINED_VISITS = quarantine_for("visits", schemas.VISITS)
 NUMBERED_VISITS = by_delivery("numbered_visit_events", schemas.BADGE_EVENTS)
@@ -39,6 +45,23 @@ def store_events(warehouse: Warehouse, events: DataFrame) -> None:
     insert_events(warehouse.table(EVENTS), events, INITIAL)
 
 
+def start_events_from(warehouse: Warehouse, data_dir: str) -> None:
+    """Take over the data folder's stored swipes, unless the warehouse has done so before.
+
+    Later deliveries thus cost no pass over the history, and need none in their data folder.
+    """
+
+    def take_over() -> None:
+        store_events(warehouse, read_input(warehouse.spark, data_dir, "badge_events"))
+
+    warehouse.once(SETUP, "events", take_over)
+
+
+def compact_events(warehouse: Warehouse, period: Period) -> None:
+    """Merge the small files that frequent deliveries have left on the period's dates."""
+    warehouse.table(EVENTS).compact(period.dates())
+
+
 def append_swipes(warehouse: Warehouse, swipes: DataFrame, delivery: str | None = None) -> str:
     """Quarantine a delivery's invalid swipes, append its new ones and return its name.
 
@@ -46,9 +69,12 @@ def append_swipes(warehouse: Warehouse, swipes: DataFrame, delivery: str | None
     """
     delivery = delivery_name(swipes, delivery)
     checked = check_events(swipes)
-    store_delivery(warehouse.table(QUARANTINED_EVENTS), invalid(checked), delivery)
     chosen = first_per_key(valid(checked), ["event_id"], ["event_time", "badge_id", "event_type"])
-    insert_events(warehouse.table(EVENTS), chosen, delivery)
+    run_together(
+        warehouse.spark,
+        partial(quarantine, warehouse.table(QUARANTINED_EVENTS), invalid(checked), delivery),
+        partial(insert_events, warehouse.table(EVENTS), chosen, delivery),
+    )
     return delivery
 
 
@@ -63,9 +89,9 @@ def append_visits(warehouse: Warehouse, visits: DataFrame, delivery: str | None
     events, numbered = warehouse.table(EVENTS), warehouse.table(NUMBERED_VISITS)
 
     def number_events() -> None:
-        store_delivery(warehouse.table(QUARANTINED_VISITS), invalid(check_visits(visits)), delivery)
+        quarantine(warehouse.table(QUARANTINED_VISITS), invalid(check_visits(visits)), delivery)
         taken = events.read().select("event_id").union(numbered.read().select("event_id"))
-        store_delivery(numbered, visit_events(visits, highest_id(taken, "event_id")), delivery)
+        numbered.replace_partition(visit_events(visits, highest_id(taken, "event_id")), delivery)
 
     warehouse.once("visit_deliveries", delivery, number_events)
     insert_events(events, numbered.read([delivery]), delivery)
@@ -73,25 +99,31 @@ def append_visits(warehouse: Warehouse, visits: DataFrame, delivery: str | None
 
 
 def event_append(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, delivery: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    delivery: str | None = None,
 ) -> DataFrame:
     """Check the inbox and append its swipes to the event table, storing no id twice.
 
     Returns the whole table. ``is_new`` marks the swipes that came by a delivery.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    store_events(warehouse, read_input(spark, data_dir, "badge_events"))
+    start_events_from(warehouse, data_dir)
     append_swipes(warehouse, read_input(spark, data_dir, "event_inbox"), delivery)
     is_new = (F.col("delivery") != INITIAL).alias("is_new")
     return warehouse.table(EVENTS).read().select(*SWIPE_COLUMNS, is_new)
 
 
 def visit_event_load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, delivery: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    delivery: str | None = None,
 ) -> DataFrame:
     """Add the visits to the event table as IN and OUT swipes, and return those swipes."""
     warehouse = Warehouse(spark, warehouse_dir)
-    store_events(warehouse, read_input(spark, data_dir, "badge_events"))
+    start_events_from(warehouse, data_dir)
     delivery = append_visits(warehouse, read_input_with_origin(spark, data_dir, "visits"), delivery)
     added = warehouse.table(EVENTS).read().where(F.col("delivery") == delivery)
     return added.select("badge_id", "event_time", "event_type", "event_id")

@@ -2,30 +2,31 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatebook.functions.dates import year_and_month
 from gatebook.functions.times import hours
 from gatebook.operators.calendars import WAREHOUSE_PERIOD, dates_in, dim_date
 from gatebook.operators.facts import daily_fact
 from gatebook.operators.people import directory, with_role
-from gatebook.operators.ranking import LOWEST_PLACES, TOP_PLACES, rank_people, totals_by
+from gatebook.operators.ranking import (
+    LOWEST_PLACES,
+    TOP_PLACES,
+    badge_totals,
+    rank_people,
+    totals_by,
+)
 from gatebook.operators.trends import MONTH, monthly_totals, months_of_leaders, role_totals
-from gatebook.reports.datasets import badge_totals, log_spans, paired_events, year_and_month
-from gatebook.sources.inputs import read_input
+from gatebook.reports.datasets import log_spans, paired_events
+from gatebook.session import run_together
+from gatebook.sources.inputs import CSV_DIALECT, read_input, read_people
 from gatebook.sources.scratch import Scratch
 from gatebook.sources.table import TableSpec
 from gatebook.sources.warehouse import Warehouse
 
-# Standard CSV, with names kept exactly as they are stored.
-CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
 # Each ranking table: its dimension, its length and whether it lists the lowest totals.
 RANKING_TABLES = {
     "top_students": ("students", TOP_PLACES, False),
@@ -33,6 +34,9 @@ RANKING_TABLES = {
     "top_teachers": ("teachers", TOP_PLACES, False),
     "lowest_teachers": ("teachers", LOWEST_PLACES, True),
 }
+STAR_MEASURES = ("badge_id", "date_id", "total_hours", "total_sessions")
+STAR_PERSON = ("role", "name", "department", "year_or_sem")
+STAR_DATE = ("day_of_week", "week_of_year", "is_weekend", "is_holiday")
 
 
 def _publish(
@@ -56,9 +60,14 @@ def attendance_report(
     The log is read once, into span hours per badge and month, so the sections agree.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    students, teachers = (read_input(spark, data_dir, name) for name in ("students", "teachers"))
+    students, teachers = read_people(spark, data_dir)
+    spans = log_spans(spark, data_dir)
+
+    def publish(name: str, rows: DataFrame) -> DataFrame:
+        return _publish(warehouse, f"report/{name}", rows).withColumn("section", F.lit(name))
+
     with Scratch(spark) as scratch:
-        months = scratch.save(badge_totals(log_spans(spark, data_dir), *year_and_month("full_date")))
+        months = scratch.save(badge_totals(spans, *year_and_month("full_date")))
         best_students = rank_people(months, students, ["name"], TOP_PLACES)
         sections = {
             "monthly": _section(monthly_totals(months)),
@@ -67,10 +76,7 @@ def attendance_report(
             "role": _section(role_totals(months, teachers), "role"),
             "top_students": best_students.withColumnRenamed("name", "label"),
         }
-        published = [
-            _publish(warehouse, f"report/{name}", rows).withColumn("section", F.lit(name))
-            for name, rows in sections.items()
-        ]
+        published = run_together(spark, *(partial(publish, *item) for item in sections.items()))
     report = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), published)
     return report.select("section", *MONTH, "label", "total_hours")
 
@@ -78,43 +84,31 @@ def attendance_report(
 def ranking_tables_export(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Write the top and lowest students and teachers as four CSV tables, and return them all."""
+    """Write the top and lowest students and teachers as four tables, in Parquet and CSV."""
     warehouse = Warehouse(spark, warehouse_dir)
-    labels = ["name", "department"]
+
+    def publish(totals: DataFrame, name: str) -> DataFrame:
+        dimension, places, lowest = RANKING_TABLES[name]
+        people = read_input(spark, data_dir, dimension)
+        ranking = rank_people(totals, people, ["name", "department"], places, lowest)
+        stored = _publish(warehouse, f"rankings/{name}", ranking)
+        writer = stored.orderBy("place").limit(places).write.options(**CSV_DIALECT)
+        writer.csv((warehouse.folder / f"exports/rankings/{name}.csv").path, mode="overwrite")
+        return stored.select(F.lit(name).alias("list_name"), "*")
+
     with Scratch(spark) as scratch:
         totals = scratch.save(badge_totals(log_spans(spark, data_dir)))
-        tables = []
-        for name, (dimension, places, lowest) in RANKING_TABLES.items():
-            people = read_input(spark, data_dir, dimension)
-            ranking = rank_people(totals, people, labels, places, lowest)
-            tables.append(ranking.select(F.lit(name).alias("list_name"), "*"))
-        rankings = _publish(warehouse, "rankings", reduce(DataFrame.union, tables))
-    for name, (_, places, _) in RANKING_TABLES.items():
-        rows = rankings.where(F.col("list_name") == name).drop("list_name")
-        target = warehouse.folder / f"exports/{name}.csv"
-        rows.orderBy("place").limit(places).write.csv(target.path, mode="overwrite", **CSV_OPTIONS)
-    return rankings
+        tables = run_together(spark, *(partial(publish, totals, name) for name in RANKING_TABLES))
+    return reduce(DataFrame.union, tables)
 
 
 def attendance_star_export(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Write the daily fact with its person and date attributes as one table that needs no joins."""
-    people = directory(*(read_input(spark, data_dir, name) for name in ("students", "teachers")))
+    people = directory(*read_people(spark, data_dir))
     dates = dim_date(dates_in(spark, WAREHOUSE_PERIOD), read_input(spark, data_dir, "holidays"))
     fact = daily_fact(paired_events(spark, data_dir), WAREHOUSE_PERIOD)
-    wide = with_role(fact, people).join(F.broadcast(dates), "date_id").select(
-        "badge_id",
-        "date_id",
-        "total_hours",
-        "total_sessions",
-        "role",
-        "name",
-        "department",
-        "year_or_sem",
-        "day_of_week",
-        "week_of_year",
-        "is_weekend",
-        "is_holiday",
-    )
+    joined = with_role(fact, people).join(dates, "date_id")
+    wide = joined.select(*STAR_MEASURES, *STAR_PERSON, *STAR_DATE)
     return _publish(Warehouse(spark, warehouse_dir), "attendance_star", wide, partition="date_id")

@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatebook.operators.facts import daily_fact
+from gatebook.operators.facts import daily_fact, is_no_attendance_row
 from gatebook.operators.repair import (
+    days_around,
     differences,
-    fact_within,
-    open_ins_before,
-    reach_of,
-    swipes_to_pair,
+    stale_part,
+    swipes_on,
     upserts_and_removals,
 )
 from gatebook.operators.sessions import pair_swipes
-from gatebook.plans.daily_fact import backfill, dates_since
-from gatebook.plans.events import append_swipes, store_events
+from gatebook.plans.daily_fact import Backfill
+from gatebook.plans.events import SETUP, append_swipes, start_events_from
 from gatebook.sources.inputs import read_input
 from gatebook.sources.schemas import DATE, DOUBLE, LONG, TEXT, schema
 from gatebook.sources.scratch import Scratch
@@ -57,38 +56,42 @@ def _changed_figures(changes: DataFrame) -> DataFrame:
 def repair_daily_fact(warehouse: Warehouse, delivery: str) -> DataFrame:
     """Bring the fact up to date with an appended delivery, and return the figures that changed.
 
-    Only the delivery's badges are paired again, by the daily rule, from the first date it can
-    affect. Only dates with a difference are rewritten. The changes are logged before they are
-    made, so a second attempt returns the same list.
+    Only the badge days around the delivery's swipes are paired again, by the daily rule, and only
+    dates with a difference are rewritten. The changes are logged before they are made, so a second
+    attempt returns the same list. A date that gains attendance loses its mark of having none.
     """
     events = warehouse.table(EVENTS).read()
     fact, log = warehouse.table(DAILY_FACT), warehouse.table(FACT_CHANGES)
+    stored = fact.read()
     with Scratch(warehouse.spark) as scratch:
-        delivered = scratch.save(events.where(F.col("delivery") == delivery))
-        reach = scratch.save(reach_of(delivered, open_ins_before(events, reach_of(delivered))))
-        swipes = scratch.save(swipes_to_pair(events, reach, open_ins_before(events, reach)))
-        rebuilt = fact_within(daily_fact(pair_swipes(swipes)), reach)
-        changes = scratch.save(differences(fact_within(fact.read(), reach), rebuilt, fact.spec.key))
+        days = scratch.save(days_around(events, F.col("delivery") == delivery))
+        rebuilt = daily_fact(pair_swipes(scratch.save(swipes_on(events, days))))
+        old, new = stale_part(stored, days), stale_part(rebuilt, days)
+        changes = scratch.save(differences(old, new, fact.spec.key))
         figures = _changed_figures(changes).withColumn("delivery", F.lit(delivery))
         log.insert_absent(figures, among=log.read([delivery]))
-        fact.merge(*upserts_and_removals(changes))
+        upserts, removals = upserts_and_removals(changes)
+        marks = stored.where(is_no_attendance_row()).join(upserts, "date_id", "left_semi")
+        fact.merge(upserts, removals.unionByName(scratch.save(marks)))
     return log.read([delivery]).drop("delivery")
 
 
 def late_event_repair(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, delivery: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    delivery: str | None = None,
 ) -> DataFrame:
-    """Append the inbox, repair the fact rows it affects and list what was added, changed or removed.
+    """Append the inbox, repair the daily fact and list the rows added, changed or removed.
 
     On its first run in a warehouse, it stores the existing swipes and their fact beforehand.
     """
     warehouse = Warehouse(spark, warehouse_dir)
 
-    def load_history() -> None:
-        store_events(warehouse, read_input(spark, data_dir, "badge_events"))
-        events = warehouse.table(EVENTS).read()
-        backfill(warehouse, events, dates_since(warehouse, events))
+    def load_fact() -> None:
+        Backfill(warehouse, warehouse.table(EVENTS).read()).daily()
 
-    warehouse.once("late_event_repair", "load_history", load_history)
+    start_events_from(warehouse, data_dir)
+    warehouse.once(SETUP, "daily_fact", load_fact)
     delivery = append_swipes(warehouse, read_input(spark, data_dir, "event_inbox"), delivery)
     return repair_daily_fact(warehouse, delivery)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatebook.functions.times import parse_time
 from gatebook.operators.validation import check_swipe_lines, check_text_swipes, invalid, valid
-from gatebook.plans.deliveries import by_delivery, quarantine_for, store_delivery
+from gatebook.plans.deliveries import by_delivery, quarantine, quarantine_for
+from gatebook.session import run_together
 from gatebook.sources import schemas
-from gatebook.sources.inputs import read_input
+from gatebook.sources.folders import checked_name
+from gatebook.sources.inputs import read_input, read_swipe_lines
 from gatebook.sources.schemas import LONG, TEXT, TIME, schema
 from gatebook.sources.warehouse import Warehouse
 
@@ -29,8 +33,11 @@ def ingest_log(warehouse: Warehouse, log: DataFrame, delivery: str = WHOLE_INPUT
     typed, refused = warehouse.table(LOG_EVENTS), warehouse.table(QUARANTINED_LOG)
     checked = check_text_swipes(log)
     as_written = invalid(checked).withColumn("event_time", F.col("event_time_text"))
-    store_delivery(typed, valid(checked), delivery)
-    store_delivery(refused, as_written, delivery)
+    run_together(
+        warehouse.spark,
+        partial(typed.replace_partition, valid(checked), checked_name(delivery)),
+        partial(quarantine, refused, as_written, delivery),
+    )
 
     columns = schemas.SWIPE_LOG.names
     accepted = typed.read([delivery]).select(*columns, F.lit(ACCEPTED).alias("status"))
@@ -42,8 +49,11 @@ def ingest_lines(warehouse: Warehouse, lines: DataFrame, delivery: str = WHOLE_I
     """Store JSON lines, and return the ``status`` of each with the swipes of the accepted ones."""
     typed, refused = warehouse.table(FILE_EVENTS), warehouse.table(QUARANTINED_LINES)
     checked = check_swipe_lines(lines)
-    store_delivery(typed, valid(checked), delivery)
-    store_delivery(refused, invalid(checked), delivery)
+    run_together(
+        warehouse.spark,
+        partial(typed.replace_partition, valid(checked), checked_name(delivery)),
+        partial(quarantine, refused, invalid(checked), delivery),
+    )
 
     status = F.lit(ACCEPTED).alias("status")
     accepted = typed.read([delivery]).select("line_id", status, *_TYPED_SWIPE)
@@ -52,7 +62,10 @@ def ingest_lines(warehouse: Warehouse, lines: DataFrame, delivery: str = WHOLE_I
 
 
 def swipe_log_ingest(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, delivery: str = WHOLE_INPUT
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    delivery: str = WHOLE_INPUT,
 ) -> DataFrame:
     """Type the swipe log, quarantining rows with no badge, an unreadable time or a strange type."""
     log = read_input(spark, data_dir, "swipe_log")
@@ -60,8 +73,11 @@ def swipe_log_ingest(
 
 
 def swipe_file_ingest(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, delivery: str = WHOLE_INPUT
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    delivery: str = WHOLE_INPUT,
 ) -> DataFrame:
     """Decode the readers' JSON lines into typed swipes, quarantining torn and invalid lines."""
-    lines = read_input(spark, data_dir, "swipe_lines")
+    lines = read_swipe_lines(spark, data_dir)
     return ingest_lines(Warehouse(spark, warehouse_dir), lines, delivery)

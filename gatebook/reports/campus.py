@@ -19,15 +19,15 @@ from gatebook.operators.occupancy import daily_peaks, inside_each_hour
 from gatebook.operators.people import roster, teacher_directory, with_role
 from gatebook.operators.presence import absences, arrivals, attendance_rates
 from gatebook.operators.sessions import closed_sessions, cut_at_midnight, day_pieces, pair_swipes
-from gatebook.reports.datasets import event_sessions, event_sessions_with_role
-from gatebook.sources.inputs import read_input
+from gatebook.reports.datasets import event_sessions
+from gatebook.sources.inputs import read_input, read_people
 
 
 def attendance_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of teaching days on which each student and teacher came in, absentees included."""
     events = read_input(spark, data_dir, "badge_events")
     days = teaching_days(event_dates(events), read_input(spark, data_dir, "holidays"))
-    people = roster(read_input(spark, data_dir, "students"), read_input(spark, data_dir, "teachers"))
+    people = roster(*read_people(spark, data_dir))
     return attendance_rates(people.select("person_type", "badge_id"), events, days)
 
 
@@ -39,7 +39,7 @@ def absence_streaks(spark: SparkSession, data_dir: str, min_days: int = 5) -> Da
 
 
 def no_attendance_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dates so far on which nobody attended. Neither a weekend nor a holiday? Check the feed."""
+    """The dates so far on which nobody attended. A working day among them hints at a lost feed."""
     events = read_input(spark, data_dir, "badge_events")
     pieces = cut_at_midnight(closed_sessions(pair_swipes(events)), WAREHOUSE_PERIOD)
     latest = event_bounds(events).select("last").scalar()
@@ -68,8 +68,8 @@ def role_arrival_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of students and of teachers on campus at every full hour, empty hours included."""
     teachers = teacher_directory(read_input(spark, data_dir, "teachers"))
-    pieces = day_pieces(event_sessions_with_role(spark, data_dir, teachers))
-    return inside_each_hour(pieces, event_dates(read_input(spark, data_dir, "badge_events")))
+    dates = event_dates(read_input(spark, data_dir, "badge_events"))
+    return inside_each_hour(day_pieces(event_sessions(spark, data_dir)), teachers, dates)
 
 
 def daily_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,28 +1,29 @@
 """The derived data that several reports start from.
 
 Warehouse reports work on ``badge_events`` and count complete sessions. Analysis reports work on
-the text ``swipe_log`` and count day spans or monthly totals.
+the text ``swipe_log`` and count day spans or monthly totals. Given a warehouse, which has no log,
+they read the span and monthly facts stored there, so the log is parsed once for all reports.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatebook.functions.dates import Period
-from gatebook.functions.times import total_micros
+from gatebook.functions.dates import Period, date_key, date_of_key
 from gatebook.operators.calendars import REPORT_PERIOD
 from gatebook.operators.facts import day_spans, monthly_fact, span_micros
-from gatebook.operators.people import unknown_as_student
 from gatebook.operators.sessions import (
     complete_sessions,
     loose_sessions,
     pair_swipes,
     session_micros,
 )
-from gatebook.operators.skew import busy_keys, salted_join
 from gatebook.operators.validation import readable_swipes
-from gatebook.sources.inputs import read_input
+from gatebook.sources.folders import Folder
+from gatebook.sources.inputs import input_format, read_input
+from gatebook.sources.table import Table, TableSpec
+from gatebook.sources.warehouse import MONTHLY_FACT, SPAN_FACT
 
 
 def paired_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,14 +36,6 @@ def event_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_sessions(paired_events(spark, data_dir)).withColumn("micros", session_micros())
 
 
-def event_sessions_with_role(spark: SparkSession, data_dir: str, people: DataFrame) -> DataFrame:
-    """``event_sessions`` with the columns of a directory. Unknown badges are students."""
-    busy = busy_keys(read_input(spark, data_dir, "badge_events"), ["badge_id"], "event_id")
-    sessions = event_sessions(spark, data_dir)
-    joined = salted_join(sessions, people, ["badge_id"], "in_event_id", "left", busy)
-    return unknown_as_student(joined)
-
-
 def of_people(rows: DataFrame, dimension: DataFrame) -> DataFrame:
     """Keep the rows of a dimension's badges.
 
@@ -52,10 +45,24 @@ def of_people(rows: DataFrame, dimension: DataFrame) -> DataFrame:
     return rows.join(dimension.select("badge_id"), "badge_id", "left_semi")
 
 
+def _stored_instead_of_log(spark: SparkSession, data_dir: str, fact: TableSpec) -> DataFrame | None:
+    table = Table(Folder(spark, data_dir), fact)
+    if input_format(spark, data_dir, "swipe_log") is None and table.folder.exists():
+        return table.read()
+    return None
+
+
 def log_spans(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
-    """The log's day spans on the calendar's dates in ``period``, with their length as ``micros``."""
-    log = read_input(spark, data_dir, "swipe_log")
-    spans = day_spans(readable_swipes(log, period.overlap(REPORT_PERIOD)))
+    """The log's day spans on the calendar's dates in ``period``, each ``micros`` long."""
+    period = period.overlap(REPORT_PERIOD)
+    stored = _stored_instead_of_log(spark, data_dir, SPAN_FACT)
+    if stored is None:
+        spans = day_spans(readable_swipes(read_input(spark, data_dir, "swipe_log"), period))
+    else:
+        keys = date_key(F.lit(period.first)), date_key(F.lit(period.last))
+        spans = stored.where(F.col("date_id").between(*keys)).select(
+            "badge_id", date_of_key("date_id").alias("full_date"), "first_in_time", "last_out_time"
+        )
     return spans.withColumn("micros", span_micros())
 
 
@@ -67,14 +74,7 @@ def log_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's monthly fact."""
-    return monthly_fact(log_sessions(spark, data_dir), "person_type")
-
-
-def year_and_month(day: str) -> list[Column]:
-    """The grouping columns ``year`` and ``month`` of a date."""
-    return [F.year(day).alias("year"), F.month(day).alias("month")]
-
-
-def badge_totals(rows: DataFrame, *groups: Column) -> DataFrame:
-    """Sum ``micros`` per badge and ``groups``, so that no badge is heavy in a join that follows."""
-    return rows.groupBy("badge_id", *groups).agg(total_micros("micros").alias("micros"))
+    stored = _stored_instead_of_log(spark, data_dir, MONTHLY_FACT)
+    if stored is None:
+        return monthly_fact(log_sessions(spark, data_dir), "person_type")
+    return stored.drop("fact_id")

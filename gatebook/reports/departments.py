@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gatebook.functions.times import hours
+from gatebook.functions.dates import year_and_month
+from gatebook.functions.times import hours, total_micros
 from gatebook.operators.people import roster
-from gatebook.operators.ranking import LOWEST_PLACES, TOP_PLACES, rank_order, totals_by
+from gatebook.operators.ranking import (
+    LOWEST_PLACES,
+    TOP_PLACES,
+    badge_totals,
+    rank_order,
+    totals_by,
+)
 from gatebook.operators.sessions import day_pieces
-from gatebook.reports.datasets import badge_totals, event_sessions, year_and_month
-from gatebook.sources.inputs import read_input
+from gatebook.reports.datasets import event_sessions
+from gatebook.sources.inputs import read_input, read_people
 
 
 def _with_time_attended(spark: SparkSession, data_dir: str, people: DataFrame) -> DataFrame:
@@ -21,11 +28,12 @@ def _with_time_attended(spark: SparkSession, data_dir: str, people: DataFrame) -
 def department_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per department, how many of its students attend at all and how many hours per head."""
     students = _with_time_attended(spark, data_dir, read_input(spark, data_dir, "students"))
+    total_hours = hours(total_micros("micros"))
     return students.groupBy("department").agg(
         F.count("*").alias("student_count"),
         F.count_if(F.col("micros") > 0).alias("active_students"),
-        hours(F.sum("micros")).alias("total_hours"),
-        (hours(F.sum("micros")) / F.count("*")).alias("hours_per_student"),
+        total_hours.alias("total_hours"),
+        (total_hours / F.count("*")).alias("hours_per_student"),
     )
 
 
@@ -55,8 +63,7 @@ def department_performers(
     Spark applies the limit on the place within each task first, so a large department is cut down
     before it is shuffled.
     """
-    people = roster(read_input(spark, data_dir, "students"), read_input(spark, data_dir, "teachers"))
-    people = _with_time_attended(spark, data_dir, people)
+    people = _with_time_attended(spark, data_dir, roster(*read_people(spark, data_dir)))
     group = ["person_type", "department"]
 
     def side(name: str, places: int) -> DataFrame:

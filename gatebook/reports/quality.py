@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from gatebook.functions.times import date_of, day_end, hours, micros_between, total_micros
 from gatebook.operators.facts import day_spans, span_micros, weekly_fact
-from gatebook.operators.keys import repeated_keys
+from gatebook.operators.keys import key_health, repeated_keys
 from gatebook.operators.people import STUDENT, TEACHER, roster
 from gatebook.operators.repair import differences
 from gatebook.operators.sessions import day_pieces, is_in, is_out, next_is_out, pair_swipes
 from gatebook.operators.skew import with_earlier_max
 from gatebook.operators.validation import check_events, invalid
 from gatebook.reports.datasets import event_sessions, paired_events
-from gatebook.sources.inputs import read_input
+from gatebook.sources.inputs import read_input, read_people
+from gatebook.sources.warehouse import STAR_SCHEMA, Warehouse
 
 
 def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +45,23 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, findings)
 
 
+def table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and keys of each stored event, dimension and fact table. No key should be repeated."""
+    stored = Warehouse(spark, data_dir).stored()
+    if not stored:
+        raise FileNotFoundError(f"{data_dir} holds no Parquet table of the warehouse")
+    audits = [
+        key_health(stored[spec.name], spec.key).select(
+            F.lit(spec.name).alias("table_name"), F.lit(", ".join(spec.key)).alias("table_key"), "*"
+        )
+        for spec in STAR_SCHEMA
+        if spec.name in stored
+    ]
+    return reduce(DataFrame.union, audits)
+
+
 def repeated_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The swipes stored more than once under different ids, as a load that ran twice leaves them."""
+    """The swipes stored again under new ids, as a load that ran twice leaves them."""
     swipe = ["badge_id", "event_time", "event_type"]
     return (
         read_input(spark, data_dir, "badge_events")
@@ -62,7 +78,7 @@ def repeated_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_badges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The badges that swipe but are in no dimension, and so are missing from reports by name."""
-    known = roster(read_input(spark, data_dir, "students"), read_input(spark, data_dir, "teachers"))
+    known = roster(*read_people(spark, data_dir))
     seen = (
         read_input(spark, data_dir, "badge_events")
         .groupBy("badge_id")

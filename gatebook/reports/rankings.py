@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from gatebook.functions.dates import Period
 from gatebook.operators.calendars import REPORT_PERIOD
 from gatebook.operators.people import STUDENT, TEACHER, one_per_badge
-from gatebook.operators.ranking import LOWEST_PLACES, TOP_PLACES, rank_people, ranked
-from gatebook.reports.datasets import badge_totals, log_months, log_spans, of_people
+from gatebook.operators.ranking import LOWEST_PLACES, TOP_PLACES, badge_totals, rank_people, ranked
+from gatebook.reports.datasets import log_months, log_spans, of_people
 from gatebook.sources.inputs import read_input
 
 # What the reports call the columns of each dimension.
@@ -44,7 +44,9 @@ def top_students(spark: SparkSession, data_dir: str, places: int = TOP_PLACES) -
     return _by_span_hours(spark, data_dir, "students", ["name"], places)
 
 
-def top_students_by_badge(spark: SparkSession, data_dir: str, places: int = TOP_PLACES) -> DataFrame:
+def top_students_by_badge(
+    spark: SparkSession, data_dir: str, places: int = TOP_PLACES
+) -> DataFrame:
     """The students with the most span hours, badge by badge, so a common name earns no place."""
     return _by_span_hours(spark, data_dir, "students", ["badge_id", "name", "department"], places)
 
@@ -87,13 +89,18 @@ def top_student_months(spark: SparkSession, data_dir: str, places: int = TOP_PLA
 
 
 def _named_months(
-    spark: SparkSession, data_dir: str, person_type: str, year: int, places: int, lowest: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    person_type: str,
+    year: int,
+    places: int,
+    lowest: bool = False,
 ) -> DataFrame:
-    people = one_per_badge(read_input(spark, data_dir, DIMENSIONS[person_type]))
+    people = read_input(spark, data_dir, DIMENSIONS[person_type])
     months = (
-        log_months(spark, data_dir)
+        of_people(log_months(spark, data_dir), people)
         .where((F.col("person_type") == person_type) & (F.col("year") == year))
-        .join(people, "badge_id")
+        .join(one_per_badge(people), "badge_id")
         .select("name", F.col("department").alias("subject"), "badge_id", "month", "total_hours")
     )
     return ranked(months, "total_hours", ["badge_id", "month"], places, lowest)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from gatebook.functions.times import date_of, hours
 from gatebook.operators.calendars import event_dates
-from gatebook.operators.people import directory
-from gatebook.reports.datasets import event_sessions_with_role
-from gatebook.sources.inputs import read_input
+from gatebook.operators.people import directory, unknown_as_student
+from gatebook.operators.skew import busy_keys, salted_join
+from gatebook.reports.datasets import event_sessions
+from gatebook.sources.inputs import read_input, read_people
 
 # 2**14 HyperLogLog registers: a standard error of 0.8%.
 DISTINCT_PRECISION = 14
@@ -44,10 +45,12 @@ def approx_active_badges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical, long and extreme session length of each role and department."""
-    people = directory(*(read_input(spark, data_dir, name) for name in ("students", "teachers")))
+    sessions, people = event_sessions(spark, data_dir), directory(*read_people(spark, data_dir))
+    busy = busy_keys(read_input(spark, data_dir, "badge_events"), ["badge_id"], "event_id")
+    known = salted_join(sessions, people, ["badge_id"], "in_event_id", "left", busy)
     lengths = F.percentile_approx(hours("micros"), list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        event_sessions_with_role(spark, data_dir, people)
+        unknown_as_student(known)
         .groupBy("role", "department")
         .agg(
             F.count("*").alias("session_count"),

@@ -1,32 +1,43 @@
-"""A Spark session for the command line and for local work.
+"""Starting a Spark session, and running several actions in one at the same time.
 
-The library gives the same results in any session, whatever its time zone or ANSI mode. These
-settings only make it quicker and quieter.
+The library gives the same results in any session, whatever its time zone or ANSI mode. The
+settings here only make it quicker and quieter.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 COMMON_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def local_settings(cores: int) -> dict[str, str]:
-    """Settings that size Spark's parallelism for one machine."""
+    """Settings for one machine, where files are small, near and quick to list."""
     return {
         "spark.master": f"local[{cores}]",
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.files.openCostInBytes": "512k",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        # Spares a checksum file beside each data file. Parquet pages carry their own checksums.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
 
 
@@ -37,3 +48,13 @@ def build_session(
     local = local_settings(local_cores) if local_cores else {}
     chosen = {**COMMON_SETTINGS, **local, **(settings or {})}
     return SparkSession.builder.appName("gatebook").config(map=chosen).getOrCreate()
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent actions side by side, so that small ones do not leave the cluster idle.
+
+    All of them have ended by the time their results are returned or the first failure is raised.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

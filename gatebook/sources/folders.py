@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import re
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def checked_name(name: str) -> str:
     """Return ``name`` if it can stand as one folder name, and refuse it otherwise."""
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", name):
-        raise ValueError(f"{name!r} must be letters, digits, '_', '.' or '-', from a letter or digit")
+        raise ValueError(f"{name!r} must be a letter or digit, then letters, digits or any of _.-")
     return name
 
 
@@ -20,8 +22,6 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
@@ -40,3 +40,11 @@ class Folder:
             return set()
         found = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
         return {name for name in found if not name.startswith(("_", "."))}
+
+    @cached_property
+    def _location(self) -> JavaObject:
+        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+
+    @cached_property
+    def _files(self) -> JavaObject:
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())

@@ -1,6 +1,6 @@
-"""Readers for a data folder, which holds each input as ``<name>.parquet``, a file or a folder.
+"""Readers for a data folder, which holds each input as ``<name>.<format>``, a file or a folder.
 
-A warehouse is laid out the same way, so it can serve as the data folder of any report.
+A warehouse is laid out the same way, so it can serve as the data folder of the reports.
 """
 
 from __future__ import annotations
@@ -8,11 +8,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatebook.sources.folders import Folder
 from gatebook.sources.schemas import INPUTS
+from gatebook.sources.scratch import Scratch
+
+# Standard CSV as databases export it. Text is kept exactly, blanks and all.
+CSV_DIALECT = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+# The formats, in the order in which they are looked for. A row that does not fit the declared
+# schema stops the job, since it would otherwise pass for a row of nulls.
+FORMATS = {
+    "parquet": {},
+    "orc": {},
+    # With a null marker that no text holds, an empty field is null but a quoted one is "".
+    "csv": {**CSV_DIALECT, "nullValue": "\0", "enforceSchema": "false", "mode": "FAILFAST"},
+    "json": {"mode": "FAILFAST"},
+}
+# Where the readers' own files lie, if their lines have not been gathered into a table.
+SWIPE_FILES = "swipe_files"
+
+
+def input_format(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """The format in which the data folder holds a table, if it holds it."""
+    folder = Folder(spark, data_dir)
+    return next((kind for kind in FORMATS if (folder / f"{name}.{kind}").exists()), None)
+
+
+def _required_format(spark: SparkSession, data_dir: str, name: str) -> str:
+    kind = input_format(spark, data_dir, name)
+    if kind is None:
+        raise FileNotFoundError(f"{data_dir} holds no {name} in any of {', '.join(FORMATS)}")
+    return kind
 
 
 def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(INPUTS[name]).parquet(f"{data_dir}/{name}.parquet")
+    kind = _required_format(spark, data_dir, name)
+    return spark.read.load(f"{data_dir}/{name}.{kind}", kind, INPUTS[name], **FORMATS[kind])
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,20 +55,48 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _scan(spark, data_dir, name).select(*INPUTS[name].names)
 
 
+def read_people(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Read the student and the teacher dimension."""
+    return read_input(spark, data_dir, "students"), read_input(spark, data_dir, "teachers")
+
+
+def read_dated_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the stored swipes, keeping ``event_date`` if they are partitioned by it."""
+    return _scan(spark, data_dir, "badge_events")
+
+
 def read_input_with_origin(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input that has no key, adding an ``origin`` that tells its repeated rows apart."""
-    origin = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    return _scan(spark, data_dir, name).select(*INPUTS[name].names, origin.alias("origin"))
+    """Read an input that has no key, adding an ``origin`` by which its repeated rows can spread.
+
+    Parquet tells every row apart, the other formats only every file.
+    """
+    place = ["_metadata.file_path"]
+    if input_format(spark, data_dir, name) == "parquet":
+        place.append("_metadata.row_index")
+    origin = F.xxhash64(*place).alias("origin")
+    return _scan(spark, data_dir, name).select(*INPUTS[name].names, origin)
+
+
+def read_swipe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the table ``swipe_lines``, or else the lines of the text files in ``swipe_files``."""
+    if input_format(spark, data_dir, "swipe_lines") is not None:
+        return read_input(spark, data_dir, "swipe_lines")
+    lines = spark.read.text(f"{data_dir}/{SWIPE_FILES}").select(
+        F.monotonically_increasing_id().alias("line_id"),
+        "_metadata.file_name",
+        F.col("value").alias("line"),
+    )
+    # The ids follow how the files were split, so they are fixed before anything refers to them.
+    return Scratch(spark).save(lines)
 
 
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Read an input table as a stream, at most ``files_per_batch`` new files at a time."""
+    kind = _required_format(spark, data_dir, name)
     # A stream reads a folder or a pattern. The braces let a table of one file count as a pattern.
-    return (
-        spark.readStream.schema(INPUTS[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{data_dir}/{{{name}.parquet}}")
-        .select(*INPUTS[name].names)
-    )
+    pattern = f"{data_dir}/{{{name}.{kind}}}"
+    # Looking into subfolders, rather than discovering partitions, lets new ones appear at any time.
+    options = {**FORMATS[kind], "maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
+    return spark.readStream.load(pattern, kind, INPUTS[name], **options).select(*INPUTS[name].names)

@@ -1,4 +1,7 @@
-"""Parquet tables whose writes can be repeated after a failure. A table has one writer at a time."""
+"""Parquet tables whose writes can be repeated after a failure. A table has one writer at a time.
+
+Every write is one of Spark's own: an append, an overwrite or a dynamic partition overwrite.
+"""
 
 from __future__ import annotations
 
@@ -25,15 +28,24 @@ class TableSpec:
 
 
 class Table:
-    """The table ``spec`` inside ``parent``. Opening it creates it if it is absent."""
+    """The table ``spec`` inside ``parent``. Reading it changes nothing; writers ``open`` it."""
 
     def __init__(self, parent: Folder, spec: TableSpec) -> None:
         self.spark = parent.spark
         self.spec = spec
         self.folder = parent / f"{spec.name}.parquet"
         self._stage = parent / f"{spec.name}.stage"
-        self.folder.create()
-        self._publish_stage()
+        self._staged_mark = self._stage / "_staged"
+        self._published_mark = self._staged_mark / "_published"
+
+    @classmethod
+    def open(cls, parent: Folder, spec: TableSpec) -> Table:
+        """Create the table if it is absent, and finish a rewrite that was interrupted."""
+        table = cls(parent, spec)
+        table.folder.create()
+        if table._staged_mark.exists() and not table._published_mark.exists():
+            table._publish(table.partitions_of(table._staged()))
+        return table
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
@@ -43,21 +55,25 @@ class Table:
         """The values of the partition column that have a folder, as text."""
         return {name.partition("=")[2] for name in self.folder.names()}
 
+    def partitions_from(self, day: object) -> set[str]:
+        """The date or month partitions that can hold ``day`` or any later date."""
+        present = self.partitions()
+        start = max((value for value in present if value <= str(day)), default="")
+        return {value for value in present if value >= start}
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that ``rows`` belong in, as text."""
+        """The partitions that ``rows`` belong in, as text: one short value per folder."""
         values = rows.select(self.spec.partition).distinct()
         return {value for (value,) in values.select(values[0].cast("string")).collect()}
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The stored rows. Given ``partitions``, no other folder is even listed."""
-        if partitions is None:
-            paths = [self.folder.path]
-        else:
-            paths = [self._partition(value).path for value in self._existing(partitions)]
-        if not paths:
-            return self._no_rows()
-        reader = self.spark.read.schema(self.spec.schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths).select(*self.spec.schema.names)
+        reader = self.spark.read.schema(self.spec.schema)
+        paths = [self.folder.path]
+        if partitions is not None:
+            reader = reader.option("basePath", self.folder.path)
+            paths = [self._partition(value).path for value in sorted(self._existing(partitions))]
+        return reader.parquet(*paths).select(*self.spec.schema.names) if paths else self._no_rows()
 
     def insert_absent(self, rows: DataFrame, among: DataFrame | None = None) -> None:
         """Append the rows whose key is not stored yet. ``rows`` must not repeat a key.
@@ -80,6 +96,11 @@ class Table:
         writer = self._writer(rows).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.folder.path)
 
+    def replace_partition(self, rows: DataFrame, value: object) -> None:
+        """Make ``rows``, which need no partition column, one partition. Nothing is shuffled."""
+        columns = [field for field in self.spec.schema if field.name != self.spec.partition]
+        rows.to(StructType(columns)).write.mode("overwrite").parquet(self._partition(value).path)
+
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[object]) -> set[str]:
         """Make ``rows`` the content of ``partitions``, and return those that got any.
 
@@ -92,8 +113,7 @@ class Table:
         writer.mode("overwrite").parquet(self.folder.path)
         skipped = {value for value, old in before.items() if self._partition(value).names() == old}
         for value in skipped:
-            nothing = self._no_rows().drop(self.spec.partition)
-            nothing.write.mode("overwrite").parquet(self._partition(value).path)
+            self.replace_partition(self._no_rows(), value)
         return self._existing(partitions) - skipped
 
     def merge(self, upserts: DataFrame, removals: DataFrame | None = None) -> None:
@@ -110,35 +130,34 @@ class Table:
         if removals is not None:
             changes = changes.union(removals.select(*columns, F.lit(False)))
         touched = self.partitions_of(changes)
-        if not touched:
-            return
         stored = self.read(touched).alias("stored")
         same_key = [F.col(f"stored.{c}").eqNullSafe(F.col(f"change.{c}")) for c in self.spec.key]
         unchanged = stored.join(changes.alias("change"), same_key, "left_anti")
-        self._rewrite(unchanged.withColumn("is_kept", F.lit(True)).unionByName(changes))
+        self._rewrite(unchanged.withColumn("is_kept", F.lit(True)).unionByName(changes), touched)
 
     def compact(self, partitions: Iterable[object]) -> None:
         """Rewrite partitions that many small appends have scattered over many files."""
-        self._rewrite(self.read(partitions).withColumn("is_kept", F.lit(True)))
+        present = self._existing(partitions)
+        self._rewrite(self.read(present).withColumn("is_kept", F.lit(True)), present)
 
-    def _rewrite(self, content: DataFrame) -> None:
-        content.write.mode("overwrite").parquet(self._stage.path)
-        (self._stage / "_staged").create()
-        self._publish_stage()
+    def _rewrite(self, content: DataFrame, partitions: set[str]) -> None:
+        if partitions:
+            content.write.mode("overwrite").parquet(self._stage.path)
+            self._staged_mark.create()
+            self._publish(partitions)
 
-    def _publish_stage(self) -> None:
-        staged_mark = self._stage / "_staged"
-        if not staged_mark.exists() or (staged_mark / "_published").exists():
-            return
-        staged_schema = schema(self.spec.schema, is_kept=BOOLEAN)
-        staged = self.spark.read.schema(staged_schema).parquet(self._stage.path)
-        self.replace_partitions(staged.where("is_kept"), self.partitions_of(staged))
-        (staged_mark / "_published").create()
+    def _staged(self) -> DataFrame:
+        columns = schema(self.spec.schema, is_kept=BOOLEAN)
+        return self.spark.read.schema(columns).parquet(self._stage.path)
+
+    def _publish(self, partitions: set[str]) -> None:
+        self.replace_partitions(self._staged().where("is_kept"), partitions)
+        self._published_mark.create()
 
     def _existing(self, partitions: Iterable[object]) -> set[str]:
         return self.partitions() & {str(value) for value in partitions}
 
-    def _partition(self, value: str) -> Folder:
+    def _partition(self, value: object) -> Folder:
         return self.folder / f"{self.spec.partition}={value}"
 
     def _no_rows(self) -> DataFrame:

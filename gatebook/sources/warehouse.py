@@ -29,6 +29,13 @@ DIM_DATE = TableSpec(
     ),
     key=("date_id",),
 )
+DIM_CALENDAR = TableSpec(
+    "dim_calendar",
+    schema(
+        date_id=INT, full_date=DATE, year=INT, month=INT, day=INT, day_name=TEXT, is_weekend=INT
+    ),
+    key=("date_id",),
+)
 EVENTS = TableSpec(
     "badge_events",
     schema(schemas.BADGE_EVENTS, delivery=TEXT, event_date=DATE),
@@ -65,8 +72,25 @@ MONTHLY_FACT = TableSpec(
         session_count=LONG,
         fact_id=LONG,
     ),
-    key=("fact_id",),
+    key=("badge_id", "person_type", "year", "month"),
 )
+STAR_SCHEMA = (
+    EVENTS,
+    STUDENTS,
+    TEACHERS,
+    HOLIDAYS,
+    DIM_DATE,
+    DIM_CALENDAR,
+    DAILY_FACT,
+    SPAN_FACT,
+    MONTHLY_FACT,
+)
+# Further names under which SQL can address a table.
+VIEW_ALIASES = {
+    EVENTS.name: "src_badge_events",
+    STUDENTS.name: "dim_students",
+    TEACHERS.name: "dim_teachers",
+}
 
 
 class Warehouse:
@@ -78,7 +102,18 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table, creating it if it is absent."""
-        return Table(self.folder, spec)
+        return Table.open(self.folder, spec)
+
+    def stored(self) -> dict[str, DataFrame]:
+        """The rows of each table of the star schema that exists, by name. Nothing is created."""
+        tables = (Table(self.folder, spec) for spec in STAR_SCHEMA)
+        return {table.spec.name: table.read() for table in tables if table.folder.exists()}
+
+    def create_views(self) -> None:
+        """Make the ``stored`` tables, as they are now, known to ``spark.sql``."""
+        for name, rows in self.stored().items():
+            for view in {name, VIEW_ALIASES.get(name, name)}:
+                rows.createOrReplaceTempView(view)
 
     def once(self, run_id: str | None, step: str, action: Callable[[], object]) -> None:
         """Do a step of a named run, unless an earlier attempt at that run finished it.

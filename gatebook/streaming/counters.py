@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from gatebook.functions.times import at_hour, date_of
 from gatebook.operators.people import directory, with_role
 from gatebook.operators.sessions import IN, is_in, is_out, ordered_swipe
-from gatebook.sources.inputs import read_input, stream_input
+from gatebook.sources.inputs import read_people, stream_input
 from gatebook.sources.schemas import BOOLEAN, DATE, INT, LONG, TEXT, TIME, schema
 from gatebook.sources.table import TableSpec
 from gatebook.sources.warehouse import Warehouse
@@ -30,7 +30,9 @@ PRESENCE = TableSpec(
 )
 ARRIVALS = TableSpec(
     "live_department_arrivals",
-    schema(hour_start=TIME, role=TEXT, department=TEXT, in_events=LONG, last_batch=LONG, month=DATE),
+    schema(
+        hour_start=TIME, role=TEXT, department=TEXT, in_events=LONG, last_batch=LONG, month=DATE
+    ),
     key=("hour_start", "role", "department"),
     partition="month",
 )
@@ -50,7 +52,6 @@ def keep_day_counts(swipes: DataFrame, warehouse: Warehouse) -> DataStreamWriter
 
 def keep_presence(swipes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Hold each badge's latest IN or OUT in Spark's state store, and store those that change."""
-    table = warehouse.table(PRESENCE)
     latest = swipes.where(is_in() | is_out()).groupBy("badge_id")
     presence = latest.agg(F.max(ordered_swipe()).alias("swipe")).select(
         "badge_id",
@@ -59,8 +60,12 @@ def keep_presence(swipes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         (F.col("swipe.event_type") == IN).alias("is_inside"),
         F.pmod(F.hash("badge_id"), F.lit(PRESENCE_BUCKETS)).alias("bucket"),
     )
-    state = state_folder(warehouse, PRESENCE)
-    return for_each_batch(presence, state, lambda batch: table.merge(batch.rows), "update")
+
+    def update(batch: Batch) -> None:
+        # Saving the rows makes the state store compute them only once.
+        warehouse.table(PRESENCE).merge(batch.scratch.save(batch.rows))
+
+    return for_each_batch(presence, state_folder(warehouse, PRESENCE), update, "update")
 
 
 def _arrivals_in(swipes: DataFrame, people: DataFrame) -> DataFrame:
@@ -117,6 +122,6 @@ def stream_department_arrivals(
 ) -> DataFrame:
     """Update the dashboard's counts of INs per hour, role and department."""
     warehouse = Warehouse(spark, warehouse_dir)
-    people = directory(*(read_input(spark, data_dir, name) for name in ("students", "teachers")))
+    people = directory(*read_people(spark, data_dir))
     drain(keep_arrivals(stream_input(spark, data_dir, "badge_events"), people, warehouse))
     return warehouse.table(ARRIVALS).read().drop("last_batch", "month")

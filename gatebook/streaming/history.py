@@ -3,22 +3,36 @@
 Any stored swipe can be needed again when a late one lands beside it. State per badge would put a
 shared card's entire history into one task, so the swipes are kept in a table by date instead.
 
-A second, small table holds the INs that are their badge's last swipe of a date. They are all that
-earlier dates hand on to later ones, so a batch reads no swipes from before the dates it changes.
+A batch has a *reach*: its badges, each with the ``from_date`` on which it starts to matter. Only
+swipes within the reach are paired again. All that earlier dates hand on to them is an IN that was
+its badge's last swipe of a date, and such INs are kept in a second, small table. That table and
+the results are partitioned by the date on which a row *ends*, so a batch neither reads nor
+rewrites anything that ended before its reach.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatebook.functions.times import date_of
-from gatebook.operators.repair import differences, reach_of, swipes_to_pair, upserts_and_removals
-from gatebook.operators.sessions import OUT, is_in, next_is_out, ordered_swipe, pair_swipes
+from gatebook.operators.repair import differences, upserts_and_removals
+from gatebook.operators.sessions import (
+    OUT,
+    SWIPE_COLUMNS,
+    is_in,
+    next_is_out,
+    ordered_swipe,
+    pair_swipes,
+)
+from gatebook.operators.skew import salted_join
+from gatebook.sources import schemas
 from gatebook.sources.folders import Folder
-from gatebook.sources.schemas import DATE, LONG, TEXT, TIME, schema
+from gatebook.sources.schemas import DATE, TEXT, TIME, schema
 from gatebook.sources.scratch import Scratch
 from gatebook.sources.table import Table, TableSpec
 from gatebook.sources.warehouse import EVENTS
@@ -27,100 +41,129 @@ from gatebook.streaming.runner import Batch
 OVERNIGHT_INS = TableSpec(
     "overnight_ins",
     schema(
-        in_event_id=LONG,
-        badge_id=TEXT,
-        in_time=TIME,
-        event_type=TEXT,
+        schemas.BADGE_EVENTS,
         next_event_time=TIME,
         next_event_type=TEXT,
-        in_month=DATE,
+        end_date=DATE,
+        end_month=DATE,
     ),
-    key=("in_event_id",),
-    partition="in_month",
+    key=("event_id",),
+    partition="end_month",
 )
 
 
-def ins_of(paired: DataFrame) -> DataFrame:
-    """The paired INs, with their id as ``in_event_id`` and their time as ``in_time``."""
-    return paired.where(is_in()).withColumnsRenamed(
-        {"event_id": "in_event_id", "event_time": "in_time"}
-    )
+def _end_of_in() -> dict[str, Column]:
+    """A paired IN ends on the date of the next swipe. Until there is one, it never ends."""
+    end_date = F.coalesce(date_of("next_event_time"), F.lit(date.max))
+    return {"end_date": end_date, "end_month": F.trunc(end_date, "month")}
 
 
-def replace_ins(table: Table, paired: DataFrame, rows: DataFrame, scratch: Scratch) -> None:
-    """In a table keyed by IN, replace what it holds on the INs of ``paired`` by ``rows``.
+class Reach:
+    """Each badge of the given swipes, from the date of its earliest one on."""
 
-    The table is partitioned by ``in_date`` or ``in_month``, which are filled in here.
-    """
-    partitions = {"in_date": date_of("in_time"), "in_month": F.trunc(date_of("in_time"), "month")}
-    rows = rows.withColumns(partitions)
-    if table.is_new():
-        table.merge(rows)
-        return
-    redone = ins_of(paired).withColumns(partitions)
-    stored = table.read(table.partitions_of(redone)).join(redone, "in_event_id", "left_semi")
-    table.merge(*upserts_and_removals(scratch.save(differences(stored, rows, table.spec.key))))
+    def __init__(self, scratch: Scratch, *swipes: DataFrame) -> None:
+        self._scratch = scratch
+        self._swipes = reduce(DataFrame.union, (s.select("badge_id", "event_time") for s in swipes))
 
+    @cached_property
+    def badges(self) -> DataFrame:
+        """One row per badge, with its ``from_date``."""
+        from_date = date_of(F.min("event_time")).alias("from_date")
+        return self._scratch.save(self._swipes.groupBy("badge_id").agg(from_date))
 
-class SwipeHistory:
-    """A stream's swipes up to and including ``batch``.
+    @cached_property
+    def starts(self) -> set[date]:
+        """The distinct ``from_date`` values."""
+        return {day for (day,) in self.badges.select("from_date").distinct().collect()}
 
-    Call ``add`` first, pair and store the results, and call ``settle`` last. In that order, a
-    batch can be repeated after a stop at any point.
-    """
+    def read(self, table: Table) -> DataFrame:
+        """The part of a table that may end within the reach."""
+        return table.read(table.partitions_from(min(self.starts, default=date.max)))
+
+    def replace(self, table: Table, rows: DataFrame, end_date: str) -> None:
+        """Among the table's rows whose ``end_date`` is within the reach, keep just ``rows``."""
+        if table.is_new():
+            table.merge(rows)
+            return
+        is_within = F.col(end_date) >= F.col("from_date")
+        old, new = (
+            side.join(self.badges, "badge_id").where(is_within).select(*table.spec.schema.names)
+            for side in (self.read(table), rows)
+        )
+        # A row that moves to another partition must count as gone from its old one.
+        place = sorted({*table.spec.key, table.spec.partition})
+        table.merge(*upserts_and_removals(self._scratch.save(differences(old, new, place))))
+
+
+class SwipeHistory:
+    """A stream's swipes up to and including ``batch``. Call ``add`` first and ``update`` last."""
 
     def __init__(self, state: Folder, batch: Batch) -> None:
         self.batch = batch
-        self.swipes = Table(state, EVENTS)
-        self.overnight = Table(state, OVERNIGHT_INS)
+        self.swipes = Table.open(state, EVENTS)
+        self.overnight = Table.open(state, OVERNIGHT_INS)
         self._is_first = self.swipes.is_new()
-        self._batch_dates = self.swipes.partitions_of(self._labelled())
-
-    def _labelled(self) -> DataFrame:
-        labels = {"delivery": F.lit(self.batch.delivery), "event_date": date_of("event_time")}
-        return self.batch.rows.withColumns(labels)
+        labels = {"delivery": F.lit(batch.delivery), "event_date": date_of("event_time")}
+        self._labelled = batch.rows.withColumns(labels)
+        self._batch_dates = self.swipes.partitions_of(self._labelled)
 
     def add(self) -> None:
         """Store the batch's swipes, unless an earlier attempt did."""
-        self.swipes.insert_absent(self._labelled(), among=self.swipes.read(self._batch_dates))
+        self.swipes.insert_absent(self._labelled, among=self.swipes.read(self._batch_dates))
+
+    def today(self) -> date:
+        """The date of the latest swipe of all."""
+        return max(map(date.fromisoformat, self.swipes.partitions()), default=date.min)
+
+    def day_just_ended(self) -> DataFrame:
+        """The swipes of the date that was ``today`` before this batch, if the batch ended it."""
+        if self._is_first:
+            return self.swipes.read([])
+        latest = self.swipes.read(sorted(self.swipes.partitions())[-len(self._batch_dates) - 1 :])
+        earlier = latest.where(F.col("delivery") != self.batch.delivery)
+        (previous,) = earlier.agg(F.max("event_date")).first()
+        return self.swipes.read([] if previous == self.today() else [previous])
 
-    def latest_dates(self) -> tuple[date | None, date | None]:
-        """The last date with a swipe before this batch, and with it."""
-        candidates = sorted(self.swipes.partitions())[-len(self._batch_dates) - 1 :]
-        earlier = F.when(F.col("delivery") != self.batch.delivery, F.col("event_date"))
-        return tuple(self.swipes.read(candidates).agg(F.max(earlier), F.max("event_date")).first())
+    def reach(self, *others: DataFrame) -> Reach:
+        """The reach of the batch's swipes and of any ``others``."""
+        return Reach(self.batch.scratch, self.batch.rows, *others)
 
-    def reach_of_sessions(self) -> DataFrame:
+    def reach_of_sessions(self) -> Reach:
         """The batch's reach, taken back to the start of any earlier session it makes or breaks."""
-        new = self.batch.rows
         if self._is_first:
-            return reach_of(new)
-        first = new.groupBy("badge_id").agg(F.min(ordered_swipe()).alias("first"))
+            return self.reach()
+        first = self.batch.rows.groupBy("badge_id").agg(F.min(ordered_swipe()).alias("first"))
         following = F.col("next_event_time")
         comes_next = following.isNull() | (F.col("first.event_time") <= following)
-        altered = self._open_ins(reach_of(new)).join(first, "badge_id").where(
-            comes_next & (next_is_out() | (F.col("first.event_type") == OUT))
-        )
-        return self.batch.scratch.save(reach_of(new, altered))
-
-    def pair(self, reach: DataFrame) -> DataFrame:
-        """Pair the swipes within ``reach``, and the earlier INs that are open when it begins."""
-        save = self.batch.scratch.save
-        if self._is_first or not self._batch_dates:
-            return save(pair_swipes(self.batch.rows))
-        # A badge whose reach begins before the batch has no swipes in between.
-        starts = self.swipes.partitions_of(reach.withColumnRenamed("from_date", "event_date"))
-        since = {day for day in self.swipes.partitions() if day >= min(self._batch_dates)}
-        swipes = swipes_to_pair(self.swipes.read(starts | since), reach, self._open_ins(reach))
-        return save(pair_swipes(save(swipes)))
-
-    def settle(self, paired: DataFrame) -> None:
-        """Record which of the paired INs stay open overnight."""
-        same_day = date_of("next_event_time").eqNullSafe(date_of("in_time"))
-        replace_ins(self.overnight, paired, ins_of(paired).where(~same_day), self.batch.scratch)
-
-    def _open_ins(self, reach: DataFrame) -> DataFrame:
-        start, following = F.col("from_date"), date_of("next_event_time")
-        is_open = (date_of("in_time") < start) & (following.isNull() | (following >= start))
-        found = self.overnight.read().join(reach, "badge_id").where(is_open)
-        return found.withColumnsRenamed({"in_event_id": "event_id", "in_time": "event_time"})
+        is_session = next_is_out() | (F.col("first.event_type") == OUT)
+        open_ins = self._open_ins(self.reach()).join(first, "badge_id")
+        return self.reach(open_ins.where(comes_next & is_session))
+
+    def update(
+        self, table: Table, reach: Reach, results: Callable[[DataFrame], DataFrame], end_date: str
+    ) -> None:
+        """Pair the INs that end within ``reach`` again, and store their ``results`` in ``table``.
+
+        The overnight INs are written last, so the batch can be repeated after a stop at any point.
+        """
+        if not self._batch_dates:
+            return
+        paired = pair_swipes(self._swipes_within(reach))
+        ins = self.batch.scratch.save(paired.where(is_in())).withColumns(_end_of_in())
+        reach.replace(table, results(ins), end_date)
+        overnight = ins.where(F.col("end_date") > date_of("event_time"))
+        reach.replace(self.overnight, overnight, "end_date")
+
+    def _swipes_within(self, reach: Reach) -> DataFrame:
+        if self._is_first:
+            return self.batch.rows
+        # A badge whose reach starts before the batch has no swipes in between.
+        dates = {*reach.starts, *self.swipes.partitions_from(min(self._batch_dates))}
+        joined = salted_join(self.swipes.read(dates), reach.badges, ["badge_id"], "event_id")
+        within = joined.where("event_date >= from_date").select(*SWIPE_COLUMNS)
+        return self.batch.scratch.save(within.union(self._open_ins(reach).select(*SWIPE_COLUMNS)))
+
+    def _open_ins(self, reach: Reach) -> DataFrame:
+        start = F.col("from_date")
+        is_open = (date_of("event_time") < start) & (F.col("end_date") >= start)
+        return reach.read(self.overnight).join(reach.badges, "badge_id").where(is_open)

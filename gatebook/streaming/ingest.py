@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gatebook.operators.sessions import SWIPE_COLUMNS
-from gatebook.plans.events import INITIAL, append_swipes, store_events
-from gatebook.sources.inputs import read_input, stream_input
+from gatebook.plans.events import INITIAL, append_swipes, start_events_from
+from gatebook.sources.inputs import stream_input
 from gatebook.sources.warehouse import EVENTS, Warehouse
 from gatebook.streaming.runner import Batch, drain, for_each_batch, state_folder
 
@@ -30,6 +30,6 @@ def stream_event_ingest(
 ) -> DataFrame:
     """Stream the inbox into the event table, quarantining invalid swipes; return those added."""
     warehouse = Warehouse(spark, warehouse_dir)
-    store_events(warehouse, read_input(spark, data_dir, "badge_events"))
+    start_events_from(warehouse, data_dir)
     drain(keep_events(stream_input(spark, data_dir, "event_inbox"), warehouse))
     return warehouse.table(EVENTS).read().where(F.col("delivery") != INITIAL).select(*SWIPE_COLUMNS)

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gatebook.functions.times import date_of, day_end
 from gatebook.operators.facts import daily_fact
-from gatebook.operators.repair import differences, fact_within, reach_of, upserts_and_removals
 from gatebook.operators.sessions import complete_sessions, next_is_out, session_hours
 from gatebook.sources.inputs import stream_input
 from gatebook.sources.schemas import DATE, DOUBLE, LONG, TEXT, TIME, schema
-from gatebook.sources.scratch import Scratch
-from gatebook.sources.table import Table, TableSpec
+from gatebook.sources.table import TableSpec
 from gatebook.sources.warehouse import DAILY_FACT, Warehouse
-from gatebook.streaming.history import SwipeHistory, ins_of, replace_ins
+from gatebook.streaming.history import SwipeHistory
 from gatebook.streaming.runner import Batch, drain, for_each_batch, state_folder
 
 LIVE_SESSIONS = TableSpec(
@@ -27,20 +28,46 @@ LIVE_SESSIONS = TableSpec(
         in_time=TIME,
         out_time=TIME,
         session_hours=DOUBLE,
-        in_date=DATE,
+        end_date=DATE,
     ),
     key=("in_event_id",),
-    partition="in_date",
+    partition="end_date",
 )
 LIVE_FACT = TableSpec("live_attendance_daily", DAILY_FACT.schema, DAILY_FACT.key, "date_id")
 LIVE_ALERTS = TableSpec(
     "live_missing_out_alerts",
-    schema(in_event_id=LONG, badge_id=TEXT, in_time=TIME, deadline=TIME, reason=TEXT, in_month=DATE),
+    schema(
+        in_event_id=LONG,
+        badge_id=TEXT,
+        in_time=TIME,
+        deadline=TIME,
+        reason=TEXT,
+        end_date=DATE,
+        end_month=DATE,
+    ),
     key=("in_event_id",),
-    partition="in_month",
+    partition="end_month",
 )
 
 
+def _sessions(ins: DataFrame) -> DataFrame:
+    end_date = date_of("out_time").alias("end_date")
+    return complete_sessions(ins).select("*", session_hours(), end_date)
+
+
+def _alerts(ins: DataFrame, today: date) -> DataFrame:
+    reason = F.when(F.isnull("next_event_time"), "no_later_swipe").otherwise("next_not_out")
+    return ins.where(~next_is_out() & (date_of("event_time") < today)).select(
+        F.col("event_id").alias("in_event_id"),
+        "badge_id",
+        F.col("event_time").alias("in_time"),
+        day_end("event_time").alias("deadline"),
+        reason.alias("reason"),
+        "end_date",
+        "end_month",
+    )
+
+
 def keep_sessions(swipes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Store complete sessions as they form, and withdraw those that a late swipe breaks."""
     state = state_folder(warehouse, LIVE_SESSIONS)
@@ -48,36 +75,20 @@ def keep_sessions(swipes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     def update(batch: Batch) -> None:
         history = SwipeHistory(state, batch)
         history.add()
-        paired = history.pair(reach_of(batch.rows))
-        sessions = complete_sessions(paired).select("*", session_hours())
-        replace_ins(warehouse.table(LIVE_SESSIONS), paired, sessions, batch.scratch)
-        history.settle(paired)
+        history.update(warehouse.table(LIVE_SESSIONS), history.reach(), _sessions, "end_date")
 
     return for_each_batch(swipes, state, update)
 
 
-def _replace_within(table: Table, reach: DataFrame, fact: DataFrame, scratch: Scratch) -> None:
-    """Replace the stored fact rows within ``reach``, reading no date before it."""
-    earliest = str(reach.agg(F.min("from_date")).first()[0])
-    stored = table.read(day for day in table.partitions() if day >= earliest)
-    changes = differences(fact_within(stored, reach), fact_within(fact, reach), table.spec.key)
-    table.merge(*upserts_and_removals(scratch.save(changes)))
-
-
 def keep_daily_fact(swipes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep a daily fact current, rewriting the dates on which a batch changes any row."""
     state = state_folder(warehouse, LIVE_FACT)
 
     def update(batch: Batch) -> None:
-        table, history = warehouse.table(LIVE_FACT), SwipeHistory(state, batch)
+        history = SwipeHistory(state, batch)
         history.add()
         reach = history.reach_of_sessions()
-        paired = history.pair(reach)
-        if table.is_new():
-            table.merge(daily_fact(paired))
-        else:
-            _replace_within(table, reach, daily_fact(paired), batch.scratch)
-        history.settle(paired)
+        history.update(warehouse.table(LIVE_FACT), reach, daily_fact, "date_id")
 
     return for_each_batch(swipes, state, update)
 
@@ -85,19 +96,14 @@ def keep_daily_fact(swipes: DataFrame, warehouse: Warehouse) -> DataStreamWriter
 def keep_missing_out_alerts(swipes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep an alert for each IN without an OUT whose date is over, by the latest swipe of all."""
     state = state_folder(warehouse, LIVE_ALERTS)
-    reason = F.when(F.isnull("next_event_time"), "no_later_swipe").otherwise("next_not_out")
 
     def update(batch: Batch) -> None:
         history = SwipeHistory(state, batch)
         history.add()
-        previous, today = history.latest_dates()
         # When a date ends, its INs fall due even if their badges never swipe again.
-        just_ended = history.swipes.read([previous] if previous and previous < today else [])
-        paired = history.pair(reach_of(batch.rows, just_ended))
-        overdue = ins_of(paired).where(~next_is_out() & (date_of("in_time") < F.lit(today)))
-        alerts = overdue.withColumns({"deadline": day_end("in_time"), "reason": reason})
-        replace_ins(warehouse.table(LIVE_ALERTS), paired, alerts, batch.scratch)
-        history.settle(paired)
+        reach = history.reach(history.day_just_ended())
+        alerts = partial(_alerts, today=history.today())
+        history.update(warehouse.table(LIVE_ALERTS), reach, alerts, "end_date")
 
     return for_each_batch(swipes, state, update)
 
@@ -108,7 +114,7 @@ def stream_sessions(
     """Update the live table of complete sessions with the swipes that have arrived."""
     warehouse = Warehouse(spark, warehouse_dir)
     drain(keep_sessions(stream_input(spark, data_dir, "badge_events"), warehouse))
-    return warehouse.table(LIVE_SESSIONS).read().drop("in_date")
+    return warehouse.table(LIVE_SESSIONS).read().drop("end_date")
 
 
 def stream_daily_fact(
@@ -126,4 +132,4 @@ def stream_missing_out_alerts(
     """Update the alerts on INs left open past midnight, clearing those whose OUT has turned up."""
     warehouse = Warehouse(spark, warehouse_dir)
     drain(keep_missing_out_alerts(stream_input(spark, data_dir, "badge_events"), warehouse))
-    return warehouse.table(LIVE_ALERTS).read().drop("in_month")
+    return warehouse.table(LIVE_ALERTS).read().drop("end_date", "end_month")

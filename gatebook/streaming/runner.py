@@ -43,9 +43,8 @@ def for_each_batch(
     """Call ``update`` on each micro-batch. A batch applied twice must count only once."""
 
     def process(rows: DataFrame, number: int) -> None:
-        # Saved, the batch is computed once and has a known size for planning its joins.
         with Scratch(state.spark) as scratch:
-            update(Batch(scratch.save(rows), number, scratch))
+            update(Batch(rows, number, scratch))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(process)
     return writer.option("checkpointLocation", (state / "checkpoint").path)
