@@ -16,7 +16,7 @@ from gatebook.sources.inputs import read_input
 
 # Turns a median absolute deviation into the standard deviation of normally distributed values.
 NORMAL_SCALE = 1.4826
-# The least spread assumed for each measure, so that very regular people are not flagged for trifles.
+# The least spread assumed per measure, so that very regular people are not flagged for trifles.
 LEAST_SPREAD = {"arrival_hour": 0.5, "span_hours": 1.5, "swipes": 1.5}
 
 
@@ -71,4 +71,5 @@ def unusual_badge_days(
     Each row names the ``measure`` that stands out most, with its ``observed`` and ``usual`` value.
     Badges seen on fewer than ``min_days`` dates have no habits yet.
     """
-    return unusual_days(badge_days(read_input(spark, data_dir, "badge_events")), min_score, min_days)
+    days = badge_days(read_input(spark, data_dir, "badge_events"))
+    return unusual_days(days, min_score, min_days)

@@ -22,16 +22,18 @@ HALF_LIFE_DAYS = 14
 HISTORY_DAYS = 20 * 7
 
 
-def department_days(sessions: DataFrame, students: DataFrame, span: Period, start: date) -> DataFrame:
+def department_days(
+    sessions: DataFrame, students: DataFrame, span: Period, start: date
+) -> DataFrame:
     """The hours of every department on every date of ``span``, zero where nobody came.
 
     ``known_hours`` leaves out the sessions that were still open when ``start`` began.
     """
-    was_known = date_of("out_time") < start
+    known = F.when(date_of("out_time") < start, F.col("micros"))
     per_badge = (
         day_pieces(sessions, span)
         .groupBy("badge_id", "date_id")
-        .agg(F.sum("micros").alias("actual"), F.sum(F.when(was_known, F.col("micros"))).alias("known"))
+        .agg(F.sum("micros").alias("actual"), F.sum(known).alias("known"))
     )
     attended = per_badge.join(one_per_badge(students), "badge_id")
     every_date = each_date(F.lit(span.first), F.lit(span.last))
@@ -47,7 +49,10 @@ def department_days(sessions: DataFrame, students: DataFrame, span: Period, star
 
 
 def with_forecast(days: DataFrame, is_history: Column, start: date) -> DataFrame:
-    """Add ``forecast_hours`` to department days that carry the date dimension's columns."""
+    """Add ``forecast_hours`` to department days that carry the date dimension's columns.
+
+    The windows hold one row per date of the history and the forecast.
+    """
     known, is_holiday, level = F.col("known_hours"), F.col("is_holiday"), F.col("level")
     department = Window.partitionBy("department")
     weekday = Window.partitionBy("department", "day_of_week")
@@ -67,7 +72,7 @@ def with_forecast(days: DataFrame, is_history: Column, start: date) -> DataFrame
 def department_hours_forecast(
     spark: SparkSession, data_dir: str, start: date = date(2026, 5, 16), days: int = 14
 ) -> DataFrame:
-    """Forecast each department's hours on ``days`` dates from ``start``, beside the actual hours."""
+    """Forecast each department's daily hours from ``start`` on, beside the actual hours."""
     horizon = Period(start, start + timedelta(days=days - 1))
     span = Period(start - timedelta(days=HISTORY_DAYS), horizon.last)
     events = read_input(spark, data_dir, "badge_events")
@@ -76,7 +81,7 @@ def department_hours_forecast(
     calendar = dim_date(dates_in(spark, span), read_input(spark, data_dir, "holidays"))
 
     first_swipe = event_bounds(events).select("first").scalar()
-    series = series.join(F.broadcast(calendar), "date_id").withColumn(
+    series = series.join(calendar, "date_id").withColumn(
         "is_history", (F.col("date_id") >= first_swipe) & (F.col("date_id") < start)
     )
     forecast = with_forecast(series, F.col("is_history"), start).where(horizon.contains("date_id"))

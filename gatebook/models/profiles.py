@@ -43,7 +43,7 @@ def badge_habits(sessions: DataFrame, min_days: int, scratch: Scratch) -> DataFr
 
 
 def with_profile(habits: DataFrame, profiles: int) -> DataFrame:
-    """Add a ``profile`` found by k-means on the standardised habits. Profile 0 attends least often."""
+    """Add a ``profile``, by k-means on the standardised habits. Profile 0 attends least often."""
     if habits.isEmpty():
         return habits.withColumn("profile", F.lit(0))
     raw = VectorAssembler(inputCols=HABITS, outputCol="raw").transform(habits)
@@ -59,7 +59,7 @@ def with_profile(habits: DataFrame, profiles: int) -> DataFrame:
 def attendance_profiles(
     spark: SparkSession, data_dir: str, profiles: int = 5, min_days: int = 5
 ) -> DataFrame:
-    """Sort the regularly used badges into profiles by how often, how early and how long they come."""
+    """Sort the regular badges into profiles by how often, how early and how long they come."""
     scratch = Scratch(spark)
     habits = badge_habits(event_sessions(spark, data_dir), min_days, scratch)
     return with_profile(scratch.save(habits), profiles)

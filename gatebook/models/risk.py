@@ -71,7 +71,7 @@ def fit_risk(examples: DataFrame, scratch: Scratch) -> Column:
 def low_attendance_risk(
     spark: SparkSession, data_dir: str, year: int = 2026, month: int = 5, min_days: int = 5
 ) -> DataFrame:
-    """Each student's risk of coming on fewer than ``min_days`` dates of a month, and the outcome."""
+    """Each student's risk of coming on under ``min_days`` dates of a month, and the outcome."""
     scratch, target = Scratch(spark), Period.month(year, month)
     histories = month_histories(
         read_input(spark, data_dir, "students"),
@@ -80,5 +80,5 @@ def low_attendance_risk(
     )
     histories = scratch.save(histories.withColumn("is_low", F.col("days_present") < min_days))
     is_target = F.col("month") == target.first
-    risk = fit_risk(histories.where(~is_target), scratch)
-    return histories.where(is_target).select("badge_id", "days_present", "is_low", risk.alias("risk"))
+    risk = fit_risk(histories.where(~is_target), scratch).alias("risk")
+    return histories.where(is_target).select("badge_id", "days_present", "is_low", risk)

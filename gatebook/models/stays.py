@@ -20,7 +20,7 @@ from gatebook.sources.scratch import Scratch
 
 HOURS_PER_DAY_PART = 4
 MIN_OWN_SESSIONS = 2
-# Stays are learned in whole minutes up to two days, which bounds the memory of each median.
+# Stays are counted per whole minute, the longest together, so that each median sees few rows.
 LONGEST_STAY_MINUTES = 48 * 60
 
 
@@ -31,7 +31,7 @@ def _with_time_of_day(ins: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class StayModel:
-    """Median stays per badge and part of the day (``own``), and per hour and overall (``common``)."""
+    """Median stays: a badge's ``own`` per part of the day, and ``common`` per hour and overall."""
 
     own: DataFrame
     common: DataFrame
@@ -41,13 +41,16 @@ class StayModel:
         """Learn from complete sessions."""
         minutes = F.least(F.rint(session_micros() / MICROS_PER_MINUTE), F.lit(LONGEST_STAY_MINUTES))
         stays = _with_time_of_day(sessions).withColumn("minutes", minutes)
-        typical = F.median("minutes") / 60
+        typical = F.percentile("minutes", 0.5, F.col("count")) / 60
         own = (
-            stays.groupBy("badge_id", "day_part")
-            .agg(typical.alias("own_hours"), F.count("*").alias("sessions"))
+            stays.groupBy("badge_id", "day_part", "minutes")
+            .count()
+            .groupBy("badge_id", "day_part")
+            .agg(typical.alias("own_hours"), F.sum("count").alias("sessions"))
             .where(F.col("sessions") >= MIN_OWN_SESSIONS)
         )
-        return cls(own.drop("sessions"), stays.rollup("hour").agg(typical.alias("common_hours")))
+        common = stays.groupBy("hour", "minutes").count().rollup("hour")
+        return cls(own.drop("sessions"), common.agg(typical.alias("common_hours")))
 
     def predict(self, ins: DataFrame) -> DataFrame:
         """Add ``estimated_hours`` to rows with ``in_event_id``, ``badge_id`` and ``in_time``."""
@@ -55,6 +58,7 @@ class StayModel:
         estimate = F.coalesce("own_hours", "common_hours", overall, F.lit(0.0))
         timed = _with_time_of_day(ins)
         known = salted_join(timed, self.own, ["badge_id", "day_part"], "in_event_id", "left")
+        # The common medians are at most 25 rows.
         return known.join(F.broadcast(self.common), "hour", "left").select(
             *ins.columns, estimate.alias("estimated_hours")
         )

@@ -6,19 +6,30 @@ once, but a drill or a bulk entry can put a crowd on one moment, and a crowd is
 
 The work goes in levels, over *cohorts* of badges that have the same moments. At first each badge
 is a cohort. A level compares cohorts only on the moments that few of them share, and sets those
-moments aside. Cohorts that are alike in what is left then merge, so a crowd shrinks to a few
-cohorts, whose links are counted by multiplying sizes. Each link is found at exactly one level.
+moments aside. Cohorts that are alike in what is left then merge, and those left with too few dates
+drop out. A crowd thus shrinks to a few cohorts, whose links are counted by multiplying sizes.
+Each link is found at exactly one level, and none is left out.
+
+Only if no moment of few cohorts remains does a level take larger ones, the smallest first.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatebook.functions.times import MICROS_PER_SECOND, date_of, day_start, micros_between, whole_units
+from gatebook.functions.times import (
+    MICROS_PER_SECOND,
+    date_of,
+    day_start,
+    micros_between,
+    whole_units,
+)
 from gatebook.operators.components import connected_components
+from gatebook.operators.skew import salted_join
 from gatebook.sources.scratch import Scratch
 
 MOMENT = ["date_id", "in_second", "out_second"]
@@ -41,10 +52,15 @@ def _badge_moments(sessions: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _shared(moments: DataFrame) -> DataFrame:
+def _shared(moments: DataFrame, scratch: Scratch) -> DataFrame:
     """The moments of at least two badges, each with its number of cohorts as ``crowd``."""
-    crowds = moments.groupBy(*MOMENT).agg(F.count("*").alias("crowd"), F.sum("size").alias("badges"))
-    return moments.join(crowds.where("badges > 1").drop("badges"), MOMENT)
+    moments = scratch.save(moments)
+    crowds = (
+        moments.groupBy(*MOMENT)
+        .agg(F.count("*").alias("crowd"), F.sum("size").alias("badges"))
+        .where("badges > 1")
+    )
+    return scratch.save(salted_join(moments, crowds.drop("badges"), MOMENT, "cohort"))
 
 
 def _dates_met(few: DataFrame) -> DataFrame:
@@ -69,8 +85,7 @@ def _dates_met(few: DataFrame) -> DataFrame:
 def _links_lost_without(met: DataFrame, crowded: DataFrame, min_dates: int) -> DataFrame:
     """The pairs that are linked, but not by the ``crowded`` moments alone."""
     common = (
-        met.select(*PAIR)
-        .join(crowded, "cohort")
+        salted_join(met.select(*PAIR), crowded, ["cohort"], "other")
         .join(crowded.withColumnRenamed("cohort", "other"), ["other", *MOMENT], "left_semi")
         .groupBy(*PAIR)
         .agg(F.collect_set("date_id").alias("crowded_dates"))
@@ -89,35 +104,39 @@ def _partner_counts(links: DataFrame) -> DataFrame:
     return forward.union(backward).groupBy("cohort").agg(F.sum("partners").alias("partners"))
 
 
-def _mergers(crowded: DataFrame, min_dates: int) -> DataFrame:
+def _mergers(crowded: DataFrame, min_dates: int, scratch: Scratch) -> DataFrame:
     """Map each cohort that can still be linked to the ``merged`` cohort with the same moments.
 
     Sets of moments are compared by two independent 64-bit checksums, which needs no list of them.
     """
+    alike = ["checksum_a", "checksum_b"]
     checksums = [
-        F.sum(F.xxhash64(F.lit(name), *MOMENT).cast("decimal(20,0)")).alias(name)
-        for name in ("checksum_a", "checksum_b")
+        F.sum(F.xxhash64(F.lit(name), *MOMENT).cast("decimal(20,0)")).alias(name) for name in alike
     ]
-    cohorts = (
+    cohorts = scratch.save(
         crowded.groupBy("cohort", "size")
         .agg(*checksums, F.count_distinct("date_id").alias("dates"))
         .where(F.col("dates") >= min_dates)
     )
-    alike = ["checksum_a", "checksum_b"]
     merged = cohorts.groupBy(*alike).agg(
         F.min("cohort").alias("merged"), F.sum("size").alias("merged_size")
     )
-    return cohorts.join(merged, alike).select("cohort", "merged", "merged_size")
+    mergers = salted_join(cohorts, merged, alike, "cohort")
+    return scratch.save(mergers.select("cohort", "merged", "merged_size"))
 
 
-def _link_levels(
+def _per_badge(cohorts: DataFrame, members: DataFrame | None) -> DataFrame:
+    """Repeat each cohort's row for its ``members``. Before any merger it has just the one badge."""
+    if members is None:
+        return cohorts.withColumn("badge_id", F.col("cohort"))
+    return salted_join(members, cohorts, ["cohort"], "badge_id")
+
+
+def _levels(
     moments: DataFrame, min_dates: int, scratch: Scratch
-) -> tuple[list[DataFrame], list[DataFrame]]:
+) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Per level, the links between cohorts and each linked badge's cohort and ``partners``."""
-    links, linked_badges = [], []
-    shared = scratch.save(_shared(moments))
-    members = shared.select(F.col("cohort").alias("badge_id"), "cohort").distinct()
-    limit = FEW_COHORTS
+    shared, members, limit = _shared(moments, scratch), None, FEW_COHORTS
     while True:
         crowded = shared.where(F.col("crowd") > limit).drop("crowd")
         is_last = crowded.isEmpty()
@@ -126,15 +145,18 @@ def _link_levels(
             found = met.where(F.size("dates") >= min_dates)
         else:
             found = _links_lost_without(scratch.save(met), crowded, min_dates)
-        links.append(scratch.save(found.select(*PAIR, "size", "other_size")))
-        linked_badges.append(members.join(_partner_counts(links[-1]), "cohort"))
+        links = scratch.save(found.select(*PAIR, "size", "other_size"))
+        yield links.select(*PAIR), _per_badge(_partner_counts(links), members)
         if is_last:
-            return links, linked_badges
+            return
 
-        mergers = scratch.save(_mergers(crowded, min_dates))
-        members = members.join(mergers, "cohort").selectExpr("badge_id", "merged AS cohort")
+        mergers = _mergers(crowded, min_dates, scratch)
+        members = scratch.save(
+            _per_badge(mergers, members).selectExpr("badge_id", "merged AS cohort")
+        )
         leaders = mergers.where("cohort = merged").selectExpr("cohort", "merged_size AS size")
-        shared = scratch.save(_shared(crowded.drop("size").join(leaders, "cohort")))
+        remaining = salted_join(crowded.drop("size"), leaders, ["cohort"], "in_second")
+        shared = _shared(remaining, scratch)
         smallest = shared.agg(F.min("crowd")).first()[0] or 0
         limit = max(FEW_COHORTS, 2 * smallest)
 
@@ -145,17 +167,15 @@ def companion_groups(sessions: DataFrame, min_dates: int = 3) -> DataFrame:
     ``group_id`` is the least badge that chains of links reach, ``group_size`` the number of such
     badges and ``linked_badges`` the number of direct links.
     """
-    scratch = Scratch(sessions.sparkSession)
-    links, linked_badges = _link_levels(scratch.save(_badge_moments(sessions)), min_dates, scratch)
-    linked = scratch.save(reduce(DataFrame.unionByName, linked_badges))
-    # A cohort bears the name of one of its badges, which stands for it in the graph.
-    edges = [linked.select("badge_id", "cohort"), *(level.select(*PAIR) for level in links)]
-    groups = connected_components(reduce(DataFrame.union, edges), scratch)
-    groups = groups.toDF("badge_id", "group_id")
-    sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    partners = linked.groupBy("badge_id").agg(F.sum("partners").alias("linked_badges"))
-    return (
-        groups.join(partners, "badge_id")
-        .join(sizes, "group_id")
-        .select("badge_id", "group_id", "group_size", "linked_badges")
-    )
+    spark = sessions.sparkSession
+    with Scratch(spark) as scratch:
+        links, linked_badges = zip(*_levels(_badge_moments(sessions), min_dates, scratch))
+        linked = reduce(DataFrame.unionByName, linked_badges)
+        # A cohort bears the name of one of its badges, which stands for it in the graph.
+        edges = reduce(DataFrame.union, links, linked.select("badge_id", "cohort"))
+        groups = connected_components(edges, scratch).toDF("badge_id", "group_id")
+        partners = linked.groupBy("badge_id").agg(F.sum("partners").alias("linked_badges"))
+        badges = Scratch(spark).save(groups.join(partners, "badge_id"))
+    sizes = badges.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    sized = salted_join(badges, sizes, ["group_id"], "badge_id")
+    return sized.select("badge_id", "group_id", "group_size", "linked_badges")

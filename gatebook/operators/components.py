@@ -1,10 +1,14 @@
-"""Connected components, by the alternating star method of Kiveris et al. (SoCC 2014)."""
+"""Connected components, by the alternating star method of Kiveris et al. (SoCC 2014).
+
+The root of a large component ends up on most edges, so the joins on nodes are salted.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatebook.operators.skew import busy_keys, salted_join
 from gatebook.sources.scratch import Scratch
 
 
@@ -18,16 +22,13 @@ def _least_parents(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("parent").alias("least"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Point each edge past its parent, to that parent's least parent."""
+def _shortened(edges: DataFrame) -> DataFrame:
+    """Point each edge past its parent, then attach each node and its parents to the least one."""
     onward = _least_parents(edges).withColumnRenamed("node", "parent")
-    moved = edges.join(onward, "parent", "left")
-    return _downward(moved.select("node", F.coalesce("least", "parent").alias("parent")))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Attach each node and all of its parents to the least of those parents."""
-    joined = edges.join(_least_parents(edges), "node")
+    moved = salted_join(edges, onward, ["parent"], "node", "left")
+    moved = moved.select("node", F.coalesce("least", "parent").alias("parent")).distinct()
+    busy = busy_keys(edges, ["node"], "parent")
+    joined = salted_join(moved, _least_parents(moved), ["node"], "parent", busy=busy)
     return _downward(joined.select(F.explode(F.array("node", "parent")).alias("node"), "least"))
 
 
@@ -46,6 +47,6 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """
     edges = scratch.save(_downward(edges))
     while not _are_stars(edges):
-        edges = scratch.save(_small_star(_large_star(edges)))
+        edges = scratch.save(_shortened(edges))
     roots = edges.select("parent").distinct().select("parent", "parent")
     return edges.union(roots).toDF("node", "component")

@@ -1,4 +1,7 @@
-"""Attendance counted in days. A badge is present on each date on which it has an IN."""
+"""Attendance counted in days. A badge is present on each date on which it has an IN.
+
+The teaching days are broadcast. They are at most one short row per date of the calendar.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +13,7 @@ from gatebook.operators.sessions import is_in
 
 
 def arrivals(events: DataFrame) -> DataFrame:
-    """One row per badge and ``date_id`` on which it is present, with its first IN as ``arrival``."""
+    """One row per badge and ``date_id`` of presence, with its first IN as ``arrival``."""
     days = events.where(is_in()).groupBy("badge_id", date_of("event_time").alias("date_id"))
     return days.agg(F.min("event_time").alias("arrival"))
 
@@ -24,7 +27,7 @@ def _count_of(teaching_days: DataFrame) -> Column:
 
 
 def attendance_rates(people: DataFrame, events: DataFrame, teaching_days: DataFrame) -> DataFrame:
-    """Add to ``people`` the number of ``teaching_days``, their ``days_present`` and the ``rate``."""
+    """Add to ``people`` the number of ``teaching_days``, ``days_present`` and their ``rate``."""
     present = _attended(events, teaching_days).groupBy("badge_id").count()
     counted = people.join(present, "badge_id", "left").select(
         *people.columns,

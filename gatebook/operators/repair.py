@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gatebook.functions.dates import each_date
 from gatebook.operators.sessions import SWIPE_COLUMNS, swipe_date
+from gatebook.operators.skew import salted_join
 
 BADGE_DAY = ["badge_id", "date_id"]
 
@@ -43,13 +44,12 @@ def days_around(events: DataFrame, is_new: Column) -> DataFrame:
 def swipes_on(events: DataFrame, days: DataFrame) -> DataFrame:
     """The swipes of the given badge days."""
     dated = events.withColumn("date_id", swipe_date(events))
-    return dated.join(days, BADGE_DAY, "left_semi").select(*SWIPE_COLUMNS)
+    return salted_join(dated, days, BADGE_DAY, "event_id").select(*SWIPE_COLUMNS)
 
 
-def stale_part(fact: DataFrame, days: DataFrame) -> DataFrame:
-    """The rows of a daily fact that ``days_around`` marks as possibly changed."""
-    stale = days.select("badge_id", each_date("date_id", "stale_until").alias("date_id"))
-    return fact.join(stale, BADGE_DAY, "left_semi")
+def stale_days(days: DataFrame) -> DataFrame:
+    """The badge days, with or without swipes, that ``days_around`` marks as possibly changed."""
+    return days.select("badge_id", each_date("date_id", "stale_until").alias("date_id"))
 
 
 def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -64,15 +64,28 @@ def pair_swipes(events: DataFrame) -> DataFrame:
     return with_next(events, ["badge_id"], SWIPE_ORDER, ["event_id", "event_time", "event_type"])
 
 
-def swipes_around(events: DataFrame, period: Period, max_stay_days: int | None = None) -> DataFrame:
+def crossing_badges(events: DataFrame, period: Period) -> DataFrame:
+    """The few badges that may have a complete session across either end of ``period``.
+
+    Their first swipe since it began is an OUT, or their last swipe within it is an IN. No earlier
+    date is read. Where times tie, the badge is included to be safe.
+    """
+    day, time = swipe_date(events), F.col("event_time")
+    within = F.when(day <= period.last, time)
+    begins_inside = F.min(F.when(is_out(), time)) == F.min(time)
+    ends_inside = F.max(F.when(is_in(), within)) == F.max(within)
+    badges = events.where(day >= period.first).groupBy("badge_id")
+    return badges.agg((begins_inside | ends_inside).alias("may")).where("may").select("badge_id")
+
+
+def swipes_around(events: DataFrame, period: Period, badges: DataFrame | None = None) -> DataFrame:
     """The swipes that decide attendance in ``period``, so that a short reload pairs few rows.
 
-    These are the period's own swipes and each badge's nearest swipe on either side of it. Those
-    are sought in the whole history, unless no session is known to outlast ``max_stay_days``.
+    These are the period's own swipes and the nearest swipe on either side of it, however far away,
+    of all badges or of the given ones. If Spark knows those to be few enough to broadcast, it
+    drops the other badges' history as it is scanned.
     """
     day = swipe_date(events)
-    if max_stay_days is not None:
-        events = events.where(period.widened(max_stay_days).contains(day))
     inside = events.where(period.contains(day)).select(*SWIPE_COLUMNS)
     nearest = (
         events.where(~period.contains(day))
@@ -81,10 +94,11 @@ def swipes_around(events: DataFrame, period: Period, max_stay_days: int | None =
             F.max(F.when(day < period.first, ordered_swipe())).alias("before"),
             F.min(F.when(day > period.last, ordered_swipe())).alias("after"),
         )
-        .select("badge_id", F.inline(F.array("before", "after")))
-        .where(F.col("event_time").isNotNull())
     )
-    return inside.unionByName(nearest)
+    if badges is not None:
+        nearest = nearest.join(badges, "badge_id", "left_semi")
+    outside = nearest.select("badge_id", F.inline(F.array("before", "after")))
+    return inside.unionByName(outside.where(F.col("event_time").isNotNull()))
 
 
 def _sessions(paired: DataFrame, out_time: Column, *extra: Column | str) -> DataFrame:

@@ -51,22 +51,24 @@ def _in_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Dat
     cuts = _draw_cuts(rows, key, order).groupBy(*key)
     cuts = cuts.agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
     sliced = rows.join(F.broadcast(cuts), list(key), "left").withColumn("_slice", F.lit(0))
-    passed = F.col("_slice")
+    passed, cut_list = F.col("_slice"), F.col("_cuts")
     # A binary search of the sorted cuts, one projection per step so that it is compiled.
     for bit in reversed(range(_cut_limit(rows).bit_length())):
-        is_behind = F.get("_cuts", passed + (2**bit - 1)) <= position
+        is_behind = F.get(cut_list, passed + (2**bit - 1)) <= position
         sliced = sliced.withColumn("_slice", F.when(is_behind, passed + 2**bit).otherwise(passed))
     return sliced.select(
         *rows.columns,
         "_slice",
-        (F.get("_cuts", passed - 1) == position).alias("_is_cut"),
-        F.col("_cuts").isNotNull().alias("_is_split"),
+        (F.get(cut_list, passed - 1) == position).alias("_is_cut"),
+        cut_list.isNotNull().alias("_is_split"),
     )
 
 
 def _within_slice(key: Sequence[str], order: Sequence[str]) -> WindowSpec:
     # Badge ids share their first bytes, which makes sorting by them slow. A leading hash fixes it.
-    return Window.partitionBy(F.xxhash64(*key, "_slice"), *key, "_slice").orderBy(*order)
+    # It shares one number with the slice, to keep the shuffled rows narrow.
+    hash_and_slice = F.hash(*key).cast("long") * (MAX_CUTS + 1) + F.col("_slice")
+    return Window.partitionBy(hash_and_slice, *key).orderBy(*order)
 
 
 def _slice_totals(sliced: DataFrame, key: Sequence[str], total: Column) -> DataFrame:

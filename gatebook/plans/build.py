@@ -17,15 +17,16 @@ from gatebook.operators.keys import require_ids
 from gatebook.operators.ranking import TOP_PLACES, badge_totals, rank_people
 from gatebook.operators.trends import MONTH
 from gatebook.plans.analysis_facts import rebuild_monthly_fact, rebuild_span_fact
-from gatebook.plans.daily_fact import Backfill
+from gatebook.plans.daily_fact import fill_daily_fact
 from gatebook.plans.dimensions import store_calendar, store_dates, store_people
 from gatebook.plans.events import append_visits, store_events
+from gatebook.plans.repair import repair_daily_fact
 from gatebook.session import run_together
 from gatebook.sources.inputs import read_input, read_input_with_origin, read_people
 from gatebook.sources.warehouse import (
     DAILY_FACT,
     DIM_CALENDAR,
-    EVENTS,
+    FIRST_FILL,
     MONTHLY_FACT,
     SPAN_FACT,
     STUDENTS,
@@ -46,7 +47,7 @@ def build_warehouse(warehouse: Warehouse, data_dir: str, run_id: str | None = No
 
     warehouse.once(run_id, "dimensions", partial(run_together, spark, dates, people))
     warehouse.once(run_id, "events", load_events)
-    Backfill(warehouse, warehouse.table(EVENTS).read(), run_id).daily(WAREHOUSE_PERIOD.first)
+    fill_daily_fact(warehouse, WAREHOUSE_PERIOD.first, run_id)
 
 
 def build_analysis_tables(warehouse: Warehouse, data_dir: str, run_id: str | None = None) -> None:
@@ -106,8 +107,14 @@ def analysis_run(
 def source_to_daily_fact(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Store the visits as swipes, then build the daily fact from the stored swipes."""
+    """Store the visits as swipes, then build the daily fact from the stored swipes.
+
+    Where the fact has been built before, only the badge days around the new swipes are redone.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    append_visits(warehouse, read_input_with_origin(spark, data_dir, "visits"))
-    Backfill(warehouse, warehouse.table(EVENTS).read(), run_id).daily()
+    delivery = append_visits(warehouse, read_input_with_origin(spark, data_dir, "visits"))
+    if warehouse.has_finished(FIRST_FILL, DAILY_FACT.name):
+        repair_daily_fact(warehouse, delivery)
+    else:
+        fill_daily_fact(warehouse, run_id=run_id)
     return warehouse.table(DAILY_FACT).read()

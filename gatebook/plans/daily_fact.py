@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from gatebook.functions.dates import Period
 from gatebook.operators.calendars import WAREHOUSE_PERIOD, dates_in, dim_date, event_period
 from gatebook.operators.facts import daily_fact, no_attendance_rows, weekly_fact
-from gatebook.operators.sessions import pair_swipes, swipes_around
+from gatebook.operators.sessions import crossing_badges, pair_swipes, swipe_date, swipes_around
 from gatebook.sources.inputs import read_dated_events
 from gatebook.sources.scratch import Scratch
-from gatebook.sources.warehouse import DAILY_FACT, DIM_DATE, Warehouse
+from gatebook.sources.warehouse import DAILY_FACT, DIM_DATE, EVENTS, FIRST_FILL, Warehouse
 
 # Weeks run from Sunday to Saturday, and this is the warehouse's first Sunday.
 FIRST_WEEK = date(2026, 1, 4)
@@ -63,6 +63,15 @@ def reload(warehouse: Warehouse, swipes: DataFrame, period: Period, rule: Rule)
         table.replace_partitions(markers, quiet)
 
 
+def reload_short(warehouse: Warehouse, events: DataFrame, period: Period, rule: Rule) -> None:
+    """Like ``reload``, for a period that is a small part of the history, which is not paired."""
+    with Scratch(warehouse.spark) as scratch:
+        # Under the legacy rule even an IN without an OUT reaches into later dates.
+        is_legacy = rule is Rule.LEGACY_WEEKLY
+        crossing = None if is_legacy else scratch.save(crossing_badges(events, period))
+        reload(warehouse, scratch.save(swipes_around(events, period, crossing)), period, rule)
+
+
 class Backfill:
     """Catches up on many runs at once. Started again under its ``run_id``, it skips the steps done.
 
@@ -108,16 +117,26 @@ class Backfill:
         for step in period.split(days):
             # Narrowing the swipes takes a pass of its own, which pays off only if it drops most.
             holds_most = 2 * len(step.overlap(self.swiped)) > len(self.swiped)
-            swipes = self.events if holds_most else swipes_around(self.events, step)
-            action = partial(reload, self.warehouse, swipes, step, rule)
+            load = reload if holds_most else reload_short
+            action = partial(load, self.warehouse, self.events, step, rule)
             self.warehouse.once(self.run_id, f"{rule.value}_{step.first}_{step.last}", action)
 
 
+def fill_daily_fact(
+    warehouse: Warehouse, first: date | None = None, run_id: str | None = None
+) -> None:
+    """Build the fact from the warehouse's own swipes. Later deliveries need only a repair."""
+    Backfill(warehouse, warehouse.table(EVENTS).read(), run_id).daily(first)
+    warehouse.note_finished(FIRST_FILL, DAILY_FACT.name)
+
+
 def _run(
     warehouse: Warehouse, data_dir: str, period: Period, rule: Rule, max_stay_days: int | None
 ) -> DataFrame:
     events = read_dated_events(warehouse.spark, data_dir)
-    reload(warehouse, swipes_around(events, period, max_stay_days), period, rule)
+    if max_stay_days is not None:
+        events = events.where(period.widened(max_stay_days).contains(swipe_date(events)))
+    reload_short(warehouse, events, period, rule)
     return warehouse.table(DAILY_FACT).read(period.dates())
 
 
@@ -206,7 +225,9 @@ def shared_fact_reload(
     events = read_dated_events(spark, data_dir)
     Backfill(warehouse, events).daily(WAREHOUSE_PERIOD.first)
     with Scratch(spark) as scratch:
-        nearby = scratch.save(swipes_around(events, Period.spanning([*week.dates(), *rerun_dates])))
+        span = Period.spanning([*week.dates(), *rerun_dates])
+        crossing = scratch.save(crossing_badges(events, span))
+        nearby = scratch.save(swipes_around(events, span, crossing))
         reload(warehouse, nearby, week, Rule.WEEKLY)
         for day in rerun_dates:
             reload(warehouse, nearby, Period(day, day), Rule.DAILY)

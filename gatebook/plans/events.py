@@ -18,12 +18,10 @@ from gatebook.session import run_together
 from gatebook.sources import schemas
 from gatebook.sources.inputs import read_input, read_input_with_origin
 from gatebook.sources.table import Table
-from gatebook.sources.warehouse import EVENTS, Warehouse
+from gatebook.sources.warehouse import EVENTS, FIRST_FILL, Warehouse
 
 # The delivery name of swipes taken over from an existing event table.
 INITIAL = "initial"
-# The run name of the steps that a warehouse goes through only once.
-SETUP = "setup"
 QUARANTINED_EVENTS = quarantine_for("events", schemas.BADGE_EVENTS)
 QUARANTINED_VISITS = quarantine_for("visits", schemas.VISITS)
 NUMBERED_VISITS = by_delivery("numbered_visit_events", schemas.BADGE_EVENTS)
@@ -43,6 +41,7 @@ def insert_events(table: Table, events: DataFrame, delivery: str) -> None:
 def store_events(warehouse: Warehouse, events: DataFrame) -> None:
     """Take over the swipes of an existing event table as they are."""
     insert_events(warehouse.table(EVENTS), events, INITIAL)
+    warehouse.note_finished(FIRST_FILL, EVENTS.name)
 
 
 def start_events_from(warehouse: Warehouse, data_dir: str) -> None:
@@ -50,12 +49,9 @@ def start_events_from(warehouse: Warehouse, data_dir: str) -> None:
 
     Later deliveries thus cost no pass over the history, and need none in their data folder.
     """
-
-    def take_over() -> None:
+    if not warehouse.has_finished(FIRST_FILL, EVENTS.name):
         store_events(warehouse, read_input(warehouse.spark, data_dir, "badge_events"))
 
-    warehouse.once(SETUP, "events", take_over)
-
 
 def compact_events(warehouse: Warehouse, period: Period) -> None:
     """Merge the small files that frequent deliveries have left on the period's dates."""

@@ -7,20 +7,21 @@ from pyspark.sql import functions as F
 
 from gatebook.operators.facts import daily_fact, is_no_attendance_row
 from gatebook.operators.repair import (
+    BADGE_DAY,
     days_around,
     differences,
-    stale_part,
+    stale_days,
     swipes_on,
     upserts_and_removals,
 )
 from gatebook.operators.sessions import pair_swipes
-from gatebook.plans.daily_fact import Backfill
-from gatebook.plans.events import SETUP, append_swipes, start_events_from
+from gatebook.plans.daily_fact import fill_daily_fact
+from gatebook.plans.events import append_swipes, start_events_from
 from gatebook.sources.inputs import read_input
 from gatebook.sources.schemas import DATE, DOUBLE, LONG, TEXT, schema
 from gatebook.sources.scratch import Scratch
-from gatebook.sources.table import TableSpec
-from gatebook.sources.warehouse import DAILY_FACT, EVENTS, Warehouse
+from gatebook.sources.table import Table, TableSpec
+from gatebook.sources.warehouse import DAILY_FACT, EVENTS, FIRST_FILL, Warehouse
 
 FACT_CHANGES = TableSpec(
     "fact_changes",
@@ -53,6 +54,19 @@ def _changed_figures(changes: DataFrame) -> DataFrame:
     ).where("NOT (old_hours <=> new_hours AND old_sessions <=> new_sessions)")
 
 
+def _fact_changes(events: Table, fact: Table, delivery: str, scratch: Scratch) -> DataFrame:
+    """Compare the stored fact with a rebuild of the badge days around a delivery's swipes."""
+    days = scratch.save(days_around(events.read(), F.col("delivery") == delivery))
+    nearby = events.read(events.partitions_of(days.withColumnRenamed("date_id", "event_date")))
+    rebuilt = daily_fact(pair_swipes(scratch.save(swipes_on(nearby, days))))
+    stale = stale_days(days)
+    old, new = (
+        side.join(stale, BADGE_DAY, "left_semi")
+        for side in (fact.read(fact.partitions_of(stale)), rebuilt)
+    )
+    return scratch.save(differences(old, new, BADGE_DAY))
+
+
 def repair_daily_fact(warehouse: Warehouse, delivery: str) -> DataFrame:
     """Bring the fact up to date with an appended delivery, and return the figures that changed.
 
@@ -60,18 +74,13 @@ def repair_daily_fact(warehouse: Warehouse, delivery: str) -> DataFrame:
     dates with a difference are rewritten. The changes are logged before they are made, so a second
     attempt returns the same list. A date that gains attendance loses its mark of having none.
     """
-    events = warehouse.table(EVENTS).read()
     fact, log = warehouse.table(DAILY_FACT), warehouse.table(FACT_CHANGES)
-    stored = fact.read()
     with Scratch(warehouse.spark) as scratch:
-        days = scratch.save(days_around(events, F.col("delivery") == delivery))
-        rebuilt = daily_fact(pair_swipes(scratch.save(swipes_on(events, days))))
-        old, new = stale_part(stored, days), stale_part(rebuilt, days)
-        changes = scratch.save(differences(old, new, fact.spec.key))
+        changes = _fact_changes(warehouse.table(EVENTS), fact, delivery, scratch)
         figures = _changed_figures(changes).withColumn("delivery", F.lit(delivery))
         log.insert_absent(figures, among=log.read([delivery]))
         upserts, removals = upserts_and_removals(changes)
-        marks = stored.where(is_no_attendance_row()).join(upserts, "date_id", "left_semi")
+        marks = fact.read().where(is_no_attendance_row()).join(upserts, "date_id", "left_semi")
         fact.merge(upserts, removals.unionByName(scratch.save(marks)))
     return log.read([delivery]).drop("delivery")
 
@@ -87,11 +96,8 @@ def late_event_repair(
     On its first run in a warehouse, it stores the existing swipes and their fact beforehand.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-
-    def load_fact() -> None:
-        Backfill(warehouse, warehouse.table(EVENTS).read()).daily()
-
     start_events_from(warehouse, data_dir)
-    warehouse.once(SETUP, "daily_fact", load_fact)
+    if not warehouse.has_finished(FIRST_FILL, DAILY_FACT.name):
+        fill_daily_fact(warehouse)
     delivery = append_swipes(warehouse, read_input(spark, data_dir, "event_inbox"), delivery)
     return repair_daily_fact(warehouse, delivery)

@@ -1,5 +1,6 @@
 SELECT date_id,
-       year(date_id)::INTEGER AS year, month(date_id)::INTEGER AS month, day(date_id)::INTEGER AS day,
+       year(date_id)::INTEGER AS year, month(date_id)::INTEGER AS month,
+       day(date_id)::INTEGER AS day,
        (isodow(date_id) % 7)::INTEGER AS day_of_week,
        weekofyear(date_id)::INTEGER AS week_of_year,
        isodow(date_id) > 5 AS is_weekend,

@@ -15,6 +15,7 @@ from gatebook.sources import schemas
 from gatebook.sources.folders import checked_name
 from gatebook.sources.inputs import read_input, read_swipe_lines
 from gatebook.sources.schemas import LONG, TEXT, TIME, schema
+from gatebook.sources.scratch import Scratch
 from gatebook.sources.warehouse import Warehouse
 
 ACCEPTED = "accepted"
@@ -48,12 +49,15 @@ def ingest_log(warehouse: Warehouse, log: DataFrame, delivery: str = WHOLE_INPUT
 def ingest_lines(warehouse: Warehouse, lines: DataFrame, delivery: str = WHOLE_INPUT) -> DataFrame:
     """Store JSON lines, and return the ``status`` of each with the swipes of the accepted ones."""
     typed, refused = warehouse.table(FILE_EVENTS), warehouse.table(QUARANTINED_LINES)
-    checked = check_swipe_lines(lines)
-    run_together(
-        warehouse.spark,
-        partial(typed.replace_partition, valid(checked), checked_name(delivery)),
-        partial(quarantine, refused, invalid(checked), delivery),
-    )
+    refused_text = F.when(F.isnotnull("reason"), F.col("line"))
+    with Scratch(warehouse.spark) as scratch:
+        # Decoding costs far more than saving its outcome, so it is done once for both tables.
+        checked = scratch.save(check_swipe_lines(lines).withColumn("line", refused_text))
+        run_together(
+            warehouse.spark,
+            partial(typed.replace_partition, valid(checked), checked_name(delivery)),
+            partial(quarantine, refused, invalid(checked), delivery),
+        )
 
     status = F.lit(ACCEPTED).alias("status")
     accepted = typed.read([delivery]).select("line_id", status, *_TYPED_SWIPE)

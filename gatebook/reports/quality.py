@@ -92,6 +92,28 @@ def unknown_badges(spark: SparkSession, data_dir: str) -> DataFrame:
     return seen.join(known, "badge_id", "left_anti")
 
 
+def misread_badges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unknown badges that are a known one but for case and blanks, and so can be corrected.
+
+    A spelling that fits several known badges proves nothing and is not listed.
+    """
+    spelling = F.upper(F.trim("badge_id")).alias("spelling")
+    known = (
+        roster(*read_people(spark, data_dir))
+        .groupBy(spelling)
+        .agg(F.min("badge_id").alias("known_badge_id"), F.max("badge_id").alias("last_fit"))
+        .where("known_badge_id = last_fit")
+    )
+    swiped = read_input(spark, data_dir, "badge_events").groupBy("badge_id")
+    return (
+        swiped.agg(F.count("*").alias("event_count"), F.max("event_time").alias("last_seen"))
+        .select("*", spelling)
+        .join(known, "spelling")
+        .where("badge_id <> known_badge_id")
+        .select("badge_id", "known_badge_id", "event_count", "last_seen")
+    )
+
+
 def pairing_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per badge, how many swipes pair up and how many are unpaired, untyped or stored late.
 
@@ -174,6 +196,19 @@ def overnight_hours_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stays_by_nights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and their hours by the number of midnights crossed: how far a reload must look.
+
+    A ``max_stay_days`` below the greatest ``nights`` would make the daily run lose hours.
+    """
+    nights = F.date_diff(date_of("out_time"), date_of("in_time")).alias("nights")
+    return (
+        event_sessions(spark, data_dir)
+        .groupBy(nights)
+        .agg(F.count("*").alias("sessions"), hours(total_micros("micros")).alias("total_hours"))
+    )
+
+
 def legacy_weekly_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The badge days whose figures change when moving from the legacy weekly rule to the new one.
 

@@ -1,6 +1,8 @@
 -- Consecutive missed days keep the same distance between their day number and their rank.
 WITH taught AS ${teaching_days},
-     expected AS (SELECT badge_id, unnest((SELECT list(date_id) FROM taught)) AS date_id FROM students),
+     expected AS (
+         SELECT badge_id, unnest((SELECT list(date_id) FROM taught)) AS date_id FROM students
+     ),
      missed AS (
          SELECT badge_id, date_id,
                 day_number - row_number() OVER (PARTITION BY badge_id ORDER BY date_id) AS streak

@@ -4,7 +4,8 @@ WITH months AS (
     GROUP BY ALL
 )
 SELECT this.department, year(this.starts)::INTEGER AS year, month(this.starts)::INTEGER AS month,
-       this.hours AS total_hours, earlier.hours AS previous_hours, this.hours / earlier.hours AS ratio
+       this.hours AS total_hours, earlier.hours AS previous_hours,
+       this.hours / earlier.hours AS ratio
 FROM months this
 LEFT JOIN months earlier ON earlier.department IS NOT DISTINCT FROM this.department
                         AND earlier.starts + INTERVAL 1 MONTH = this.starts

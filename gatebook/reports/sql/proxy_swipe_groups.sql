@@ -11,7 +11,8 @@ WITH RECURSIVE moments AS (
 ), reached AS (
     SELECT badge_id, partner FROM links
     UNION
-    SELECT reached.badge_id, links.partner FROM reached JOIN links ON links.badge_id = reached.partner
+    SELECT reached.badge_id, links.partner
+    FROM reached JOIN links ON links.badge_id = reached.partner
 )
 SELECT badge_id, min(partner) AS group_id, count(*) AS group_size,
        (SELECT count(*) FROM links WHERE links.badge_id = reached.badge_id) AS linked_badges

@@ -35,16 +35,18 @@ class Table:
         self.spec = spec
         self.folder = parent / f"{spec.name}.parquet"
         self._stage = parent / f"{spec.name}.stage"
-        self._staged_mark = self._stage / "_staged"
-        self._published_mark = self._staged_mark / "_published"
+        # Each rewrite has a random name, noted here once it is staged and once it is copied in.
+        self._staged_marks = self._stage / "_complete"
+        self._published_marks = parent / "finished_rewrites" / spec.name
 
     @classmethod
     def open(cls, parent: Folder, spec: TableSpec) -> Table:
         """Create the table if it is absent, and finish a rewrite that was interrupted."""
         table = cls(parent, spec)
         table.folder.create()
-        if table._staged_mark.exists() and not table._published_mark.exists():
-            table._publish(table.partitions_of(table._staged()))
+        for rewrite in table._staged_marks.names():
+            if not (table._published_marks / rewrite).exists():
+                table._publish(rewrite, table.partitions_of(table._staged()))
         return table
 
     def is_new(self) -> bool:
@@ -143,16 +145,17 @@ class Table:
     def _rewrite(self, content: DataFrame, partitions: set[str]) -> None:
         if partitions:
             content.write.mode("overwrite").parquet(self._stage.path)
-            self._staged_mark.create()
-            self._publish(partitions)
+            rewrite = secrets.token_hex(16)
+            (self._staged_marks / rewrite).create()
+            self._publish(rewrite, partitions)
 
     def _staged(self) -> DataFrame:
         columns = schema(self.spec.schema, is_kept=BOOLEAN)
         return self.spark.read.schema(columns).parquet(self._stage.path)
 
-    def _publish(self, partitions: set[str]) -> None:
+    def _publish(self, rewrite: str, partitions: set[str]) -> None:
         self.replace_partitions(self._staged().where("is_kept"), partitions)
-        self._published_mark.create()
+        (self._published_marks / rewrite).create()
 
     def _existing(self, partitions: Iterable[object]) -> set[str]:
         return self.partitions() & {str(value) for value in partitions}

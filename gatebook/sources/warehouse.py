@@ -85,6 +85,8 @@ STAR_SCHEMA = (
     SPAN_FACT,
     MONTHLY_FACT,
 )
+# The run whose steps, one per table, fill a warehouse for the first time.
+FIRST_FILL = "first_fill"
 # Further names under which SQL can address a table.
 VIEW_ALIASES = {
     EVENTS.name: "src_badge_events",
@@ -123,8 +125,17 @@ class Warehouse:
         """
         if run_id is None:
             action()
-            return
-        finished = self.folder / "finished_steps" / checked_name(run_id) / checked_name(step)
-        if not finished.exists():
+        elif not self.has_finished(run_id, step):
             action()
-            finished.create()
+            self.note_finished(run_id, step)
+
+    def has_finished(self, run_id: str, step: str) -> bool:
+        """Whether a step of a named run is on record as done."""
+        return self._mark(run_id, step).exists()
+
+    def note_finished(self, run_id: str, step: str) -> None:
+        """Put a step of a named run on record as done."""
+        self._mark(run_id, step).create()
+
+    def _mark(self, run_id: str, step: str) -> Folder:
+        return self.folder / "finished_steps" / checked_name(run_id) / checked_name(step)

@@ -105,11 +105,16 @@ class SwipeHistory:
         self._is_first = self.swipes.is_new()
         labels = {"delivery": F.lit(batch.delivery), "event_date": date_of("event_time")}
         self._labelled = batch.rows.withColumns(labels)
-        self._batch_dates = self.swipes.partitions_of(self._labelled)
+        self._batch_dates: set[str] = set()
 
     def add(self) -> None:
         """Store the batch's swipes, unless an earlier attempt did."""
-        self.swipes.insert_absent(self._labelled, among=self.swipes.read(self._batch_dates))
+        if self._is_first:
+            self.swipes.insert_absent(self._labelled)
+            self._batch_dates = self.swipes.partitions()
+        else:
+            self._batch_dates = self.swipes.partitions_of(self._labelled)
+            self.swipes.insert_absent(self._labelled, among=self.swipes.read(self._batch_dates))
 
     def today(self) -> date:
         """The date of the latest swipe of all."""

@@ -1,4 +1,4 @@
-"""Small inputs full of edge cases. All people, badges and broken texts are made up for the tests."""
+"""Small inputs full of edge cases. All people and broken texts are made up for the tests."""
 
 import json
 import random
@@ -20,7 +20,8 @@ STRAY_BADGES = [
     "NO_ATTENDANCE",
     "X" * 300,
 ]
-BADGES = [LOAN_CARD] * 15 + STUDENT_BADGES[:-3] + STUDENT_BADGES[-1:] + TEACHER_BADGES + STRAY_BADGES
+# The badges that swipe. The loan card does so most, and two students never do.
+BADGES = [LOAN_CARD] * 15 + STUDENT_BADGES[:-3] + ["BADGE000123"] + TEACHER_BADGES + STRAY_BADGES
 # The last two sort one way by code point and the other way in UTF-16.
 NAMES = [None, "", "Ana", "Ana", "ana", "Ana ", "Zoé", "Zoé", 'O"Neil, J', "～", "😀"]
 DEPARTMENTS = [None, "", "Arts", "arts", " Law", "Engineering", "Engineering"]

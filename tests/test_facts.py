@@ -6,7 +6,7 @@ import pytest
 
 from gatebook.functions.dates import Period
 from gatebook.operators.facts import daily_fact, day_spans, monthly_fact, span_fact, weekly_fact
-from gatebook.operators.sessions import loose_sessions, pair_swipes, swipes_around
+from gatebook.operators.sessions import crossing_badges, loose_sessions, pair_swipes, swipes_around
 from tests.samples import at, days, random_swipes, swipes
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -115,7 +115,7 @@ def test_monthly_rule_lets_any_swipe_end_an_in(events):
 def test_swipes_around_a_period_decide_it_like_the_whole_history(spark, legacy):
     events = frame(spark, "badge_events", random_swipes(5, 300, days(date(2026, 2, 1), 20)))
     period = Period(date(2026, 2, 9), date(2026, 2, 11))
-    nearby = swipes_around(events, period)
+    nearby = swipes_around(events, period, None if legacy else crossing_badges(events, period))
     assert nearby.count() < 150
     assert_same_rows(
         weekly_fact(pair_swipes(nearby), period, legacy),
@@ -123,11 +123,7 @@ def test_swipes_around_a_period_decide_it_like_the_whole_history(spark, legacy):
     )
 
 
-def test_longest_stay_limits_how_far_a_reload_looks(events):
-    def badges_present(max_stay_days):
-        period = Period(date(2026, 1, 7), date(2026, 1, 7))
-        fact = daily_fact(pair_swipes(swipes_around(events, period, max_stay_days)), period)
-        return rows_of(fact.select("badge_id"))
-
-    assert badges_present(3) == [("for_days",)]
-    assert badges_present(1) == []
+def test_only_badges_with_a_loose_end_need_their_history(events):
+    crossing = crossing_badges(events, Period(date(2026, 1, 6), date(2026, 1, 6)))
+    expected = ["for_days", "instant", "no_in", "no_out", "overnight", "to_midnight"]
+    assert rows_of(crossing) == [(badge,) for badge in expected]

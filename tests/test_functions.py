@@ -60,7 +60,7 @@ def test_a_days_hours_convert_back_without_loss(spark):
 
 def test_date_dimension_agrees_with_the_standard_library(spark):
     expected = [
-        (d, d.year, d.month, d.day, d.isoweekday() % 7, d.isocalendar().week, d.weekday() > 4, False)
+        (d, d.year, d.month, d.day, int(f"{d:%w}"), d.isocalendar().week, d.weekday() > 4, False)
         for d in FOUR_YEARS.dates()
     ]
     assert_same_rows(dim_date(dates_in(spark, FOUR_YEARS)), expected)

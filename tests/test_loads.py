@@ -22,7 +22,7 @@ from gatebook.plans.daily_fact import (
 from gatebook.reports.quality import table_audit
 from gatebook.session import run_together
 from gatebook.sources.warehouse import DAILY_FACT, EVENTS, STUDENTS, TEACHERS, Warehouse
-from tests.samples import awkward_tables, swipes
+from tests.samples import at, awkward_tables, swipes
 from tests.support import (
     assert_as_defined,
     assert_same_rows,
@@ -73,6 +73,13 @@ def test_a_daily_run_replaces_its_own_date_even_by_nothing(spark, tmp_path, ware
     assert daily_fact_backfill(spark, after, warehouse.folder.path).isEmpty()
 
 
+def test_a_known_longest_stay_limits_how_far_a_run_looks(spark, tmp_path):
+    history = swipes(A="01-05 09:00 IN, 01-07 09:00 OUT", B="01-01 09:00 IN, 01-20 09:00 OUT")
+    run = partial(daily_fact_load, spark, write_inputs(tmp_path, badge_events=history))
+    assert run(run_date=date(2026, 1, 6)).count() == 2
+    assert rows_of(run(run_date=date(2026, 1, 6), max_stay_days=2).select("badge_id")) == [("A",)]
+
+
 def test_a_resumed_backfill_skips_the_steps_it_finished(spark, tmp_path, warehouse, with_stops):
     history = swipes(A="01-01 12:00 IN, 01-06 12:00 OUT", B="01-03 08:00 IN, 01-03 09:00 OUT")
     data_dir, folder = write_inputs(tmp_path / "data", badge_events=history), warehouse.folder.path
@@ -125,6 +132,19 @@ def test_repair_adds_and_removes_rows_and_leaves_other_dates_alone(spark, tmp_pa
     assert fact_files(warehouse, 2) == untouched
 
 
+def test_a_second_delivery_of_visits_only_repairs_the_fact(spark, tmp_path, warehouse):
+    def load(name, *times):
+        visits = [("A", *(time and at(time) for time in visit)) for visit in times]
+        data_dir = write_inputs(tmp_path / name, visits=visits)
+        build.source_to_daily_fact(spark, data_dir, warehouse.folder.path)
+
+    load("first", ("01-02 08:00", "01-02 10:00"), ("01-05 20:00", None))
+    untouched = fact_files(warehouse, 2)
+    load("second", (None, "01-06 01:00"), ("01-06 08:00", "01-06 10:00"))
+    assert stored_hours(warehouse) == {("A", 2): 2, ("A", 5): 4, ("A", 6): 3}
+    assert fact_files(warehouse, 2) == untouched
+
+
 def test_refused_swipes_are_quarantined_once(spark, awkward_data, warehouse):
     for _ in range(2):
         events.event_append(spark, awkward_data, warehouse.folder.path)

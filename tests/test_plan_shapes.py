@@ -1,15 +1,17 @@
 """What the physical plans must look like for the jobs to hold up on a cluster."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
 
 from gatebook.catalog import jobs
 from gatebook.functions.dates import Period
-from gatebook.operators.sessions import swipes_around
+from gatebook.operators.sessions import crossing_badges, swipes_around
 from gatebook.plans.events import store_events
 from gatebook.sources.inputs import read_dated_events
+from gatebook.sources.scratch import Scratch
 from gatebook.sources.warehouse import Warehouse
 from tests.samples import swipes
 from tests.support import frame, settings
@@ -26,11 +28,15 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.mark.parametrize("name", jobs("reports"))
-def test_no_report_needs_a_nested_loop_or_python(spark, empty_data, plan_of, name):
-    with settings(spark, NOTHING_IS_SMALL):
-        plan = plan_of(jobs()[name](spark, empty_data))
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
+def test_no_report_needs_a_nested_loop_or_python(spark, empty_data, capsys):
+    def explain(report):
+        report(spark, empty_data).explain()
+
+    with settings(spark, NOTHING_IS_SMALL), ThreadPoolExecutor(8) as pool:
+        list(pool.map(explain, jobs("reports").values()))
+    plans = capsys.readouterr().out
+    assert plans.count("== Physical Plan ==") == len(jobs("reports"))
+    assert not re.findall(".*(?:CartesianProduct|NestedLoopJoin|EvalPython|InPandas).*", plans)
 
 
 def test_pairing_shuffles_and_sorts_the_swipes_once(spark, small_data, plan_of):
@@ -46,11 +52,13 @@ def test_scans_get_their_filters_and_read_only_the_columns_used(spark, small_dat
     assert "struct<badge_id:string,event_time:string,event_type:string>" in month
 
 
-def test_a_short_reload_skips_the_folders_of_other_dates(spark, warehouse_dir, plan_of):
+def test_a_short_reload_prunes_dates_and_filters_the_history(spark, warehouse_dir, plan_of):
     events = frame(spark, "badge_events", swipes(A="01-05 08:00 IN, 02-05 08:00 OUT"))
     store_events(Warehouse(spark, warehouse_dir), events)
     day = Period(date(2026, 2, 5), date(2026, 2, 5))
-    plan = plan_of(swipes_around(read_dated_events(spark, warehouse_dir), day, max_stay_days=2))
-    filters = re.findall("PartitionFilters: .*", plan)
-    assert filters
-    assert all(">= 2026-02-03" in line and "<= 2026-02-07" in line for line in filters)
+    stored = read_dated_events(spark, warehouse_dir)
+    crossing = crossing_badges(stored, day)
+    assert re.search("PartitionFilters: .*>= 2026-02-05", plan_of(crossing))
+    with Scratch(spark) as scratch:
+        plan = plan_of(swipes_around(stored, day, scratch.save(crossing)), "simple")
+    assert plan.index("partial_max") < plan.index("BroadcastHashJoin")

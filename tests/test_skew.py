@@ -38,9 +38,10 @@ def events(spark, request):
 
 
 def test_next_row(events):
+    columns = ["event_id", "event_type"]
     assert_same_rows(
-        with_next(events, KEY, SWIPE_ORDER, ["event_id", "event_type"]),
-        events.select("*", F.lead("event_id").over(plain_window()), F.lead("event_type").over(plain_window())),
+        with_next(events, KEY, SWIPE_ORDER, columns),
+        events.select("*", *(F.lead(column).over(plain_window()) for column in columns)),
     )
 
 
@@ -53,9 +54,10 @@ def test_greatest_earlier_value(events):
 
 
 def test_position_and_row_count(events):
+    key_rows = F.count("*").over(Window.partitionBy(*KEY))
     assert_same_rows(
         with_position(events, KEY, SWIPE_ORDER),
-        events.select("*", F.row_number().over(plain_window()), F.count("*").over(Window.partitionBy(*KEY))),
+        events.select("*", F.row_number().over(plain_window()), key_rows),
     )
 
 

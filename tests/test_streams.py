@@ -40,7 +40,8 @@ def test_swipes_may_arrive_in_any_order(spark, tmp_path):
     rows = random_swipes(8, 900, days(date(2026, 1, 28), 8), badges)
     early = [row for row in rows[:500] if row[2].month == 1]
     rest = [row for row in rows if row not in early]
-    feed(spark, tmp_path, PAIRING + COUNTING, [[], early, rest[:400], [], rest[400:-20], rest[-20:]])
+    batches = [[], early, rest[:400], [], rest[400:-20], rest[-20:]]
+    feed(spark, tmp_path, PAIRING + COUNTING, batches)
 
 
 def test_stopped_batches_are_repeated_without_loss_or_doubling(spark, tmp_path, with_stops):
@@ -69,7 +70,6 @@ def test_a_timely_batch_reads_nothing_that_ended_before_it(spark, tmp_path, monk
         C="03-03 08:00 IN, 03-03 09:00 OUT",
     )
     feed(spark, tmp_path, PAIRING, [history])
-    add_file(tmp_path / "data", "badge_events", swipes(100, A="03-03 17:00 OUT", B="03-03 18:00 IN"))
     files_read, read = [], Table.read
 
     def watched_read(table, partitions=None):
@@ -79,7 +79,7 @@ def test_a_timely_batch_reads_nothing_that_ended_before_it(spark, tmp_path, monk
         return rows
 
     monkeypatch.setattr(Table, "read", watched_read)
-    feed(spark, tmp_path, PAIRING, [[]])
+    feed(spark, tmp_path, PAIRING, [swipes(100, A="03-03 17:00 OUT", B="03-03 18:00 IN")])
     assert files_read
     assert not [path for path in files_read if "=2026-01-" in path]
 

@@ -74,7 +74,7 @@ def test_merge_rewrites_only_the_partitions_it_changes(table, notes):
     assert files_of(table, 3) == untouched
 
 
-def test_a_merge_stopped_with_a_partition_cleared_loses_no_row(warehouse, table, notes, monkeypatch):
+def test_a_merge_stopped_while_copying_loses_no_row(warehouse, table, notes, monkeypatch):
     def clear_then_stop(self, rows, partitions):
         self.replace_partition(notes(), 1)
         raise InterruptedError
