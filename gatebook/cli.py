@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date
@@ -105,4 +106,6 @@ def build_parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Do what the command line asks for."""
     args = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("gatebook").setLevel(logging.INFO)
     args.action(args)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatebook.functions.times import hours, total_micros
@@ -15,9 +15,14 @@ LOWEST_PLACES = 5
 
 
 def rank_order(measure: str, ties: Sequence[str], lowest: bool = False) -> list[Column]:
-    """Highest ``measure`` first, or lowest. A null measure is the lowest; null labels go last."""
-    by_measure = F.asc_nulls_first(measure) if lowest else F.desc_nulls_last(measure)
-    return [by_measure, *map(F.asc_nulls_last, ties)]
+    """Ascending sort keys that put the highest ``measure`` first, or the lowest.
+
+    A null measure counts as the lowest. Among the ``ties``, nulls go last.
+    """
+    order = [F.col(measure)] if lowest else [F.isnull(measure), -F.col(measure)]
+    for label in ties:
+        order += [F.isnull(label), F.col(label)]
+    return order
 
 
 def ranked(
@@ -25,11 +30,17 @@ def ranked(
 ) -> DataFrame:
     """The first ``places`` rows with their ``place``, from 1.
 
-    Each task keeps its own best rows, so the window that numbers them sees only the winners.
+    Each task keeps its own best rows, so only ``places`` rows are gathered to be numbered.
     """
     order = rank_order(measure, ties, lowest)
-    place = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(places).select(place.alias("place"), "*")
+    entry = F.struct(F.struct(*order).alias("rank"), F.struct(*rows.columns).alias("row"))
+    return (
+        rows.orderBy(*order)
+        .limit(places)
+        .agg(F.sort_array(F.collect_list(entry)).alias("winners"))
+        .select(F.posexplode("winners").alias("index", "winner"))
+        .select((F.col("index") + 1).alias("place"), "winner.row.*")
+    )
 
 
 def badge_totals(rows: DataFrame, *groups: Column) -> DataFrame:

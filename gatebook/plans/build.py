@@ -17,16 +17,14 @@ from gatebook.operators.keys import require_ids
 from gatebook.operators.ranking import TOP_PLACES, badge_totals, rank_people
 from gatebook.operators.trends import MONTH
 from gatebook.plans.analysis_facts import rebuild_monthly_fact, rebuild_span_fact
-from gatebook.plans.daily_fact import fill_daily_fact
 from gatebook.plans.dimensions import store_calendar, store_dates, store_people
 from gatebook.plans.events import append_visits, store_events
-from gatebook.plans.repair import repair_daily_fact
+from gatebook.plans.repair import fill_daily_fact, is_fact_filled, repair_daily_fact
 from gatebook.session import run_together
 from gatebook.sources.inputs import read_input, read_input_with_origin, read_people
 from gatebook.sources.warehouse import (
     DAILY_FACT,
     DIM_CALENDAR,
-    FIRST_FILL,
     MONTHLY_FACT,
     SPAN_FACT,
     STUDENTS,
@@ -85,12 +83,11 @@ def analysis_run(
     spans = (
         warehouse.table(SPAN_FACT)
         .read()
+        .groupBy("date_id")
+        .agg(F.count("*").alias("badges"), total_micros(span_micros()).alias("micros"))
         .join(warehouse.table(DIM_CALENDAR).read(), "date_id")
         .groupBy(*MONTH)
-        .agg(
-            F.count("*").alias("badge_days"),
-            hours(total_micros(span_micros())).alias("span_hours"),
-        )
+        .agg(F.sum("badges").alias("badge_days"), hours(F.sum("micros")).alias("span_hours"))
     )
     months = (
         warehouse.table(MONTHLY_FACT)
@@ -113,7 +110,7 @@ def source_to_daily_fact(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     delivery = append_visits(warehouse, read_input_with_origin(spark, data_dir, "visits"))
-    if warehouse.has_finished(FIRST_FILL, DAILY_FACT.name):
+    if is_fact_filled(warehouse):
         repair_daily_fact(warehouse, delivery)
     else:
         fill_daily_fact(warehouse, run_id=run_id)

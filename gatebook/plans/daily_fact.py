@@ -20,7 +20,7 @@ from gatebook.operators.facts import daily_fact, no_attendance_rows, weekly_fact
 from gatebook.operators.sessions import crossing_badges, pair_swipes, swipe_date, swipes_around
 from gatebook.sources.inputs import read_dated_events
 from gatebook.sources.scratch import Scratch
-from gatebook.sources.warehouse import DAILY_FACT, DIM_DATE, EVENTS, FIRST_FILL, Warehouse
+from gatebook.sources.warehouse import DAILY_FACT, DIM_DATE, Warehouse
 
 # Weeks run from Sunday to Saturday, and this is the warehouse's first Sunday.
 FIRST_WEEK = date(2026, 1, 4)
@@ -56,7 +56,9 @@ def reload(warehouse: Warehouse, swipes: DataFrame, period: Period, rule: Rule)
         return
     dates = _dimension_dates(warehouse, period)
     fact = weekly_fact(paired, period, legacy=rule is Rule.LEGACY_WEEKLY)
-    attended = table.replace_partitions(fact.join(dates, "date_id", "left_semi"), period.dates())
+    # At most one row per date of the period is broadcast.
+    covered = fact.join(F.broadcast(dates), "date_id", "left_semi")
+    attended = table.replace_partitions(covered, period.dates())
     quiet = [day for day in period.dates() if str(day) not in attended]
     if quiet:
         markers = no_attendance_rows(dates.where(F.col("date_id").isin(quiet)))
@@ -122,14 +124,6 @@ class Backfill:
             self.warehouse.once(self.run_id, f"{rule.value}_{step.first}_{step.last}", action)
 
 
-def fill_daily_fact(
-    warehouse: Warehouse, first: date | None = None, run_id: str | None = None
-) -> None:
-    """Build the fact from the warehouse's own swipes. Later deliveries need only a repair."""
-    Backfill(warehouse, warehouse.table(EVENTS).read(), run_id).daily(first)
-    warehouse.note_finished(FIRST_FILL, DAILY_FACT.name)
-
-
 def _run(
     warehouse: Warehouse, data_dir: str, period: Period, rule: Rule, max_stay_days: int | None
 ) -> DataFrame:

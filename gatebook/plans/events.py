@@ -17,31 +17,32 @@ from gatebook.plans.deliveries import by_delivery, delivery_name, quarantine, qu
 from gatebook.session import run_together
 from gatebook.sources import schemas
 from gatebook.sources.inputs import read_input, read_input_with_origin
-from gatebook.sources.table import Table
-from gatebook.sources.warehouse import EVENTS, FIRST_FILL, Warehouse
+from gatebook.sources.warehouse import EVENTS, Warehouse
 
 # The delivery name of swipes taken over from an existing event table.
 INITIAL = "initial"
+# The runs that record, with one step per delivery, which have been numbered and appended.
+NUMBERED, APPENDED = "numbered_deliveries", "appended_deliveries"
 QUARANTINED_EVENTS = quarantine_for("events", schemas.BADGE_EVENTS)
 QUARANTINED_VISITS = quarantine_for("visits", schemas.VISITS)
 NUMBERED_VISITS = by_delivery("numbered_visit_events", schemas.BADGE_EVENTS)
 
 
-def insert_events(table: Table, events: DataFrame, delivery: str) -> None:
+def insert_events(warehouse: Warehouse, events: DataFrame, delivery: str) -> None:
     """Append the events whose id is not stored yet. ``events`` must not repeat an id."""
-    among = None
+    table, among = warehouse.table(EVENTS), None
     if not table.is_new():
         # Ids grow over time, so their range lets the scan skip nearly all stored row groups.
         lowest, highest = events.agg(F.min("event_id"), F.max("event_id")).first()
         among = table.read().where(F.col("event_id").between(lowest, highest))
     labels = {"delivery": F.lit(delivery), "event_date": date_of("event_time")}
     table.insert_absent(events.withColumns(labels), among)
+    warehouse.note_finished(APPENDED, delivery)
 
 
 def store_events(warehouse: Warehouse, events: DataFrame) -> None:
     """Take over the swipes of an existing event table as they are."""
-    insert_events(warehouse.table(EVENTS), events, INITIAL)
-    warehouse.note_finished(FIRST_FILL, EVENTS.name)
+    insert_events(warehouse, events, INITIAL)
 
 
 def start_events_from(warehouse: Warehouse, data_dir: str) -> None:
@@ -49,7 +50,7 @@ def start_events_from(warehouse: Warehouse, data_dir: str) -> None:
 
     Later deliveries thus cost no pass over the history, and need none in their data folder.
     """
-    if not warehouse.has_finished(FIRST_FILL, EVENTS.name):
+    if not warehouse.has_finished(APPENDED, INITIAL):
         store_events(warehouse, read_input(warehouse.spark, data_dir, "badge_events"))
 
 
@@ -69,7 +70,7 @@ def append_swipes(warehouse: Warehouse, swipes: DataFrame, delivery: str | None
     run_together(
         warehouse.spark,
         partial(quarantine, warehouse.table(QUARANTINED_EVENTS), invalid(checked), delivery),
-        partial(insert_events, warehouse.table(EVENTS), chosen, delivery),
+        partial(insert_events, warehouse, chosen, delivery),
     )
     return delivery
 
@@ -89,8 +90,8 @@ def append_visits(warehouse: Warehouse, visits: DataFrame, delivery: str | None
         taken = events.read().select("event_id").union(numbered.read().select("event_id"))
         numbered.replace_partition(visit_events(visits, highest_id(taken, "event_id")), delivery)
 
-    warehouse.once("visit_deliveries", delivery, number_events)
-    insert_events(events, numbered.read([delivery]), delivery)
+    warehouse.once(NUMBERED, delivery, number_events)
+    insert_events(warehouse, numbered.read([delivery]), delivery)
     return delivery
 
 

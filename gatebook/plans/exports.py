@@ -109,6 +109,7 @@ def attendance_star_export(
     people = directory(*read_people(spark, data_dir))
     dates = dim_date(dates_in(spark, WAREHOUSE_PERIOD), read_input(spark, data_dir, "holidays"))
     fact = daily_fact(paired_events(spark, data_dir), WAREHOUSE_PERIOD)
-    joined = with_role(fact, people).join(dates, "date_id")
+    # The date dimension has 730 rows whatever the data. The people may be too many to broadcast.
+    joined = with_role(fact, people).join(F.broadcast(dates), "date_id")
     wide = joined.select(*STAR_MEASURES, *STAR_PERSON, *STAR_DATE)
     return _publish(Warehouse(spark, warehouse_dir), "attendance_star", wide, partition="date_id")

@@ -1,7 +1,13 @@
-"""Repairing the daily fact after swipes have arrived late."""
+"""Keeping the daily fact in step with the event table: filled once, then repaired.
+
+The warehouse records which deliveries the fact has taken in. A repair catches up on all others,
+whichever job or stream appended them.
+"""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,14 +21,16 @@ from gatebook.operators.repair import (
     upserts_and_removals,
 )
 from gatebook.operators.sessions import pair_swipes
-from gatebook.plans.daily_fact import fill_daily_fact
-from gatebook.plans.events import append_swipes, start_events_from
+from gatebook.plans.daily_fact import Backfill
+from gatebook.plans.events import APPENDED, append_swipes, start_events_from
 from gatebook.sources.inputs import read_input
 from gatebook.sources.schemas import DATE, DOUBLE, LONG, TEXT, schema
 from gatebook.sources.scratch import Scratch
 from gatebook.sources.table import Table, TableSpec
-from gatebook.sources.warehouse import DAILY_FACT, EVENTS, FIRST_FILL, Warehouse
+from gatebook.sources.warehouse import DAILY_FACT, EVENTS, Warehouse
 
+# The run that records, with one step per delivery, which of them the fact has taken in.
+COUNTED = "counted_deliveries"
 FACT_CHANGES = TableSpec(
     "fact_changes",
     schema(
@@ -40,6 +48,23 @@ FACT_CHANGES = TableSpec(
 )
 
 
+def is_fact_filled(warehouse: Warehouse) -> bool:
+    """Whether the fact has been built from the warehouse's swipes, so that repairs will do."""
+    return bool(warehouse.finished_steps(COUNTED))
+
+
+def fill_daily_fact(
+    warehouse: Warehouse, first: date | None = None, run_id: str | None = None
+) -> None:
+    """Build the fact from all of the warehouse's swipes, for the dates from ``first`` on."""
+    deliveries = warehouse.finished_steps(APPENDED)
+    # The steps of an earlier attempt no longer hold once another delivery has come in.
+    attempt = run_id and f"{run_id}.{len(deliveries)}"
+    Backfill(warehouse, warehouse.table(EVENTS).read(), attempt).daily(first)
+    for delivery in deliveries:
+        warehouse.note_finished(COUNTED, delivery)
+
+
 def _changed_figures(changes: DataFrame) -> DataFrame:
     """The differences in hours or sessions. A row whose times merely shifted is not listed."""
     kind = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
@@ -54,9 +79,9 @@ def _changed_figures(changes: DataFrame) -> DataFrame:
     ).where("NOT (old_hours <=> new_hours AND old_sessions <=> new_sessions)")
 
 
-def _fact_changes(events: Table, fact: Table, delivery: str, scratch: Scratch) -> DataFrame:
-    """Compare the stored fact with a rebuild of the badge days around a delivery's swipes."""
-    days = scratch.save(days_around(events.read(), F.col("delivery") == delivery))
+def _fact_changes(events: Table, fact: Table, deliveries: set[str], scratch: Scratch) -> DataFrame:
+    """Compare the stored fact with a rebuild of the badge days around the deliveries' swipes."""
+    days = scratch.save(days_around(events.read(), F.col("delivery").isin(deliveries)))
     nearby = events.read(events.partitions_of(days.withColumnRenamed("date_id", "event_date")))
     rebuilt = daily_fact(pair_swipes(scratch.save(swipes_on(nearby, days))))
     stale = stale_days(days)
@@ -68,20 +93,23 @@ def _fact_changes(events: Table, fact: Table, delivery: str, scratch: Scratch) -
 
 
 def repair_daily_fact(warehouse: Warehouse, delivery: str) -> DataFrame:
-    """Bring the fact up to date with an appended delivery, and return the figures that changed.
+    """Bring the fact up to date after ``delivery``, and return the figures that changed.
 
-    Only the badge days around the delivery's swipes are paired again, by the daily rule, and only
-    dates with a difference are rewritten. The changes are logged before they are made, so a second
-    attempt returns the same list. A date that gains attendance loses its mark of having none.
+    Only the badge days around new swipes are paired again, by the daily rule, and only dates with
+    a difference are rewritten. The changes are logged before they are made, so a second attempt
+    returns the same list. A date that gains attendance loses its mark of having none.
     """
     fact, log = warehouse.table(DAILY_FACT), warehouse.table(FACT_CHANGES)
+    due = (warehouse.finished_steps(APPENDED) - warehouse.finished_steps(COUNTED)) | {delivery}
     with Scratch(warehouse.spark) as scratch:
-        changes = _fact_changes(warehouse.table(EVENTS), fact, delivery, scratch)
+        changes = _fact_changes(warehouse.table(EVENTS), fact, due, scratch)
         figures = _changed_figures(changes).withColumn("delivery", F.lit(delivery))
         log.insert_absent(figures, among=log.read([delivery]))
         upserts, removals = upserts_and_removals(changes)
         marks = fact.read().where(is_no_attendance_row()).join(upserts, "date_id", "left_semi")
         fact.merge(upserts, removals.unionByName(scratch.save(marks)))
+    for name in due:
+        warehouse.note_finished(COUNTED, name)
     return log.read([delivery]).drop("delivery")
 
 
@@ -97,7 +125,7 @@ def late_event_repair(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     start_events_from(warehouse, data_dir)
-    if not warehouse.has_finished(FIRST_FILL, DAILY_FACT.name):
+    if not is_fact_filled(warehouse):
         fill_daily_fact(warehouse)
     delivery = append_swipes(warehouse, read_input(spark, data_dir, "event_inbox"), delivery)
     return repair_daily_fact(warehouse, delivery)

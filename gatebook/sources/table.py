@@ -5,6 +5,7 @@ Every write is one of Spark's own: an append, an overwrite or a dynamic partitio
 
 from __future__ import annotations
 
+import logging
 import secrets
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 from gatebook.sources.folders import Folder
 from gatebook.sources.schemas import BOOLEAN, schema
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -46,6 +49,7 @@ class Table:
         table.folder.create()
         for rewrite in table._staged_marks.names():
             if not (table._published_marks / rewrite).exists():
+                log.warning("Finishing an interrupted rewrite of %s", table.folder.path)
                 table._publish(rewrite, table.partitions_of(table._staged()))
         return table
 
@@ -92,16 +96,19 @@ class Table:
         attempt = secrets.randbelow(2**31)
         writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
         writer.mode("append").parquet(self.folder.path)
+        log.info("Appended the new rows to %s", self.folder.path)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
         writer = self._writer(rows).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.folder.path)
+        log.info("Replaced %s", self.folder.path)
 
     def replace_partition(self, rows: DataFrame, value: object) -> None:
         """Make ``rows``, which need no partition column, one partition. Nothing is shuffled."""
         columns = [field for field in self.spec.schema if field.name != self.spec.partition]
         rows.to(StructType(columns)).write.mode("overwrite").parquet(self._partition(value).path)
+        log.info("Replaced %s", self._partition(value).path)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[object]) -> set[str]:
         """Make ``rows`` the content of ``partitions``, and return those that got any.
@@ -116,6 +123,7 @@ class Table:
         skipped = {value for value, old in before.items() if self._partition(value).names() == old}
         for value in skipped:
             self.replace_partition(self._no_rows(), value)
+        log.info("Replaced %d partitions of %s", len(partitions), self.folder.path)
         return self._existing(partitions) - skipped
 
     def merge(self, upserts: DataFrame, removals: DataFrame | None = None) -> None:

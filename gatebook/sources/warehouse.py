@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
@@ -12,6 +13,8 @@ from gatebook.sources.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, TEXT, TIM
 from gatebook.sources.scratch import Scratch
 from gatebook.sources.table import Table, TableSpec
 
+log = logging.getLogger(__name__)
+
 STUDENTS = TableSpec("students", schemas.STUDENTS, key=("badge_id",))
 TEACHERS = TableSpec("teachers", schemas.TEACHERS, key=("badge_id",))
 HOLIDAYS = TableSpec("holidays", schemas.HOLIDAYS, key=("date_id",))
@@ -85,8 +88,6 @@ STAR_SCHEMA = (
     SPAN_FACT,
     MONTHLY_FACT,
 )
-# The run whose steps, one per table, fill a warehouse for the first time.
-FIRST_FILL = "first_fill"
 # Further names under which SQL can address a table.
 VIEW_ALIASES = {
     EVENTS.name: "src_badge_events",
@@ -125,17 +126,23 @@ class Warehouse:
         """
         if run_id is None:
             action()
-        elif not self.has_finished(run_id, step):
+        elif self.has_finished(run_id, step):
+            log.info("Skipping %s, which run %s has finished", step, run_id)
+        else:
             action()
             self.note_finished(run_id, step)
 
     def has_finished(self, run_id: str, step: str) -> bool:
         """Whether a step of a named run is on record as done."""
-        return self._mark(run_id, step).exists()
+        return (self._marks(run_id) / checked_name(step)).exists()
+
+    def finished_steps(self, run_id: str) -> set[str]:
+        """The steps of a named run that are on record as done."""
+        return self._marks(run_id).names()
 
     def note_finished(self, run_id: str, step: str) -> None:
         """Put a step of a named run on record as done."""
-        self._mark(run_id, step).create()
+        (self._marks(run_id) / checked_name(step)).create()
 
-    def _mark(self, run_id: str, step: str) -> Folder:
-        return self.folder / "finished_steps" / checked_name(run_id) / checked_name(step)
+    def _marks(self, run_id: str) -> Folder:
+        return self.folder / "finished_steps" / checked_name(run_id)

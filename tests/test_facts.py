@@ -113,10 +113,11 @@ def test_monthly_rule_lets_any_swipe_end_an_in(events):
 
 @pytest.mark.parametrize("legacy", [False, True])
 def test_swipes_around_a_period_decide_it_like_the_whole_history(spark, legacy):
-    events = frame(spark, "badge_events", random_swipes(5, 300, days(date(2026, 2, 1), 20)))
+    rows = random_swipes(5, 3000, days(date(2026, 2, 5), 12), [str(n) for n in range(300)])
+    events = frame(spark, "badge_events", rows)
     period = Period(date(2026, 2, 9), date(2026, 2, 11))
     nearby = swipes_around(events, period, None if legacy else crossing_badges(events, period))
-    assert nearby.count() < 150
+    assert nearby.count() < len(rows) / 2
     assert_same_rows(
         weekly_fact(pair_swipes(nearby), period, legacy),
         weekly_fact(pair_swipes(events), period, legacy),

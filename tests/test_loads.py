@@ -22,7 +22,7 @@ from gatebook.plans.daily_fact import (
 from gatebook.reports.quality import table_audit
 from gatebook.session import run_together
 from gatebook.sources.warehouse import DAILY_FACT, EVENTS, STUDENTS, TEACHERS, Warehouse
-from tests.samples import at, awkward_tables, swipes
+from tests.samples import at, awkward_tables, days, random_swipes, swipes
 from tests.support import (
     assert_as_defined,
     assert_same_rows,
@@ -101,8 +101,14 @@ def test_weekly_runs_cover_the_dates_of_the_stored_dimension(spark, tmp_path, wa
     assert stored_hours(warehouse) == {("A", 5): 4, ("B", 11): 12, ("B", 12): 24, **quiet}
 
 
-def test_repair_equals_a_rebuild_and_lists_the_same_changes_again(spark, awkward_data, warehouse):
-    run = partial(repair.late_event_repair, spark, awkward_data, warehouse.folder.path)
+def test_repair_catches_up_on_all_deliveries_and_can_be_repeated(spark, tmp_path, warehouse):
+    # With many badges of a few swipes each, new swipes land in every kind of gap.
+    rows = random_swipes(6, 4000, days(date(2026, 1, 1), 14), [str(n) for n in range(400)])
+    folder = warehouse.folder.path
+    build.warehouse_run(spark, write_inputs(tmp_path / "history", badge_events=rows[600:]), folder)
+    events.event_append(spark, write_inputs(tmp_path / "first", event_inbox=rows[:300]), folder)
+    second = write_inputs(tmp_path / "second", event_inbox=rows[300:600])
+    run = partial(repair.late_event_repair, spark, second, folder)
     changes = rows_of(run())
     rebuilt = daily_fact(pair_swipes(warehouse.table(EVENTS).read()))
     assert_same_rows(warehouse.table(DAILY_FACT).read(), rebuilt)
