@@ -58,6 +58,6 @@ def jobs(*sections: str) -> dict[str, Job]:
     }
 
 
-def summary(job: Job) -> str:
-    """What a job does, in one line."""
-    return inspect.getdoc(job).splitlines()[0].replace("``", "")
+def describe(job: Job) -> str:
+    """What a job does, as plain text whose first line stands on its own."""
+    return inspect.getdoc(job).replace("``", "")

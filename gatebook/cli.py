@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from datetime import date
 from typing import Any, get_args, get_origin
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from gatebook.catalog import SECTIONS, Job, jobs, summary
+from gatebook.catalog import SECTIONS, Job, describe, jobs
 from gatebook.functions.dates import Period
 from gatebook.plans.events import compact_events
 from gatebook.session import build_session
@@ -32,6 +32,15 @@ def _parsing_of(annotation: Any) -> dict[str, Any]:
     }
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
+def _session(args: Namespace) -> SparkSession:
+    return build_session(args.local, dict(args.conf or []))
+
+
 def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.output is None:
         rows.show(args.show, truncate=40)
@@ -43,23 +52,23 @@ def _list(args: Namespace) -> None:
     for section in SECTIONS:
         print(f"{section}:")
         for name, job in jobs(section).items():
-            print(f"  {name:28}{summary(job)}")
+            print(f"  {name:28}{describe(job).splitlines()[0]}")
 
 
 def _run(args: Namespace) -> None:
     job = jobs()[args.job]
     options = {option.name: getattr(args, option.name) for option in _options_of(job)}
-    _deliver(job(build_session(args.local), args.data_dir, **options), args)
+    _deliver(job(_session(args), args.data_dir, **options), args)
 
 
 def _sql(args: Namespace) -> None:
-    spark = build_session(args.local)
+    spark = _session(args)
     Warehouse(spark, args.warehouse_dir).create_views()
     _deliver(spark.sql(args.statement), args)
 
 
 def _compact(args: Namespace) -> None:
-    warehouse = Warehouse(build_session(args.local), args.warehouse_dir)
+    warehouse = Warehouse(_session(args), args.warehouse_dir)
     compact_events(warehouse, Period(args.first, args.last))
 
 
@@ -67,6 +76,9 @@ def build_parser() -> ArgumentParser:
     """The command line. Each job's parameters become its options."""
     session = ArgumentParser(add_help=False)
     session.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    session.add_argument(
+        "--conf", type=_setting, action="append", metavar="KEY=VALUE", help="a Spark setting"
+    )
     result = ArgumentParser(add_help=False, parents=[session])
     result.add_argument("--output", metavar="FOLDER", help="write the result to this new folder")
     result.add_argument("--format", choices=FORMATS, default="parquet", help="format of --output")
@@ -80,7 +92,7 @@ def build_parser() -> ArgumentParser:
     run.set_defaults(action=_run)
     by_job = run.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in jobs().items():
-        one = by_job.add_parser(name, parents=[result], description=inspect.getdoc(job))
+        one = by_job.add_parser(name, parents=[result], description=describe(job))
         one.add_argument("data_dir", help="the folder of input tables, or a warehouse")
         for option in _options_of(job):
             one.add_argument(

@@ -19,6 +19,12 @@ class Period:
     first: date
     last: date
 
+    @classmethod
+    def parse(cls, text: str) -> Period:
+        """Read a period written ``2026-01-01/2026-12-31``."""
+        first, _, last = text.partition("/")
+        return cls(date.fromisoformat(first), date.fromisoformat(last))
+
     @classmethod
     def spanning(cls, dates: Collection[date]) -> Period:
         """From the earliest through the latest of ``dates``, and empty if there are none."""
@@ -38,6 +44,10 @@ class Period:
     def __len__(self) -> int:
         return max((self.last - self.first).days + 1, 0)
 
+    def first_sunday(self) -> date:
+        """The first Sunday that is not before the period."""
+        return self.first + timedelta(days=6 - self.first.weekday())
+
     def dates(self) -> list[date]:
         """Every date of the period, in order."""
         return [self.first + timedelta(days=offset) for offset in range(len(self))]

@@ -35,14 +35,19 @@ def badge_days(events: DataFrame) -> DataFrame:
     )
 
 
+def _distance(measure: str) -> Column:
+    """How far a day is from the habit. Arrivals are compared the short way round the clock."""
+    distance = F.abs(F.col(measure) - F.col(f"usual_{measure}"))
+    return F.least(distance, 24 - distance) if measure == "arrival_hour" else distance
+
+
 def _finding(measure: str) -> Column:
-    observed, usual = F.col(measure).cast("double"), F.col(f"usual_{measure}")
     spread = F.greatest(F.col(f"spread_{measure}") * NORMAL_SCALE, F.lit(LEAST_SPREAD[measure]))
     return F.struct(
-        (F.abs(observed - usual) / spread).alias("score"),
+        (_distance(measure) / spread).alias("score"),
         F.lit(measure).alias("measure"),
-        observed.alias("observed"),
-        usual.alias("usual"),
+        F.col(measure).cast("double").alias("observed"),
+        F.col(f"usual_{measure}").alias("usual"),
     )
 
 
@@ -51,8 +56,7 @@ def unusual_days(days: DataFrame, min_score: float, min_days: int) -> DataFrame:
     badge = Window.partitionBy("badge_id")
     habits = {f"usual_{name}": F.percentile(name, 0.5).over(badge) for name in LEAST_SPREAD}
     spreads = {
-        f"spread_{name}": F.percentile(F.abs(F.col(name) - F.col(f"usual_{name}")), 0.5).over(badge)
-        for name in LEAST_SPREAD
+        f"spread_{name}": F.percentile(_distance(name), 0.5).over(badge) for name in LEAST_SPREAD
     }
     return (
         days.withColumns({**habits, "days_seen": F.count("*").over(badge)})
@@ -64,7 +68,7 @@ def unusual_days(days: DataFrame, min_score: float, min_days: int) -> DataFrame:
 
 
 def unusual_badge_days(
-    spark: SparkSession, data_dir: str, min_score: float = 6.0, min_days: int = 10
+    spark: SparkSession, data_dir: str, min_score: float = 4.0, min_days: int = 10
 ) -> DataFrame:
     """Leads on lost or lent cards: days whose arrival, length or swipe count is far from usual.
 

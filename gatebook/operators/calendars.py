@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatebook.functions.dates import Period, date_key, day_of_week, each_date, is_weekend
 from gatebook.operators.sessions import swipe_date
 
-# The dates covered by the warehouse's date dimension and by the reports' calendar.
-WAREHOUSE_PERIOD = Period(date(2026, 1, 1), date(2027, 12, 31))
-REPORT_PERIOD = Period(date(2024, 1, 1), date(2025, 12, 31))
+WAREHOUSE_PERIOD_SETTING = "spark.gatebook.warehousePeriod"
+REPORT_PERIOD_SETTING = "spark.gatebook.reportPeriod"
+
+
+def warehouse_period(spark: SparkSession) -> Period:
+    """The dates that the warehouse's date dimension covers. The daily fact starts with them."""
+    return Period.parse(spark.conf.get(WAREHOUSE_PERIOD_SETTING, "2026-01-01/2027-12-31"))
+
+
+def report_period(spark: SparkSession) -> Period:
+    """The dates that the reports' calendar covers. Logged swipes of other dates have no span."""
+    return Period.parse(spark.conf.get(REPORT_PERIOD_SETTING, "2024-01-01/2025-12-31"))
 
 
 def dates_in(spark: SparkSession, period: Period) -> DataFrame:
@@ -69,6 +76,11 @@ def dim_calendar(dates: DataFrame) -> DataFrame:
     )
 
 
+def report_calendar(spark: SparkSession) -> DataFrame:
+    """The calendar of the ``report_period``."""
+    return dim_calendar(dates_in(spark, report_period(spark)))
+
+
 def teaching_days(dates: DataFrame, holidays: DataFrame) -> DataFrame:
     """The Mondays to Fridays that are not holidays, with a ``day_number`` counted from 0."""
     taught = dim_date(dates, holidays).where(~F.col("is_weekend") & ~F.col("is_holiday"))

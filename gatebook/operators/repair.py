@@ -33,7 +33,8 @@ def days_around(events: DataFrame, is_new: Column) -> DataFrame:
     by_date = Window.partitionBy("badge_id").orderBy("date_id")
 
     def new_within(first: int, last: int) -> Column:
-        return F.bool_or("has_new").over(by_date.rowsBetween(first, last))
+        offsets = range(first, last + 1)
+        return F.greatest(*(F.lead("has_new", offset).over(by_date) for offset in offsets))
 
     eve_of_next = F.when(new_within(0, 1), F.date_sub(F.lead("date_id").over(by_date), 1))
     stale_until = F.coalesce(eve_of_next, F.when(new_within(-1, 0), F.col("date_id")))

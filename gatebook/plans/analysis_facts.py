@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatebook.operators.calendars import REPORT_PERIOD
+from gatebook.operators.calendars import report_period
 from gatebook.operators.facts import day_spans, monthly_fact, span_fact
 from gatebook.operators.keys import with_ids
 from gatebook.operators.sessions import loose_sessions, pair_swipes
@@ -15,7 +15,7 @@ from gatebook.sources.warehouse import MONTHLY_FACT, SPAN_FACT, Warehouse
 
 def rebuild_span_fact(warehouse: Warehouse, log: DataFrame) -> None:
     """Replace the span fact with the log's days that lie in the reports' calendar."""
-    spans = day_spans(readable_swipes(log, REPORT_PERIOD))
+    spans = day_spans(readable_swipes(log, report_period(warehouse.spark)))
     warehouse.table(SPAN_FACT).replace_all(span_fact(spans))
 
 

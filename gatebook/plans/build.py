@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatebook.functions.times import hours, micros_of_hours, total_micros
-from gatebook.operators.calendars import WAREHOUSE_PERIOD
+from gatebook.operators.calendars import warehouse_period
 from gatebook.operators.facts import span_micros
 from gatebook.operators.keys import require_ids
 from gatebook.operators.ranking import TOP_PLACES, badge_totals, rank_people
@@ -45,7 +45,7 @@ def build_warehouse(warehouse: Warehouse, data_dir: str, run_id: str | None = No
 
     warehouse.once(run_id, "dimensions", partial(run_together, spark, dates, people))
     warehouse.once(run_id, "events", load_events)
-    fill_daily_fact(warehouse, WAREHOUSE_PERIOD.first, run_id)
+    fill_daily_fact(warehouse, warehouse_period(spark).first, run_id)
 
 
 def build_analysis_tables(warehouse: Warehouse, data_dir: str, run_id: str | None = None) -> None:

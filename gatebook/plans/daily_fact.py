@@ -15,15 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatebook.functions.dates import Period
-from gatebook.operators.calendars import WAREHOUSE_PERIOD, dates_in, dim_date, event_period
+from gatebook.operators.calendars import dates_in, dim_date, event_period, warehouse_period
 from gatebook.operators.facts import daily_fact, no_attendance_rows, weekly_fact
 from gatebook.operators.sessions import crossing_badges, pair_swipes, swipe_date, swipes_around
 from gatebook.sources.inputs import read_dated_events
 from gatebook.sources.scratch import Scratch
 from gatebook.sources.warehouse import DAILY_FACT, DIM_DATE, Warehouse
 
-# Weeks run from Sunday to Saturday, and this is the warehouse's first Sunday.
-FIRST_WEEK = date(2026, 1, 4)
 # A backfill commits this many dates at a time, or a multiple if it would take too many steps.
 STEP_DAYS = 26 * 7
 MAX_STEPS = 16
@@ -40,7 +38,7 @@ class Rule(Enum):
 def _dimension_dates(warehouse: Warehouse, period: Period) -> DataFrame:
     """The period's dates in the date dimension: the stored one, or the standard one until then."""
     stored = warehouse.table(DIM_DATE)
-    standard = dim_date(dates_in(warehouse.spark, WAREHOUSE_PERIOD))
+    standard = dim_date(dates_in(warehouse.spark, warehouse_period(warehouse.spark)))
     dimension = standard if stored.is_new() else stored.read()
     return dimension.select("date_id").where(period.contains("date_id"))
 
@@ -102,8 +100,12 @@ class Backfill:
         everything = Period.spanning(known)
         self._in_steps(Period(first or everything.first, last or everything.last), Rule.DAILY)
 
-    def weekly(self, first_week: date, rule: Rule = Rule.WEEKLY) -> None:
-        """Do the weekly runs through the last swipe's week, as far as the date dimension goes."""
+    def weekly(self, first_week: date | None = None, rule: Rule = Rule.WEEKLY) -> None:
+        """Do the weekly runs through the last swipe's week, as far as the date dimension goes.
+
+        Unless ``first_week`` says otherwise, they start on the warehouse's first Sunday.
+        """
+        first_week = first_week or warehouse_period(self.warehouse.spark).first_sunday()
         weeks = max((self.swiped.last - first_week).days // 7 + 1, 0)
         days = min(7 * weeks, len(Period(first_week, self._end_of_dimension())))
         self._in_steps(Period(first_week, first_week + timedelta(days=days - 1)), rule)
@@ -111,7 +113,7 @@ class Backfill:
     def _end_of_dimension(self) -> date:
         stored = self.warehouse.table(DIM_DATE)
         if stored.is_new():
-            return WAREHOUSE_PERIOD.last
+            return warehouse_period(self.warehouse.spark).last
         return stored.read().agg(F.max("date_id")).first()[0] or date.min
 
     def _in_steps(self, period: Period, rule: Rule) -> None:
@@ -166,13 +168,16 @@ def daily_fact_backfill(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    first: date = WAREHOUSE_PERIOD.first,
+    first: date | None = None,
     last: date | None = None,
     run_id: str | None = None,
     step_days: int = STEP_DAYS,
 ) -> DataFrame:
-    """Catch up on the daily runs from ``first`` on, many dates per job, and return the fact."""
-    warehouse = Warehouse(spark, warehouse_dir)
+    """Catch up on the daily runs, many dates per job, and return the fact.
+
+    By default they reach from the start of the date dimension through the latest swipe.
+    """
+    warehouse, first = Warehouse(spark, warehouse_dir), first or warehouse_period(spark).first
     Backfill(warehouse, read_dated_events(spark, data_dir), run_id, step_days).daily(first, last)
     return warehouse.table(DAILY_FACT).read()
 
@@ -181,7 +186,7 @@ def weekly_fact_backfill(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    first_week: date = FIRST_WEEK,
+    first_week: date | None = None,
     run_id: str | None = None,
     step_days: int = STEP_DAYS,
 ) -> DataFrame:
@@ -195,7 +200,7 @@ def weekly_fact_compat(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    first_week: date = FIRST_WEEK,
+    first_week: date | None = None,
 ) -> DataFrame:
     """Load all weeks by the legacy rule, negative hours and all, to reconcile with old figures."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -217,7 +222,7 @@ def shared_fact_reload(
     """
     warehouse, week = Warehouse(spark, warehouse_dir), Period.week(week_start)
     events = read_dated_events(spark, data_dir)
-    Backfill(warehouse, events).daily(WAREHOUSE_PERIOD.first)
+    Backfill(warehouse, events).daily(warehouse_period(spark).first)
     with Scratch(spark) as scratch:
         span = Period.spanning([*week.dates(), *rerun_dates])
         crossing = scratch.save(crossing_badges(events, span))

@@ -2,20 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatebook.functions.dates import Period
-from gatebook.operators.calendars import (
-    REPORT_PERIOD,
-    WAREHOUSE_PERIOD,
-    dates_in,
-    dim_calendar,
-    dim_date,
-)
+from gatebook.operators.calendars import dates_in, dim_date, report_calendar, warehouse_period
 from gatebook.operators.keys import first_per_key, highest_id, with_ids
 from gatebook.operators.people import STUDENT, TEACHER, one_per_badge, placeholder_people, roster
 from gatebook.operators.validation import check_roster, invalid, valid
@@ -36,18 +28,16 @@ DIMENSIONS = {STUDENT: STUDENTS, TEACHER: TEACHERS}
 QUARANTINED_ROSTER = quarantine_for("roster", schemas.ROSTER_FEED)
 
 
-def store_dates(
-    warehouse: Warehouse, holidays: DataFrame, period: Period = WAREHOUSE_PERIOD
-) -> None:
-    """Store the holidays and the dates of ``period`` that the warehouse does not have yet."""
+def store_dates(warehouse: Warehouse, holidays: DataFrame) -> None:
+    """Store the holidays and the dates of its period that the warehouse does not have yet."""
+    dates = dates_in(warehouse.spark, warehouse_period(warehouse.spark))
     warehouse.table(HOLIDAYS).insert_absent(holidays)
-    warehouse.table(DIM_DATE).insert_absent(dim_date(dates_in(warehouse.spark, period), holidays))
+    warehouse.table(DIM_DATE).insert_absent(dim_date(dates, holidays))
 
 
 def store_calendar(warehouse: Warehouse) -> None:
     """Store the dates of the reports' calendar that the warehouse does not have yet."""
-    calendar = dim_calendar(dates_in(warehouse.spark, REPORT_PERIOD))
-    warehouse.table(DIM_CALENDAR).insert_absent(calendar)
+    warehouse.table(DIM_CALENDAR).insert_absent(report_calendar(warehouse.spark))
 
 
 def _insert_numbered(warehouse: Warehouse, person_type: str, people: DataFrame) -> None:
@@ -95,15 +85,11 @@ def apply_roster_feed(warehouse: Warehouse, feed: DataFrame, delivery: str | Non
 
 
 def dim_date_load(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    first: date = WAREHOUSE_PERIOD.first,
-    last: date = WAREHOUSE_PERIOD.last,
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Fill or extend the date dimension, with its weekend and holiday flags, and return it."""
     warehouse = Warehouse(spark, warehouse_dir)
-    store_dates(warehouse, read_input(spark, data_dir, "holidays"), Period(first, last))
+    store_dates(warehouse, read_input(spark, data_dir, "holidays"))
     return warehouse.table(DIM_DATE).read()
 
 
@@ -130,7 +116,8 @@ def seed_people_from_badges(
 ) -> DataFrame:
     """Placeholder dimension rows for the badges that swipe, to start with before rosters exist.
 
-    Given a warehouse, those whose badge it lacks are also inserted there.
+    Given a warehouse, those whose badge it lacks are also inserted there. Like any stored row,
+    they then win over later rosters.
     """
     people = placeholder_people(read_input(spark, data_dir, "badge_events"))
     if warehouse_dir is not None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gatebook.functions.dates import year_and_month
 from gatebook.functions.times import hours
-from gatebook.operators.calendars import WAREHOUSE_PERIOD, dates_in, dim_date
+from gatebook.operators.calendars import dates_in, dim_date, warehouse_period
 from gatebook.operators.facts import daily_fact
 from gatebook.operators.people import directory, with_role
 from gatebook.operators.ranking import (
@@ -107,9 +107,10 @@ def attendance_star_export(
 ) -> DataFrame:
     """Write the daily fact with its person and date attributes as one table that needs no joins."""
     people = directory(*read_people(spark, data_dir))
-    dates = dim_date(dates_in(spark, WAREHOUSE_PERIOD), read_input(spark, data_dir, "holidays"))
-    fact = daily_fact(paired_events(spark, data_dir), WAREHOUSE_PERIOD)
-    # The date dimension has 730 rows whatever the data. The people may be too many to broadcast.
+    period = warehouse_period(spark)
+    dates = dim_date(dates_in(spark, period), read_input(spark, data_dir, "holidays"))
+    fact = daily_fact(paired_events(spark, data_dir), period)
+    # The period bounds the dates whatever the data. The people may be too many to broadcast.
     joined = with_role(fact, people).join(F.broadcast(dates), "date_id")
     wide = joined.select(*STAR_MEASURES, *STAR_PERSON, *STAR_DATE)
     return _publish(Warehouse(spark, warehouse_dir), "attendance_star", wide, partition="date_id")

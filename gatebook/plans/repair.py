@@ -26,7 +26,7 @@ from gatebook.plans.events import APPENDED, append_swipes, start_events_from
 from gatebook.sources.inputs import read_input
 from gatebook.sources.schemas import DATE, DOUBLE, LONG, TEXT, schema
 from gatebook.sources.scratch import Scratch
-from gatebook.sources.table import Table, TableSpec
+from gatebook.sources.table import TableSpec
 from gatebook.sources.warehouse import DAILY_FACT, EVENTS, Warehouse
 
 # The run that records, with one step per delivery, which of them the fact has taken in.
@@ -79,16 +79,18 @@ def _changed_figures(changes: DataFrame) -> DataFrame:
     ).where("NOT (old_hours <=> new_hours AND old_sessions <=> new_sessions)")
 
 
-def _fact_changes(events: Table, fact: Table, deliveries: set[str], scratch: Scratch) -> DataFrame:
+def _fact_changes(
+    events: DataFrame, fact: DataFrame, deliveries: set[str], scratch: Scratch
+) -> DataFrame:
     """Compare the stored fact with a rebuild of the badge days around the deliveries' swipes."""
-    days = scratch.save(days_around(events.read(), F.col("delivery").isin(deliveries)))
-    nearby = events.read(events.partitions_of(days.withColumnRenamed("date_id", "event_date")))
-    rebuilt = daily_fact(pair_swipes(scratch.save(swipes_on(nearby, days))))
+    days = scratch.save(days_around(events, F.col("delivery").isin(deliveries)))
     stale = stale_days(days)
-    old, new = (
-        side.join(stale, BADGE_DAY, "left_semi")
-        for side in (fact.read(fact.partitions_of(stale)), rebuilt)
-    )
+    # Spelled out, the dates concerned keep the scans away from all other partitions.
+    concerned = days.select("date_id").union(stale.select("date_id")).distinct()
+    dates = [day for (day,) in concerned.collect()]
+    swipes = scratch.save(swipes_on(events.where(F.col("event_date").isin(dates)), days))
+    old = fact.where(F.col("date_id").isin(dates)).join(stale, BADGE_DAY, "left_semi")
+    new = daily_fact(pair_swipes(swipes)).join(stale, BADGE_DAY, "left_semi")
     return scratch.save(differences(old, new, BADGE_DAY))
 
 
@@ -101,13 +103,14 @@ def repair_daily_fact(warehouse: Warehouse, delivery: str) -> DataFrame:
     """
     fact, log = warehouse.table(DAILY_FACT), warehouse.table(FACT_CHANGES)
     due = (warehouse.finished_steps(APPENDED) - warehouse.finished_steps(COUNTED)) | {delivery}
+    stored = fact.read()
     with Scratch(warehouse.spark) as scratch:
-        changes = _fact_changes(warehouse.table(EVENTS), fact, due, scratch)
+        changes = _fact_changes(warehouse.table(EVENTS).read(), stored, due, scratch)
         figures = _changed_figures(changes).withColumn("delivery", F.lit(delivery))
         log.insert_absent(figures, among=log.read([delivery]))
         upserts, removals = upserts_and_removals(changes)
-        marks = fact.read().where(is_no_attendance_row()).join(upserts, "date_id", "left_semi")
-        fact.merge(upserts, removals.unionByName(scratch.save(marks)))
+        marks = stored.where(is_no_attendance_row()).join(upserts, "date_id", "left_semi")
+        fact.merge(upserts, removals.unionByName(marks))
     for name in due:
         warehouse.note_finished(COUNTED, name)
     return log.read([delivery]).drop("delivery")

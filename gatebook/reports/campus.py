@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from gatebook.functions.dates import is_weekend
 from gatebook.operators.calendars import (
-    WAREHOUSE_PERIOD,
     dates_in,
     dim_date,
     event_bounds,
     event_dates,
     teaching_days,
+    warehouse_period,
 )
 from gatebook.operators.companions import companion_groups
 from gatebook.operators.occupancy import daily_peaks, inside_each_hour
@@ -40,11 +40,11 @@ def absence_streaks(spark: SparkSession, data_dir: str, min_days: int = 5) -> Da
 
 def no_attendance_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates so far on which nobody attended. A working day among them hints at a lost feed."""
-    events = read_input(spark, data_dir, "badge_events")
-    pieces = cut_at_midnight(closed_sessions(pair_swipes(events)), WAREHOUSE_PERIOD)
+    events, period = read_input(spark, data_dir, "badge_events"), warehouse_period(spark)
+    pieces = cut_at_midnight(closed_sessions(pair_swipes(events)), period)
     latest = event_bounds(events).select("last").scalar()
     return (
-        dim_date(dates_in(spark, WAREHOUSE_PERIOD), read_input(spark, data_dir, "holidays"))
+        dim_date(dates_in(spark, period), read_input(spark, data_dir, "holidays"))
         .where(F.col("date_id") <= latest)
         .join(pieces.select("date_id").distinct(), "date_id", "left_anti")
         .select("date_id", "day_of_week", "is_weekend", "is_holiday")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatebook.functions.dates import Period, date_key, date_of_key
-from gatebook.operators.calendars import REPORT_PERIOD
+from gatebook.operators.calendars import report_period
 from gatebook.operators.facts import day_spans, monthly_fact, span_micros
 from gatebook.operators.sessions import (
     complete_sessions,
@@ -52,9 +52,10 @@ def _stored_instead_of_log(spark: SparkSession, data_dir: str, fact: TableSpec)
     return None
 
 
-def log_spans(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
+def log_spans(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """The log's day spans on the calendar's dates in ``period``, each ``micros`` long."""
-    period = period.overlap(REPORT_PERIOD)
+    calendar = report_period(spark)
+    period = calendar if period is None else period.overlap(calendar)
     stored = _stored_instead_of_log(spark, data_dir, SPAN_FACT)
     if stored is None:
         spans = day_spans(readable_swipes(read_input(spark, data_dir, "swipe_log"), period))

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatebook.functions.dates import Period
-from gatebook.operators.calendars import REPORT_PERIOD
 from gatebook.operators.people import STUDENT, TEACHER, one_per_badge
 from gatebook.operators.ranking import LOWEST_PLACES, TOP_PLACES, badge_totals, rank_people, ranked
 from gatebook.reports.datasets import log_months, log_spans, of_people
@@ -32,7 +31,7 @@ def _by_span_hours(
     labels: Sequence[str],
     places: int,
     lowest: bool = False,
-    period: Period = REPORT_PERIOD,
+    period: Period | None = None,
 ) -> DataFrame:
     people = read_input(spark, data_dir, table)
     totals = of_people(badge_totals(log_spans(spark, data_dir, period)), people)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gatebook.functions.dates import month_label, year_and_month
 from gatebook.functions.times import hours, total_micros
-from gatebook.operators.calendars import REPORT_PERIOD, dates_in, dim_calendar
+from gatebook.operators.calendars import report_calendar
 from gatebook.operators.ranking import badge_totals, totals_by
 from gatebook.operators.trends import LEADING_NAMES, MONTH, months_of_leaders, role_totals
 from gatebook.reports.datasets import log_spans, of_people
@@ -85,7 +85,7 @@ def weekday_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return (
-        per_date.join(dim_calendar(dates_in(spark, REPORT_PERIOD)), "full_date")
+        per_date.join(report_calendar(spark), "full_date")
         .groupBy("day_name")
         .agg(
             F.sum("badges").alias("badge_days"),

@@ -28,6 +28,7 @@ DEPARTMENTS = [None, "", "Arts", "arts", " Law", "Engineering", "Engineering"]
 STORED_TYPES = ["IN"] * 5 + ["OUT"] * 5 + [None]
 UNCHECKED_TYPES = STORED_TYPES * 3 + ["in", "OUT ", "DENIED", ""]
 PERSON_TYPES = ["student"] * 5 + ["teacher"] * 5 + ["Student", None]
+# Corrupted on purpose, and made up for the tests.
 UNREADABLE_TIMES = [
     None,
     "",
@@ -113,6 +114,7 @@ def _line(dice):
     fields = list(zip(("badge_id", "person_type", "event_time", "event_type"), _text_swipe(dice)))
     fields.append(("reader", {"badge_id": "nested", "log": ["}"] * 20}))
     whole = json.dumps(dict(dice.sample(fields, dice.choice([4, 5, 5]))))
+    # Torn and malformed lines, made up for the tests.
     broken = [None, "", "  ", "null", "7", '"text"', '""', "{}", "[]", whole.replace('"', "'")]
     broken += [whole[:-1], whole[1:], f"[{whole}]", f"{whole}]", f"{whole} x", whole * 2]
     broken += [f"{whole},{whole}", f"{whole},{whole}]", f" \t{whole} "]

@@ -46,14 +46,17 @@ def data_files(folder):
 @contextmanager
 def settings(spark, changes):
     """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in changes}
+    before = {key: spark.conf.get(key, None) for key in changes}
     for key, value in changes.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def run_sql(data_dir, statement):

@@ -14,7 +14,7 @@ from tests.support import data_files, write_inputs
 @pytest.fixture
 def gatebook(spark, monkeypatch, capsys):
     """Run a command in the tests' session, and return what it prints."""
-    monkeypatch.setattr(cli, "build_session", lambda cores: spark)
+    monkeypatch.setattr(cli, "build_session", lambda cores, settings: spark)
 
     def run(*arguments):
         cli.main([str(argument) for argument in arguments])
@@ -36,6 +36,7 @@ def test_a_jobs_parameters_become_typed_options():
     assert args.warehouse_dir is None
     assert parse("run daily_fact_load data --max-stay-days 3".split()).max_stay_days == 3
     assert parse("run heavy_badges data --share 0.2".split()).share == 0.2
+    assert parse("sql here query --conf a=b=c".split()).conf == [("a", "b=c")]
     with pytest.raises(SystemExit):
         parse("run daily_fact_load data --run-date tomorrow".split())
 

@@ -132,6 +132,22 @@ def test_forecast_beats_the_mean_without_seeing_its_dates(spark, medium_data, tm
     assert_same_rows(blind, forecast.drop_columns("actual_hours"))
 
 
+def test_days_on_which_cards_were_swapped_stand_out(spark, medium_data, tmp_path):
+    events = rows_of(run_sql(medium_data, "FROM badge_events"))
+    swap_day = date(2026, 2, 10)
+    present = sorted({badge for _, badge, time, _ in events if time.date() == swap_day})
+    borrowed = dict(zip(present, present[7:] + present[:7]))
+    swapped = [
+        (event_id, borrowed[badge] if time.date() == swap_day else badge, time, event_type)
+        for event_id, badge, time, event_type in events
+    ]
+    found = unusual_badge_days(spark, write_inputs(tmp_path, badge_events=swapped))
+    flagged = [day for (day,) in rows_of(found.select("date_id"))]
+    other_days = {(badge, time.date()) for _, badge, time, _ in events if time.date() != swap_day}
+    assert flagged.count(swap_day) / len(present) >= 0.4
+    assert (len(flagged) - flagged.count(swap_day)) / len(other_days) <= 0.02
+
+
 def test_unusual_days_are_judged_by_each_badges_own_habits(spark, tmp_path):
     stays = {("day_worker", day): [(8 + day % 3 / 4, 8)] for day in range(20)}
     stays |= {("night_worker", day): [(2, 4)] for day in range(20)}
@@ -140,6 +156,8 @@ def test_unusual_days_are_judged_by_each_badges_own_habits(spark, tmp_path):
     stays["day_worker", 9] = [(8 + hour, 0.5) for hour in range(8)]
     stays["night_worker", 3] = [(2, 18)]
     stays["night_worker", 4] *= 10
+    stays |= {("at_midnight", day): [(0.25, 0.125)] for day in range(20)}
+    stays["at_midnight", 7] = [(23.75, 0.125)]
     swipes = [
         (badge, at("02-01 00:00") + timedelta(days=day, hours=hour), event_type)
         for (badge, day), visits in stays.items()

@@ -28,6 +28,7 @@ def test_rows_come_back_exactly(spark, tmp_path, kind):
     assert_same_rows(hours, [(4.0, 2.0)])
 
 
+# Faulty files, made up for the test.
 @pytest.mark.parametrize(
     "text",
     ["badge_id,out_time,in_time\nA,,\n", "badge_id,in_time,out_time\nA,yesterday,\n"],

@@ -9,6 +9,7 @@ import pytest
 
 from gatebook.catalog import jobs
 from gatebook.definitions import definition
+from gatebook.operators.calendars import REPORT_PERIOD_SETTING, WAREHOUSE_PERIOD_SETTING
 from gatebook.operators.facts import daily_fact
 from gatebook.operators.keys import ConstraintViolation
 from gatebook.operators.sessions import pair_swipes
@@ -29,6 +30,7 @@ from tests.support import (
     data_files,
     rows_of,
     run_sql,
+    settings,
     write_inputs,
 )
 
@@ -95,7 +97,10 @@ def test_a_resumed_backfill_skips_the_steps_it_finished(spark, tmp_path, warehou
 def test_weekly_runs_cover_the_dates_of_the_stored_dimension(spark, tmp_path, warehouse):
     history = swipes(A="01-05 20:00 IN", B="01-11 12:00 IN, 01-20 12:00 OUT")
     data_dir, folder = write_inputs(tmp_path / "data", badge_events=history), warehouse.folder.path
-    dimensions.dim_date_load(spark, data_dir, folder, date(2026, 1, 5), date(2026, 1, 12))
+    for period in ("2026-01-05/2026-01-09", "2026-01-08/2026-01-12"):
+        with settings(spark, {WAREHOUSE_PERIOD_SETTING: period}):
+            dates = dimensions.dim_date_load(spark, data_dir, folder)
+    assert dates.count() == 8
     weekly_fact_backfill(spark, data_dir, folder, step_days=7)
     quiet = {("NO_ATTENDANCE", day): 0 for day in range(6, 11)}
     assert stored_hours(warehouse) == {("A", 5): 4, ("B", 11): 12, ("B", 12): 24, **quiet}
@@ -220,6 +225,12 @@ def test_monthly_fact_is_replaced_whole(spark, small_data, awkward_data, warehou
         assert fact.select("fact_id").dropna().distinct().count() == fact.count()
 
 
+def test_the_span_fact_follows_the_configured_calendar(spark, awkward_data):
+    with settings(spark, {REPORT_PERIOD_SETTING: "2025-12-31/2026-06-30"}):
+        fact = analysis_facts.span_fact_load(spark, awkward_data)
+    assert_same_rows(fact.select("date_id").distinct(), [(20251231,), (20260101,)])
+
+
 def test_quarantine_keeps_text_as_it_was_written(spark, awkward_data, warehouse):
     for job, source, spec in (
         (text_ingest.swipe_log_ingest, "swipe_log", text_ingest.QUARANTINED_LOG),
