@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatebook.catalog import SECTIONS, Job, describe, jobs
 from gatebook.functions.dates import Period
+from gatebook.operators.keys import ConstraintViolation
 from gatebook.plans.events import compact_events
 from gatebook.session import build_session
 from gatebook.sources.inputs import CSV_DIALECT, FORMATS
@@ -117,7 +118,11 @@ def build_parser() -> ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Do what the command line asks for."""
-    args = build_parser().parse_args(arguments)
+    parser = build_parser()
+    args = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gatebook").setLevel(logging.INFO)
-    args.action(args)
+    try:
+        args.action(args)
+    except (FileNotFoundError, ConstraintViolation) as error:
+        parser.exit(1, f"gatebook: {error}\n")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 ROWS_PER_CUT_SETTING = "spark.gatebook.rowsPerCut"
-ROWS_PER_CUT = 32_768
+ROWS_PER_CUT = 4096
 CUTS_PER_TASK = 32
 # Bounds every broadcast in this module, whatever the size of the data.
 MAX_CUTS = 2**18 - 1

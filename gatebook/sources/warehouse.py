@@ -113,8 +113,13 @@ class Warehouse:
         return {table.spec.name: table.read() for table in tables if table.folder.exists()}
 
     def create_views(self) -> None:
-        """Make the ``stored`` tables, as they are now, known to ``spark.sql``."""
-        for name, rows in self.stored().items():
+        """Make all tables that have been written, as they are now, known to ``spark.sql``."""
+        tables = self.stored()
+        for entry in self.folder.names():
+            name, _, kind = entry.partition(".")
+            if kind == "parquet" and name not in tables and (self.folder / entry).names():
+                tables[name] = self.spark.read.parquet((self.folder / entry).path)
+        for name, rows in tables.items():
             for view in {name, VIEW_ALIASES.get(name, name)}:
                 rows.createOrReplaceTempView(view)
 

@@ -41,17 +41,24 @@ def test_a_jobs_parameters_become_typed_options():
         parse("run daily_fact_load data --run-date tomorrow".split())
 
 
+def test_a_missing_input_ends_the_command_with_a_message(gatebook, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="^1$"):
+        gatebook("run", "events_by_type", tmp_path)
+    assert "holds no swipe_log" in capsys.readouterr().err
+
+
 def test_load_compact_and_query_a_warehouse(gatebook, tmp_path, warehouse_dir):
     data_dir = write_inputs(
         tmp_path / "data",
         badge_events=swipes(A="01-05 08:00 IN"),
-        event_inbox=swipes(2, A="01-05 09:30 OUT"),
+        event_inbox=swipes(2, A="01-05 09:30 OUT, 01-05 10:00 DENIED"),
     )
     assert "is_new" in gatebook("run", "event_append", data_dir, "--warehouse-dir", warehouse_dir)
     gatebook("compact", warehouse_dir, "2026-01-01", "2026-01-31")
     assert len(data_files(f"{warehouse_dir}/badge_events.parquet")) == 1
     options = ["--warehouse-dir", warehouse_dir, "--run-date", "2026-01-05"]
     gatebook("run", "daily_fact_load", warehouse_dir, *options)
+    assert "bad_type" in gatebook("sql", warehouse_dir, "SELECT reason FROM quarantined_events")
 
     statement = """
         SELECT total_hours, count(*) AS swipes

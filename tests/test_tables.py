@@ -6,11 +6,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from gatebook.session import run_together
 from gatebook.sources.schemas import INT, TEXT, schema
 from gatebook.sources.scratch import CHECKPOINT_SETTING, Scratch, shared_root
 from gatebook.sources.table import Table, TableSpec
 from gatebook.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, data_files
+from tests.support import assert_same_rows, data_files, settings
 
 SPEC = TableSpec("notes", schema(id=INT, note=TEXT, part=INT), key=("id",), partition="part")
 STORED = [(1, "a", 1), (2, "b", 1), (3, "c", 2), (4, "d", 3)]
@@ -99,6 +100,22 @@ def test_compaction_keeps_the_rows_in_fewer_files(table, notes):
     assert_same_rows(table.read(), [*STORED, (5, "e", 1)])
 
 
+def test_a_large_partition_is_written_by_several_tasks(spark, table):
+    rows = spark.range(100_000, numPartitions=8).selectExpr(
+        "int(id) AS id", "md5(string(id)) AS note", "if(id % 1000 = 0, 2, 1) AS part"
+    )
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}):
+        table.replace_all(rows)
+    assert len(files_of(table, 1)) == 8
+    assert len(files_of(table, 2)) == 1
+
+
+def test_a_failure_is_raised_only_after_the_other_actions_have_ended(spark, table, notes):
+    with pytest.raises(ZeroDivisionError):
+        run_together(spark, lambda: 1 / 0, lambda: table.replace_all(notes((9, "z", 1))))
+    assert_same_rows(table.read(), [(9, "z", 1)])
+
+
 def test_a_named_run_skips_only_its_finished_steps(warehouse):
     done = []
     with pytest.raises(ZeroDivisionError):
