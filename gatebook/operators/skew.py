@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gatebook.functions.barriers import computed_once
+
 ROWS_PER_CUT_SETTING = "spark.gatebook.rowsPerCut"
 ROWS_PER_CUT = 4096
 CUTS_PER_TASK = 32
@@ -47,11 +49,11 @@ def _draw_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Dat
 
 def _in_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``_slice`` (the key's cuts at or before the row), ``_is_cut`` and ``_is_split``."""
-    position = F.struct(*order)
     cuts = _draw_cuts(rows, key, order).groupBy(*key)
-    cuts = cuts.agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
-    sliced = rows.join(F.broadcast(cuts), list(key), "left").withColumn("_slice", F.lit(0))
-    passed, cut_list = F.col("_slice"), F.col("_cuts")
+    cuts = cuts.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+    start = {"_position": F.struct(*order), "_slice": F.lit(0)}
+    sliced = rows.join(F.broadcast(cuts), list(key), "left").withColumns(start)
+    position, passed, cut_list = F.col("_position"), F.col("_slice"), F.col("_cuts")
     # A binary search of the sorted cuts, one projection per step so that it is compiled.
     for bit in reversed(range(_cut_limit(rows).bit_length())):
         is_behind = F.get(cut_list, passed + (2**bit - 1)) <= position
@@ -64,6 +66,11 @@ def _in_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Dat
     )
 
 
+def _in_joinable_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    # Written out as a join key, the search would triple in size with each of its steps.
+    return _in_slices(rows, key, order).withColumn("_slice", computed_once(F.col("_slice")))
+
+
 def _within_slice(key: Sequence[str], order: Sequence[str]) -> WindowSpec:
     # Badge ids share their first bytes, which makes sorting by them slow. A leading hash fixes it.
     # It shares one number with the slice, to keep the shuffled rows narrow.
@@ -106,7 +113,7 @@ def with_earlier_max(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], value: str, name: str
 ) -> DataFrame:
     """Add ``name``: the greatest ``value`` among the key's earlier rows, null for its first."""
-    sliced = _in_slices(rows, key, order)
+    sliced = _in_joinable_slices(rows, key, order)
     across = Window.partitionBy(*key).orderBy("_slice")
     carried = _slice_totals(sliced, key, F.max(value)).select(
         *key, "_slice", F.max("_total").over(_earlier(across)).alias("_carried")
@@ -119,7 +126,7 @@ def with_earlier_max(
 
 def with_position(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add the row's ``position`` within its key, from 1, and the key's row count, ``key_rows``."""
-    sliced = _in_slices(rows, key, order)
+    sliced = _in_joinable_slices(rows, key, order)
     across = Window.partitionBy(*key).orderBy("_slice")
     carried = _slice_totals(sliced, key, F.count("*")).select(
         *key,

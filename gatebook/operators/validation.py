@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from gatebook.functions.barriers import computed_once
 from gatebook.functions.dates import Period
 from gatebook.functions.times import parse_time
 from gatebook.operators.people import STUDENT, TEACHER
@@ -24,11 +25,6 @@ def _first_broken(**rules: Column) -> Column:
     return F.coalesce(*(F.when(broken, reason) for reason, broken in rules.items()))
 
 
-def _computed_once(value: Column) -> Column:
-    """A costly value as a one-row generator, which keeps later filters from computing it anew."""
-    return F.explode(F.array(value))
-
-
 def _has_bad_type() -> Column:
     return ~F.col("event_type").isin(IN, OUT)
 
@@ -76,7 +72,7 @@ def check_roster(feed: DataFrame) -> DataFrame:
 
 def _with_typed_time(swipes: DataFrame) -> DataFrame:
     renamed = swipes.withColumnRenamed("event_time", "event_time_text")
-    return renamed.withColumn("event_time", _computed_once(parse_time("event_time_text")))
+    return renamed.withColumn("event_time", computed_once(parse_time("event_time_text")))
 
 
 def check_text_swipes(swipes: DataFrame) -> DataFrame:
@@ -106,7 +102,7 @@ def check_swipe_lines(lines: DataFrame) -> DataFrame:
     items = F.from_json(sealed, ArrayType(SWIPE_RECORD), STRICT_JSON)
     is_whole = (F.size("items") == 2) & (F.get("items", 1)["badge_id"] == seal)
     records = (
-        lines.withColumn("items", _computed_once(items))
+        lines.withColumn("items", computed_once(items))
         .withColumn("record", F.when(is_whole, F.get("items", 0)))
         .select(*lines.columns, F.isnull("record").alias("is_corrupt"), "record.*")
     )

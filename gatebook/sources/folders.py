@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
@@ -36,10 +37,16 @@ class Folder:
 
     def names(self) -> set[str]:
         """The entries that Spark would read, that is, without markers and unfinished output."""
-        if not self.exists():
-            return set()
-        found = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
-        return {name for name in found if not name.startswith(("_", "."))}
+        return set(self._each_name())
+
+    def any_name(self) -> str | None:
+        """One of the ``names``, if there are any. Stays quick in a folder of many files."""
+        return next(self._each_name(), None)
+
+    def _each_name(self) -> Iterator[str]:
+        entries = self._files.listStatus(self._location) if self.exists() else []
+        found = (entry.getPath().getName() for entry in entries)
+        return (name for name in found if not name.startswith(("_", ".")))
 
     @cached_property
     def _location(self) -> JavaObject:

@@ -91,12 +91,17 @@ def read_swipe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_input(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read an input table as a stream, at most ``files_per_batch`` new files at a time."""
+    """Read an input table as a stream, at most ``files_per_batch`` new files at a time.
+
+    Without that limit a backlog is one batch, so that each stored date is rewritten only once.
+    """
     kind = _required_format(spark, data_dir, name)
     # A stream reads a folder or a pattern. The braces let a table of one file count as a pattern.
     pattern = f"{data_dir}/{{{name}.{kind}}}"
     # Looking into subfolders, rather than discovering partitions, lets new ones appear at any time.
-    options = {**FORMATS[kind], "maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
+    options = {**FORMATS[kind], "recursiveFileLookup": "true"}
+    if files_per_batch is not None:
+        options["maxFilesPerTrigger"] = str(files_per_batch)
     return spark.readStream.load(pattern, kind, INPUTS[name], **options).select(*INPUTS[name].names)

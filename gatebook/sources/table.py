@@ -55,7 +55,7 @@ class Table:
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
-        return not self.folder.names()
+        return self.folder.any_name() is None
 
     def partitions(self) -> set[str]:
         """The values of the partition column that have a folder, as text."""
@@ -117,10 +117,10 @@ class Table:
         its old files afterwards, and is emptied separately.
         """
         partitions = list(partitions)
-        before = {value: self._partition(value).names() for value in self._existing(partitions)}
+        old = {value: self._partition(value).any_name() for value in self._existing(partitions)}
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.folder.path)
-        skipped = {value for value, old in before.items() if self._partition(value).names() == old}
+        skipped = {value for value, file in old.items() if self._is_unchanged(value, file)}
         for value in skipped:
             self.replace_partition(self._no_rows(), value)
         log.info("Replaced %d partitions of %s", len(partitions), self.folder.path)
@@ -165,6 +165,10 @@ class Table:
         self.replace_partitions(self._staged().where("is_kept"), partitions)
         (self._published_marks / rewrite).create()
 
+    def _is_unchanged(self, value: str, old_file: str | None) -> bool:
+        partition = self._partition(value)
+        return (partition / old_file).exists() if old_file else partition.any_name() is None
+
     def _existing(self, partitions: Iterable[object]) -> set[str]:
         return self.partitions() & {str(value) for value in partitions}
 

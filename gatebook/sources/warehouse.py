@@ -117,7 +117,7 @@ class Warehouse:
         tables = self.stored()
         for entry in self.folder.names():
             name, _, kind = entry.partition(".")
-            if kind == "parquet" and name not in tables and (self.folder / entry).names():
+            if kind == "parquet" and name not in tables and (self.folder / entry).any_name():
                 tables[name] = self.spark.read.parquet((self.folder / entry).path)
         for name, rows in tables.items():
             for view in {name, VIEW_ALIASES.get(name, name)}:

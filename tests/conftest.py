@@ -30,6 +30,8 @@ def spark(tmp_path_factory):
     session = build_session(8, SETTINGS)
     if session.conf.get(CHECKPOINT_SETTING, None) is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
+    # PySpark sets itself up on the first foreachBatch, which two threads must not do at once.
+    session.readStream.format("rate").load().writeStream.foreachBatch(print)
     return session
 
 

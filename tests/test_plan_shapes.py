@@ -16,7 +16,10 @@ from gatebook.sources.warehouse import Warehouse
 from tests.samples import swipes
 from tests.support import frame, settings
 
-NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+LARGE_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "10000",
+}
 
 
 @pytest.fixture
@@ -32,7 +35,7 @@ def test_no_report_needs_a_nested_loop_or_python(spark, empty_data, capsys):
     def explain(report):
         report(spark, empty_data).explain()
 
-    with settings(spark, NOTHING_IS_SMALL), ThreadPoolExecutor(8) as pool:
+    with settings(spark, LARGE_CLUSTER), ThreadPoolExecutor(8) as pool:
         list(pool.map(explain, jobs("reports").values()))
     plans = capsys.readouterr().out
     assert plans.count("== Physical Plan ==") == len(jobs("reports"))

@@ -76,6 +76,13 @@ def test_salted_join(events, how):
     assert_same_rows(joined, events.join(lookup, KEY, how))
 
 
+def test_the_deepest_search_is_planned_and_finds_every_slice(spark):
+    rows = spark.range(2000).selectExpr("string(id % 2) AS key", "id")
+    with settings(spark, {ROWS_PER_CUT_SETTING: "1", "spark.sql.shuffle.partitions": "10000"}):
+        placed = with_position(rows, ["key"], ["id"]).select("id", "position", "key_rows")
+        assert_same_rows(placed, [(number, number // 2 + 1, 1000) for number in range(2000)])
+
+
 @pytest.fixture
 def crowded(spark):
     """Half of all swipes come from one badge at one instant."""
