@@ -52,15 +52,11 @@ class Period:
         """Every date of the period, in order."""
         return [self.first + timedelta(days=offset) for offset in range(len(self))]
 
-    def split(self, days: int) -> list[Period]:
-        """Consecutive parts of ``days`` dates each. The last one may be shorter."""
-        return [
-            Period(
-                self.first + timedelta(days=offset),
-                self.first + timedelta(days=min(offset + days, len(self)) - 1),
-            )
-            for offset in range(0, len(self), days)
-        ]
+    def split(self, starts: Collection[date]) -> list[Period]:
+        """Consecutive parts, a new one beginning on each of ``starts`` that lies in the period."""
+        inner = sorted({day for day in starts if self.first < day <= self.last})
+        lasts = [*(day - timedelta(days=1) for day in inner), self.last]
+        return list(map(Period, [self.first, *inner], lasts)) if self else []
 
     def overlap(self, other: Period) -> Period:
         """The dates that lie in both periods."""

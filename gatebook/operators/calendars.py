@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,9 +36,9 @@ def event_bounds(events: DataFrame) -> DataFrame:
     return events.agg(F.min(day).alias("first"), F.max(day).alias("last"))
 
 
-def event_period(events: DataFrame) -> Period:
-    """The period from the earliest through the latest swipe, empty without swipes."""
-    return Period.spanning([day for day in event_bounds(events).first() if day is not None])
+def swiped_dates(events: DataFrame) -> list[date]:
+    """The dates that have a swipe, in order. The list is never longer than the calendar."""
+    return sorted(day for (day,) in events.select(swipe_date(events)).distinct().collect())
 
 
 def event_dates(events: DataFrame) -> DataFrame:

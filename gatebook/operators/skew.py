@@ -7,8 +7,8 @@ rows crowd into one day or one instant. Windows run per slice, and what must cro
 carried over. The cuts only decide how work is spread: every row is processed, and the results
 equal those of the plain window.
 
-In all functions the ``key`` and ``order`` columns are never null, and the last ``order`` column
-tells a key's rows apart.
+In all functions the ``key`` and ``order`` columns are never null. The last ``order`` column should
+tell a key's rows apart, since rows that are equal in it cannot be spread.
 """
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ def _draw_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Dat
 def _in_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``_slice`` (the key's cuts at or before the row), ``_is_cut`` and ``_is_split``."""
     cuts = _draw_cuts(rows, key, order).groupBy(*key)
-    cuts = cuts.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+    cuts = cuts.agg(F.sort_array(F.collect_set(F.struct(*order))).alias("_cuts"))
     start = {"_position": F.struct(*order), "_slice": F.lit(0)}
     sliced = rows.join(F.broadcast(cuts), list(key), "left").withColumns(start)
     position, passed, cut_list = F.col("_position"), F.col("_slice"), F.col("_cuts")

@@ -6,6 +6,7 @@ dates, even by none, and touches no other date.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date, timedelta
 from enum import Enum
@@ -15,14 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatebook.functions.dates import Period
-from gatebook.operators.calendars import dates_in, dim_date, event_period, warehouse_period
+from gatebook.operators.calendars import dates_in, dim_date, swiped_dates, warehouse_period
 from gatebook.operators.facts import daily_fact, no_attendance_rows, weekly_fact
 from gatebook.operators.sessions import crossing_badges, pair_swipes, swipe_date, swipes_around
 from gatebook.sources.inputs import read_dated_events
 from gatebook.sources.scratch import Scratch
 from gatebook.sources.warehouse import DAILY_FACT, DIM_DATE, Warehouse
 
-# A backfill commits this many dates at a time, or a multiple if it would take too many steps.
+# A backfill commits this many dates with swipes at a time, or more if it would take too many steps.
 STEP_DAYS = 26 * 7
 MAX_STEPS = 16
 
@@ -90,14 +91,12 @@ class Backfill:
         self.events = events
         self.run_id = run_id
         self.step_days = step_days
-        self.swiped = event_period(events)
+        self.swiped = swiped_dates(events)
 
     def daily(self, first: date | None = None, last: date | None = None) -> None:
         """Do the daily runs. An open end reaches to the furthest date with a swipe or fact row."""
-        known = [date.fromisoformat(day) for day in self.warehouse.table(DAILY_FACT).partitions()]
-        if self.swiped:
-            known += [self.swiped.first, self.swiped.last]
-        everything = Period.spanning(known)
+        stored = map(date.fromisoformat, self.warehouse.table(DAILY_FACT).partitions())
+        everything = Period.spanning([*self.swiped, *stored])
         self._in_steps(Period(first or everything.first, last or everything.last), Rule.DAILY)
 
     def weekly(self, first_week: date | None = None, rule: Rule = Rule.WEEKLY) -> None:
@@ -106,7 +105,7 @@ class Backfill:
         Unless ``first_week`` says otherwise, they start on the warehouse's first Sunday.
         """
         first_week = first_week or warehouse_period(self.warehouse.spark).first_sunday()
-        weeks = max((self.swiped.last - first_week).days // 7 + 1, 0)
+        weeks = max((Period.spanning(self.swiped).last - first_week).days // 7 + 1, 0)
         days = min(7 * weeks, len(Period(first_week, self._end_of_dimension())))
         self._in_steps(Period(first_week, first_week + timedelta(days=days - 1)), rule)
 
@@ -116,11 +115,16 @@ class Backfill:
             return warehouse_period(self.warehouse.spark).last
         return stored.read().agg(F.max("date_id")).first()[0] or date.min
 
+    def _swiped_in(self, period: Period) -> list[date]:
+        return [day for day in self.swiped if period.first <= day <= period.last]
+
     def _in_steps(self, period: Period, rule: Rule) -> None:
-        days = self.step_days * (len(period) // (self.step_days * MAX_STEPS) + 1)
-        for step in period.split(days):
+        # Counting only dates with swipes, a stray one from a wrong clock adds no empty steps.
+        swiped = self._swiped_in(period)
+        days = max(self.step_days, math.ceil(len(swiped) / MAX_STEPS))
+        for step in period.split(swiped[days::days]):
             # Narrowing the swipes takes a pass of its own, which pays off only if it drops most.
-            holds_most = 2 * len(step.overlap(self.swiped)) > len(self.swiped)
+            holds_most = 2 * len(self._swiped_in(step)) > len(self.swiped)
             load = reload if holds_most else reload_short
             action = partial(load, self.warehouse, self.events, step, rule)
             self.warehouse.once(self.run_id, f"{rule.value}_{step.first}_{step.last}", action)

@@ -85,11 +85,11 @@ def test_a_backward_range_has_no_dates(spark):
 
 
 @settings(database=None)
-@given(periods, st.integers(1, 40))
-def test_the_parts_of_a_period_hold_each_date_once(period, days):
-    parts = period.split(days)
+@given(periods, st.lists(some_dates))
+def test_the_parts_of_a_period_hold_each_date_once(period, starts):
+    parts = period.split(starts)
     assert [day for part in parts for day in part.dates()] == period.dates()
-    assert all(0 < len(part) <= days for part in parts)
+    assert [part.first for part in parts] == sorted({period.first, *starts} & set(period.dates()))
 
 
 @settings(database=None)

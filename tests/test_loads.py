@@ -83,7 +83,10 @@ def test_a_known_longest_stay_limits_how_far_a_run_looks(spark, tmp_path):
 
 
 def test_a_resumed_backfill_skips_the_steps_it_finished(spark, tmp_path, warehouse, with_stops):
-    history = swipes(A="01-01 12:00 IN, 01-06 12:00 OUT", B="01-03 08:00 IN, 01-03 09:00 OUT")
+    history = swipes(
+        A="01-01 12:00 IN, 01-06 12:00 OUT",
+        B="01-02 08:00 IN, 01-03 09:00 OUT, 01-04 08:00 IN, 01-05 09:00 OUT",
+    )
     data_dir, folder = write_inputs(tmp_path / "data", badge_events=history), warehouse.folder.path
     run = partial(daily_fact_backfill, spark, data_dir, folder, run_id="catch-up", step_days=2)
     fact, stops = with_stops(run, folder)
@@ -94,6 +97,15 @@ def test_a_resumed_backfill_skips_the_steps_it_finished(spark, tmp_path, warehou
     assert data_files(folder) == files
 
 
+def test_a_swipe_from_a_wrong_clock_adds_no_backfill_steps(spark, tmp_path, warehouse):
+    stray = (9, "B", at("01-05 08:00", year=2099), "IN")
+    history = [*swipes(A="01-05 08:00 IN, 01-05 09:00 OUT"), stray]
+    data_dir = write_inputs(tmp_path / "data", badge_events=history)
+    daily_fact_backfill(spark, data_dir, warehouse.folder.path, run_id="catch-up")
+    assert warehouse.finished_steps("catch-up") == {"daily_2026-01-01_2099-01-05"}
+    assert stored_hours(warehouse) == {("A", 5): 1}
+
+
 def test_weekly_runs_cover_the_dates_of_the_stored_dimension(spark, tmp_path, warehouse):
     history = swipes(A="01-05 20:00 IN", B="01-11 12:00 IN, 01-20 12:00 OUT")
     data_dir, folder = write_inputs(tmp_path / "data", badge_events=history), warehouse.folder.path
@@ -106,6 +118,11 @@ def test_weekly_runs_cover_the_dates_of_the_stored_dimension(spark, tmp_path, wa
     assert stored_hours(warehouse) == {("A", 5): 4, ("B", 11): 12, ("B", 12): 24, **quiet}
 
 
+def test_a_weekly_backfill_in_steps_equals_one_in_a_single_job(spark, awkward_data):
+    fact = weekly_fact_backfill(spark, awkward_data, step_days=4)
+    assert_as_defined(fact, "weekly_fact_backfill", awkward_data)
+
+
 def test_repair_catches_up_on_all_deliveries_and_can_be_repeated(spark, tmp_path, warehouse):
     # With many badges of a few swipes each, new swipes land in every kind of gap.
     rows = random_swipes(6, 4000, days(date(2026, 1, 1), 14), [str(n) for n in range(400)])

@@ -45,6 +45,14 @@ def test_next_row(events):
     )
 
 
+def test_next_row_among_wholly_repeated_rows(events):
+    twice = events.union(events)
+    assert_same_rows(
+        with_next(twice, KEY, SWIPE_ORDER, ["event_id"]),
+        twice.select("*", F.lead("event_id").over(plain_window())),
+    )
+
+
 def test_greatest_earlier_value(events):
     earlier = plain_window().rowsBetween(Window.unboundedPreceding, -1)
     assert_same_rows(
