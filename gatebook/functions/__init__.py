@@ -1 +1 @@
-"""Column expressions for local times, durations and calendar attributes."""
+"""Column expressions for local times, durations, calendar attributes and costly values."""

@@ -60,6 +60,8 @@ def attendance_profiles(
     spark: SparkSession, data_dir: str, profiles: int = 5, min_days: int = 5
 ) -> DataFrame:
     """Sort the regular badges into profiles by how often, how early and how long they come."""
-    scratch = Scratch(spark)
-    habits = badge_habits(event_sessions(spark, data_dir), min_days, scratch)
-    return with_profile(scratch.save(habits), profiles)
+    with Scratch(spark) as scratch:
+        habits = badge_habits(event_sessions(spark, data_dir), min_days, scratch)
+        # The result is read from the habits, so they must outlast the much larger saved sessions.
+        habits = Scratch(spark).save(habits)
+    return with_profile(habits, profiles)

@@ -175,6 +175,7 @@ def companion_groups(sessions: DataFrame, min_dates: int = 3) -> DataFrame:
         edges = reduce(DataFrame.union, links, linked.select("badge_id", "cohort"))
         groups = connected_components(edges, scratch).toDF("badge_id", "group_id")
         partners = linked.groupBy("badge_id").agg(F.sum("partners").alias("linked_badges"))
+        # Only this small table has to outlast the call.
         badges = Scratch(spark).save(groups.join(partners, "badge_id"))
     sizes = badges.groupBy("group_id").agg(F.count("*").alias("group_size"))
     sized = salted_join(badges, sizes, ["group_id"], "badge_id")

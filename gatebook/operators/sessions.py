@@ -46,7 +46,7 @@ def ordered_swipe() -> Column:
 
 def swipe_date(events: DataFrame) -> Column:
     """The date of a swipe: the partition column if there is one, so that filters skip folders."""
-    return F.col("event_date") if "event_date" in events.columns else date_of("event_time")
+    return date_of("event_date" if "event_date" in events.columns else "event_time")
 
 
 def session_micros() -> Column:

@@ -32,7 +32,7 @@ def insert_events(warehouse: Warehouse, events: DataFrame, delivery: str) -> Non
     """Append the events whose id is not stored yet. ``events`` must not repeat an id."""
     table, among = warehouse.table(EVENTS), None
     if not table.is_new():
-        # Ids grow over time, so their range lets the scan skip nearly all stored row groups.
+        # Ids grow over time, so a range of recent ones lets the scan skip the older row groups.
         lowest, highest = events.agg(F.min("event_id"), F.max("event_id")).first()
         among = table.read().where(F.col("event_id").between(lowest, highest))
     labels = {"delivery": F.lit(delivery), "event_date": date_of("event_time")}
@@ -48,7 +48,7 @@ def store_events(warehouse: Warehouse, events: DataFrame) -> None:
 def start_events_from(warehouse: Warehouse, data_dir: str) -> None:
     """Take over the data folder's stored swipes, unless the warehouse has done so before.
 
-    Later deliveries thus cost no pass over the history, and need none in their data folder.
+    Later deliveries thus do not copy the history again, and need none in their data folder.
     """
     if not warehouse.has_finished(APPENDED, INITIAL):
         store_events(warehouse, read_input(warehouse.spark, data_dir, "badge_events"))

@@ -31,7 +31,9 @@ def local_settings(cores: int) -> dict[str, str]:
     return {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "8g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m -Xms2g",
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=768m -Xms2g"
+        ),
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.files.openCostInBytes": "512k",

@@ -79,9 +79,10 @@ def read_input_with_origin(spark: SparkSession, data_dir: str, name: str) -> Dat
 
 def read_swipe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the table ``swipe_lines``, or else the lines of the text files in ``swipe_files``."""
-    if input_format(spark, data_dir, "swipe_lines") is not None:
+    files = Folder(spark, data_dir) / SWIPE_FILES
+    if input_format(spark, data_dir, "swipe_lines") is not None or not files.exists():
         return read_input(spark, data_dir, "swipe_lines")
-    lines = spark.read.text(f"{data_dir}/{SWIPE_FILES}").select(
+    lines = spark.read.text(files.path).select(
         F.monotonically_increasing_id().alias("line_id"),
         "_metadata.file_name",
         F.col("value").alias("line"),

@@ -16,7 +16,6 @@ from tests.support import write_inputs
 
 SETTINGS = {
     "spark.log.level": "OFF",
-    "spark.driver.defaultJavaOptions": "-XX:ReservedCodeCacheSize=768m",
     # A zone whose clocks skip an hour in March 2026, which must not move any swipe.
     "spark.sql.session.timeZone": "America/New_York",
     # Makes even a handful of rows count as a busy badge, so that its slicing is always at work.
