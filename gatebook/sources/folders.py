@@ -35,6 +35,16 @@ class Folder:
         """Make the folder and its parents unless they exist."""
         self._files.mkdirs(self._location)
 
+    def add_file(self, name: str, content: bytes) -> str:
+        """Write a small new file into the folder and return its path."""
+        target = self / name
+        stream = self._files.create(target._location, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return target.path
+
     def names(self) -> set[str]:
         """The entries that Spark would read, that is, without markers and unfinished output."""
         return set(self._each_name())
