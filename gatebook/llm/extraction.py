@@ -26,9 +26,11 @@ from gatebook.llm.page_blocks import Block, Zone, page_blocks
 from gatebook.llm.tasks import map_slices
 
 # Log odds of content for each unit of the features in ``_shape``, before any page has been seen.
-PRIOR_WEIGHTS = (-4.5, 1.6, -6.0, 1.0, 1.5, 4.0)
+PRIOR_WEIGHTS = (-4.5, 1.6, -6.0, 1.0)
 PRIOR_STRENGTH = 200.0
-# The shape of a block says at most this much, so that explicit markup can overrule it.
+# The odds of tags are not learned: the labels come from markup, so they would learn a template.
+TAG_ODDS = {"p": 1.5, "pre": 1.5, "blockquote": 1.5, "h1": 4.0, "h2": 3.0, "h3": 3.0}
+# Shape and tag say at most this much, so that the zone of a block can overrule them.
 SHAPE_LIMITS = (-8.0, 4.0)
 ZONE_ODDS = {
     Zone.PLAIN: 0.0,
@@ -43,6 +45,7 @@ NEIGHBOUR_TIE = 3.0
 SIBLING_TIE = 0.75
 # Capacities are whole hundredths, so that flows are exact.
 UNITS = 100
+DECLARED_LANGUAGE = r"""(?i)<html[^<>]*?[\s:]lang\s*=\s*["']?([a-z-]+)"""
 
 
 def source_side(odds: Sequence[int], ties: Sequence[tuple[int, int, int]]) -> list[bool]:
@@ -88,15 +91,8 @@ def _push(spare: list[int], room: list[dict[int, int]], came_from: dict, end: in
 
 
 def _shape(block: Block) -> tuple[float, ...]:
-    """A constant, the length, the share of links, and whether it is a sentence, prose, a title."""
-    return (
-        1.0,
-        math.log1p(len(block.text) / 6),
-        block.link_share,
-        block.text[-1] in ".!?。",
-        block.tag in ("p", "pre", "blockquote"),
-        block.tag in ("h1", "h2", "h3"),
-    )
+    """A constant, the length, the share of links, and whether it ends like a sentence."""
+    return 1.0, math.log1p(len(block.text) / 6), block.link_share, block.text[-1] in ".!?。"
 
 
 def _shapes(blocks: Sequence[Block]) -> np.ndarray:
@@ -128,11 +124,13 @@ def _content(blocks: Sequence[Block], shape_odds: Sequence[float]) -> str:
 
 def _extract(weights: np.ndarray, pages: pa.RecordBatch) -> dict:
     parsed = [page_blocks(page) for page in pages["html"].to_pylist()]
-    shapes = _shapes([block for blocks in parsed for block in blocks])
-    odds = np.clip((shapes * weights).sum(axis=1), *SHAPE_LIMITS).tolist()
+    every = [block for blocks in parsed for block in blocks]
+    odds = (_shapes(every) * weights).sum(axis=1) + [TAG_ODDS.get(block.tag, 0) for block in every]
+    odds = np.clip(odds, *SHAPE_LIMITS).tolist()
     starts = bounds_of([len(blocks) for blocks in parsed])
     texts = [_content(blocks, odds[at : at + len(blocks)]) for blocks, at in zip(parsed, starts)]
-    return {"page_id": pages["page_id"], "url": pages["url"], "text": pa.array(texts, pa.string())}
+    carried = {name: pages[name] for name in pages.column_names if name != "html"}
+    return {**carried, "text": pa.array(texts, pa.string())}
 
 
 def _marked_blocks(pages: pa.RecordBatch) -> dict:
@@ -165,12 +163,16 @@ def fit_block_classifier(
 
 
 def extract_main_text(pages: DataFrame, weights: Sequence[float] = PRIOR_WEIGHTS) -> DataFrame:
-    """Each page's ``page_id``, ``url`` and main ``text``: its content blocks, a blank line apart.
+    """Each page's main ``text``: its content blocks in order, a blank line apart.
 
-    Takes ``page_id, url, html``; other columns are ignored. Pages are read whole and on their own,
-    without a shuffle, so every row gives one row, whether repeated or with a null id or address. A
-    page that is null, empty or all boilerplate has an empty text. An empty table stays empty.
+    Takes ``page_id, url, html``; other columns are ignored. Returns ``page_id``, ``url``, the
+    language that the markup has ``declared``, if any, and the text.
+
+    Pages are read whole and on their own, without a shuffle, so every row gives one row, whether
+    repeated or with a null id or address. A page that is null, empty or all boilerplate has an
+    empty text. An empty table stays empty.
     """
-    extract = partial(_extract, np.asarray(weights))
-    schema = "page_id long, url string, text string"
-    return map_slices(_page_columns(pages), extract, schema, "html")
+    declared = F.nullif(F.regexp_extract("html", DECLARED_LANGUAGE, 1), F.lit(""))
+    pages = _page_columns(pages).withColumn("declared", declared)
+    schema = "page_id long, url string, declared string, text string"
+    return map_slices(pages, partial(_extract, np.asarray(weights)), schema, "html")

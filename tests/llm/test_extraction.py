@@ -81,7 +81,7 @@ def test_odd_rows(spark):
     long = "<article>" + "<div>" * 20_000 + f"<p>{STORY}" * 20_000
     rows = [(1, None, None), (2, "u", ""), (None, "u", f"<p>{STORY}"), (None, "u", f"<p>{STORY}")]
     pages = table(spark, [*rows, (3, "u", long)], PAGES, ["text", "shape", "content"])
-    found = extract_main_text(pages, fit_block_classifier(pages)).collect()
+    found = extract_main_text(pages, fit_block_classifier(pages)).drop("declared").collect()
     expected = [(1, None, ""), (2, "u", ""), *[(None, "u", STORY)] * 2]
     assert Counter(map(tuple, found)) == Counter([*expected, (3, "u", "\n\n".join([STORY] * 20_000))])
 
