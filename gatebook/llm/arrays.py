@@ -94,3 +94,23 @@ def to_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
 def matrix_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds of the rows of a matrix."""
     return matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1]
+
+
+class HashList:
+    """Ascending 64-bit hashes, with a bitmap that turns most others away without a search."""
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        self.hashes = hashes
+        self._bits = len(hashes).bit_length() + 4
+        self._taken = np.zeros(1 << self._bits, bool)
+        self._taken[top_bits(hashes, self._bits)] = True
+
+    def __len__(self) -> int:
+        return len(self.hashes)
+
+    def find(self, sought: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the sought hashes are in the list, and at which places in it."""
+        likely = np.flatnonzero(self._taken[top_bits(sought, self._bits)])
+        places = np.searchsorted(self.hashes, sought[likely]).clip(max=len(self) - 1)
+        present = self.hashes[places] == sought[likely]
+        return likely[present], places[present]

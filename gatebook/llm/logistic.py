@@ -20,24 +20,28 @@ def with_bias(*columns: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    features: np.ndarray, labels: np.ndarray, penalty: float, prior: np.ndarray | None = None
+    features: np.ndarray,
+    labels: np.ndarray,
+    precision: float | np.ndarray,
+    prior: np.ndarray | None = None,
 ) -> np.ndarray:
     """The likeliest weights under a Gaussian prior around ``prior``, or around zero.
 
-    Without rows that is the prior itself.
+    Its ``precision`` is one number or a matrix. Without rows the result is the prior itself.
     """
+    precision = precision if np.ndim(precision) else precision * np.eye(features.shape[1])
     prior = np.zeros(features.shape[1]) if prior is None else np.asarray(prior, float)
 
     def loss(weights: np.ndarray) -> float:
         odds = features @ weights
         misfit = np.logaddexp(0, odds).sum() - odds @ labels
-        return misfit + penalty / 2 * np.square(weights - prior).sum()
+        return misfit + (weights - prior) @ precision @ (weights - prior) / 2
 
     weights = prior
     for _ in range(MAX_STEPS):
         chances = sigmoid(features @ weights)
-        slope = features.T @ (chances - labels) + penalty * (weights - prior)
-        curvature = penalty * np.eye(len(weights))
+        slope = features.T @ (chances - labels) + precision @ (weights - prior)
+        curvature = precision.copy()
         for start in range(0, len(features), ROWS_AT_ONCE):
             part = slice(start, start + ROWS_AT_ONCE)
             scaled = features[part] * np.sqrt(chances[part] * (1 - chances[part]))[:, None]

@@ -4,16 +4,24 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatebook.llm.decontamination import find_contamination
 from gatebook.llm.extraction import extract_main_text, fit_block_classifier
+from gatebook.llm.language import fit_languages, identify_languages
+from gatebook.llm.neighbours import nearest_neighbours
 from gatebook.llm.packing import pack_documents
+from gatebook.llm.quality import score_quality
 from gatebook.llm.sharding import assign_shards, regular_tree, shard_of
+from gatebook.llm.similarity_join import jaccard_components
+from gatebook.llm.toxicity import fit_toxicity, score_toxicity
 
 SHARDS = 8
 TOKENIZER = "word_bpe_49k.json"
+TOXIC_SCORE = 0.7
+GOOD_SCORE = 0.5
+QUERY_EVERY = 100
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,10 +34,61 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
-def piece_manifest(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their ids."""
+def piece_manifest(pieces: DataFrame, *more: str) -> DataFrame:
+    """Where packed pieces come from and lie, with a checksum of their ids and ``more`` columns."""
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    place = "sequence_id", "offset"
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place, *more)
+
+
+def held_out() -> Column:
+    """The third of the documents whose labels are not learned from, so that they can test."""
+    return F.ifnull(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def as_pages(documents: DataFrame) -> DataFrame:
+    """Documents as language identification takes them: no markup, and the source as the host."""
+    undeclared = F.lit(None).cast("string").alias("declared")
+    return documents.select("doc_id", "text", F.col("source").alias("url"), undeclared)
+
+
+def _judged(scores: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    more = scores.drop("doc_id", "score").columns
+    return scores.select("doc_id", held_out().alias("held_out"), "score", predicted, *more)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by five-word shingles and a similarity of 0.75."""
+    return jaccard_components(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, with the labelled examples that say so."""
+    documents = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out()))
+    return _judged(score_toxicity(documents, model), TOXIC_SCORE)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality, by its content and by its metadata."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    return _judged(score_quality(read_table(spark, data_dir, "documents"), labels), GOOD_SCORE)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings to every one whose id is divisible by 100."""
+    rows = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(rows, rows.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
+def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document and of every page's article. A row has one of the two ids."""
+    documents = read_table(spark, data_dir, "documents")
+    articles = extract_main_text(read_table(spark, data_dir, "pages"))
+    texts = as_pages(documents).unionByName(articles, allowMissingColumns=True)
+    model = fit_languages(documents.where(~held_out()))
+    return identify_languages(texts, model, keys=("doc_id", "page_id"))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +111,7 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, and its length in code points."""
     pages = read_table(spark, data_dir, "pages")
     texts = extract_main_text(pages, fit_block_classifier(pages))
-    return texts.withColumn("n_chars", F.length("text").cast("long"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str = "") -> DataFrame:

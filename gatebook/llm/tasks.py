@@ -76,3 +76,20 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(
         lambda group: pa.table(work(group.combine_chunks().to_batches()[0])), schema
     )
+
+
+def sum_over_partitions(
+    rows: DataFrame, work: Callable[[Batches], np.ndarray], length: int
+) -> np.ndarray:
+    """Add up the vectors of a fixed ``length`` that ``work`` makes of each partition."""
+
+    def entries(batches: Batches) -> Batches:
+        values = work(batches).astype(float).ravel()
+        places = np.flatnonzero(values)
+        yield pa.record_batch({"place": places, "value": values[places]})
+
+    partial_sums = map_partitions(rows, entries, "place long, value double")
+    places, values = partial_sums.groupBy("place").sum("value").toArrow().columns
+    total = np.zeros(length)
+    total[places.to_numpy()] = values.to_numpy()
+    return total
