@@ -19,7 +19,6 @@ from gatebook.operators.sessions import complete_sessions, day_pieces, pair_swip
 from gatebook.sources.inputs import read_input
 
 HALF_LIFE_DAYS = 14
-HISTORY_DAYS = 20 * 7
 
 
 def department_days(
@@ -74,15 +73,13 @@ def department_hours_forecast(
 ) -> DataFrame:
     """Forecast each department's daily hours from ``start`` on, beside the actual hours."""
     horizon = Period(start, start + timedelta(days=days - 1))
-    span = Period(start - timedelta(days=HISTORY_DAYS), horizon.last)
     events = read_input(spark, data_dir, "badge_events")
+    first_swipe = event_bounds(events).first()["first"]
+    span = Period(min(first_swipe or start, start), horizon.last)
     sessions = complete_sessions(pair_swipes(events))
     series = department_days(sessions, read_input(spark, data_dir, "students"), span, start)
     calendar = dim_date(dates_in(spark, span), read_input(spark, data_dir, "holidays"))
-
-    first_swipe = event_bounds(events).select("first").scalar()
-    series = series.join(calendar, "date_id").withColumn(
-        "is_history", (F.col("date_id") >= first_swipe) & (F.col("date_id") < start)
-    )
-    forecast = with_forecast(series, F.col("is_history"), start).where(horizon.contains("date_id"))
+    series = series.join(calendar, "date_id")
+    forecast = with_forecast(series, F.col("date_id") < start, start)
+    forecast = forecast.where(horizon.contains("date_id"))
     return forecast.select("department", "date_id", "actual_hours", "forecast_hours")

@@ -1,13 +1,13 @@
 """Early warning of students who are about to stop attending.
 
-A logistic regression learns, from earlier months, how the days present in the weeks before a month
-foretell low attendance in it. Nothing from the predicted month or later reaches the model.
+A logistic regression learns, from all earlier months, how the days present in the weeks before a
+month foretell low attendance in it. Nothing from the predicted month or later reaches the model.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -15,21 +15,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatebook.functions.dates import Period
+from gatebook.operators.calendars import swiped_dates
 from gatebook.operators.presence import arrivals
 from gatebook.sources.inputs import read_input
 from gatebook.sources.scratch import Scratch
 
-TRAINING_MONTHS = 2
 # Each feature counts the days present from this many through that many days before the month.
 LOOKBACKS = {"week_1": (1, 7), "week_2": (8, 14), "weeks_3_4": (15, 28), "weeks_5_8": (29, 56)}
 
 
-def _months_before(month: Period, count: int) -> list[Period]:
-    months = [month]
-    for _ in range(count):
-        eve = months[-1].first - timedelta(days=1)
-        months.append(Period.month(eve.year, eve.month))
-    return months[1:]
+def training_months(swiped: Sequence[date], target: Period) -> list[Period]:
+    """Every month with swipes before ``target`` whose lookbacks the swipes cover in full.
+
+    Before the first swipe everybody would seem absent. Only if that leaves nothing to learn from
+    are months with a shorter past used.
+    """
+    firsts = sorted({day.replace(day=1) for day in swiped if day < target.first})
+    longest = max(last for _, last in LOOKBACKS.values())
+    covered = [day for day in firsts if (day - min(swiped)).days >= longest]
+    return [Period.month(day.year, day.month) for day in covered or firsts[1:]]
 
 
 def _history(month: Period) -> Column:
@@ -73,11 +77,9 @@ def low_attendance_risk(
 ) -> DataFrame:
     """Each student's risk of coming on under ``min_days`` dates of a month, and the outcome."""
     scratch, target = Scratch(spark), Period.month(year, month)
-    histories = month_histories(
-        read_input(spark, data_dir, "students"),
-        read_input(spark, data_dir, "badge_events"),
-        [target, *_months_before(target, TRAINING_MONTHS)],
-    )
+    events = read_input(spark, data_dir, "badge_events")
+    months = [target, *training_months(swiped_dates(events), target)]
+    histories = month_histories(read_input(spark, data_dir, "students"), events, months)
     histories = scratch.save(histories.withColumn("is_low", F.col("days_present") < min_days))
     is_target = F.col("month") == target.first
     risk = fit_risk(histories.where(~is_target), scratch).alias("risk")

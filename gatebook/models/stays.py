@@ -20,8 +20,6 @@ from gatebook.sources.scratch import Scratch
 
 HOURS_PER_DAY_PART = 4
 MIN_OWN_SESSIONS = 2
-# Stays are counted per whole minute, the longest together, so that each median sees few rows.
-LONGEST_STAY_MINUTES = 48 * 60
 
 
 def _with_time_of_day(ins: DataFrame) -> DataFrame:
@@ -39,7 +37,8 @@ class StayModel:
     @classmethod
     def fit(cls, sessions: DataFrame) -> StayModel:
         """Learn from complete sessions."""
-        minutes = F.least(F.rint(session_micros() / MICROS_PER_MINUTE), F.lit(LONGEST_STAY_MINUTES))
+        # Counted per whole minute, the stays that a median sees are bounded by the calendar.
+        minutes = F.rint(session_micros() / MICROS_PER_MINUTE)
         stays = _with_time_of_day(sessions).withColumn("minutes", minutes)
         typical = F.percentile("minutes", 0.5, F.col("count")) / 60
         own = (

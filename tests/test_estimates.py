@@ -1,6 +1,7 @@
 """Sketches against exact figures, and models against held-out data."""
 
 import math
+import sys
 from collections import defaultdict
 from datetime import date, timedelta
 from functools import partial
@@ -9,10 +10,11 @@ import numpy as np
 import pytest
 
 from gatebook.definitions import definition
+from gatebook.functions.dates import Period
 from gatebook.models.anomalies import unusual_badge_days
 from gatebook.models.forecast import department_hours_forecast
 from gatebook.models.profiles import HABITS, attendance_profiles
-from gatebook.models.risk import low_attendance_risk
+from gatebook.models.risk import low_attendance_risk, training_months
 from gatebook.models.stays import missing_out_estimate
 from gatebook.reports.sketches import approx_active_badges, approx_session_quantiles
 from gatebook.session import run_together
@@ -22,7 +24,7 @@ from tests.support import assert_as_defined, assert_same_rows, rows_of, run_sql,
 # Each model, the definition of its exact columns, and its learned column with that one's maximum.
 MODELS = [
     (attendance_profiles, "badge_habits", "profile", 4),
-    (missing_out_estimate, "stays_to_estimate", "estimated_hours", 48),
+    (missing_out_estimate, "stays_to_estimate", "estimated_hours", sys.float_info.max),
     (low_attendance_risk, "may_attendance", "risk", 1),
     (department_hours_forecast, "forecast_days", "forecast_hours", 24 * 1000),
 ]
@@ -108,6 +110,33 @@ def test_stay_estimates_ignore_how_later_stays_end(spark, tmp_path):
     assert_same_rows(estimates("long", 9), expected)
 
 
+def test_a_badge_that_always_stays_three_days_is_expected_to(spark, tmp_path):
+    starts = [at("02-01 08:00") + timedelta(days=7 * week) for week in range(6)]
+    rows = [(n, "A", start, "IN") for n, start in enumerate(starts)]
+    rows += [(10 + n, "A", starts[n] + timedelta(hours=72), "OUT") for n in range(5)]
+    (estimate,) = missing_out_estimate(spark, write_inputs(tmp_path, badge_events=rows)).collect()
+    assert estimate.estimated_hours == 72
+
+
+def test_a_holiday_long_ago_tells_how_busy_the_next_one_is(spark, tmp_path):
+    starts = [at("05-15 08:00") - timedelta(days=ago) for ago in range(230)]
+    past, coming = starts[200].date(), date(2026, 5, 20)
+    rows = [(n, "A", start, "IN") for n, start in enumerate(starts)]
+    ends = [start + timedelta(hours=2 if start.date() == past else 8) for start in starts]
+    rows += [(1000 + n, "A", end, "OUT") for n, end in enumerate(ends)]
+    tables = {"students": [(1, "A", "Ann", "Law", "1")], "holidays": [(past, None), (coming, None)]}
+    forecast = department_hours_forecast(spark, write_inputs(tmp_path, badge_events=rows, **tables))
+    for row in forecast.collect():
+        assert row.forecast_hours == pytest.approx(2 if row.date_id == coming else 8)
+
+
+def test_risk_learns_from_every_month_with_a_full_past():
+    swiped = Period(date(2025, 1, 10), date(2026, 5, 20)).dates()
+    months = training_months(swiped, Period.month(2026, 5))
+    assert (months[0], months[-1]) == (Period.month(2025, 4), Period.month(2026, 4))
+    assert len(months) == 13
+
+
 def test_risk_ranks_low_attenders_first_without_seeing_the_month(spark, medium_data, tmp_path):
     scored = low_attendance_risk(spark, medium_data).toArrow()
     students = scored.to_pandas()
