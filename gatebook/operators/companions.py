@@ -10,7 +10,7 @@ moments aside. Cohorts that are alike in what is left then merge, and those left
 drop out. A crowd thus shrinks to a few cohorts, whose links are counted by multiplying sizes.
 Each link is found at exactly one level, and none is left out.
 
-Only if no moment of few cohorts remains does a level take larger ones, the smallest first.
+When only crowded moments remain, a last level counts their links as ``crowds`` describes.
 """
 
 from __future__ import annotations
@@ -29,13 +29,15 @@ from gatebook.functions.times import (
     whole_units,
 )
 from gatebook.operators.components import connected_components
+from gatebook.operators.crowds import COHORTS_PER_BLOCK, MOMENT, crowd_links
 from gatebook.operators.skew import salted_join
 from gatebook.sources.scratch import Scratch
 
-MOMENT = ["date_id", "in_second", "out_second"]
 PAIR = ["cohort", "other"]
 # A moment of more cohorts than this waits for a later level.
 FEW_COHORTS = 16
+# A cohort with more crowded moments than this, such as a shared card, is too busy to list them.
+LISTED_MOMENTS = 4096
 
 
 def _second(time: str) -> Column:
@@ -63,20 +65,22 @@ def _shared(moments: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.save(salted_join(moments, crowds.drop("badges"), MOMENT, "cohort"))
 
 
-def _dates_met(few: DataFrame) -> DataFrame:
-    """The pairs of cohorts that share one of these moments, with the ``dates`` they do so on."""
-    # Where a level must take larger moments, blocks spread each of them over several tasks.
-    blocks = F.ceil(F.col("crowd") / FEW_COHORTS)
-    own = few.withColumn("block", F.pmod(F.xxhash64("cohort"), blocks))
-    others = few.select(
+def _dates_met(moments: DataFrame, is_asking: Column) -> DataFrame:
+    """The ``dates`` on which each cohort that ``is_asking`` shares a moment with each other one."""
+    moments = moments.withColumn("asks", is_asking)
+    # Blocks spread a crowded moment over several tasks.
+    blocks = F.ceil(F.col("crowd") / COHORTS_PER_BLOCK)
+    asking = moments.where("asks").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    others = moments.select(
         F.col("cohort").alias("other"),
         F.col("size").alias("other_size"),
+        F.col("asks").alias("other_asks"),
         *MOMENT,
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
+        F.pmod(F.xxhash64("cohort"), blocks).alias("block"),
     )
     return (
-        own.join(others, [*MOMENT, "block"])
-        .where("cohort < other OR (cohort = other AND size > 1)")
+        asking.join(others, [*MOMENT, "block"])
+        .where("cohort < other OR NOT other_asks OR (cohort = other AND size > 1)")
         .groupBy(*PAIR, "size", "other_size")
         .agg(F.collect_set("date_id").alias("dates"))
     )
@@ -132,15 +136,30 @@ def _per_badge(cohorts: DataFrame, members: DataFrame | None) -> DataFrame:
     return salted_join(members, cohorts, ["cohort"], "badge_id")
 
 
+def _in_crowds(shared: DataFrame, min_dates: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The edges and each cohort's ``partners`` where all moments are crowded."""
+    busy = shared.groupBy("cohort").count().where(F.col("count") > LISTED_MOMENTS)
+    shared = scratch.save(salted_join(shared, busy, ["cohort"], "in_second", "left"))
+    is_busy = F.isnotnull("count")
+    links = scratch.save(_dates_met(shared, is_busy).where(F.size("dates") >= min_dates))
+    edges, counts = crowd_links(shared.where(~is_busy), min_dates, scratch)
+    return links.select(*PAIR).union(edges), _partner_counts(links).union(counts)
+
+
 def _levels(
     moments: DataFrame, min_dates: int, scratch: Scratch
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Per level, the links between cohorts and each linked badge's cohort and ``partners``."""
-    shared, members, limit = _shared(moments, scratch), None, FEW_COHORTS
+    shared, members = _shared(moments, scratch), None
     while True:
-        crowded = shared.where(F.col("crowd") > limit).drop("crowd")
+        few = shared.where(F.col("crowd") <= FEW_COHORTS)
+        crowded = shared.where(F.col("crowd") > FEW_COHORTS).drop("crowd")
         is_last = crowded.isEmpty()
-        met = _dates_met(shared.where(F.col("crowd") <= limit))
+        if members is not None and not is_last and few.isEmpty():
+            edges, counts = _in_crowds(shared, min_dates, scratch)
+            yield edges, _per_badge(counts, members)
+            return
+        met = _dates_met(few, F.lit(True))
         if is_last:
             found = met.where(F.size("dates") >= min_dates)
         else:
@@ -157,8 +176,6 @@ def _levels(
         leaders = mergers.where("cohort = merged").selectExpr("cohort", "merged_size AS size")
         remaining = salted_join(crowded.drop("size"), leaders, ["cohort"], "in_second")
         shared = _shared(remaining, scratch)
-        smallest = shared.agg(F.min("crowd")).first()[0] or 0
-        limit = max(FEW_COHORTS, 2 * smallest)
 
 
 def companion_groups(sessions: DataFrame, min_dates: int = 3) -> DataFrame:

@@ -23,24 +23,26 @@ from gatebook.functions.barriers import computed_once
 ROWS_PER_CUT_SETTING = "spark.gatebook.rowsPerCut"
 ROWS_PER_CUT = 4096
 CUTS_PER_TASK = 32
-# Bounds every broadcast in this module, whatever the size of the data.
+# These bound every broadcast in this module, whatever the size of the data.
 MAX_CUTS = 2**18 - 1
+FILTER_SLOTS = 2**23
 
 
-def _shuffle_tasks(rows: DataFrame) -> int:
+def shuffle_tasks(rows: DataFrame) -> int:
+    """Into how many tasks the session shuffles."""
     conf = rows.sparkSession.conf
     adaptive = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(adaptive or conf.get("spark.sql.shuffle.partitions"))
 
 
 def _cut_limit(rows: DataFrame) -> int:
-    return min(CUTS_PER_TASK * _shuffle_tasks(rows) - 1, MAX_CUTS)
+    return min(CUTS_PER_TASK * shuffle_tasks(rows) - 1, MAX_CUTS)
 
 
 def _draw_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Draw at most ``_cut_limit`` rows evenly; the same ones on every evaluation and retry."""
     # Thinning by the number of tasks keeps the final pick within one task's share of the rows.
-    default = max(ROWS_PER_CUT, _shuffle_tasks(rows))
+    default = max(ROWS_PER_CUT, shuffle_tasks(rows))
     rows_per_cut = int(rows.sparkSession.conf.get(ROWS_PER_CUT_SETTING, str(default)))
     ticket = F.shiftrightunsigned(F.xxhash64(*key, order[-1]), 1)
     drawn = rows.select(*key, *order).where(ticket <= (2**63 - 1) // rows_per_cut)
@@ -142,6 +144,13 @@ def with_position(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     )
 
 
+def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is ``wanted`` and a few more, found without a shuffle of ``rows``."""
+    slot = F.pmod(F.xxhash64(key), F.lit(FILTER_SLOTS))
+    slots = wanted.select(slot.alias("_slot")).distinct()
+    return rows.join(F.broadcast(slots), slot == F.col("_slot"), "left_semi")
+
+
 def busy_keys(rows: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
     """The keys worth salting, each with a number of ``_salts`` in proportion to its rows."""
     return _draw_cuts(rows, key, [row_id]).groupBy(*key).agg(F.count("*").alias("_salts"))

@@ -63,6 +63,28 @@ def test_groups_equal_those_of_all_pairs(spark, scene):
     assert_same_rows(companion_groups(frame(spark, "visits", scene())), expected)
 
 
+def half_present(badges):
+    dice = random.Random(badges)
+    return [stay(b, day, 0) for day in range(12) for b in dice.sample(range(badges), badges // 2)]
+
+
+def test_a_ragged_crowd_is_linked_without_saving_its_pairs(spark, monkeypatch):
+    sizes, save = [], Scratch.save
+
+    def counted(scratch, rows):
+        saved = save(scratch, rows)
+        sizes.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(Scratch, "save", counted)
+    monkeypatch.setattr("gatebook.operators.crowds.COHORTS_PER_BLOCK", 100)
+    monkeypatch.setattr("gatebook.operators.companions.LISTED_MOMENTS", 10)
+    stays = half_present(600) + [stay("loan card", day, 0) for day in range(12)]
+    expected = groups_by_brute_force(stays)
+    assert_same_rows(companion_groups(frame(spark, "visits", stays)), expected)
+    assert max(sizes) <= len(stays) < sum(row[-1] for row in expected) / 50
+
+
 def test_a_crowd_in_lockstep_is_counted_without_listing_its_billion_pairs(spark):
     size = 50_000
     stays = spark.range(3 * size).selectExpr(
