@@ -16,6 +16,7 @@ from gatebook.plans import (
     analysis_facts,
     build,
     daily_fact,
+    dashboard,
     dimensions,
     events,
     exports,
@@ -37,7 +38,8 @@ from gatebook.streaming import counters, ingest, pairing
 Job = Callable[..., DataFrame]
 
 SECTIONS = {
-    "loads": (build, dimensions, events, text_ingest, daily_fact, analysis_facts, repair, exports),
+    "loads": (build, dimensions, events, text_ingest, daily_fact, analysis_facts, repair),
+    "exports": (dashboard, exports),
     "reports": (rankings, trends, departments, campus, sessions, inspection, quality, sketches),
     "streams": (ingest, counters, pairing),
     "models": (profiles, stays, risk, forecast, anomalies),

@@ -17,6 +17,7 @@ from gatebook.operators.keys import ConstraintViolation
 from gatebook.plans.events import compact_events
 from gatebook.session import build_session
 from gatebook.sources.inputs import CSV_DIALECT, FORMATS
+from gatebook.sources.table import UnfinishedTable
 from gatebook.sources.warehouse import Warehouse
 
 
@@ -124,5 +125,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("gatebook").setLevel(logging.INFO)
     try:
         args.action(args)
-    except (FileNotFoundError, ConstraintViolation) as error:
+    except (FileNotFoundError, ConstraintViolation, UnfinishedTable) as error:
         parser.exit(1, f"gatebook: {error}\n")

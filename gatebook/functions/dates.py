@@ -30,6 +30,14 @@ class Period:
         """From the earliest through the latest of ``dates``, and empty if there are none."""
         return cls(min(dates, default=date.max), max(dates, default=date.min))
 
+    @classmethod
+    def runs(cls, dates: Collection[date]) -> list[Period]:
+        """The fewest periods that hold exactly these dates, in order."""
+        numbers = {day.toordinal() for day in dates}
+        firsts = sorted(date.fromordinal(day) for day in numbers if day - 1 not in numbers)
+        lasts = sorted(date.fromordinal(day) for day in numbers if day + 1 not in numbers)
+        return list(map(cls, firsts, lasts))
+
     @classmethod
     def week(cls, first: date) -> Period:
         """Seven dates, starting with ``first``."""
@@ -62,10 +70,6 @@ class Period:
         """The dates that lie in both periods."""
         return Period(max(self.first, other.first), min(self.last, other.last))
 
-    def widened(self, days: int) -> Period:
-        """The period with ``days`` more dates on either side."""
-        return Period(self.first - timedelta(days=days), self.last + timedelta(days=days))
-
     def contains(self, day: Column | str) -> Column:
         """Whether a date column lies in the period."""
         return as_column(day).between(self.first, self.last)
@@ -92,6 +96,11 @@ def date_key(day: Column | str) -> Column:
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def month_key(year: Column | str, month: Column | str) -> Column:
+    """A month as the integer yyyymm."""
+    return as_column(year) * 100 + as_column(month)
+
+
 def date_of_key(key: Column | str) -> Column:
     """The date that an integer yyyymmdd stands for."""
     key = as_column(key)

@@ -8,6 +8,8 @@
 
 from __future__ import annotations
 
+from enum import Enum
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +57,20 @@ def weekly_fact(paired: DataFrame, period: Period | None = None, legacy: bool =
     return _per_badge_and_date(cut_at_midnight(sessions, period))
 
 
+class Rule(Enum):
+    """How a load of the daily attendance fact counts hours."""
+
+    DAILY = "daily"
+    WEEKLY = "weekly"
+    LEGACY_WEEKLY = "legacy_weekly"
+
+    def fact(self, paired: DataFrame, period: Period) -> DataFrame:
+        """The hours per badge and date of the period, by this rule."""
+        if self is Rule.DAILY:
+            return daily_fact(paired, period)
+        return weekly_fact(paired, period, legacy=self is Rule.LEGACY_WEEKLY)
+
+
 def no_attendance_rows(dates: DataFrame) -> DataFrame:
     """A fact row of zeros for each date, to tell an empty day from one that was never loaded."""
     no_time = F.lit(None).cast("timestamp_ntz")

@@ -64,7 +64,8 @@ def repeated_keys(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame
 
 
 def key_health(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row: the ``row_count``, the ``distinct_keys``, and how many are ``repeated_keys``."""
+    """One row: ``row_count``, ``distinct_keys``, ``repeated_keys`` and ``null_key_rows``."""
+    is_whole = reduce(and_, map(F.isnotnull, key))
     return (
         rows.groupBy(*key)
         .count()
@@ -72,6 +73,7 @@ def key_health(rows: DataFrame, key: Sequence[str]) -> DataFrame:
             F.zeroifnull(F.sum("count")).alias("row_count"),
             F.count("*").alias("distinct_keys"),
             F.count_if(F.col("count") > 1).alias("repeated_keys"),
+            F.zeroifnull(F.sum(F.when(~is_whole, F.col("count")))).alias("null_key_rows"),
         )
     )
 

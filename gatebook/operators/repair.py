@@ -19,17 +19,13 @@ from gatebook.operators.skew import salted_join
 BADGE_DAY = ["badge_id", "date_id"]
 
 
-def days_around(events: DataFrame, is_new: Column) -> DataFrame:
-    """The badge days whose swipes must be paired again because of those that are ``is_new``.
+def days_around(days: DataFrame, new_days: DataFrame) -> DataFrame:
+    """Of all ``days`` on which badges swipe, those to pair again because of their ``new_days``.
 
     The badge's fact may have changed from ``date_id`` through ``stale_until``, unless that is null.
     The window has one row per date, so it is never larger than the calendar.
     """
-    days = (
-        events.groupBy("badge_id", swipe_date(events).alias("date_id"))
-        .agg(F.bool_or(is_new).alias("has_new"))
-        .join(events.where(is_new).select("badge_id").distinct(), "badge_id", "left_semi")
-    )
+    days = days.join(new_days.withColumn("has_new", F.lit(True)), BADGE_DAY, "left")
     by_date = Window.partitionBy("badge_id").orderBy("date_id")
 
     def new_within(first: int, last: int) -> Column:

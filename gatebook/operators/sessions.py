@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gatebook.functions.dates import Period, each_date
 from gatebook.functions.times import date_of, day_end, day_start, hours, micros_between
-from gatebook.operators.skew import with_next
+from gatebook.operators.skew import likely_among, with_next
 
 IN = "IN"
 OUT = "OUT"
@@ -82,21 +82,18 @@ def swipes_around(events: DataFrame, period: Period, badges: DataFrame | None =
     """The swipes that decide attendance in ``period``, so that a short reload pairs few rows.
 
     These are the period's own swipes and the nearest swipe on either side of it, however far away,
-    of all badges or of the given ones. If Spark knows those to be few enough to broadcast, it
-    drops the other badges' history as it is scanned.
+    of all badges or of at least the given ones. A filter of a fixed size drops most of the other
+    badges' history as it is scanned.
     """
     day = swipe_date(events)
     inside = events.where(period.contains(day)).select(*SWIPE_COLUMNS)
-    nearest = (
-        events.where(~period.contains(day))
-        .groupBy("badge_id")
-        .agg(
-            F.max(F.when(day < period.first, ordered_swipe())).alias("before"),
-            F.min(F.when(day > period.last, ordered_swipe())).alias("after"),
-        )
-    )
+    history = events.where(~period.contains(day))
     if badges is not None:
-        nearest = nearest.join(badges, "badge_id", "left_semi")
+        history = likely_among(history, badges, "badge_id")
+    nearest = history.groupBy("badge_id").agg(
+        F.max(F.when(day < period.first, ordered_swipe())).alias("before"),
+        F.min(F.when(day > period.last, ordered_swipe())).alias("after"),
+    )
     outside = nearest.select("badge_id", F.inline(F.array("before", "after")))
     return inside.unionByName(outside.where(F.col("event_time").isNotNull()))
 

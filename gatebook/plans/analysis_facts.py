@@ -1,9 +1,13 @@
-"""Rebuilding the two facts that are made from the swipe log. A run replaces the whole table."""
+"""Rebuilding the two facts that are made from the swipe log. A run replaces the whole table.
+
+Both are partitioned by month. A rebuild that fails leaves the last good rows in place.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gatebook.functions.dates import date_of_key, month_key, year_and_month
 from gatebook.operators.calendars import report_period
 from gatebook.operators.facts import day_spans, monthly_fact, span_fact
 from gatebook.operators.keys import with_ids
@@ -16,13 +20,15 @@ from gatebook.sources.warehouse import MONTHLY_FACT, SPAN_FACT, Warehouse
 def rebuild_span_fact(warehouse: Warehouse, log: DataFrame) -> None:
     """Replace the span fact with the log's days that lie in the reports' calendar."""
     spans = day_spans(readable_swipes(log, report_period(warehouse.spark)))
-    warehouse.table(SPAN_FACT).replace_all(span_fact(spans))
+    month_id = month_key(*year_and_month(date_of_key("date_id")))
+    warehouse.table(SPAN_FACT).replace_all(span_fact(spans).withColumn("month_id", month_id))
 
 
 def rebuild_monthly_fact(warehouse: Warehouse, log: DataFrame) -> None:
     """Replace the monthly fact. The same log always gives the same ``fact_id`` values."""
     sessions = loose_sessions(pair_swipes(readable_swipes(log)), "person_type")
     months = monthly_fact(sessions, "person_type")
+    months = months.withColumn("month_id", month_key("year", "month"))
     warehouse.table(MONTHLY_FACT).replace_all(with_ids(months, "fact_id", MONTHLY_FACT.key))
 
 
@@ -32,7 +38,7 @@ def span_fact_load(
     """Rebuild the span fact: each badge's time from first IN to last OUT of a calendar date."""
     warehouse = Warehouse(spark, warehouse_dir)
     rebuild_span_fact(warehouse, read_input(spark, data_dir, "swipe_log"))
-    return warehouse.table(SPAN_FACT).read()
+    return warehouse.table(SPAN_FACT).read().drop("month_id")
 
 
 def monthly_fact_load(
@@ -41,4 +47,4 @@ def monthly_fact_load(
     """Rebuild the monthly fact: hours and sessions per badge and month, any swipe ending an IN."""
     warehouse = Warehouse(spark, warehouse_dir)
     rebuild_monthly_fact(warehouse, read_input(spark, data_dir, "swipe_log"))
-    return warehouse.table(MONTHLY_FACT).read()
+    return warehouse.table(MONTHLY_FACT).read().drop("month_id")

@@ -19,8 +19,9 @@ from gatebook.operators.trends import MONTH
 from gatebook.plans.analysis_facts import rebuild_monthly_fact, rebuild_span_fact
 from gatebook.plans.dimensions import store_calendar, store_dates, store_people
 from gatebook.plans.events import append_visits, store_events
-from gatebook.plans.repair import fill_daily_fact, is_fact_filled, repair_daily_fact
+from gatebook.plans.repair import fill_daily_fact, repair_daily_fact
 from gatebook.session import run_together
+from gatebook.sources.fact_record import FactRecord
 from gatebook.sources.inputs import read_input, read_input_with_origin, read_people
 from gatebook.sources.warehouse import (
     DAILY_FACT,
@@ -110,7 +111,7 @@ def source_to_daily_fact(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     delivery = append_visits(warehouse, read_input_with_origin(spark, data_dir, "visits"))
-    if is_fact_filled(warehouse):
+    if FactRecord(warehouse).is_filled():
         repair_daily_fact(warehouse, delivery)
     else:
         fill_daily_fact(warehouse, run_id=run_id)

@@ -1,83 +1,86 @@
 """Loading the daily attendance fact.
 
 Daily and weekly runs share one table, partitioned by date. A run replaces all rows of its own
-dates, even by none, and touches no other date.
+dates, even by none, touches no other date, and leaves its rule on record for later repairs.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from datetime import date, timedelta
-from enum import Enum
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatebook.functions.dates import Period
-from gatebook.operators.calendars import dates_in, dim_date, swiped_dates, warehouse_period
-from gatebook.operators.facts import daily_fact, no_attendance_rows, weekly_fact
-from gatebook.operators.sessions import crossing_badges, pair_swipes, swipe_date, swipes_around
+from gatebook.functions.dates import Period, each_date
+from gatebook.operators.calendars import dates_in, swiped_dates, warehouse_period
+from gatebook.operators.facts import Rule, no_attendance_rows
+from gatebook.operators.sessions import crossing_badges, pair_swipes, swipes_around
+from gatebook.sources.fact_record import FactRecord
+from gatebook.sources.folders import Folder
 from gatebook.sources.inputs import read_dated_events
 from gatebook.sources.scratch import Scratch
+from gatebook.sources.swipes import SwipeStore
+from gatebook.sources.table import Table, TableSpec
 from gatebook.sources.warehouse import DAILY_FACT, DIM_DATE, Warehouse
 
-# A backfill commits this many dates with swipes at a time, or more if it would take too many steps.
+# A backfill commits this many dates with swipes at a time.
 STEP_DAYS = 26 * 7
-MAX_STEPS = 16
 
 
-class Rule(Enum):
-    """How a run counts hours. See ``gatebook.operators.facts``."""
-
-    DAILY = "daily"
-    WEEKLY = "weekly"
-    LEGACY_WEEKLY = "legacy_weekly"
-
-
-def _dimension_dates(warehouse: Warehouse, period: Period) -> DataFrame:
+def dimension_dates(warehouse: Warehouse, period: Period) -> DataFrame:
     """The period's dates in the date dimension: the stored one, or the standard one until then."""
-    stored = warehouse.table(DIM_DATE)
-    standard = dim_date(dates_in(warehouse.spark, warehouse_period(warehouse.spark)))
-    dimension = standard if stored.is_new() else stored.read()
+    stored, spark = warehouse.table(DIM_DATE), warehouse.spark
+    dimension = dates_in(spark, warehouse_period(spark)) if stored.is_new() else stored.read()
     return dimension.select("date_id").where(period.contains("date_id"))
 
 
-def reload(warehouse: Warehouse, swipes: DataFrame, period: Period, rule: Rule) -> None:
-    """Replace the period's dates, from all swipes or from just the ``swipes_around`` it.
-
-    The weekly rules cover the dates of the date dimension and mark those on which nobody attended.
-    """
-    table, paired = warehouse.table(DAILY_FACT), pair_swipes(swipes)
+def attendance(warehouse: Warehouse, paired: DataFrame, period: Period, rule: Rule) -> DataFrame:
+    """The period's fact rows by ``rule``. The weekly rules cover the dates of the dimension."""
+    fact = rule.fact(paired, period)
     if rule is Rule.DAILY:
-        table.replace_partitions(daily_fact(paired, period), period.dates())
-        return
-    dates = _dimension_dates(warehouse, period)
-    fact = weekly_fact(paired, period, legacy=rule is Rule.LEGACY_WEEKLY)
+        return fact
     # At most one row per date of the period is broadcast.
-    covered = fact.join(F.broadcast(dates), "date_id", "left_semi")
-    attended = table.replace_partitions(covered, period.dates())
+    return fact.join(F.broadcast(dimension_dates(warehouse, period)), "date_id", "left_semi")
+
+
+def _commit(warehouse: Warehouse, fact: DataFrame, period: Period, rule: Rule) -> None:
+    """Replace the period's dates. The weekly rules mark those on which nobody attended."""
+    table = warehouse.table(DAILY_FACT)
+    attended = table.replace_partitions(fact, period.dates())
     quiet = [day for day in period.dates() if str(day) not in attended]
-    if quiet:
-        markers = no_attendance_rows(dates.where(F.col("date_id").isin(quiet)))
-        table.replace_partitions(markers, quiet)
+    if quiet and rule is not Rule.DAILY:
+        marked = dimension_dates(warehouse, period).where(F.col("date_id").isin(quiet))
+        table.replace_partitions(no_attendance_rows(marked), quiet)
+    FactRecord(warehouse).note_load(period, rule)
 
 
-def reload_short(warehouse: Warehouse, events: DataFrame, period: Period, rule: Rule) -> None:
-    """Like ``reload``, for a period that is a small part of the history, which is not paired."""
-    with Scratch(warehouse.spark) as scratch:
-        # Under the legacy rule even an IN without an OUT reaches into later dates.
-        is_legacy = rule is Rule.LEGACY_WEEKLY
-        crossing = None if is_legacy else scratch.save(crossing_badges(events, period))
-        reload(warehouse, scratch.save(swipes_around(events, period, crossing)), period, rule)
+def reload(warehouse: Warehouse, swipes: DataFrame, period: Period, rule: Rule) -> None:
+    """Replace the period's dates, from all swipes or from just those around it."""
+    _commit(warehouse, attendance(warehouse, pair_swipes(swipes), period, rule), period, rule)
+
+
+def _swipes_for(warehouse: Warehouse, data_dir: str, period: Period, scratch: Scratch) -> DataFrame:
+    """The swipes that decide a short period.
+
+    A warehouse knows on which other dates they lie. In a plain input they have to be looked for.
+    """
+    source = Folder(warehouse.spark, data_dir)
+    store = SwipeStore(source)
+    if store.has_index():
+        if source.path == warehouse.folder.path:
+            store.update_index()
+        return scratch.save(store.around(period, scratch))
+    events = read_dated_events(warehouse.spark, data_dir)
+    return scratch.save(swipes_around(events, period, crossing_badges(events, period)))
 
 
 class Backfill:
     """Catches up on many runs at once. Started again under its ``run_id``, it skips the steps done.
 
-    The result does not depend on ``step_days``. Shorter steps lose less work when the application
-    is stopped, but each of them looks through the rest of the history for open sessions.
+    The swipes are paired once, however many steps there are, and the rows are set aside by step.
+    The result does not depend on ``step_days``.
     """
 
     def __init__(
@@ -87,17 +90,26 @@ class Backfill:
         run_id: str | None = None,
         step_days: int = STEP_DAYS,
     ) -> None:
+        if step_days < 1:
+            raise ValueError("A step needs at least one date")
         self.warehouse = warehouse
         self.events = events
         self.run_id = run_id
         self.step_days = step_days
         self.swiped = swiped_dates(events)
 
+    def missing(self, period: Period) -> None:
+        """Do the daily runs for those of the period's dates that no run has loaded yet."""
+        dates = period.overlap(Period.spanning(self.swiped)).dates()
+        stored = self.warehouse.table(DAILY_FACT).partitions()
+        rules = FactRecord(self.warehouse).loaded_by(day for day in dates if str(day) not in stored)
+        self._in_steps(Rule.DAILY, *Period.runs([day for day in rules if rules[day] is None]))
+
     def daily(self, first: date | None = None, last: date | None = None) -> None:
         """Do the daily runs. An open end reaches to the furthest date with a swipe or fact row."""
         stored = map(date.fromisoformat, self.warehouse.table(DAILY_FACT).partitions())
         everything = Period.spanning([*self.swiped, *stored])
-        self._in_steps(Period(first or everything.first, last or everything.last), Rule.DAILY)
+        self._in_steps(Rule.DAILY, Period(first or everything.first, last or everything.last))
 
     def weekly(self, first_week: date | None = None, rule: Rule = Rule.WEEKLY) -> None:
         """Do the weekly runs through the last swipe's week, as far as the date dimension goes.
@@ -107,7 +119,7 @@ class Backfill:
         first_week = first_week or warehouse_period(self.warehouse.spark).first_sunday()
         weeks = max((Period.spanning(self.swiped).last - first_week).days // 7 + 1, 0)
         days = min(7 * weeks, len(Period(first_week, self._end_of_dimension())))
-        self._in_steps(Period(first_week, first_week + timedelta(days=days - 1)), rule)
+        self._in_steps(rule, Period(first_week, first_week + timedelta(days=days - 1)))
 
     def _end_of_dimension(self) -> date:
         stored = self.warehouse.table(DIM_DATE)
@@ -115,28 +127,43 @@ class Backfill:
             return warehouse_period(self.warehouse.spark).last
         return stored.read().agg(F.max("date_id")).first()[0] or date.min
 
-    def _swiped_in(self, period: Period) -> list[date]:
-        return [day for day in self.swiped if period.first <= day <= period.last]
-
-    def _in_steps(self, period: Period, rule: Rule) -> None:
+    def _steps(self, period: Period) -> list[Period]:
         # Counting only dates with swipes, a stray one from a wrong clock adds no empty steps.
-        swiped = self._swiped_in(period)
-        days = max(self.step_days, math.ceil(len(swiped) / MAX_STEPS))
-        for step in period.split(swiped[days::days]):
-            # Narrowing the swipes takes a pass of its own, which pays off only if it drops most.
-            holds_most = 2 * len(self._swiped_in(step)) > len(self.swiped)
-            load = reload if holds_most else reload_short
-            action = partial(load, self.warehouse, self.events, step, rule)
-            self.warehouse.once(self.run_id, f"{rule.value}_{step.first}_{step.last}", action)
-
-
-def _run(
-    warehouse: Warehouse, data_dir: str, period: Period, rule: Rule, max_stay_days: int | None
-) -> DataFrame:
-    events = read_dated_events(warehouse.spark, data_dir)
-    if max_stay_days is not None:
-        events = events.where(period.widened(max_stay_days).contains(swipe_date(events)))
-    reload_short(warehouse, events, period, rule)
+        swiped = [day for day in self.swiped if period.first <= day <= period.last]
+        return period.split(swiped[self.step_days :: self.step_days])
+
+    def _in_steps(self, rule: Rule, *periods: Period) -> None:
+        warehouse = self.warehouse
+        done = warehouse.finished_steps(self.run_id) if self.run_id else set()
+        steps = [step for period in periods for step in self._steps(period)]
+        steps = {f"{rule.value}_{step.first}_{step.last}": step for step in steps}
+        steps = {name: step for name, step in steps.items() if name not in done}
+        if not steps:
+            return
+        with Scratch(warehouse.spark) as scratch:
+            staged = self._staged(rule, list(steps.values()), scratch)
+            for name, step in steps.items():
+                commit = partial(_commit, warehouse, staged.read([step.first]), step, rule)
+                warehouse.once(self.run_id, name, commit)
+
+    def _staged(self, rule: Rule, steps: list[Period], scratch: Scratch) -> Table:
+        """The fact rows of all steps, partitioned by the first date of their step."""
+        span = Period(steps[0].first, steps[-1].last)
+        ends = F.explode(F.lit([[step.first, step.last] for step in steps])).alias("ends")
+        first, last = F.col("ends")[0], F.col("ends")[1]
+        dates = scratch.spark.range(1, numPartitions=1).select(ends)
+        dates = dates.select(first.alias("step"), each_date(first, last).alias("date_id"))
+        fact = attendance(self.warehouse, pair_swipes(self.events), span, rule)
+        # One row per date of the steps is broadcast.
+        fact = fact.join(F.broadcast(dates), "date_id")
+        staged = Table(scratch, TableSpec("steps", fact.schema, partition="step"))
+        fact.write.partitionBy("step").parquet(staged.folder.path)
+        return staged
+
+
+def _run(warehouse: Warehouse, data_dir: str, period: Period, rule: Rule) -> DataFrame:
+    with Scratch(warehouse.spark) as scratch:
+        reload(warehouse, _swipes_for(warehouse, data_dir, period, scratch), period, rule)
     return warehouse.table(DAILY_FACT).read(period.dates())
 
 
@@ -145,15 +172,13 @@ def daily_fact_load(
     data_dir: str,
     warehouse_dir: str | None = None,
     run_date: date = date(2026, 3, 17),
-    max_stay_days: int | None = None,
 ) -> DataFrame:
     """The daily run: reload one date of the fact from complete sessions, and return its rows.
 
-    Sessions of any length count. A site that rules out stays of more than ``max_stay_days`` can
-    say so, and the run then reads only the dates that near.
+    Sessions of any length count. Given a warehouse as its data folder, the run reads only its own
+    date and those on which such sessions begin or end.
     """
-    day = Period(run_date, run_date)
-    return _run(Warehouse(spark, warehouse_dir), data_dir, day, Rule.DAILY, max_stay_days)
+    return _run(Warehouse(spark, warehouse_dir), data_dir, Period(run_date, run_date), Rule.DAILY)
 
 
 def weekly_fact_load(
@@ -161,11 +186,9 @@ def weekly_fact_load(
     data_dir: str,
     warehouse_dir: str | None = None,
     week_start: date = date(2026, 3, 15),
-    max_stay_days: int | None = None,
 ) -> DataFrame:
     """The weekly run: reload seven dates, closing open INs at midnight, and return their rows."""
-    week = Period.week(week_start)
-    return _run(Warehouse(spark, warehouse_dir), data_dir, week, Rule.WEEKLY, max_stay_days)
+    return _run(Warehouse(spark, warehouse_dir), data_dir, Period.week(week_start), Rule.WEEKLY)
 
 
 def daily_fact_backfill(
@@ -225,12 +248,10 @@ def shared_fact_reload(
     the history.
     """
     warehouse, week = Warehouse(spark, warehouse_dir), Period.week(week_start)
-    events = read_dated_events(spark, data_dir)
-    Backfill(warehouse, events).daily(warehouse_period(spark).first)
+    Backfill(warehouse, read_dated_events(spark, data_dir)).daily(warehouse_period(spark).first)
     with Scratch(spark) as scratch:
         span = Period.spanning([*week.dates(), *rerun_dates])
-        crossing = scratch.save(crossing_badges(events, span))
-        nearby = scratch.save(swipes_around(events, span, crossing))
+        nearby = _swipes_for(warehouse, data_dir, span, scratch)
         reload(warehouse, nearby, week, Rule.WEEKLY)
         for day in rerun_dates:
             reload(warehouse, nearby, Period(day, day), Rule.DAILY)

@@ -26,6 +26,9 @@ from gatebook.sources.warehouse import (
 
 DIMENSIONS = {STUDENT: STUDENTS, TEACHER: TEACHERS}
 QUARANTINED_ROSTER = quarantine_for("roster", schemas.ROSTER_FEED)
+QUARANTINED_PEOPLE = {
+    person_type: quarantine_for(spec.name, spec.schema) for person_type, spec in DIMENSIONS.items()
+}
 
 
 def store_dates(warehouse: Warehouse, holidays: DataFrame) -> None:
@@ -43,12 +46,17 @@ def store_calendar(warehouse: Warehouse) -> None:
 def _insert_numbered(warehouse: Warehouse, person_type: str, people: DataFrame) -> None:
     """Insert ``people``, one row per badge, under new ids, unless their badge is stored."""
     table, id_column = warehouse.table(DIMENSIONS[person_type]), f"{person_type}_id"
-    after = highest_id(table.read(), id_column)
+    taken = table.read().select(id_column)
+    set_aside = warehouse.table(QUARANTINED_PEOPLE[person_type])
+    if not set_aside.is_new():
+        taken = taken.union(set_aside.read().select(id_column))
+    after = highest_id(taken, id_column)
     table.insert_absent(with_ids(people, id_column, ["badge_id"], after))
 
 
 def _take_over(warehouse: Warehouse, person_type: str, dimension: DataFrame) -> None:
     table, id_column = warehouse.table(DIMENSIONS[person_type]), f"{person_type}_id"
+    _set_repeats_aside(warehouse, person_type, dimension)
     people = one_per_badge(dimension)
     if table.is_new():
         table.insert_absent(people)
@@ -57,10 +65,22 @@ def _take_over(warehouse: Warehouse, person_type: str, dimension: DataFrame) ->
     _insert_numbered(warehouse, person_type, people.drop(id_column))
 
 
+def _set_repeats_aside(warehouse: Warehouse, person_type: str, dimension: DataFrame) -> None:
+    """Quarantine every row of a badge but the one with the lowest id."""
+    id_column = f"{person_type}_id"
+    holding = dimension.groupBy("badge_id").agg(F.min(id_column).alias(id_column))
+    further = dimension.join(holding, id_column, "left_anti")
+    if not further.isEmpty():
+        refused = further.withColumn("reason", F.lit("repeated_badge"))
+        table = warehouse.table(QUARANTINED_PEOPLE[person_type])
+        quarantine(table, refused, delivery_name(further))
+
+
 def store_people(warehouse: Warehouse, students: DataFrame, teachers: DataFrame) -> None:
     """Take over the people of existing dimensions whose badges are not stored yet.
 
     They keep their ids, unless the warehouse has given that id to someone else in the meantime.
+    Of the rows of one badge, that with the lowest id holds and the others are quarantined.
     """
     run_together(
         warehouse.spark,

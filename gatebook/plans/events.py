@@ -17,12 +17,15 @@ from gatebook.plans.deliveries import by_delivery, delivery_name, quarantine, qu
 from gatebook.session import run_together
 from gatebook.sources import schemas
 from gatebook.sources.inputs import read_input, read_input_with_origin
-from gatebook.sources.warehouse import EVENTS, Warehouse
+from gatebook.sources.swipes import SwipeStore
+from gatebook.sources.warehouse import APPENDED, EVENTS, Warehouse
 
 # The delivery name of swipes taken over from an existing event table.
 INITIAL = "initial"
-# The runs that record, with one step per delivery, which have been numbered and appended.
-NUMBERED, APPENDED = "numbered_deliveries", "appended_deliveries"
+# The run that records, with one step per delivery of visits, which have been numbered.
+NUMBERED = "numbered_deliveries"
+# The ids above this one are kept for visits, so that they never take that of a swipe yet to come.
+LAST_SWIPE_ID = 2**63 - 2**56
 QUARANTINED_EVENTS = quarantine_for("events", schemas.BADGE_EVENTS)
 QUARANTINED_VISITS = quarantine_for("visits", schemas.VISITS)
 NUMBERED_VISITS = by_delivery("numbered_visit_events", schemas.BADGE_EVENTS)
@@ -30,13 +33,15 @@ NUMBERED_VISITS = by_delivery("numbered_visit_events", schemas.BADGE_EVENTS)
 
 def insert_events(warehouse: Warehouse, events: DataFrame, delivery: str) -> None:
     """Append the events whose id is not stored yet. ``events`` must not repeat an id."""
-    table, among = warehouse.table(EVENTS), None
-    if not table.is_new():
+    table, store = warehouse.table(EVENTS), SwipeStore(warehouse.folder)
+    if table.is_new():
+        store.append(events, delivery)
+    else:
+        bounds = F.min("event_id"), F.max("event_id"), F.collect_set(date_of("event_time"))
+        lowest, highest, dates = events.agg(*bounds).first()
         # Ids grow over time, so a range of recent ones lets the scan skip the older row groups.
-        lowest, highest = events.agg(F.min("event_id"), F.max("event_id")).first()
         among = table.read().where(F.col("event_id").between(lowest, highest))
-    labels = {"delivery": F.lit(delivery), "event_date": date_of("event_time")}
-    table.insert_absent(events.withColumns(labels), among)
+        store.append(events, delivery, dates, among)
     warehouse.note_finished(APPENDED, delivery)
 
 
@@ -88,7 +93,8 @@ def append_visits(warehouse: Warehouse, visits: DataFrame, delivery: str | None
     def number_events() -> None:
         quarantine(warehouse.table(QUARANTINED_VISITS), invalid(check_visits(visits)), delivery)
         taken = events.read().select("event_id").union(numbered.read().select("event_id"))
-        numbered.replace_partition(visit_events(visits, highest_id(taken, "event_id")), delivery)
+        highest = highest_id(taken.where(F.col("event_id") > LAST_SWIPE_ID), "event_id")
+        numbered.replace_partition(visit_events(visits, max(highest, LAST_SWIPE_ID)), delivery)
 
     warehouse.once(NUMBERED, delivery, number_events)
     insert_events(warehouse, numbered.read([delivery]), delivery)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from gatebook.operators.ranking import (
     totals_by,
 )
 from gatebook.operators.trends import MONTH, monthly_totals, months_of_leaders, role_totals
-from gatebook.reports.datasets import log_spans, paired_events
+from gatebook.reports.datasets import log_spans, paired_events, stored_daily_fact
 from gatebook.session import run_together
 from gatebook.sources.inputs import CSV_DIALECT, read_input, read_people
 from gatebook.sources.scratch import Scratch
@@ -39,10 +40,16 @@ STAR_PERSON = ("role", "name", "department", "year_or_sem")
 STAR_DATE = ("day_of_week", "week_of_year", "is_weekend", "is_holiday")
 
 
-def _publish(
-    warehouse: Warehouse, name: str, rows: DataFrame, partition: str | None = None
+def export(
+    warehouse: Warehouse,
+    name: str,
+    rows: DataFrame,
+    partition: str | None = None,
+    order: Sequence[str] = (),
 ) -> DataFrame:
-    table = warehouse.table(TableSpec(f"exports/{name}", rows.schema, partition=partition))
+    """Replace the export ``name`` with ``rows``, and return them as they were written."""
+    spec = TableSpec(f"exports/{name}", rows.schema.toNullable(), (), partition, order=tuple(order))
+    table = warehouse.table(spec)
     table.replace_all(rows)
     return table.read()
 
@@ -64,7 +71,9 @@ def attendance_report(
     spans = log_spans(spark, data_dir)
 
     def publish(name: str, rows: DataFrame) -> DataFrame:
-        return _publish(warehouse, f"report/{name}", rows).withColumn("section", F.lit(name))
+        order = [column for column in MONTH if column in rows.columns]
+        written = export(warehouse, f"report/{name}", rows, order=order)
+        return written.withColumn("section", F.lit(name))
 
     with Scratch(spark) as scratch:
         months = scratch.save(badge_totals(spans, *year_and_month("full_date")))
@@ -91,7 +100,7 @@ def ranking_tables_export(
         dimension, places, lowest = RANKING_TABLES[name]
         people = read_input(spark, data_dir, dimension)
         ranking = rank_people(totals, people, ["name", "department"], places, lowest)
-        stored = _publish(warehouse, f"rankings/{name}", ranking)
+        stored = export(warehouse, f"rankings/{name}", ranking)
         writer = stored.orderBy("place").limit(places).write.options(**CSV_DIALECT)
         writer.csv((warehouse.folder / f"exports/rankings/{name}.csv").path, mode="overwrite")
         return stored.select(F.lit(name).alias("list_name"), "*")
@@ -109,8 +118,10 @@ def attendance_star_export(
     people = directory(*read_people(spark, data_dir))
     period = warehouse_period(spark)
     dates = dim_date(dates_in(spark, period), read_input(spark, data_dir, "holidays"))
-    fact = daily_fact(paired_events(spark, data_dir), period)
+    fact = stored_daily_fact(spark, data_dir)
+    if fact is None:
+        fact = daily_fact(paired_events(spark, data_dir), period)
     # The period bounds the dates whatever the data. The people may be too many to broadcast.
     joined = with_role(fact, people).join(F.broadcast(dates), "date_id")
     wide = joined.select(*STAR_MEASURES, *STAR_PERSON, *STAR_DATE)
-    return _publish(Warehouse(spark, warehouse_dir), "attendance_star", wide, partition="date_id")
+    return export(Warehouse(spark, warehouse_dir), "attendance_star", wide, partition="date_id")

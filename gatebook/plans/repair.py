@@ -1,36 +1,41 @@
 """Keeping the daily fact in step with the event table: filled once, then repaired.
 
 The warehouse records which deliveries the fact has taken in. A repair catches up on all others,
-whichever job or stream appended them.
+whichever job or stream appended them, and redoes each date by the rule that loaded it.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatebook.operators.facts import daily_fact, is_no_attendance_row
+from gatebook.functions.dates import Period
+from gatebook.operators.calendars import warehouse_period
+from gatebook.operators.facts import Rule, is_no_attendance_row, no_attendance_rows
 from gatebook.operators.repair import (
     BADGE_DAY,
     days_around,
     differences,
     stale_days,
-    swipes_on,
     upserts_and_removals,
 )
 from gatebook.operators.sessions import pair_swipes
-from gatebook.plans.daily_fact import Backfill
-from gatebook.plans.events import APPENDED, append_swipes, start_events_from
-from gatebook.sources.inputs import read_input
+from gatebook.operators.swiped_days import days_of
+from gatebook.plans.daily_fact import Backfill, attendance, dimension_dates, reload
+from gatebook.plans.events import append_swipes, append_visits, start_events_from
+from gatebook.session import run_together
+from gatebook.sources.fact_record import FactRecord
+from gatebook.sources.inputs import read_input, read_input_with_origin
 from gatebook.sources.schemas import DATE, DOUBLE, LONG, TEXT, schema
 from gatebook.sources.scratch import Scratch
+from gatebook.sources.swipes import SwipeStore
 from gatebook.sources.table import TableSpec
-from gatebook.sources.warehouse import DAILY_FACT, EVENTS, Warehouse
+from gatebook.sources.warehouse import APPENDED, DAILY_FACT, EVENTS, Warehouse
 
-# The run that records, with one step per delivery, which of them the fact has taken in.
-COUNTED = "counted_deliveries"
 FACT_CHANGES = TableSpec(
     "fact_changes",
     schema(
@@ -48,21 +53,26 @@ FACT_CHANGES = TableSpec(
 )
 
 
-def is_fact_filled(warehouse: Warehouse) -> bool:
-    """Whether the fact has been built from the warehouse's swipes, so that repairs will do."""
-    return bool(warehouse.finished_steps(COUNTED))
-
-
 def fill_daily_fact(
-    warehouse: Warehouse, first: date | None = None, run_id: str | None = None
+    warehouse: Warehouse,
+    first: date | None = None,
+    run_id: str | None = None,
+    weeks: Period | None = None,
 ) -> None:
-    """Build the fact from all of the warehouse's swipes, for the dates from ``first`` on."""
+    """Build the fact from all of the warehouse's swipes, for the dates from ``first`` on.
+
+    The dates of ``weeks`` are loaded by the weekly rule, all others by the daily one.
+    """
+    record, events = FactRecord(warehouse), warehouse.table(EVENTS).read()
     deliveries = warehouse.finished_steps(APPENDED)
     # The steps of an earlier attempt no longer hold once another delivery has come in.
-    attempt = run_id and f"{run_id}.{len(deliveries)}"
-    Backfill(warehouse, warehouse.table(EVENTS).read(), attempt).daily(first)
-    for delivery in deliveries:
-        warehouse.note_finished(COUNTED, delivery)
+    backfill = Backfill(warehouse, events, run_id and f"{run_id}.{len(deliveries)}")
+    index = SwipeStore(warehouse.folder).update_index
+    run_together(warehouse.spark, partial(backfill.daily, first), index)
+    if weeks:
+        reload(warehouse, events, weeks, Rule.WEEKLY)
+    record.note_start(first or date.min)
+    record.note_counted(deliveries)
 
 
 def _changed_figures(changes: DataFrame) -> DataFrame:
@@ -79,40 +89,61 @@ def _changed_figures(changes: DataFrame) -> DataFrame:
     ).where("NOT (old_hours <=> new_hours AND old_sessions <=> new_sessions)")
 
 
-def _fact_changes(
-    events: DataFrame, fact: DataFrame, deliveries: set[str], scratch: Scratch
-) -> DataFrame:
+def _dates_of(rows: DataFrame) -> list[date]:
+    return [day for (day,) in rows.select("date_id").distinct().collect()]
+
+
+def _fact_changes(warehouse: Warehouse, deliveries: set[str], scratch: Scratch) -> DataFrame:
     """Compare the stored fact with a rebuild of the badge days around the deliveries' swipes."""
-    days = scratch.save(days_around(events, F.col("delivery").isin(deliveries)))
+    store, fact = SwipeStore(warehouse.folder), warehouse.table(DAILY_FACT)
+    store.update_index()
+    new_days = store.delivered(deliveries).select("badge_id", F.col("event_date").alias("date_id"))
+    days = scratch.save(days_around(days_of(store.index(), new_days), new_days.distinct()))
     stale = stale_days(days)
-    # Spelled out, the dates concerned keep the scans away from all other partitions.
-    concerned = days.select("date_id").union(stale.select("date_id")).distinct()
-    dates = [day for (day,) in concerned.collect()]
-    swipes = scratch.save(swipes_on(events.where(F.col("event_date").isin(dates)), days))
-    old = fact.where(F.col("date_id").isin(dates)).join(stale, BADGE_DAY, "left_semi")
-    new = daily_fact(pair_swipes(swipes)).join(stale, BADGE_DAY, "left_semi")
+    by_rule = FactRecord(warehouse).by_rule(_dates_of(stale))
+    paired = pair_swipes(scratch.save(store.on_days(days)))
+
+    def rebuilt(rule: Rule, dates: list[date]) -> DataFrame:
+        rows = attendance(warehouse, paired, Period.spanning(dates), rule)
+        return rows.where(F.col("date_id").isin(dates))
+
+    new = reduce(DataFrame.unionByName, (rebuilt(*item) for item in by_rule.items()), fact.read([]))
+    old = fact.read(chain(*by_rule.values())).where(~is_no_attendance_row())
+    old, new = (rows.join(stale, BADGE_DAY, "left_semi") for rows in (old, new))
     return scratch.save(differences(old, new, BADGE_DAY))
 
 
+def _apply(warehouse: Warehouse, changes: DataFrame) -> None:
+    """Store the changes. A weekly date loses or gains its mark of no attendance along with them."""
+    fact, (upserts, removals) = warehouse.table(DAILY_FACT), upserts_and_removals(changes)
+    by_rule = FactRecord(warehouse).by_rule(_dates_of(changes))
+    weekly = [day for rule, dates in by_rule.items() if rule is not Rule.DAILY for day in dates]
+    if weekly:
+        stored = fact.read(weekly)
+        staying = stored.where(~is_no_attendance_row()).join(removals, BADGE_DAY, "left_anti")
+        quiet = set(weekly) - set(_dates_of(staying.unionByName(upserts)))
+        marked = dimension_dates(warehouse, Period.spanning(weekly))
+        marks = no_attendance_rows(marked.where(F.col("date_id").isin(quiet)))
+        upserts = upserts.unionByName(marks)
+        removals = removals.unionByName(stored.where(is_no_attendance_row()))
+    fact.merge(upserts, removals)
+
+
 def repair_daily_fact(warehouse: Warehouse, delivery: str) -> DataFrame:
     """Bring the fact up to date after ``delivery``, and return the figures that changed.
 
-    Only the badge days around new swipes are paired again, by the daily rule, and only dates with
-    a difference are rewritten. The changes are logged before they are made, so a second attempt
-    returns the same list. A date that gains attendance loses its mark of having none.
+    Only the badge days around new swipes are read and paired again, and only dates with a
+    difference are rewritten. The changes are logged before they are made, so a second attempt
+    returns the same list.
     """
-    fact, log = warehouse.table(DAILY_FACT), warehouse.table(FACT_CHANGES)
-    due = (warehouse.finished_steps(APPENDED) - warehouse.finished_steps(COUNTED)) | {delivery}
-    stored = fact.read()
+    record, log = FactRecord(warehouse), warehouse.table(FACT_CHANGES)
+    due = record.uncounted() | {delivery}
     with Scratch(warehouse.spark) as scratch:
-        changes = _fact_changes(warehouse.table(EVENTS).read(), stored, due, scratch)
+        changes = _fact_changes(warehouse, due, scratch)
         figures = _changed_figures(changes).withColumn("delivery", F.lit(delivery))
         log.insert_absent(figures, among=log.read([delivery]))
-        upserts, removals = upserts_and_removals(changes)
-        marks = stored.where(is_no_attendance_row()).join(upserts, "date_id", "left_semi")
-        fact.merge(upserts, removals.unionByName(marks))
-    for name in due:
-        warehouse.note_finished(COUNTED, name)
+        _apply(warehouse, changes)
+    record.note_counted(due)
     return log.read([delivery]).drop("delivery")
 
 
@@ -128,7 +159,31 @@ def late_event_repair(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     start_events_from(warehouse, data_dir)
-    if not is_fact_filled(warehouse):
+    if not FactRecord(warehouse).is_filled():
         fill_daily_fact(warehouse)
     delivery = append_swipes(warehouse, read_input(spark, data_dir, "event_inbox"), delivery)
     return repair_daily_fact(warehouse, delivery)
+
+
+def warehouse_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    weekly_first: date = date(2026, 1, 4),
+    weekly_last: date = date(2026, 5, 23),
+) -> DataFrame:
+    """Take in the inbox and the visits, update each date by its own rule, and return the fact.
+
+    On its first run in a warehouse, it stores the existing swipes and their fact beforehand: by the
+    weekly rule from ``weekly_first`` through ``weekly_last``, and by the daily rule otherwise.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    start_events_from(warehouse, data_dir)
+    if not FactRecord(warehouse).is_filled():
+        weeks = Period(weekly_first, weekly_last)
+        fill_daily_fact(warehouse, warehouse_period(spark).first, weeks=weeks)
+    swipes = append_swipes(warehouse, read_input(spark, data_dir, "event_inbox"))
+    visits = append_visits(warehouse, read_input_with_origin(spark, data_dir, "visits"))
+    repair_daily_fact(warehouse, swipes if swipes in FactRecord(warehouse).uncounted() else visits)
+    fact = warehouse.table(DAILY_FACT).read()
+    return fact.select("badge_id", "date_id", "total_hours", "total_sessions")

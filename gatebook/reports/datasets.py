@@ -1,29 +1,34 @@
 """The derived data that several reports start from.
 
 Warehouse reports work on ``badge_events`` and count complete sessions. Analysis reports work on
-the text ``swipe_log`` and count day spans or monthly totals. Given a warehouse, which has no log,
-they read the span and monthly facts stored there, so the log is parsed once for all reports.
+the text ``swipe_log`` and count day spans or monthly totals. Given a warehouse, both read the facts
+stored there, so the swipes are paired and the log is parsed once for all reports.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatebook.functions.dates import Period, date_key, date_of_key
+from gatebook.functions.times import micros_of_hours
 from gatebook.operators.calendars import report_period
-from gatebook.operators.facts import day_spans, monthly_fact, span_micros
+from gatebook.operators.facts import Rule, day_spans, monthly_fact, span_micros
 from gatebook.operators.sessions import (
     complete_sessions,
+    day_pieces,
     loose_sessions,
     pair_swipes,
     session_micros,
 )
 from gatebook.operators.validation import readable_swipes
+from gatebook.sources.fact_record import FactRecord
 from gatebook.sources.folders import Folder
 from gatebook.sources.inputs import input_format, read_input
 from gatebook.sources.table import Table, TableSpec
-from gatebook.sources.warehouse import MONTHLY_FACT, SPAN_FACT
+from gatebook.sources.warehouse import DAILY_FACT, EVENTS, MONTHLY_FACT, SPAN_FACT, Warehouse
 
 
 def paired_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +41,29 @@ def event_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_sessions(paired_events(spark, data_dir)).withColumn("micros", session_micros())
 
 
+def stored_daily_fact(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """A warehouse's daily fact, if it is known to hold just the complete sessions of all swipes.
+
+    It does not if it is behind a delivery, starts after the first swipe or has weekly dates.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    record = FactRecord(warehouse)
+    if not record.is_filled() or record.uncounted():
+        return None
+    fact = Table(warehouse.folder, DAILY_FACT)
+    stored = fact.partitions() | Table(warehouse.folder, EVENTS).partitions()
+    dates = Period.spanning([date.fromisoformat(day) for day in stored]).dates()
+    return fact.read() if record.by_rule(dates) == {Rule.DAILY: dates} else None
+
+
+def time_attended(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``micros`` of complete sessions, in rows that each lie within one ``date_id``."""
+    stored = stored_daily_fact(spark, data_dir)
+    if stored is None:
+        return day_pieces(event_sessions(spark, data_dir))
+    return stored.withColumn("micros", micros_of_hours("total_hours"))
+
+
 def of_people(rows: DataFrame, dimension: DataFrame) -> DataFrame:
     """Keep the rows of a dimension's badges.
 
@@ -48,7 +76,7 @@ def of_people(rows: DataFrame, dimension: DataFrame) -> DataFrame:
 def _stored_instead_of_log(spark: SparkSession, data_dir: str, fact: TableSpec) -> DataFrame | None:
     table = Table(Folder(spark, data_dir), fact)
     if input_format(spark, data_dir, "swipe_log") is None and table.folder.exists():
-        return table.read()
+        return table.read_finished()
     return None
 
 
@@ -61,6 +89,7 @@ def log_spans(spark: SparkSession, data_dir: str, period: Period | None = None)
         spans = day_spans(readable_swipes(read_input(spark, data_dir, "swipe_log"), period))
     else:
         keys = date_key(F.lit(period.first)), date_key(F.lit(period.last))
+        stored = stored.where(F.col("month_id").between(*((key / 100).cast("int") for key in keys)))
         spans = stored.where(F.col("date_id").between(*keys)).select(
             "badge_id", date_of_key("date_id").alias("full_date"), "first_in_time", "last_out_time"
         )
@@ -74,8 +103,9 @@ def log_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log's monthly fact."""
+    """The log's monthly fact. A filter on its ``year`` skips the stored folders of other years."""
     stored = _stored_instead_of_log(spark, data_dir, MONTHLY_FACT)
     if stored is None:
         return monthly_fact(log_sessions(spark, data_dir), "person_type")
-    return stored.drop("fact_id")
+    year = (F.col("month_id") / 100).cast("int")
+    return stored.withColumn("year", year).drop("fact_id", "month_id")

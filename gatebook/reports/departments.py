@@ -15,13 +15,12 @@ from gatebook.operators.ranking import (
     rank_order,
     totals_by,
 )
-from gatebook.operators.sessions import day_pieces
-from gatebook.reports.datasets import event_sessions
+from gatebook.reports.datasets import time_attended
 from gatebook.sources.inputs import read_input, read_people
 
 
 def _with_time_attended(spark: SparkSession, data_dir: str, people: DataFrame) -> DataFrame:
-    totals = badge_totals(event_sessions(spark, data_dir))
+    totals = badge_totals(time_attended(spark, data_dir))
     return people.join(totals, "badge_id", "left").withColumn("micros", F.zeroifnull("micros"))
 
 
@@ -39,9 +38,8 @@ def department_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def department_month_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students' hours per department and month, against the calendar month just before."""
-    pieces = day_pieces(event_sessions(spark, data_dir))
     months = totals_by(
-        badge_totals(pieces, *year_and_month("date_id")),
+        badge_totals(time_attended(spark, data_dir), *year_and_month("date_id")),
         read_input(spark, data_dir, "students"),
         ["department", "year", "month"],
     )

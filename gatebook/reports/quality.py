@@ -46,16 +46,20 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and keys of each stored event, dimension and fact table. No key should be repeated."""
+    """Check every key and id of the stored event, dimension and fact tables.
+
+    None should be repeated, and only the monthly fact's ``person_type`` may be null in one.
+    """
     stored = Warehouse(spark, data_dir).stored()
     if not stored:
         raise FileNotFoundError(f"{data_dir} holds no Parquet table of the warehouse")
     audits = [
-        key_health(stored[spec.name], spec.key).select(
-            F.lit(spec.name).alias("table_name"), F.lit(", ".join(spec.key)).alias("table_key"), "*"
+        key_health(stored[spec.name], key).select(
+            F.lit(spec.name).alias("table_name"), F.lit(", ".join(key)).alias("table_key"), "*"
         )
         for spec in STAR_SCHEMA
-        if spec.name in stored
+        for key in (spec.key, spec.id_column and (spec.id_column,))
+        if key and spec.name in stored
     ]
     return reduce(DataFrame.union, audits)
 

@@ -22,8 +22,10 @@ def _teacher_months(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 
 
 def _trend(totals: DataFrame, *series: Column) -> DataFrame:
+    """The points of a chart in time order, and by series within a month."""
     label = month_label(*MONTH).alias("month_label")
-    return totals.select(*MONTH, *series, label, hours("micros").alias("total_hours"))
+    points = totals.select(*MONTH, *series, label, hours("micros").alias("total_hours"))
+    return points.orderBy(*map(F.asc_nulls_last, points.columns[:-2]))
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,14 @@ class Folder:
             stream.close()
         return target.path
 
+    def read_file(self, name: str) -> bytes:
+        """The content of a small file in the folder."""
+        stream = self._files.open((self / name)._location)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def names(self) -> set[str]:
         """The entries that Spark would read, that is, without markers and unfinished output."""
         return set(self._each_name())

@@ -7,27 +7,38 @@ from __future__ import annotations
 
 import logging
 import secrets
-from collections.abc import Iterable
+from bisect import bisect
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gatebook.functions.dates import Period
 from gatebook.sources.folders import Folder
 from gatebook.sources.schemas import BOOLEAN, schema
 
 log = logging.getLogger(__name__)
 
+# The file that Spark adds to a folder once a write to it is committed, and the option that asks it.
+SUCCESS_FILE, MARK_SUCCESS = "_SUCCESS", "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+
+class UnfinishedTable(RuntimeError):
+    """A table was begun but never written to the end."""
+
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, columns, unique key and partition column."""
+    """A table's name, columns, unique key, partition column, surrogate id and order of rows."""
 
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
     partition: str | None = None
+    id_column: str | None = None
+    order: tuple[str, ...] = ()
 
 
 class Table:
@@ -50,7 +61,7 @@ class Table:
         for rewrite in table._staged_marks.names():
             if not (table._published_marks / rewrite).exists():
                 log.warning("Finishing an interrupted rewrite of %s", table.folder.path)
-                table._publish(rewrite, table.partitions_of(table._staged()))
+                table._publish(rewrite)
         return table
 
     def is_new(self) -> bool:
@@ -61,11 +72,13 @@ class Table:
         """The values of the partition column that have a folder, as text."""
         return {name.partition("=")[2] for name in self.folder.names()}
 
-    def partitions_from(self, day: object) -> set[str]:
-        """The date or month partitions that can hold ``day`` or any later date."""
-        present = self.partitions()
-        start = max((value for value in present if value <= str(day)), default="")
-        return {value for value in present if value >= start}
+    def partitions_in(self, *periods: Period) -> set[str]:
+        """The date or month partitions that can hold a date of any of the periods."""
+        present, found = sorted(self.partitions()), set()
+        for period in periods:
+            first, stop = (bisect(present, str(day)) for day in (period.first, period.last))
+            found.update(present[max(first - 1, 0) : stop])
+        return found
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong in, as text: one short value per folder."""
@@ -81,6 +94,12 @@ class Table:
             paths = [self._partition(value).path for value in sorted(self._existing(partitions))]
         return reader.parquet(*paths).select(*self.spec.schema.names) if paths else self._no_rows()
 
+    def read_finished(self) -> DataFrame:
+        """The rows of a table that is replaced as a whole. Fails if no such write has ended."""
+        if not (self.folder / SUCCESS_FILE).exists():
+            raise UnfinishedTable(f"{self.folder.path} is unfinished: run its load again")
+        return self.read()
+
     def insert_absent(self, rows: DataFrame, among: DataFrame | None = None) -> None:
         """Append the rows whose key is not stored yet. ``rows`` must not repeat a key.
 
@@ -92,17 +111,24 @@ class Table:
             # With the semi join first, a small batch is matched without shuffling the table.
             clashes = stored.select(*key).join(rows.select(*key), key, "left_semi")
             rows = rows.join(clashes, key, "left_anti")
+        self.append(rows)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` without regard to any key."""
         # Appends that share an attempt id would also commit the files that a killed one left.
         attempt = secrets.randbelow(2**31)
         writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
-        writer.mode("append").parquet(self.folder.path)
+        writer.option(MARK_SUCCESS, True).mode("append").parquet(self.folder.path)
         log.info("Appended the new rows to %s", self.folder.path)
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.folder.path)
-        log.info("Replaced %s", self.folder.path)
+        """Make ``rows`` the whole content. The old rows stay until all new ones are written."""
+        if self.is_new() or not (self.folder / SUCCESS_FILE).exists():
+            self._overwrite(rows)
+        elif self.spec.partition:
+            self.replace_partitions(rows, self.partitions())
+        else:
+            self._rewrite(rows.withColumn("is_kept", F.lit(True)))
 
     def replace_partition(self, rows: DataFrame, value: object) -> None:
         """Make ``rows``, which need no partition column, one partition. Nothing is shuffled."""
@@ -145,24 +171,38 @@ class Table:
         unchanged = stored.join(changes.alias("change"), same_key, "left_anti")
         self._rewrite(unchanged.withColumn("is_kept", F.lit(True)).unionByName(changes), touched)
 
-    def compact(self, partitions: Iterable[object]) -> None:
-        """Rewrite partitions that many small appends have scattered over many files."""
+    def compact(
+        self,
+        partitions: Iterable[object],
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Rewrite partitions that many small appends have scattered, and ``fold`` their rows."""
         present = self._existing(partitions)
-        self._rewrite(self.read(present).withColumn("is_kept", F.lit(True)), present)
+        self._rewrite(fold(self.read(present)).withColumn("is_kept", F.lit(True)), present)
+
+    def _overwrite(self, rows: DataFrame) -> None:
+        writer = self._writer(rows).option("partitionOverwriteMode", "static")
+        writer.option(MARK_SUCCESS, True).mode("overwrite").parquet(self.folder.path)
+        log.info("Replaced %s", self.folder.path)
 
-    def _rewrite(self, content: DataFrame, partitions: set[str]) -> None:
-        if partitions:
-            content.write.mode("overwrite").parquet(self._stage.path)
+    def _rewrite(self, content: DataFrame, partitions: set[str] | None = None) -> None:
+        if partitions is None or partitions:
+            content.to(self._staged_schema).write.mode("overwrite").parquet(self._stage.path)
             rewrite = secrets.token_hex(16)
             (self._staged_marks / rewrite).create()
             self._publish(rewrite, partitions)
 
-    def _staged(self) -> DataFrame:
-        columns = schema(self.spec.schema, is_kept=BOOLEAN)
-        return self.spark.read.schema(columns).parquet(self._stage.path)
-
-    def _publish(self, rewrite: str, partitions: set[str]) -> None:
-        self.replace_partitions(self._staged().where("is_kept"), partitions)
+    @property
+    def _staged_schema(self) -> StructType:
+        return schema(self.spec.schema, is_kept=BOOLEAN)
+
+    def _publish(self, rewrite: str, partitions: set[str] | None = None) -> None:
+        staged = self.spark.read.schema(self._staged_schema).parquet(self._stage.path)
+        kept = staged.where("is_kept")
+        if self.spec.partition:
+            self.replace_partitions(kept, partitions or self.partitions_of(staged))
+        else:
+            self._overwrite(kept)
         (self._published_marks / rewrite).create()
 
     def _is_unchanged(self, value: str, old_file: str | None) -> bool:
@@ -182,6 +222,6 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(*self.spec.schema.names).to(self.spec.schema)
         if self.spec.partition is None:
-            return rows.write
+            return (rows.orderBy(*self.spec.order) if self.spec.order else rows).write
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         return rows.hint("rebalance", self.spec.partition).write.partitionBy(self.spec.partition)

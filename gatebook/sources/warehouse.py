@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gatebook.sources import schemas
 from gatebook.sources.folders import Folder, checked_name
@@ -15,8 +15,11 @@ from gatebook.sources.table import Table, TableSpec
 
 log = logging.getLogger(__name__)
 
-STUDENTS = TableSpec("students", schemas.STUDENTS, key=("badge_id",))
-TEACHERS = TableSpec("teachers", schemas.TEACHERS, key=("badge_id",))
+# The run that records, with one step per delivery, which of them the event table has taken in.
+APPENDED = "appended_deliveries"
+
+STUDENTS = TableSpec("students", schemas.STUDENTS, key=("badge_id",), id_column="student_id")
+TEACHERS = TableSpec("teachers", schemas.TEACHERS, key=("badge_id",), id_column="teacher_id")
 HOLIDAYS = TableSpec("holidays", schemas.HOLIDAYS, key=("date_id",))
 DIM_DATE = TableSpec(
     "dim_date",
@@ -61,8 +64,9 @@ DAILY_FACT = TableSpec(
 )
 SPAN_FACT = TableSpec(
     "fact_attendance_span",
-    schema(badge_id=TEXT, date_id=INT, **_DAY_MEASURES),
+    schema(badge_id=TEXT, date_id=INT, **_DAY_MEASURES, month_id=INT),
     key=("badge_id", "date_id"),
+    partition="month_id",
 )
 MONTHLY_FACT = TableSpec(
     "fact_attendance_monthly",
@@ -74,8 +78,11 @@ MONTHLY_FACT = TableSpec(
         total_hours=DOUBLE,
         session_count=LONG,
         fact_id=LONG,
+        month_id=INT,
     ),
     key=("badge_id", "person_type", "year", "month"),
+    partition="month_id",
+    id_column="fact_id",
 )
 STAR_SCHEMA = (
     EVENTS,

@@ -10,12 +10,12 @@ from gatebook.functions.times import at_hour, date_of
 from gatebook.operators.people import directory, with_role
 from gatebook.operators.sessions import IN, is_in, is_out, ordered_swipe
 from gatebook.sources.inputs import read_people, stream_input
-from gatebook.sources.schemas import BOOLEAN, DATE, INT, LONG, TEXT, TIME, schema
+from gatebook.sources.schemas import BOOLEAN, DATE, LONG, TEXT, TIME, schema
 from gatebook.sources.table import TableSpec
 from gatebook.sources.warehouse import Warehouse
 from gatebook.streaming.runner import Batch, drain, for_each_batch, state_folder
 
-PRESENCE_BUCKETS = 32
+BATCHES_PER_COMPACTION = 64
 
 DAY_COUNTS = TableSpec(
     "live_events_per_day",
@@ -23,10 +23,8 @@ DAY_COUNTS = TableSpec(
     key=("date_id",),
 )
 PRESENCE = TableSpec(
-    "live_presence",
-    schema(badge_id=TEXT, last_event_id=LONG, last_event_time=TIME, is_inside=BOOLEAN, bucket=INT),
-    key=("badge_id",),
-    partition="bucket",
+    "live_presence_changes",
+    schema(badge_id=TEXT, last_event_id=LONG, last_event_time=TIME, is_inside=BOOLEAN),
 )
 ARRIVALS = TableSpec(
     "live_department_arrivals",
@@ -40,30 +38,43 @@ ARRIVALS = TableSpec(
 
 def keep_day_counts(swipes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Count swipes per date in Spark's state store, which holds one row per date."""
-    table = warehouse.table(DAY_COUNTS)
     counts = swipes.groupBy(date_of("event_time").alias("date_id")).agg(
         F.count("*").alias("total_events"),
         F.count_if(is_in()).alias("in_events"),
         F.count_if(is_out()).alias("out_events"),
     )
-    state = state_folder(warehouse, DAY_COUNTS)
-    return for_each_batch(counts, state, lambda batch: table.replace_all(batch.rows), "complete")
+
+    def update(batch: Batch) -> None:
+        warehouse.table(DAY_COUNTS).replace_all(batch.rows)
+
+    return for_each_batch(counts, state_folder(warehouse, DAY_COUNTS), update, "complete")
+
+
+def current_presence(warehouse: Warehouse) -> DataFrame:
+    """One row per badge: the latest of its stored changes."""
+    latest = F.max(F.struct("last_event_time", "last_event_id", "is_inside")).alias("latest")
+    badges = warehouse.table(PRESENCE).read().groupBy("badge_id").agg(latest)
+    return badges.select("badge_id", "latest.*").select(*PRESENCE.schema.names)
 
 
 def keep_presence(swipes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Hold each badge's latest IN or OUT in Spark's state store, and store those that change."""
+    """Hold each badge's latest IN or OUT in Spark's state store, and append those that change.
+
+    A batch thus writes a row for each of its badges. Now and then the superseded rows are dropped.
+    """
     latest = swipes.where(is_in() | is_out()).groupBy("badge_id")
     presence = latest.agg(F.max(ordered_swipe()).alias("swipe")).select(
         "badge_id",
         F.col("swipe.event_id").alias("last_event_id"),
         F.col("swipe.event_time").alias("last_event_time"),
         (F.col("swipe.event_type") == IN).alias("is_inside"),
-        F.pmod(F.hash("badge_id"), F.lit(PRESENCE_BUCKETS)).alias("bucket"),
     )
 
     def update(batch: Batch) -> None:
-        # Saving the rows makes the state store compute them only once.
-        warehouse.table(PRESENCE).merge(batch.scratch.save(batch.rows))
+        table = warehouse.table(PRESENCE)
+        table.append(batch.rows.hint("rebalance"))
+        if (batch.number + 1) % BATCHES_PER_COMPACTION == 0:
+            table.replace_all(current_presence(warehouse))
 
     return for_each_batch(presence, state_folder(warehouse, PRESENCE), update, "update")
 
@@ -114,7 +125,7 @@ def stream_presence(
     """Update who is inside right now. A swipe that arrives late never overrides a later one."""
     warehouse = Warehouse(spark, warehouse_dir)
     drain(keep_presence(stream_input(spark, data_dir, "badge_events"), warehouse))
-    return warehouse.table(PRESENCE).read().drop("bucket")
+    return current_presence(warehouse)
 
 
 def stream_department_arrivals(

@@ -3,11 +3,11 @@
 Any stored swipe can be needed again when a late one lands beside it. State per badge would put a
 shared card's entire history into one task, so the swipes are kept in a table by date instead.
 
-A batch has a *reach*: its badges, each with the ``from_date`` on which it starts to matter. Only
-swipes within the reach are paired again. All that earlier dates hand on to them is an IN that was
-its badge's last swipe of a date, and such INs are kept in a second, small table. That table and
-the results are partitioned by the date on which a row *ends*, so a batch neither reads nor
-rewrites anything that ended before its reach.
+A batch has a *reach*: its badges, each from the date on which it starts to matter until the next
+date on which it swipes after the batch. Only swipes within the reach are paired again. All that
+earlier dates hand on to them is an IN that was its badge's last swipe of a date, and such INs are
+kept in a second, small table. That table and the results are partitioned by the date on which a row
+*ends*, so a batch neither reads nor rewrites anything that ends outside its reach.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatebook.functions.dates import Period
 from gatebook.functions.times import date_of
 from gatebook.operators.repair import differences, upserts_and_removals
 from gatebook.operators.sessions import (
@@ -29,11 +30,12 @@ from gatebook.operators.sessions import (
     ordered_swipe,
     pair_swipes,
 )
-from gatebook.operators.skew import salted_join
+from gatebook.operators.swiped_days import days_of
 from gatebook.sources import schemas
 from gatebook.sources.folders import Folder
 from gatebook.sources.schemas import DATE, TEXT, TIME, schema
 from gatebook.sources.scratch import Scratch
+from gatebook.sources.swipes import SwipeStore
 from gatebook.sources.table import Table, TableSpec
 from gatebook.sources.warehouse import EVENTS
 from gatebook.streaming.runner import Batch
@@ -59,33 +61,55 @@ def _end_of_in() -> dict[str, Column]:
 
 
 class Reach:
-    """Each badge of the given swipes, from the date of its earliest one on."""
+    """Each badge of the given swipes, from its earliest one until it swipes on a later date.
 
-    def __init__(self, scratch: Scratch, *swipes: DataFrame) -> None:
+    Without a ``store`` of earlier swipes there is no such date.
+    """
+
+    def __init__(self, scratch: Scratch, store: SwipeStore | None, *swipes: DataFrame) -> None:
         self._scratch = scratch
+        self._store = store
         self._swipes = reduce(DataFrame.union, (s.select("badge_id", "event_time") for s in swipes))
 
     @cached_property
     def badges(self) -> DataFrame:
-        """One row per badge, with its ``from_date``."""
-        from_date = date_of(F.min("event_time")).alias("from_date")
-        return self._scratch.save(self._swipes.groupBy("badge_id").agg(from_date))
+        """Per badge, its ``from_date`` and ``until_date``, and the ``dates`` of the swipes to pair.
+
+        These go one date with swipes further, where the last IN of the reach finds its successor.
+        """
+        day = date_of("event_time")
+        spans = self._swipes.groupBy("badge_id").agg(
+            F.min(day).alias("from_date"), F.max(day).alias("last_date")
+        )
+        if self._store is None:
+            return self._scratch.save(spans.withColumn("until_date", F.lit(date.max)))
+        spans = self._scratch.save(spans)
+        index = self._store.index(since=spans.agg(F.min("from_date")).first()[0] or date.max)
+        onward = days_of(index, spans).join(spans, "badge_id").where("date_id >= from_date")
+        dates = F.sort_array(F.collect_list("date_id"))
+        within = F.count_if(F.col("date_id") <= F.col("last_date")).cast("int")
+        badges = onward.groupBy("badge_id", "from_date").agg(
+            F.ifnull(F.get(dates, within), F.lit(date.max)).alias("until_date"),
+            F.slice(dates, 1, within + 2).alias("dates"),
+        )
+        return self._scratch.save(badges)
 
     @cached_property
-    def starts(self) -> set[date]:
-        """The distinct ``from_date`` values."""
-        return {day for (day,) in self.badges.select("from_date").distinct().collect()}
+    def periods(self) -> list[Period]:
+        """The longest reach from each distinct ``from_date``."""
+        longest = self.badges.groupBy("from_date").agg(F.max("until_date"))
+        return [Period(*row) for row in longest.collect()]
 
     def read(self, table: Table) -> DataFrame:
         """The part of a table that may end within the reach."""
-        return table.read(table.partitions_from(min(self.starts, default=date.max)))
+        return table.read(table.partitions_in(*self.periods))
 
     def replace(self, table: Table, rows: DataFrame, end_date: str) -> None:
         """Among the table's rows whose ``end_date`` is within the reach, keep just ``rows``."""
         if table.is_new():
             table.merge(rows)
             return
-        is_within = F.col(end_date) >= F.col("from_date")
+        is_within = F.col(end_date).between(F.col("from_date"), F.col("until_date"))
         old, new = (
             side.join(self.badges, "badge_id").where(is_within).select(*table.spec.schema.names)
             for side in (self.read(table), rows)
@@ -103,18 +127,20 @@ class SwipeHistory:
         self.swipes = Table.open(state, EVENTS)
         self.overnight = Table.open(state, OVERNIGHT_INS)
         self._is_first = self.swipes.is_new()
-        labels = {"delivery": F.lit(batch.delivery), "event_date": date_of("event_time")}
-        self._labelled = batch.rows.withColumns(labels)
+        self._store = SwipeStore(state)
         self._batch_dates: set[str] = set()
 
     def add(self) -> None:
         """Store the batch's swipes, unless an earlier attempt did."""
+        rows, delivery = self.batch.rows, self.batch.delivery
         if self._is_first:
-            self.swipes.insert_absent(self._labelled)
+            self._store.append(rows, delivery)
             self._batch_dates = self.swipes.partitions()
         else:
-            self._batch_dates = self.swipes.partitions_of(self._labelled)
-            self.swipes.insert_absent(self._labelled, among=self.swipes.read(self._batch_dates))
+            dates = self.swipes.partitions_of(rows.withColumn("event_date", date_of("event_time")))
+            self._store.append(rows, delivery, dates, among=self.swipes.read(dates))
+            self._batch_dates = dates
+        self._store.update_index()
 
     def today(self) -> date:
         """The date of the latest swipe of all."""
@@ -131,7 +157,8 @@ class SwipeHistory:
 
     def reach(self, *others: DataFrame) -> Reach:
         """The reach of the batch's swipes and of any ``others``."""
-        return Reach(self.batch.scratch, self.batch.rows, *others)
+        store = None if self._is_first else self._store
+        return Reach(self.batch.scratch, store, self.batch.rows, *others)
 
     def reach_of_sessions(self) -> Reach:
         """The batch's reach, taken back to the start of any earlier session it makes or breaks."""
@@ -162,10 +189,7 @@ class SwipeHistory:
     def _swipes_within(self, reach: Reach) -> DataFrame:
         if self._is_first:
             return self.batch.rows
-        # A badge whose reach starts before the batch has no swipes in between.
-        dates = {*reach.starts, *self.swipes.partitions_from(min(self._batch_dates))}
-        joined = salted_join(self.swipes.read(dates), reach.badges, ["badge_id"], "event_id")
-        within = joined.where("event_date >= from_date").select(*SWIPE_COLUMNS)
+        within = self._store.on_days(reach.badges.selectExpr("badge_id", "explode(dates) date_id"))
         return self.batch.scratch.save(within.union(self._open_ins(reach).select(*SWIPE_COLUMNS)))
 
     def _open_ins(self, reach: Reach) -> DataFrame:

@@ -2,11 +2,12 @@
 
 import itertools
 import os
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from gatebook.operators.skew import ROWS_PER_CUT_SETTING
 from gatebook.session import build_session
@@ -36,6 +37,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -64,6 +67,30 @@ def warehouse_dir(tmp_path):
     return str(tmp_path / "warehouse")
 
 
+@pytest.fixture
+def dates_read(monkeypatch):
+    """Run a job, and return the dates of all folders of a partition column that it opened."""
+
+    def run(job, column="event_date"):
+        files = []
+
+        def watched(method):
+            def read(*args, **kwargs):
+                rows = method(*args, **kwargs)
+                files.extend(rows.inputFiles())
+                return rows
+
+            return read
+
+        with monkeypatch.context() as patch:
+            for name in ("parquet", "load"):
+                patch.setattr(DataFrameReader, name, watched(getattr(DataFrameReader, name)))
+            job()
+        return set(re.findall(rf"/{column}=\d+-(\d\d-\d\d)/", " ".join(files)))
+
+    return run
+
+
 @pytest.fixture
 def with_stops(monkeypatch):
     """Run a job until it ends, stopping it after its first write to a folder, its second and so on.

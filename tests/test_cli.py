@@ -34,7 +34,7 @@ def test_a_jobs_parameters_become_typed_options():
     args = parse("run shared_fact_reload data --rerun-dates 2026-01-05 2026-01-06".split())
     assert args.rerun_dates == [date(2026, 1, 5), date(2026, 1, 6)]
     assert args.warehouse_dir is None
-    assert parse("run daily_fact_load data --max-stay-days 3".split()).max_stay_days == 3
+    assert parse("run daily_fact_backfill data --last 2026-01-05".split()).last == date(2026, 1, 5)
     assert parse("run heavy_badges data --share 0.2".split()).share == 0.2
     assert parse("sql here query --conf a=b=c".split()).conf == [("a", "b=c")]
     with pytest.raises(SystemExit):

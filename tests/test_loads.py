@@ -1,11 +1,13 @@
 """The loads on a lasting warehouse: reruns, stops, quarantine and what stays untouched."""
 
 import csv
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from gatebook.catalog import jobs
 from gatebook.definitions import definition
@@ -18,13 +20,25 @@ from gatebook.plans.daily_fact import (
     daily_fact_backfill,
     daily_fact_load,
     weekly_fact_backfill,
+    weekly_fact_compat,
     weekly_fact_load,
 )
+from gatebook.plans.dashboard import warehouse_report
 from gatebook.reports.quality import table_audit
 from gatebook.session import run_together
-from gatebook.sources.warehouse import DAILY_FACT, EVENTS, STUDENTS, TEACHERS, Warehouse
+from gatebook.sources.inputs import read_input
+from gatebook.sources.table import UnfinishedTable
+from gatebook.sources.warehouse import (
+    DAILY_FACT,
+    EVENTS,
+    MONTHLY_FACT,
+    STUDENTS,
+    TEACHERS,
+    Warehouse,
+)
 from tests.samples import at, awkward_tables, days, random_swipes, swipes
 from tests.support import (
+    add_file,
     assert_as_defined,
     assert_same_rows,
     data_files,
@@ -60,6 +74,7 @@ def test_loads_stopped_after_any_write_resume_to_the_same_result(
 
     names = ["late_event_repair", "warehouse_run", "source_to_daily_fact", "weekly_fact_load"]
     names += ["event_append", "swipe_file_ingest", "span_fact_load", "dim_date_load"]
+    names += ["warehouse_refresh"]
     run_together(spark, *(partial(check, name) for name in names))
 
 
@@ -75,11 +90,72 @@ def test_a_daily_run_replaces_its_own_date_even_by_nothing(spark, tmp_path, ware
     assert daily_fact_backfill(spark, after, warehouse.folder.path).isEmpty()
 
 
-def test_a_known_longest_stay_limits_how_far_a_run_looks(spark, tmp_path):
-    history = swipes(A="01-05 09:00 IN, 01-07 09:00 OUT", B="01-01 09:00 IN, 01-20 09:00 OUT")
-    run = partial(daily_fact_load, spark, write_inputs(tmp_path, badge_events=history))
-    assert run(run_date=date(2026, 1, 6)).count() == 2
-    assert rows_of(run(run_date=date(2026, 1, 6), max_stay_days=2).select("badge_id")) == [("A",)]
+def long_history(days):
+    """A short visit on each of so many dates from 1 January on, by one of seven badges in turn."""
+    starts = [at("01-01 08:00") + timedelta(days=day) for day in range(days)]
+    return [
+        (1000 + 2 * day + hour, f"regular-{day % 7}", start + timedelta(hours=hour), kind)
+        for day, start in enumerate(starts)
+        for hour, kind in enumerate(["IN", "OUT"])
+    ]
+
+
+def test_runs_and_repairs_on_a_warehouse_read_only_related_dates(
+    spark, tmp_path, warehouse, dates_read
+):
+    history = long_history(90) + swipes(
+        sixty_days="01-10 12:00 IN, 03-11 12:00 OUT",
+        never_closed="01-03 12:00 IN",
+        opened_twice="01-04 12:00 IN, 03-20 12:00 IN",
+        closed_late="03-24 22:00 IN",
+    )
+    late = swipes(100, closed_late="03-26 01:00 OUT")
+    data_dir, folder = write_inputs(tmp_path / "data", badge_events=history), warehouse.folder.path
+    build.warehouse_run(spark, data_dir, folder)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        day = dates_read(partial(daily_fact_load, spark, folder, folder, date(2026, 2, 10)))
+        week = dates_read(partial(weekly_fact_load, spark, folder, folder, date(2026, 2, 1)))
+        inbox = write_inputs(tmp_path / "inbox", event_inbox=late)
+        delivery = events.append_swipes(warehouse, read_input(spark, inbox, "event_inbox"))
+        repaired = partial(repair.repair_daily_fact, warehouse, delivery)
+        assert dates_read(repaired, "date_id") == {"03-24", "03-25", "03-26"}
+        assert dates_read(repaired) == {"03-24", "03-26"}
+    assert day == {"01-10", "02-10", "03-11"}
+    assert week == {"01-10", "03-11", *(f"02-0{n}" for n in range(1, 8))}
+    add_file(data_dir, "badge_events", late)
+    assert_as_defined(warehouse.table(DAILY_FACT).read(), "daily_fact_backfill", data_dir)
+
+
+def test_runs_on_a_warehouse_see_deliveries_that_its_index_lacks(
+    spark, tmp_path, warehouse, monkeypatch
+):
+    monkeypatch.setattr("gatebook.sources.swipes.APPENDS_PER_FOLD", 3)
+    rows = random_swipes(9, 3000, days(date(2026, 2, 20), 50), [str(n) for n in range(300)])
+    folder, everything = warehouse.folder.path, write_inputs(tmp_path / "all", badge_events=rows)
+    build.warehouse_run(spark, write_inputs(tmp_path / "history", badge_events=rows[900:]), folder)
+    events.event_append(spark, write_inputs(tmp_path / "next", event_inbox=rows[:900]), folder)
+    for output in (None, folder):
+        assert_as_defined(daily_fact_load(spark, folder, output), "daily_fact_load", everything)
+        assert_as_defined(weekly_fact_load(spark, folder, output), "weekly_fact_load", everything)
+
+
+def test_a_backfill_scans_the_swipes_as_often_in_many_steps_as_in_one(spark, tmp_path, monkeypatch):
+    history = long_history(420) + swipes(A="01-10 12:00 IN, 11-11 12:00 OUT")
+    data_dir = write_inputs(tmp_path, badge_events=history)
+    write, scans = DataFrameWriter.parquet, []
+
+    def watched(writer, *args, **kwargs):
+        scans[-1] += any("/badge_events." in path for path in writer._df.inputFiles())
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    for step_days, steps in ((420, 1), (20, 21)):
+        scans.append(0)
+        folder = str(tmp_path / f"in-{steps}")
+        fact = daily_fact_backfill(spark, data_dir, folder, run_id="all", step_days=step_days)
+        assert len(Warehouse(spark, folder).finished_steps("all")) == steps
+        assert_as_defined(fact, "daily_fact_backfill", data_dir)
+    assert scans == [1, 1]
 
 
 def test_a_resumed_backfill_skips_the_steps_it_finished(spark, tmp_path, warehouse, with_stops):
@@ -153,6 +229,8 @@ def test_repair_adds_and_removes_rows_and_leaves_other_dates_alone(spark, tmp_pa
     assert stored_hours(warehouse) == {
         ("broken_late", 2): 1,
         ("NO_ATTENDANCE", 3): 0,
+        ("broken_late", 4): 1,
+        ("NO_ATTENDANCE", 5): 0,
         ("closed_late", 6): 2,
         ("closed_late", 7): 3,
         ("NO_ATTENDANCE", 8): 0,
@@ -160,6 +238,120 @@ def test_repair_adds_and_removes_rows_and_leaves_other_dates_alone(spark, tmp_pa
     assert fact_files(warehouse, 2) == untouched
 
 
+def test_a_repair_redoes_each_date_by_the_rule_that_loaded_it(spark, tmp_path):
+    rows = random_swipes(7, 2500, days(date(2025, 12, 29), 20), [str(n) for n in range(300)])
+
+    def loaded(name, history):
+        folder = str(tmp_path / f"{name}-warehouse")
+        build.warehouse_run(spark, write_inputs(tmp_path / name, badge_events=history), folder)
+        weekly_fact_compat(spark, folder, folder, date(2026, 1, 11))
+        weekly_fact_load(spark, folder, folder, date(2026, 1, 4))
+        daily_fact_load(spark, folder, folder, date(2026, 1, 7))
+        return Warehouse(spark, folder)
+
+    repaired, rebuilt = run_together(
+        spark, partial(loaded, "old", rows[60:]), partial(loaded, "all", rows)
+    )
+    before, inbox = stored_hours(repaired), write_inputs(tmp_path / "next", event_inbox=rows[:60])
+    changes = repair.late_event_repair(spark, inbox, repaired.folder.path).collect()
+    assert_same_rows(repaired.table(DAILY_FACT).read(), rebuilt.table(DAILY_FACT).read())
+    moved = {key for key, _ in before.items() ^ stored_hours(rebuilt).items()}
+    assert moved == {(r.badge_id, r.date_id.day) for r in changes if r.old_hours != r.new_hours}
+
+
+def test_visits_and_swipes_all_arrive_in_either_order(spark, medium_data, tmp_path):
+    def loaded(*loads):
+        folder = str(tmp_path / loads[0].__name__)
+        for load in loads:
+            load(spark, medium_data, folder)
+        return Warehouse(spark, folder).table(EVENTS).read()
+
+    loads = events.visit_event_load, events.event_append
+    one, other = run_together(spark, partial(loaded, *loads), partial(loaded, *loads[::-1]))
+    assert_same_rows(one, other)
+    parts = (run_sql(medium_data, definition(name)) for name in ("event_append", "visit_events"))
+    assert one.count() == sum(map(len, parts))
+
+
+def test_a_second_refresh_changes_nothing(spark, awkward_data, warehouse):
+    repair.warehouse_refresh(spark, awkward_data, warehouse.folder.path)
+    files = data_files(warehouse.table(DAILY_FACT).folder.path)
+    fact = repair.warehouse_refresh(spark, awkward_data, warehouse.folder.path)
+    assert_as_defined(fact, "warehouse_refresh", awkward_data)
+    assert data_files(warehouse.table(DAILY_FACT).folder.path) == files
+
+
+def test_the_dashboard_keeps_stored_dates_and_loads_the_rest(spark, tmp_path, warehouse):
+    history = swipes(A="01-05 20:00 IN, 02-02 08:00 IN, 02-02 09:00 OUT")
+    data_dir, folder = write_inputs(tmp_path / "data", badge_events=history), warehouse.folder.path
+    weekly_fact_load(spark, data_dir, folder, date(2026, 1, 4))
+    weekly_fact_load(spark, data_dir, folder, date(2026, 3, 1))
+    for _ in range(2):
+        report = warehouse_report(spark, data_dir, folder).drop("year", "department")
+        assert list(map(tuple, report.collect())) == [
+            ("monthly", 1, 1, None, 4.0),
+            ("monthly", 2, 2, None, 1.0),
+            ("role", 1, None, "Student", 5.0),
+        ]
+    written = spark.read.parquet(f"{folder}/exports/dashboard/monthly.parquet")
+    assert [row.place for row in written.collect()] == [1, 2]
+
+
+def test_a_failed_rebuild_never_makes_a_report_empty(spark, awkward_data, warehouse, monkeypatch):
+    frame_type = type(spark.range(0))
+    rebalance = frame_type.hint
+
+    def fail_after_the_shuffle(*args):
+        failure = F.when(F.rand() < 2, F.raise_error(F.lit("no good"))).cast("double")
+        return rebalance(*args).withColumn("total_hours", failure)
+
+    def failed_rebuild():
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="no good"):
+            patch.setattr(frame_type, "hint", fail_after_the_shuffle)
+            analysis_facts.span_fact_load(spark, awkward_data, warehouse.folder.path)
+
+    failed_rebuild()
+    with pytest.raises(UnfinishedTable):
+        jobs()["monthly_trend"](spark, warehouse.folder.path)
+    analysis_facts.span_fact_load(spark, awkward_data, warehouse.folder.path)
+    failed_rebuild()
+    trend = jobs()["monthly_trend"](spark, warehouse.folder.path)
+    assert_as_defined(trend, "monthly_trend", awkward_data)
+
+
+def test_the_audit_finds_repeats_and_nulls_in_every_key(spark, warehouse):
+    people = [(1, "A"), (1, "B"), (2, "C"), (3, "C"), (4, "C"), (5, None)]
+    months = [("A", "student", 2025, month, 1.0, 1, 7, 202500 + month) for month in (1, 2)]
+    planted = [
+        (STUDENTS, [(*person, None, None, None) for person in people]),
+        (TEACHERS, [(*person, None, None) for person in people[:2]]),
+        (MONTHLY_FACT, months),
+    ]
+    for spec, rows in planted:
+        warehouse.table(spec).append(spark.createDataFrame(rows, spec.schema))
+    expected = [
+        ("students", "badge_id", 6, 4, 1, 1),
+        ("students", "student_id", 6, 5, 1, 0),
+        ("teachers", "badge_id", 2, 2, 0, 0),
+        ("teachers", "teacher_id", 2, 1, 1, 0),
+        ("fact_attendance_monthly", "badge_id, person_type, year, month", 2, 2, 0, 0),
+        ("fact_attendance_monthly", "fact_id", 2, 1, 1, 0),
+    ]
+    assert_same_rows(table_audit(spark, warehouse.folder.path), expected)
+
+
+def test_further_rows_of_a_stored_badge_are_set_aside(spark, tmp_path, warehouse):
+    first, further = (3, "A", "Ann", None, None), (9000, "A", "Anna", None, None)
+    feed = [(1, "student", "B", "Ben", None, None)]
+    data_dir = write_inputs(tmp_path / "data", students=[further, first], roster_feed=feed)
+    for _ in range(2):
+        people = dimensions.dimension_load(spark, data_dir, warehouse.folder.path)
+    ann, ben = people.orderBy("badge_id").collect()
+    assert (ann.person_id, ann.name) == (3, "Ann") and ben.person_id > 9000
+    refused = warehouse.table(dimensions.QUARANTINED_PEOPLE["student"]).read().drop("delivery")
+    assert_same_rows(refused, [(*further, "repeated_badge")])
+
+
 def test_a_second_delivery_of_visits_only_repairs_the_fact(spark, tmp_path, warehouse):
     def load(name, *times):
         visits = [("A", *(time and at(time) for time in visit)) for visit in times]
@@ -277,12 +469,28 @@ def test_reports_give_the_same_answers_from_a_warehouse(spark, awkward_data, war
 
     names = ["attendance_report", "top_teachers_in_month", "lowest_teacher_months", "next_event"]
     names += ["weekday_pattern", "attendance_rate", "daily_fact_load", "stream_events_per_day"]
+    from_the_fact = ["department_engagement", "department_month_change", "department_performers"]
+    names += [*from_the_fact, "attendance_star_export", "warehouse_report"]
     run_together(spark, *(partial(check, name) for name in names))
     audit = table_audit(spark, warehouse_dir).collect()
-    assert len(audit) == 9
+    assert len(audit) == 12
     assert all(table.row_count == table.distinct_keys > 0 for table in audit)
 
 
+def test_departments_are_read_from_the_fact_while_it_holds_just_the_sessions(
+    spark, small_data, warehouse_dir
+):
+    def pairs_again():
+        report = jobs()["department_engagement"](spark, warehouse_dir)
+        assert_as_defined(report, "department_engagement", small_data)
+        return any("/badge_events." in path for path in report.inputFiles())
+
+    build.warehouse_run(spark, small_data, warehouse_dir)
+    assert not pairs_again()
+    weekly_fact_load(spark, warehouse_dir, warehouse_dir)
+    assert pairs_again()
+
+
 def test_ranking_files_are_ordered_and_replaced(spark, small_data, awkward_data, warehouse_dir):
     for data_dir in (small_data, awkward_data):
         exports.ranking_tables_export(spark, data_dir, warehouse_dir)

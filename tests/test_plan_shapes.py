@@ -62,6 +62,6 @@ def test_a_short_reload_prunes_dates_and_filters_the_history(spark, warehouse_di
     stored = read_dated_events(spark, warehouse_dir)
     crossing = crossing_badges(stored, day)
     assert re.search("PartitionFilters: .*>= 2026-02-05", plan_of(crossing))
-    with Scratch(spark) as scratch:
+    with Scratch(spark) as scratch, settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(swipes_around(stored, day, scratch.save(crossing)), "simple")
     assert plan.index("partial_max") < plan.index("BroadcastHashJoin")

@@ -1,6 +1,6 @@
 """After every batch, and however often it was stopped, a live table equals a full rebuild."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from gatebook.catalog import jobs
@@ -10,10 +10,10 @@ from gatebook.session import run_together
 from gatebook.sources.inputs import stream_input
 from gatebook.sources.table import Table
 from gatebook.sources.warehouse import Warehouse
-from gatebook.streaming.counters import DAY_COUNTS, keep_day_counts
+from gatebook.streaming.counters import DAY_COUNTS, PRESENCE, keep_day_counts
 from gatebook.streaming.ingest import stream_event_ingest
-from tests.samples import BADGES, awkward_tables, days, random_swipes, swipes
-from tests.support import add_file, assert_as_defined, rows_of, run_sql, write_inputs
+from tests.samples import BADGES, at, awkward_tables, days, random_swipes, swipes
+from tests.support import add_file, assert_as_defined, data_files, rows_of, run_sql, write_inputs
 
 PAIRING = ["stream_sessions", "stream_daily_fact", "stream_missing_out_alerts"]
 COUNTING = ["stream_events_per_day", "stream_presence", "stream_department_arrivals"]
@@ -84,6 +84,29 @@ def test_a_timely_batch_reads_nothing_that_ended_before_it(spark, tmp_path, monk
     assert not [path for path in files_read if "=2026-01-" in path]
 
 
+def test_a_late_swipe_reads_only_the_neighbouring_dates_of_its_badge(spark, tmp_path, dates_read):
+    write_inputs(tmp_path / "data")
+    others = [(1000 + n, "daily", at("01-01 08:00") + timedelta(days=n), "IN") for n in range(70)]
+    history = swipes(A="01-05 08:00, 01-12 08:00 OUT, 01-12 20:00 IN, 01-14 08:00 OUT, 02-20 08:00")
+    feed(spark, tmp_path, PAIRING, [others + history])
+    late = partial(feed, spark, tmp_path, PAIRING, [swipes(100, A="01-10 22:00 IN")])
+    # The alerts also look at the two latest dates, to see whether one has just ended.
+    assert dates_read(late) == {"01-10", "01-12", "01-14", "03-10", "03-11"}
+
+
+def test_presence_writes_only_the_badges_of_a_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("gatebook.streaming.counters.BATCHES_PER_COMPACTION", 3)
+    write_inputs(tmp_path / "data")
+    stored = Warehouse(spark, str(tmp_path / "stream_presence")).table(PRESENCE)
+    everyone = [(n, str(n), at("01-05 08:00"), "IN") for n in range(200)]
+    feed(spark, tmp_path, ["stream_presence"], [everyone])
+    files = data_files(stored.folder.path)
+    feed(spark, tmp_path, ["stream_presence"], [[(200, "7", at("01-05 09:00"), "OUT")]])
+    assert files < data_files(stored.folder.path) and stored.read().count() == 201
+    feed(spark, tmp_path, ["stream_presence"], [[(201, "8", at("01-05 07:00"), "OUT")]])
+    assert stored.read().count() == 200
+
+
 def test_ingest_adds_each_new_id_once_across_batches(spark, tmp_path, warehouse_dir, with_stops):
     tables = awkward_tables()
     inbox = tables["event_inbox"]
