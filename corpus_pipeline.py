@@ -44,7 +44,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts stay, and so does everything if there are no labels.
     """
-    model = fit_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    examples = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    model = fit_toxicity(*examples)
     scores = score_toxicity(docs, model, evidence=0)
     return _without(docs, scores.where(F.col("score") >= TOXIC_SCORE))
 
@@ -70,7 +71,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     repeated = groups.where(first & (F.col("count") > 1))
     if repeated.isEmpty():
         return kept
-    rows = docs.select("doc_id", "text", F.struct("*").alias("row")).join(repeated, "doc_id", "semi")
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    rows = rows.join(repeated, "doc_id", "semi")
     least = rows.groupBy("doc_id").agg(F.min_by("row", F.struct("text")).alias("row"))
     return kept.union(least.select("row.*"))
 

@@ -40,7 +40,9 @@ class BlockMaxIndex:
         self._maxima = np.zeros((terms, self.blocks))
         np.maximum.at(self._maxima, (vectors.terms, block), vectors.weights)
 
-    def _block_scores(self, queries: SparseRows, asking: np.ndarray, block: np.ndarray) -> np.ndarray:
+    def _block_scores(
+        self, queries: SparseRows, asking: np.ndarray, block: np.ndarray
+    ) -> np.ndarray:
         """The product of each asking query with every vector of its block."""
         lengths = np.diff(queries.bounds)[asking]
         entry, row = ranges(queries.bounds[asking], lengths), rows_of(bounds_of(lengths))

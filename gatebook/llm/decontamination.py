@@ -168,7 +168,8 @@ def find_contamination(
         bitmap = spark.sparkContext.broadcast(_bitmap(wanted, count))
 
         mark = partial(_document_marks, gram, window, sorted(set(sizes) - {window}), bitmap)
-        marked = map_slices(id_and_text(documents), mark, f"doc_id long, n_words long, marks {MARKS}")
+        schema = f"doc_id long, n_words long, marks {MARKS}"
+        marked = map_slices(id_and_text(documents), mark, schema)
         marked = work.save(marked.withColumn("row", F.monotonically_increasing_id()))
 
         offered = marked.select("row", F.inline("marks"))

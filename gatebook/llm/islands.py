@@ -59,7 +59,8 @@ def _frequent(documents: DataFrame, size: int) -> Frequent:
     sample = documents.where(uniform("doc_id") < SAMPLED_SHARE)
     counts = map_slices(sample, partial(_held, size), "shingle long, doc_id long")
     counts = counts.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id"))
-    most = counts.where(F.col("holders") >= FREQUENT_IN_SAMPLE).orderBy(F.desc("holders"), "shingle")
+    counts = counts.where(F.col("holders") >= FREQUENT_IN_SAMPLE)
+    most = counts.orderBy(F.desc("holders"), "shingle")
     shingles, holders, leaders = (each.to_numpy() for each in most.limit(MAX_FREQUENT).toArrow())
     order = np.argsort(shingles.view(np.uint64))
     listed = HashList(shingles.view(np.uint64)[order])

@@ -162,7 +162,8 @@ def _host_priors(votes: DataFrame, classes: list[str], work: Scratch) -> DataFra
     for level, key, parent in ((domains, "domain", "suffix"), (hosts, "host", "domain")):
         level = level.select(parent, key, F.col("votes").alias("own"))
         level = look_up(level, above, parent, key, width=2 * len(classes) + 4)
-        level = level.select(key, F.col("own").alias("votes"), _smoothed(F.col("own")).alias("prior"))
+        prior = _smoothed(F.col("own")).alias("prior")
+        level = level.select(key, F.col("own").alias("votes"), prior)
         above = work.save(level)
     return above
 
@@ -171,7 +172,8 @@ def _declared_likelihood(evidence: DataFrame, classes: list[str]) -> Column:
     """For each class, how likely a page in it is to declare what this page does."""
     place = F.array_position(F.lit(classes), F.col("declared")).cast("int")
     agreeing = F.sum(F.element_at("fit", place))
-    agreed, pages = evidence.where(F.col("lettered") & (place > 0)).agg(agreeing, F.count("*")).first()
+    declaring = evidence.where(F.col("lettered") & (place > 0))
+    agreed, pages = declaring.agg(agreeing, F.count("*")).first()
     right = ((agreed or 0) + 0.9 * SMOOTHING) / (pages + SMOOTHING)
     wrong = (1 - right) / max(len(classes) - 1, 1)
     return F.transform(
@@ -202,7 +204,8 @@ def identify_languages(
         _primary_tag("declared").alias("declared"),
         F.col("text").cast("string"),
     )
-    schema = f"{pages.drop('text').schema.toNullable().toDDL()}, lettered boolean, fit array<double>"
+    carried = pages.drop("text").schema.toNullable().toDDL()
+    schema = f"{carried}, lettered boolean, fit array<double>"
     weigh = partial(_text_evidence, spark.sparkContext.broadcast(model))
     with Scratch(spark) as work:
         evidence = map_slices(pages, weigh, schema)

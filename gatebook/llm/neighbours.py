@@ -69,7 +69,8 @@ def _in_cells(tables: HashTables, cells: int, probing: bool, batches: Batches) -
             runs = run_bounds(visit[order])
             row, cell = np.divmod(visit[order][runs[:-1]], cells)
             packed = to_binary(buckets.ravel()[order], runs)
-            yield rows.take(row).append_column("cell", pa.array(cell)).append_column("buckets", packed)
+            placed = rows.take(row).append_column("cell", pa.array(cell))
+            yield placed.append_column("buckets", packed)
 
 
 def _rerank_block(k: int, block: pa.RecordBatch) -> dict:
@@ -108,16 +109,20 @@ def _search(entries: DataFrame, visits: DataFrame, k: int, block: int, work: Scr
     own = F.pmod(F.xxhash64("vec_id"), F.when(asks, blocks[0]).otherwise(blocks[1]))
     others = F.sequence(F.lit(0), F.when(asks, blocks[1]).otherwise(blocks[0]) - 1)
     rows = look_up(rows, cells, "cell", "vec_id").withColumn("other", F.explode(others))
-    tile = F.when(asks, own * blocks[1] + F.col("other")).otherwise(F.col("other") * blocks[1] + own)
+    other = F.col("other")
+    tile = F.when(asks, own * blocks[1] + other).otherwise(other * blocks[1] + own)
     rows = rows.select("cell", tile.alias("tile"), "asks", "vec_id", "embedding", "buckets")
     schema = "query_id long, vec_id long, score double"
     found = map_groups(rows, ["cell", "tile"], partial(_rerank_block, k), schema)
     merged = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return merged.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    ranked = merged.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
 
 
-def _search_all(rows: DataFrame, queries: DataFrame, k: int, block: int, work: Scratch) -> DataFrame:
+def _search_all(
+    rows: DataFrame, queries: DataFrame, k: int, block: int, work: Scratch
+) -> DataFrame:
     """The exact result: one bucket holds everything, and is searched block by block."""
     everything = {"cell": F.lit(0), "buckets": F.lit(bytes(8))}
     return _search(rows.withColumns(everything), queries.withColumns(everything), k, block, work)

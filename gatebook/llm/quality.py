@@ -81,10 +81,11 @@ def _content_view(words: Words) -> np.ndarray:
     starts = words.gram_starts(3)
     triples = words.grams(3)[starts], np.searchsorted(starts, words.bounds)
     variety.append(np.diff(distinct_in_rows(*triples)[1]) + np.minimum(words.counts, 2) + 1)
+    endings = top_bits(words.endings(2), ENDING_BITS)
     return with_bias(
         *(8 * distinct / (words.counts + 1) - 6 for distinct in variety),
         4 * np.sqrt(_shares(top_bits(words.hashes, WORD_BITS), words.bounds, 1 << WORD_BITS)),
-        4 * np.sqrt(_shares(top_bits(words.endings(2), ENDING_BITS), words.bounds, 1 << ENDING_BITS)),
+        4 * np.sqrt(_shares(endings, words.bounds, 1 << ENDING_BITS)),
     )
 
 
@@ -105,7 +106,7 @@ def _metadata_view(documents: pa.RecordBatch, words: Words) -> np.ndarray:
 def _describe(documents: pa.RecordBatch) -> dict:
     words = Words(documents["text"], AS_WRITTEN)
     views = {"content": _content_view(words), "metadata": _metadata_view(documents, words)}
-    packed = {name: to_binary(*matrix_rows(view.astype(np.float16))) for name, view in views.items()}
+    packed = {name: to_binary(*matrix_rows(views[name].astype(np.float16))) for name in VIEWS}
     return {"doc_id": documents["doc_id"], "blank": words.counts == 0, **packed}
 
 

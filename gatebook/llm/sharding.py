@@ -53,7 +53,8 @@ def shard_of(key: Column, tree: Sequence[Shard]) -> Column:
         raise ValueError("At least one shard must have a weight")
 
     def draw(child: Column) -> Column:
-        return F.struct(-F.log(uniform(key, child["name"])) / child.weight, child.node.alias("node"))
+        straw = -F.log(uniform(key, child["name"])) / child.weight
+        return F.struct(straw, child.node.alias("node"))
 
     node, parents = F.lit(0), {(): 0}
     for depth in (1, 2, 3):

@@ -44,7 +44,11 @@ def _flags(column: pa.Array) -> np.ndarray:
 
 def _summary(size: int, documents: pa.RecordBatch) -> dict:
     sets = ShingleSets.of_texts(documents["text"], size)
-    return {"doc_id": documents["doc_id"], "n_shingles": sets.sizes, "fingerprint": sets.fingerprints()}
+    return {
+        "doc_id": documents["doc_id"],
+        "n_shingles": sets.sizes,
+        "fingerprint": sets.fingerprints(),
+    }
 
 
 def _with_shingles(size: int, members: pa.RecordBatch) -> dict:
@@ -133,7 +137,8 @@ def _split_regions(rows: DataFrame, threshold: Fraction) -> DataFrame:
 def _join_regions(rows: DataFrame, threshold: Fraction) -> DataFrame:
     """Join each region in one task or, if it is too large, in tiles of two half-sized blocks."""
     tiled, home, core = F.col("load") > 1, F.col("home"), F.col("core")
-    loose, cores, guests = (F.ceil(2 * F.col(f"{kind}_load")) for kind in ("loose", "core", "guest"))
+    loads = map(F.col, ("loose_load", "core_load", "guest_load"))
+    loose, cores, guests = (F.ceil(2 * load) for load in loads)
     first = F.when(core, loose).when(home, 0).otherwise(loose + cores)
     own_kind = F.when(core, cores).when(home, loose).otherwise(guests)
     partners = F.filter(
@@ -151,7 +156,8 @@ def _join_regions(rows: DataFrame, threshold: Fraction) -> DataFrame:
     schema = "doc_id long, fingerprint binary, root long, links long"
     compared = map_groups(tiles, ["region", "low", "high"], partial(_join_tile, threshold), schema)
     others = F.col("core_copies") - F.col("copies")
-    return compared.union(rows.where(tiled & core).select("doc_id", "fingerprint", "core_root", others))
+    cliques = rows.where(tiled & core).select("doc_id", "fingerprint", "core_root", others)
+    return compared.union(cliques)
 
 
 def _linked_sets(sets: DataFrame, threshold: Fraction, capacity: int, work: Scratch) -> DataFrame:
@@ -196,7 +202,8 @@ def jaccard_components(
         schema = "doc_id long, n_shingles long, fingerprint binary"
         summary = work.save(map_slices(documents, partial(_summary, shingle_words), schema))
         classes = summary.where("n_shingles > 0").groupBy("fingerprint", "n_shingles")
-        classes = work.save(classes.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
+        least = F.min("doc_id").alias("doc_id")
+        classes = work.save(classes.agg(least, F.count("*").alias("copies")))
 
         members = find_islands(documents, classes, shingle_words, exactly, work)
         members = look_up(documents, members, "doc_id", "doc_id")

@@ -36,7 +36,7 @@ def perturbations(hashes: int) -> np.ndarray:
         if crossed[-1] < last:
             for onward in ((*crossed[:-1], crossed[-1] + 1), (*crossed, crossed[-1] + 1)):
                 heapq.heappush(waiting, (typical[list(onward)].sum(), onward))
-    return np.array([[boundary in crossed for boundary in range(last + 1)] for crossed in found], int)
+    return np.array([np.isin(range(last + 1), crossed) for crossed in found], int)
 
 
 @dataclass(frozen=True)
@@ -78,7 +78,9 @@ class HashTables:
         return np.take_along_axis(buckets, costs.argsort(axis=-1)[..., : self.probes], -1)
 
 
-def fit_tables(queries: np.ndarray, neighbours: np.ndarray, tables: int, recall: float) -> HashTables:
+def fit_tables(
+    queries: np.ndarray, neighbours: np.ndarray, tables: int, recall: float
+) -> HashTables:
     """The finest tables, and the fewest probes, that find this share of some true neighbours.
 
     Row by row, ``neighbours`` holds a true neighbour of the vector in ``queries``.

@@ -146,7 +146,9 @@ def _counted_examples(terms: HashList, examples: pa.RecordBatch) -> dict:
     }
 
 
-def _vote(shares: np.ndarray, similarities: np.ndarray, counted: np.ndarray | int = 1) -> np.ndarray:
+def _vote(
+    shares: np.ndarray, similarities: np.ndarray, counted: np.ndarray | int = 1
+) -> np.ndarray:
     weights = counted / (1 + NEAREST_DISTANCE - similarities)
     return (weights * shares).sum(axis=1) / np.maximum(weights.sum(axis=1), 1e-12)
 

@@ -45,7 +45,8 @@ def test_odd_turns_read_back_across_parts_and_batches(spark, tiny_batches):
         )
         for _ in range(400)
     ]
-    rows += [*rows[:20], *[(7, 1, "assistant", "again")] * 13, (8, 0, "assistant", "é<s>" * 500_000)]
+    rows += [*rows[:20], *[(7, 1, "assistant", "again")] * 13]
+    rows.append((8, 0, "assistant", "é<s>" * 500_000))
     frame = table(spark, rows, TURNS, ["section", "part", "opens", "loss"])
     formatted = format_chats(frame, turns_per_part=5)
     parts = formatted.orderBy(formatted.section.asc_nulls_last(), "part").collect()
@@ -53,7 +54,8 @@ def test_odd_turns_read_back_across_parts_and_batches(spark, tiny_batches):
     assert max(len(list(read_turns(part.text))) for part in parts) == 5
     assert set(digests) == {row[0] for row in rows}
     for conv_id, digest in digests.items():
-        turns = [(n is None, n or 0, role or "", text or "") for c, n, role, text in rows if c == conv_id]
+        turns = [row[1:] for row in rows if row[0] == conv_id]
+        turns = [(turn is None, turn or 0, role or "", text or "") for turn, role, text in turns]
         turns = [turn[2:] for turn in sorted(turns)]
         answers = [text for role, text in turns if role == "assistant"]
         own = [part for part in parts if part.conv_id == conv_id]

@@ -40,7 +40,8 @@ def brute_force(rows, items, window=10):
 def assert_matches(spark, rows, items, **settings):
     benchmark = table(spark, items, "item_id long, text string", [*CLASHING, "doc_id"])
     found = Counter()
-    for row in find_contamination(documents(spark, rows, CLASHING), benchmark, **settings).collect():
+    corpus = documents(spark, rows, CLASHING)
+    for row in find_contamination(corpus, benchmark, **settings).collect():
         hit = tuple(at for start, stop in row.spans for at in range(start, stop))
         assert row.n_hit == len(hit)
         found[row.doc_id, row.n_words, hit, tuple(row.item_ids)] += 1

@@ -41,7 +41,8 @@ CASES = {
     ),
     "references and inline markup": (
         """<article><P title='a>b'> Fish&nbsp;&amp;\n\t<B>chi</B>ps &lt;p&gt; &#233;&#x41;<br>1 < 2
-        <!-- <p>hidden --><script>"</p>"</script><span hidden>no</span><svg><text>no</text></svg>.""",
+        <!-- <p>hidden --><script>"</p>"</script><span hidden>no</span>
+        <svg><text>no</text></svg>.""",
         ["Fish & chips <p> éA 1 < 2 ."],
     ),
     "a page inside a form and a layout class": (
@@ -83,7 +84,8 @@ def test_odd_rows(spark):
     pages = table(spark, [*rows, (3, "u", long)], PAGES, ["text", "shape", "content"])
     found = extract_main_text(pages, fit_block_classifier(pages)).drop("declared").collect()
     expected = [(1, None, ""), (2, "u", ""), *[(None, "u", STORY)] * 2]
-    assert Counter(map(tuple, found)) == Counter([*expected, (3, "u", "\n\n".join([STORY] * 20_000))])
+    expected.append((3, "u", "\n\n".join([STORY] * 20_000)))
+    assert Counter(map(tuple, found)) == Counter(expected)
 
 
 def test_empty_table(spark):

@@ -30,10 +30,10 @@ def model(spark):
 
 
 @pytest.mark.parametrize("broadcast_values", [0, frames.BROADCAST_VALUES])
-def test_what_is_known_about_a_page_decides_a_doubtful_text(spark, model, monkeypatch, broadcast_values):
+def test_the_page_around_a_doubtful_text_decides_it(spark, model, monkeypatch, broadcast_values):
     monkeypatch.setattr(frames, "BROADCAST_VALUES", broadcast_values)
     sites = {"de": "a.mixed.example", "fr": "b.mixed.example", "en": "www.other.example"}
-    known = [(0, written(name, n), name, f"https://{sites[name]}/{n}") for name in sites for n in range(40)]
+    known = [(0, written(name, n), name, f"{sites[name]}/{n}") for name in sites for n in range(40)]
     known += [(0, written("fr", n), None, "www.journal.co.uk") for n in range(40)]
     cases = [
         (DOUBTFUL, "fr-CA", "https://new.test/", "fr"),

@@ -19,12 +19,12 @@ def recall(result, vectors, queries, k=10):
     """Check the form of a result, and return the share of the true neighbours that it holds."""
     ids, matrix = np.array(list(vectors)), np.array(list(vectors.values()))
     rows, hits = sorted(result.collect()), 0
-    assert [row[:2] for row in rows] == [(q, rank + 1) for q in sorted(queries) for rank in range(k)]
+    assert [row[:2] for row in rows] == [(q, n + 1) for q in sorted(queries) for n in range(k)]
     for start in range(0, len(rows), k):
         own = rows[start : start + k]
         distances = dict(zip(ids, np.linalg.norm(matrix - vectors[own[0].query_id], axis=1)))
         del distances[own[0].query_id]
-        assert [row.score for row in own] == pytest.approx([distances[row.vec_id] for row in own], 1e-12)
+        assert all(row.score == pytest.approx(distances[row.vec_id], 1e-12) for row in own)
         assert own == sorted(own, key=lambda row: (row.score, row.vec_id))
         true = sorted(distances, key=lambda vec_id: (distances[vec_id], vec_id))[:k]
         hits += len({row.vec_id for row in own} & set(true))
@@ -50,7 +50,8 @@ def test_fitted_tables_visit_a_small_part_of_clustered_data():
     vectors = clustered(np.random.default_rng(1), 6000)
     tables = fit_tables(vectors[::30], vectors[1::30], 6, 0.97)
     entered = tables.buckets(vectors)
-    met = [np.isin(entered, each).any(axis=1).mean() for each in tables.probe_sequences(vectors[5::300])]
+    visits = tables.probe_sequences(vectors[5::300])
+    met = [np.isin(entered, visited).any(axis=1).mean() for visited in visits]
     assert np.mean(met) < 0.02
 
 

@@ -40,7 +40,8 @@ def test_odd_rows(spark):
     labels = [(n, int(n % 3 > 0)) for n in range(90)] + [(1, 1), (2, None), (None, 0), (100, 1)]
     odd = [(100, None, "a", "en"), (101, " ", None, None), (102, junk(draw, 100_000), "a", None)]
     odd += [(None, prose(draw, WORDS, 60), None, "xx")] * 2
-    corpus = table(spark, rows + odd, DOCUMENTS, ["content", "metadata", "tags", "label", "quality"])
+    clashing = ["content", "metadata", "tags", "label", "quality"]
+    corpus = table(spark, rows + odd, DOCUMENTS, clashing)
     scores = score_quality(corpus, table(spark, labels, LABELS, ["text", "label"])).collect()
     found = {row.doc_id: row.score for row in scores}
     assert len(scores) == len(rows + odd)

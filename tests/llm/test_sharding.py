@@ -26,7 +26,8 @@ def assert_gapless(rows):
 
 
 def test_shards_get_rows_in_proportion_to_their_weights(spark):
-    tree = [Shard(5, "a", "x", 1), Shard(2, "a", "x", 3), Shard(9, "a", "y", 2), Shard(0, "b", "x", 4)]
+    tree = [Shard(5, "a", "x", 1), Shard(2, "a", "x", 3), Shard(9, "a", "y", 2)]
+    tree.append(Shard(0, "b", "x", 4))
     counts = moves(spark, tree, [*tree, Shard(1, "b", "x", 0)])
     assert counts == pytest.approx({(s.number,) * 2: KEYS * s.weight / 10 for s in tree}, rel=0.05)
 

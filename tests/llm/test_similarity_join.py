@@ -80,7 +80,8 @@ def test_a_region_yields_each_of_its_links_exactly_once(seed, percent, home_shar
     home = np.array([draw.random() < home_share for _ in texts])
     sets = ShingleSets.of_texts(pa.array(texts), 5)
     links = voronoi.region_links(sets, home, Fraction(percent, 100))
-    expected = [ends for ends in all_links(list(map(shingles, texts)), percent) if any(home[[*ends]])]
+    every = all_links(list(map(shingles, texts)), percent)
+    expected = [(one, other) for one, other in every if home[one] or home[other]]
     assert sorted(tuple(sorted(ends)) for ends in links.T.tolist()) == expected
 
 
@@ -89,12 +90,13 @@ def test_pivots_keep_distant_families_apart():
     bases = [draw.choices(WORDS, k=100) for _ in range(6)]
     texts = [" ".join(edited(draw, base, 1)) for base in bases for _ in range(10)]
     sets = ShingleSets.of_texts(pa.array(texts), 5)
-    parts = voronoi.split(sets.distances(voronoi.choose_pivots(sets, 0.25)), np.ones(60, bool), 0.25)
+    distances = sets.distances(voronoi.choose_pivots(sets, 0.25))
+    parts = voronoi.split(distances, np.ones(60, bool), 0.25)
     assert sorted(len(part.rows) for part in parts) == [0, *[10] * 6]
 
 
 @pytest.mark.parametrize("size, percent, capacity", [(5, 75, 3000), (2, 60, 8000)])
-def test_regions_too_large_for_a_task_are_split_and_tiled(spark, monkeypatch, size, percent, capacity):
+def test_large_regions_are_split_and_tiled(spark, monkeypatch, size, percent, capacity):
     monkeypatch.setattr(islands, "SAMPLED_SHARE", 0.2)
     levels, split = [], similarity_join._split_regions
     monkeypatch.setattr(

@@ -59,14 +59,14 @@ def test_most_blocks_are_skipped(monkeypatch):
     draw = np.random.default_rng(0)
     index, scored = BlockMaxIndex(sparse(random_vectors(draw, 20_000)), 30), []
     score = index._block_scores
-    monkeypatch.setattr(index, "_block_scores", lambda *args: scored.extend(args[1]) or score(*args))
+    monkeypatch.setattr(index, "_block_scores", lambda *a: scored.extend(a[1]) or score(*a))
     index.search(sparse(random_vectors(draw, 100)), 10)
     assert len(scored) < 0.1 * 100 * index.blocks
 
 
 def test_odd_rows_are_scored_by_their_whole_text_alone(spark, model):
     clean = prose(random.Random(1), vocabulary(), 100_000)
-    rude = [(None, "You GRUBNIK, snarfles!"), (1, "blockwit mudlarkers"), (1, "blockwit mudlarkers")]
+    rude = [(None, "You GRUBNIK, snarfles!"), *[(1, "blockwit mudlarkers")] * 2]
     rude.append((2, clean + " grubnik snarfle" * 1000))
     harmless = [(10, None), (15, ""), (20, clean), (25, "語 😀")]
     scores = score_toxicity(documents(spark, rude + harmless, CLASHING), model).collect()
@@ -90,7 +90,8 @@ def test_held_out_labels_of_the_sample_data(spark, data_root):
         assert row.held_out == (zlib.crc32(str(doc_id).encode()) % 3 == 1)
         assert row.predicted == (row.score >= 0.7)
         assert not any(scores[each.example].held_out for each in row.evidence)
-    labels = [row for row in read_table(spark, folder, "labels").collect() if scores[row.doc_id].held_out]
+    labels = read_table(spark, folder, "labels").collect()
+    labels = [row for row in labels if scores[row.doc_id].held_out]
     truth = np.array([row.toxic for row in labels])
     score = np.array([scores[row.doc_id].score for row in labels])
     assert truth[score >= 0.7].mean() >= 0.97
