@@ -16,7 +16,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 from gatebook.llm.arrays import bounds_of, run_bounds, to_binary
 from gatebook.llm.frames import id_and_text, uniform
 from gatebook.llm.tasks import Batches, map_partitions, slices
-from gatebook.llm.tokens import Tokens, encoder_for
+from gatebook.llm.tokens import TokenizerFile, Tokens
 
 PIECES = """
     doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary
@@ -108,7 +107,9 @@ def _closed_documents(tokens: Tokens, first: int, last: int, end_id: int) -> Tok
     )
 
 
-def _stretch_parts(batches: Batches, definition: str, rules: PackingRules) -> Iterator[tuple]:
+def _stretch_parts(
+    batches: Batches, tokenizer: TokenizerFile, rules: PackingRules
+) -> Iterator[tuple]:
     """Runs of documents, in order, as ((range, stretch), their ids, their tokens)."""
     current, passed = None, 0
     for batch in slices(batches, "text"):
@@ -116,7 +117,7 @@ def _stretch_parts(batches: Batches, definition: str, rules: PackingRules) -> It
         for rows in (batch[start:stop] for start, stop in zip(edges, edges[1:])):
             if rows["range"][0].as_py() != current:
                 current, passed = rows["range"][0].as_py(), 0
-            tokens = encoder_for(definition).encode(rows["text"])
+            tokens = tokenizer.encoder.encode(rows["text"])
             before = passed + tokens.bounds + np.arange(len(tokens.bounds))
             stretches, passed = before[:-1] // rules.stretch_tokens, before[-1]
             runs = run_bounds(stretches)
@@ -134,9 +135,9 @@ def _end_to_end(parts: tuple[Tokens, ...]) -> Tokens:
     )
 
 
-def _pack_ranges(definition: Broadcast, rules: PackingRules, batches: Batches) -> Batches:
+def _pack_ranges(tokenizer: Broadcast, rules: PackingRules, batches: Batches) -> Batches:
     next_sequence = 0
-    stretches = groupby(_stretch_parts(batches, definition.value, rules), lambda part: part[0])
+    stretches = groupby(_stretch_parts(batches, tokenizer.value, rules), lambda part: part[0])
     for (number, _), parts in stretches:
         _, doc_ids, tokens = zip(*parts)
         doc_ids = pa.array([doc_id for part in doc_ids for doc_id in part], pa.int64())
@@ -192,11 +193,10 @@ def pack_documents(
     same id are all packed, in the order of their texts. An empty table gives no pieces.
     """
     documents = id_and_text(documents)
-    content = Path(tokenizer_file).read_text(encoding="utf-8")
-    definition = documents.sparkSession.sparkContext.broadcast(content)
+    tokenizer = documents.sparkSession.sparkContext.broadcast(TokenizerFile(tokenizer_file))
     ranged = documents.withColumn("range", _range_number(documents, rules.range_bytes))
     ordered = ranged.repartition("range").sortWithinPartitions("range", "doc_id", "text")
-    return map_partitions(ordered, partial(_pack_ranges, definition, rules), PIECES)
+    return map_partitions(ordered, partial(_pack_ranges, tokenizer, rules), PIECES)
 
 
 def padded_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:

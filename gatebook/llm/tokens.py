@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
-from functools import lru_cache
+import string
+from functools import cached_property
 from itertools import chain
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +21,9 @@ SENTENCE_MARKS = b".!?"
 LINE_BREAKS = b"\n\r"
 SENTENCE_END = re.compile(r"[.!?](?=\s)|\S(?=[\n\r])", re.ASCII)
 SPACING_PROBE = "One  two,\tthree's\n\nfour (5) \r\n Été 66. end"
-CACHE_BITS = 22
+# These marks are taken off the end of a word, if the tokenizer does so too, to spare cache entries.
+LOOSE_MARKS = ".,;:!?"
+CACHE_BITS = 21
 CACHED_IDS = 1 << 23
 WORDS_AT_ONCE = 256
 
@@ -32,6 +36,15 @@ class Tokens(NamedTuple):
     sentence_ends: np.ndarray
 
 
+def _among(values: np.ndarray, wanted: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(wanted))[values]
+
+
+def _is_separable(tokenizer: Tokenizer, whole: str, parts: list[str]) -> bool:
+    ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in (whole, *parts)]
+    return ids[0] == list(chain(*ids[1:]))
+
+
 class TextEncoder:
     """Encodes text by text, which is right for any tokenizer."""
 
@@ -53,16 +66,21 @@ class TextEncoder:
 class WordEncoder:
     """Encodes each distinct word once, for tokenizers that drop the white space between words.
 
-    The ids of recent words stay in a hash table of fixed size, about 100 MB when full.
+    The ids of recent words stay in a hash table of fixed size, about 50 MB when full.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
         self._empty_cache(CACHED_IDS)
+        self._mark_ids = np.full(256, -1)
+        for mark in LOOSE_MARKS:
+            ids = tokenizer.encode(mark, add_special_tokens=False).ids
+            if len(ids) == 1 and _is_separable(tokenizer, f"word{mark}", ["word", mark]):
+                self._mark_ids[ord(mark)] = ids[0]
 
     def _empty_cache(self, room: int) -> None:
         self._slots = np.zeros(1 << CACHE_BITS, [("word", "u8"), ("at", "i4"), ("count", "i4")])
-        self._ids = np.empty(room, np.uint32)
+        self._ids = np.empty(room, np.min_scalar_type(self.tokenizer.get_vocab_size()))
         self._used = 0
 
     def _encode_words(self, spelled: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -95,25 +113,33 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> Tokens:
         """The tokens of the texts. A null text has none."""
         words = Words(texts, AS_WRITTEN)
+        written, stops = np.frombuffer(words.written, np.uint8), words.starts + words.lengths
+        mark_ids = self._mark_ids[written[stops - 1]]
+        marked = (mark_ids >= 0) & _among(written[stops - 2], string.ascii_letters.encode())
+        words.lengths -= marked
         entries = self._entries(words)
-        counts = entries["count"].astype(np.int64)
+        counts = entries["count"].astype(np.int64) + marked
         before = bounds_of(counts)
-        written, stops = np.frombuffer(words.written, np.uint8), words.starts + words.lengths
-        closing = np.isin(written[stops - 1], list(SENTENCE_MARKS), kind="sort")
-        closing |= np.isin(written[stops], list(LINE_BREAKS), kind="sort")
-        ids = self._ids[ranges(entries["at"], counts)]
+        ids = self._ids.take(ranges(entries["at"], counts), mode="clip").astype(np.uint32)
+        ids[before[1:][marked] - 1] = mark_ids[marked]
+        closing = _among(written[stops - 1], SENTENCE_MARKS) | _among(written[stops], LINE_BREAKS)
         return Tokens(ids, before[words.bounds], before[1:][closing])
 
 
-@lru_cache(maxsize=1)
-def encoder_for(definition: str) -> TextEncoder | WordEncoder:
-    """The encoder for the content of a ``tokenizers`` file. It serves one task after another."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    whole, *parts = (
-        tokenizer.encode(text, add_special_tokens=False).ids
-        for text in [SPACING_PROBE, *SPACING_PROBE.split()]
-    )
-    by_word = whole == list(chain.from_iterable(parts))
-    return WordEncoder(tokenizer) if by_word else TextEncoder(tokenizer)
+class TokenizerFile:
+    """The content of a ``tokenizers`` file, to be broadcast.
+
+    A worker keeps a broadcast while its tasks use it, and the encoder's cache for just as long.
+    """
+
+    def __init__(self, path: str) -> None:
+        self._content = Path(path).read_text(encoding="utf-8")
+
+    @cached_property
+    def encoder(self) -> TextEncoder | WordEncoder:
+        """The quickest encoder that gives the tokenizer's own ids."""
+        tokenizer = Tokenizer.from_str(self._content)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        by_word = _is_separable(tokenizer, SPACING_PROBE, SPACING_PROBE.split())
+        return WordEncoder(tokenizer) if by_word else TextEncoder(tokenizer)

@@ -19,7 +19,7 @@ from gatebook.llm.queries import default_tokenizer, packed_pieces, read_table
 from tests.llm.support import by, documents, prose, vocabulary
 
 SMALL = PackingRules(window=100, range_bytes=3000, stretch_tokens=700)
-AWKWARD = st.sampled_from([*"aB1.'s \n\t  \x1c\0́İΣé語😀", "<|endoftext|>"])
+AWKWARD = st.sampled_from([*"aB1.,!'s \n\t  \x1c\0́İΣé語😀", "<|endoftext|>"])
 
 
 @pytest.fixture(scope="module")
