@@ -13,7 +13,7 @@ from gatebook.llm.language import fit_languages, identify_languages
 from gatebook.llm.neighbours import nearest_neighbours
 from gatebook.llm.packing import pack_documents
 from gatebook.llm.quality import score_quality
-from gatebook.llm.sharding import assign_shards, regular_tree, shard_of
+from gatebook.llm.sharding import assign_shards, regular_tree, shard_of, with_shard
 from gatebook.llm.similarity_join import jaccard_components
 from gatebook.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -92,10 +92,7 @@ def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place among eight shards, and its shard once there are nine.
-
-    The eight fill two regions. The ninth opens a third, so it takes rows only into itself.
-    """
+    """Each document's place among eight shards, and its shard once a ninth has been added."""
     content = F.ifnull(F.col("text").cast("binary"), F.lit(b""))
     manifest = read_table(spark, data_dir, "documents").select(
         "doc_id",
@@ -103,8 +100,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(content).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    grown = shard_of(F.col("doc_id"), regular_tree(SHARDS + 1))
-    return assign_shards(manifest, regular_tree(SHARDS)).withColumn("grown_shard", grown)
+    tree = regular_tree(SHARDS)
+    grown = shard_of(F.col("doc_id"), with_shard(tree, tree[0].region, tree[0].rack))
+    return assign_shards(manifest, tree).withColumn("grown_shard", grown)
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

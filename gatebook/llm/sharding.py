@@ -4,6 +4,10 @@ A row descends the tree. At each level every child draws ``-ln(u) / weight`` fro
 row's key and the child's name, and the least draw wins, which happens in proportion to its weight.
 A child's draw does not depend on its siblings. So when weights change, rows move only into or out
 of the subtrees whose weights changed, and never between two that stayed as they were.
+
+Rows that enter a heavier region spread over all its shards, though. So that a new shard takes rows
+only into itself, wherever it stands, it can begin a *generation*: a tree of its own beside the old
+one, as in Honicky and Miller (IPDPS 2004). A row first draws its generation in the same way.
 """
 
 from __future__ import annotations
@@ -31,6 +35,7 @@ class Shard(NamedTuple):
     region: str
     rack: str
     weight: float = 1.0
+    generation: int = 0
 
 
 def regular_tree(shards: int, racks_per_region: int = 2, shards_per_rack: int = 2) -> list[Shard]:
@@ -42,13 +47,20 @@ def regular_tree(shards: int, racks_per_region: int = 2, shards_per_rack: int =
     ]
 
 
+def with_shard(tree: Sequence[Shard], region: str, rack: str, weight: float = 1.0) -> list[Shard]:
+    """The tree and one more shard, which takes its share of rows while no others move."""
+    number = max(shard.number for shard in tree) + 1
+    return [*tree, Shard(number, region, rack, weight, max(shard.generation for shard in tree) + 1)]
+
+
 def shard_of(key: Column, tree: Sequence[Shard]) -> Column:
     """The number of the shard that a key descends to. A shard of weight 0 gets nothing."""
     if len({shard.number for shard in tree}) < len(tree):
         raise ValueError("Every shard needs a number of its own")
     if not all(0 <= shard.weight < math.inf for shard in tree):
         raise ValueError("Weights must be finite and not negative")
-    leaves = {(s.region, s.rack, s.number): s.weight for s in sorted(tree) if s.weight}
+    weighted = (shard for shard in sorted(tree) if shard.weight)
+    leaves = {(s.generation, s.region, s.rack, s.number): s.weight for s in weighted}
     if not leaves:
         raise ValueError("At least one shard must have a weight")
 
@@ -57,7 +69,7 @@ def shard_of(key: Column, tree: Sequence[Shard]) -> Column:
         return F.struct(straw, child.node.alias("node"))
 
     node, parents = F.lit(0), {(): 0}
-    for depth in (1, 2, 3):
+    for depth in (1, 2, 3, 4):
         weights = Counter()
         for path, weight in leaves.items():
             weights[path[:depth]] += weight

@@ -7,7 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatebook.llm.queries import document_shards, read_table
-from gatebook.llm.sharding import Shard, assign_shards, regular_tree, shard_of, write_shards
+from gatebook.llm.sharding import (
+    Shard,
+    assign_shards,
+    regular_tree,
+    shard_of,
+    with_shard,
+    write_shards,
+)
 from tests.llm.support import by, documents
 
 KEYS = 40_000
@@ -38,6 +45,17 @@ def test_a_new_region_takes_rows_only_into_itself(spark):
     assert sum(counts[old, 8] for old in range(8)) == pytest.approx(KEYS / 9, rel=0.05)
 
 
+@pytest.mark.parametrize("size", [1, 5, 8])
+def test_shards_added_to_an_old_rack_take_rows_only_into_themselves(spark, size):
+    tree = regular_tree(size)
+    for added in (size, size + 1):
+        before, tree = tree, with_shard(tree, "region-0", "rack-0")
+        counts = moves(spark, before, tree)
+        assert {new for old, new in counts if old != new} == {added}
+        taken = sum(counts[old, added] for old in range(added))
+        assert taken == pytest.approx(KEYS / len(tree), rel=0.05)
+
+
 def test_shifting_weight_within_a_rack_moves_rows_only_there(spark):
     first, second, *others = tree = regular_tree(8)
     counts = moves(spark, tree, [first._replace(weight=0.5), second._replace(weight=1.5), *others])
