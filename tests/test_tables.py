@@ -140,8 +140,9 @@ def test_scratch_space_removes_itself_and_nothing_else(spark):
     assert neighbour.exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={CHECKPOINT_SETTING: "hdfs:///shared/"}, sparkContext=context)
     assert shared_root(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
