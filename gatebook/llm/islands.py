@@ -7,6 +7,10 @@ set comes from that shingle on. So each document is tied to the *leader*, the le
 shared shingle that stands early enough in it. Islands are what these ties connect. Most documents
 have too many shingles of their own to get any tie.
 
+The smaller of two such sets even shares ``2t / (1 + t)`` of itself. Sets that share less with the
+whole corpus cannot link with each other, and are mere guests on their island. That settles pages
+which have a long template in common and little else.
+
 Shingles are counted over all documents, in buckets of a bounded size. Only 32 bits of a shingle
 travel beside its bucket: a clash can add a tie, but never lose one.
 """
@@ -20,7 +24,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatebook.llm.arrays import HashList, from_binary, mix, ranges, run_bounds, to_binary
@@ -111,10 +115,14 @@ def _shared(frequent: Broadcast, postings: pa.RecordBatch) -> dict:
     return {**{name: counted[name] for name in found.column_names}, "held": counted["count_all"]}
 
 
+def _reaches(share: Fraction) -> Column:
+    return F.col("onward") * share.denominator >= F.col("n_shingles") * share.numerator
+
+
 def find_islands(
     documents: DataFrame, classes: DataFrame, size: int, threshold: Fraction, work: Scratch
 ) -> DataFrame:
-    """Those ``classes`` that share an island with another, with that island as their ``region``.
+    """The ``classes`` that share an island, with it as their ``region`` and whether it is ``home``.
 
     A class is one distinct set of ``n_shingles`` shingles, held by ``copies`` documents of which
     ``doc_id`` is the least.
@@ -135,11 +143,13 @@ def find_islands(
 
     from_the_last = Window.partitionBy("doc_id").orderBy(F.desc("rank"), F.desc("leader"))
     shared = shared.withColumn("onward", F.sum("held").over(from_the_last))
-    early = F.col("onward") * threshold.denominator >= F.col("n_shingles") * threshold.numerator
-    ties = shared.join(classes, "doc_id").where(early)
-    ties = work.save(ties.select("leader", *classes.columns))
+    ties = shared.join(classes, "doc_id").where(_reaches(threshold))
+    home = _reaches(2 * threshold / (1 + threshold)).alias("home")
+    ties = work.save(ties.select("leader", home, *classes.columns))
 
     islands = connected_components(ties.select("doc_id", "leader"), work).toDF("doc_id", "region")
-    members = work.save(ties.drop("leader").join(islands, "doc_id").distinct())
-    peopled = work.save(members.groupBy("region").count().where("count > 1").drop("count"))
+    members = ties.join(islands, "doc_id").groupBy("region", *classes.columns)
+    members = work.save(members.agg(F.bool_or("home").alias("home")))
+    peopled = members.groupBy("region").agg((F.bool_or("home") & (F.count("*") > 1)).alias("links"))
+    peopled = work.save(peopled.where("links").drop("links"))
     return work.save(look_up(members, peopled, "region", "doc_id"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,8 @@ from gatebook.llm.arrays import (
 )
 from gatebook.llm.words import LOWER_CASE, Words
 
-COLUMNS_AT_ONCE = 1024
+# No dense matrix of a comparison has more cells than this.
+MATRIX_CELLS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -52,11 +54,16 @@ class ShingleSets:
         """The sets that ``to_column`` wrote."""
         return cls(*from_binary(column, np.uint64))
 
+    @classmethod
+    def of_arrays(cls, sets: list[np.ndarray]) -> ShingleSets:
+        """The given sets, of which there must be one at least."""
+        return cls(np.concatenate(sets), bounds_of([len(each) for each in sets]))
+
     def to_column(self) -> pa.Array:
         """Each set as a binary value."""
         return to_binary(self.values, self.bounds)
 
-    @property
+    @cached_property
     def sizes(self) -> np.ndarray:
         """The number of shingles in each set."""
         return np.diff(self.bounds)
@@ -71,38 +78,55 @@ class ShingleSets:
         halves = [row_sums(each, self.bounds) for each in (self.values, mix(self.values + GOLDEN))]
         return to_binary(*matrix_rows(np.column_stack(halves)))
 
-    def overlaps(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The sizes of the intersection and of the union of each chosen set with every set.
+    def majority(self) -> np.ndarray:
+        """The shingles that more than half of the sets hold, or else the commonest ones."""
+        shingles, holders = np.unique(self.values, return_counts=True)
+        return shingles[holders >= min(len(self.sizes) // 2 + 1, holders.max())]
 
-        Shingles that the same sets hold make one weighted column of an incidence matrix, which is
-        multiplied a few columns at a time, on the rows that these touch.
+    @cached_property
+    def _columns(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The holders, bounds and weights of the incidence matrix's columns, by first holder.
+
+        Shingles that the same sets hold are one column. Those that only one set holds are left out.
         """
-        sizes = self.sizes
         order = np.argsort(self.values)
         holders, runs = rows_of(self.bounds)[order], run_bounds(self.values[order])
-        place = np.full(len(sizes), -1)
-        place[chosen] = np.arange(len(chosen))
-        shared = np.flatnonzero((np.diff(runs) > 1) & row_sums(place[holders] >= 0, runs))
+        shared = np.flatnonzero(np.diff(runs) > 1)
         signatures = row_sums(mix(holders.view(np.uint64) + GOLDEN), runs)[shared]
         _, first, weights = np.unique(signatures, return_index=True, return_counts=True)
-        starts, lengths = runs[shared[first]], np.diff(runs)[shared[first]]
-
-        common = np.zeros((len(chosen), len(sizes)))
-        by_holder = np.argsort(holders[starts])
-        for at in range(0, len(starts), COLUMNS_AT_ONCE):
-            part = by_holder[at : at + COLUMNS_AT_ONCE]
-            held = holders[ranges(starts[part], lengths[part])]
-            touched, row = np.unique(held, return_inverse=True)
-            incidence = np.zeros((len(touched), len(part)))
-            incidence[row, rows_of(bounds_of(lengths[part]))] = 1
+        by_holder = np.argsort(holders[runs[shared[first]]])
+        columns = shared[first][by_holder]
+        lengths = np.diff(runs)[columns]
+        return holders[ranges(runs[columns], lengths)], bounds_of(lengths), weights[by_holder]
+
+    def overlaps(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sizes of the intersection and of the union of each chosen set with every set.
+
+        The incidence matrix is multiplied a few columns at a time, on the rows that these touch.
+        """
+        (holders, bounds, weights), count = self._columns, len(self.sizes)
+        place = np.full(count, -1)
+        place[chosen] = np.arange(len(chosen))
+        columns = np.flatnonzero(row_sums((place >= 0)[holders], bounds))
+        common, step = np.zeros((len(chosen), count)), MATRIX_CELLS // count + 1
+        for at in range(0, len(columns), step):
+            part = columns[at : at + step]
+            lengths = bounds[part + 1] - bounds[part]
+            held = holders[ranges(bounds[part], lengths)]
+            is_touched = np.bincount(held, minlength=count) > 0
+            touched = np.flatnonzero(is_touched)
+            incidence = np.zeros((len(part), len(touched)))
+            incidence[rows_of(bounds_of(lengths)), bounds_of(is_touched)[held]] = 1
             asked = place[touched] >= 0
-            counts = (incidence[asked] * weights[part]) @ incidence.T
+            counts = (incidence[:, asked].T * weights[part]) @ incidence
             common[np.ix_(place[touched[asked]], touched)] += counts
         common = common.astype(np.int64)
-        common[np.arange(len(chosen)), chosen] = sizes[chosen]
-        return common, sizes[chosen, None] + sizes - common
-
-    def distances(self, chosen: np.ndarray) -> np.ndarray:
-        """The Jaccard distance of each chosen set to every set. None may be empty."""
-        common, united = self.overlaps(chosen)
-        return 1 - common / united
+        common[np.arange(len(chosen)), chosen] = self.sizes[chosen]
+        return common, self.sizes[chosen, None] + self.sizes - common
+
+    def distances(self, others: ShingleSets) -> np.ndarray:
+        """The Jaccard distance of each of these few sets to each of the others. None is empty."""
+        sizes, count = np.append(self.sizes, others.sizes), len(self.sizes)
+        both = ShingleSets(np.append(self.values, others.values), bounds_of(sizes))
+        common, united = both.overlaps(np.arange(count))
+        return 1 - common[:, count:] / united[:, count:]

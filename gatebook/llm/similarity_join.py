@@ -14,6 +14,7 @@ Tasks pass on a spanning forest and counts, never the links themselves.
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 from functools import partial, reduce
 
@@ -29,13 +30,16 @@ from gatebook.llm.islands import find_islands
 from gatebook.llm.shingles import ShingleSets
 from gatebook.llm.tasks import map_groups, map_slices
 from gatebook.operators.components import connected_components
+from gatebook.operators.skew import shuffle_tasks
 from gatebook.sources.scratch import Scratch
 
-SET_COLUMNS = ("region", "doc_id", "fingerprint", "copies", "shingles")
-SETS = "region long, doc_id long, fingerprint binary, copies long, shingles binary"
+SET_COLUMNS = ("region", "doc_id", "fingerprint", "copies", "shingles", "home")
+SETS = "region long, doc_id long, fingerprint binary, copies long, shingles binary, home boolean"
 EDGE = ("doc_id", "root")
-# However short its sets are, a task holds about this many at most.
+# However short its sets are, a region of more than this many is spread over several tasks. Once
+# there is a tile for every task, tiles grow up to the second size, so that sets are copied less.
 SETS_PER_TASK = 1024
+SETS_PER_TILE = 16 * 1024
 
 
 def _flags(column: pa.Array) -> np.ndarray:
@@ -63,15 +67,15 @@ def _split_slice(radius: float, rows: pa.RecordBatch) -> dict:
     """Deal out a slice of a region. The rows that have a ``lane`` are its candidate pivots."""
     rows = rows.sort_by("lane")
     offered = len(rows) - rows["lane"].null_count
-    sets = ShingleSets.of_column(rows["shingles"])
-    pivots = voronoi.choose_pivots(sets.take(np.arange(offered)), radius)
+    pivots = voronoi.choose_pivots(ShingleSets.of_column(rows["shingles"][:offered]), radius)
     rows = rows[offered:]
-    parts = list(voronoi.split(sets.distances(pivots)[:, offered:], _flags(rows["home"]), radius))
+    distances = pivots.distances(ShingleSets.of_column(rows["shingles"]))
+    parts = list(voronoi.split(distances, _flags(rows["home"]), radius))
     dealt = rows.take(np.concatenate([part.rows for part in parts]))
     return {
         **{name: dealt[name] for name in SET_COLUMNS},
-        "pivot": np.concatenate([np.full(len(part.rows), part.pivot) for part in parts]),
         "home": np.concatenate([part.home for part in parts]),
+        "pivot": np.concatenate([np.full(len(part.rows), part.pivot) for part in parts]),
         "core": np.concatenate([part.core for part in parts]),
         "pairs_before": dealt["pairs"],
     }
@@ -80,17 +84,18 @@ def _split_slice(radius: float, rows: pa.RecordBatch) -> dict:
 def _join_tile(threshold: Fraction, rows: pa.RecordBatch) -> dict:
     """Each linked set with its number of linked documents and the least id that it reaches."""
     rows = rows.sort_by("doc_id")
-    home = _flags(rows["home"])
-    links = voronoi.region_links(ShingleSets.of_column(rows["shingles"]), home, threshold)
-    if rows["low"][0] != rows["high"][0]:
-        links = links[:, ~home[links[1]]]
-    partners = rows["copies"].to_numpy()[links[::-1].ravel()]
-    counts = np.bincount(links.ravel(), partners, len(rows)).astype(np.int64)
+    home, copies = _flags(rows["home"]), rows["copies"].to_numpy()
+    counts, least = np.zeros(len(rows), np.int64), np.arange(len(rows))
+    for links in voronoi.region_links(ShingleSets.of_column(rows["shingles"]), home, threshold):
+        if rows["low"][0] != rows["high"][0]:
+            links = links[:, ~home[links[1]]]
+        np.add.at(counts, links.ravel(), copies[links[::-1].ravel()])
+        voronoi.connect(least, links)
     linked = np.flatnonzero(counts)
     return {
         "doc_id": rows["doc_id"].take(linked),
         "fingerprint": rows["fingerprint"].take(linked),
-        "root": rows["doc_id"].take(voronoi.least_reachable(len(rows), links)[linked]),
+        "root": rows["doc_id"].take(least[linked]),
         "links": counts[linked],
     }
 
@@ -105,14 +110,22 @@ def _numbers_below(count: Column) -> Column:
 
 
 def _region_sizes(rows: DataFrame, capacity: int) -> DataFrame:
-    """How many tasks each region's loose, core and guest sets would fill."""
-    load = F.greatest(F.length("shingles") / (8 * capacity), F.lit(1 / SETS_PER_TASK))
-    load = F.least(load, F.lit(0.5))
+    """How many tasks each region would fill, and the blocks of its loose, core and guest sets."""
+    bulk = F.least(F.length("shingles") / (8 * capacity), F.lit(0.5))
     home, core = F.col("home"), F.col("core")
-    kinds = {"loose_load": home & ~core, "core_load": core, "guest_load": ~home}
+
+    def load(kind: Column, sets: int) -> Column:
+        return F.sum(F.greatest(bulk, F.lit(1 / sets)) * kind.cast("int"))
+
+    def blocks(kind: Column) -> Column:
+        small, large = (F.ceil(2 * load(kind, sets)) for sets in (SETS_PER_TASK, SETS_PER_TILE))
+        return F.greatest(large, F.least(small, F.lit(math.isqrt(shuffle_tasks(rows)))))
+
     regions = rows.groupBy("region").agg(
-        *(F.sum(load * kind.cast("int")).alias(name) for name, kind in kinds.items()),
-        F.sum(load).alias("load"),
+        blocks(home & ~core).alias("loose_blocks"),
+        blocks(core).alias("core_blocks"),
+        blocks(~home).alias("guest_blocks"),
+        load(F.lit(True), SETS_PER_TASK).alias("load"),
         (F.count_if(home).cast("double") * F.count("*")).alias("pairs"),
         F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
         F.min(F.when(core, F.col("doc_id"))).alias("core_root"),
@@ -128,7 +141,7 @@ def _split_regions(rows: DataFrame, threshold: Fraction) -> DataFrame:
         candidates.withColumn("slice", F.explode(_numbers_below(F.ceil("load")))),
         allowMissingColumns=True,
     )
-    schema = f"{SETS}, pivot long, home boolean, core boolean, pairs_before double"
+    schema = f"{SETS}, pivot long, core boolean, pairs_before double"
     split = partial(_split_slice, float(1 - threshold))
     parts = map_groups(sliced, ["region", "slice"], split, schema)
     return parts.withColumn("region", F.xxhash64("region", "pivot")).drop("pivot")
@@ -137,8 +150,7 @@ def _split_regions(rows: DataFrame, threshold: Fraction) -> DataFrame:
 def _join_regions(rows: DataFrame, threshold: Fraction) -> DataFrame:
     """Join each region in one task or, if it is too large, in tiles of two half-sized blocks."""
     tiled, home, core = F.col("load") > 1, F.col("home"), F.col("core")
-    loads = map(F.col, ("loose_load", "core_load", "guest_load"))
-    loose, cores, guests = (F.ceil(2 * load) for load in loads)
+    loose, cores, guests = map(F.col, ("loose_blocks", "core_blocks", "guest_blocks"))
     first = F.when(core, loose).when(home, 0).otherwise(loose + cores)
     own_kind = F.when(core, cores).when(home, loose).otherwise(guests)
     partners = F.filter(
@@ -147,11 +159,11 @@ def _join_regions(rows: DataFrame, threshold: Fraction) -> DataFrame:
     )
     block = F.when(tiled, first + _lot(own_kind)).otherwise(0)
     partner = F.explode(F.when(tiled, partners).otherwise(F.array(F.lit(0))))
-    tiles = rows.withColumn("block", block).withColumn("partner", partner).select(
+    tiles = rows.withColumn("block", block).withColumn("partner", partner)
+    tiles = tiles.withColumn("home", home & (F.col("block") <= F.col("partner"))).select(
         *SET_COLUMNS,
         F.least("block", "partner").alias("low"),
         F.greatest("block", "partner").alias("high"),
-        (home & (F.col("block") <= F.col("partner"))).alias("home"),
     )
     schema = "doc_id long, fingerprint binary, root long, links long"
     compared = map_groups(tiles, ["region", "low", "high"], partial(_join_tile, threshold), schema)
@@ -162,7 +174,7 @@ def _join_regions(rows: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _linked_sets(sets: DataFrame, threshold: Fraction, capacity: int, work: Scratch) -> DataFrame:
     """Split and join level by level. Every level halves the pairs of the regions that go on."""
-    start = {"home": F.lit(True), "core": F.lit(False), "pairs_before": F.lit(float("inf"))}
+    start = {"core": F.lit(False), "pairs_before": F.lit(float("inf"))}
     rows, found = work.save(sets.withColumns(start)), []
     while True:
         regions = work.save(_region_sizes(rows, capacity))

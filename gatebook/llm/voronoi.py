@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from gatebook.llm.shingles import ShingleSets
+from gatebook.llm.shingles import MATRIX_CELLS, ShingleSets
 
 PIVOTS = 32
 # A last, imagined pivot is this far from every set. It takes those that no real pivot is near.
@@ -30,14 +30,18 @@ class Part(NamedTuple):
     core: np.ndarray
 
 
-def choose_pivots(candidates: ShingleSets, radius: float) -> np.ndarray:
-    """The most central candidates that are more than a window apart from each other."""
-    distances = candidates.distances(np.arange(len(candidates.sizes)))
-    chosen: list[int] = []
+def choose_pivots(candidates: ShingleSets, radius: float) -> ShingleSets:
+    """A pivot amid each of the most central candidates that are more than a window apart.
+
+    It is the majority of the candidates around there: for near copies, the text they came from.
+    """
+    distances = candidates.distances(candidates)
+    near, chosen = distances <= min(2 * radius, 1 - ROUNDING), []
     for candidate in np.argsort(distances.sum(axis=1), kind="stable"):
-        if (distances[candidate, chosen] > min(2 * radius, 1 - ROUNDING)).all():
+        if not near[candidate, chosen].any():
             chosen.append(candidate)
-    return np.array(chosen)
+    around = (candidates.take(np.flatnonzero(near[candidate])) for candidate in chosen)
+    return ShingleSets.of_arrays([sets.majority() for sets in around])
 
 
 def split(distances: np.ndarray, home: np.ndarray, radius: float) -> Iterator[Part]:
@@ -59,36 +63,38 @@ def split(distances: np.ndarray, home: np.ndarray, radius: float) -> Iterator[Pa
         yield Part(pivot, rows, at_home, at_home & close[pivot, rows])
 
 
-def region_links(sets: ShingleSets, home: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """The two ends of every link that a region answers for, each link once.
+def _leaf_links(sets: ShingleSets, home: np.ndarray, threshold: Fraction) -> Iterator[np.ndarray]:
+    homes, step = np.flatnonzero(home), MATRIX_CELLS // len(home) + 1
+    for at in range(0, len(homes), step):
+        chosen = homes[at : at + step]
+        common, united = sets.overlaps(chosen)
+        linked = common * threshold.denominator >= united * threshold.numerator
+        one, other = np.nonzero(linked & (~home | (chosen[:, None] < np.arange(len(home)))))
+        yield np.stack([chosen[one], other])
+
+
+def region_links(sets: ShingleSets, home: np.ndarray, threshold: Fraction) -> Iterator[np.ndarray]:
+    """Every link that a region answers for, once, in batches that hold the two ends in two rows.
 
     It is split again for as long as that halves the pairs. What is left is compared exactly.
     """
-    radius, links = float(1 - threshold), [np.empty((2, 0), np.int64)]
-    pending = [(np.arange(len(home)), home, np.inf)]
+    radius, pending = float(1 - threshold), [(np.arange(len(home)), home, np.inf)]
     while pending:
         rows, home, pairs_before = pending.pop()
         homes, region = np.flatnonzero(home), sets.take(rows)
         pairs = len(homes) * len(rows)
         if len(homes) > LEAF_SETS and 2 * pairs <= pairs_before:
-            candidates = homes[:: -(-len(homes) // min(PIVOTS, len(homes) // 2))]
-            pivots = candidates[choose_pivots(region.take(candidates), radius)]
-            parts = split(region.distances(pivots), home, radius)
+            candidates = region.take(homes[:: max(len(homes) // PIVOTS + 1, 2)])
+            parts = split(choose_pivots(candidates, radius).distances(region), home, radius)
             pending += [(rows[part.rows], part.home, pairs) for part in parts]
         elif pairs > 1:
-            common, united = region.overlaps(homes)
-            one, other = np.nonzero(common * threshold.denominator >= united * threshold.numerator)
-            once = ~home[other] | (homes[one] < other)
-            links.append(rows[np.stack([homes[one[once]], other[once]])])
-    return np.concatenate(links, axis=1)
+            yield from (rows[links] for links in _leaf_links(region, home, threshold))
 
 
-def least_reachable(count: int, links: np.ndarray) -> np.ndarray:
-    """For each of ``count`` rows, the least row that the links connect it with."""
-    least = np.arange(count)
-    while len((links := links[:, least[links[0]] != least[links[1]]])[0]):
+def connect(least: np.ndarray, links: np.ndarray) -> None:
+    """Add links to ``least``, which holds for each row the least row that it is connected with."""
+    while (links := links[:, least[links[0]] != least[links[1]]]).size:
         ends = least[links]
         np.minimum.at(least, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(least, least[least]):
-            least = least[least]
-    return least
+            least[:] = least[least]

@@ -82,7 +82,7 @@ def test_a_region_yields_each_of_its_links_exactly_once(seed, percent, home_shar
     links = voronoi.region_links(sets, home, Fraction(percent, 100))
     every = all_links(list(map(shingles, texts)), percent)
     expected = [(one, other) for one, other in every if home[one] or home[other]]
-    assert sorted(tuple(sorted(ends)) for ends in links.T.tolist()) == expected
+    assert sorted(tuple(sorted(ends)) for batch in links for ends in batch.T.tolist()) == expected
 
 
 def test_pivots_keep_distant_families_apart():
@@ -90,7 +90,7 @@ def test_pivots_keep_distant_families_apart():
     bases = [draw.choices(WORDS, k=100) for _ in range(6)]
     texts = [" ".join(edited(draw, base, 1)) for base in bases for _ in range(10)]
     sets = ShingleSets.of_texts(pa.array(texts), 5)
-    distances = sets.distances(voronoi.choose_pivots(sets, 0.25))
+    distances = voronoi.choose_pivots(sets, 0.25).distances(sets)
     parts = voronoi.split(distances, np.ones(60, bool), 0.25)
     assert sorted(len(part.rows) for part in parts) == [0, *[10] * 6]
 
@@ -108,6 +108,24 @@ def test_large_regions_are_split_and_tiled(spark, monkeypatch, size, percent, ca
     assert levels
 
 
+def test_a_tight_cloud_and_a_long_template_are_settled_without_comparing(spark, monkeypatch):
+    draw, count, compared = random.Random(5), 4000, []
+    story, template = draw.choices(WORDS, k=100), draw.choices(WORDS, k=100)
+    texts = [[*story[: n % 100], f"new{n}", *story[n % 100 + 1 :]] for n in range(count)]
+    texts += [[*template, *(f"own{n}-{k}" for k in range(20))] for n in range(count)]
+    map_groups = similarity_join.map_groups
+
+    def watched(rows, keys, *args):
+        compared.append(rows.count() if "low" in keys else 0)
+        return map_groups(rows, keys, *args)
+
+    monkeypatch.setattr(similarity_join, "map_groups", watched)
+    result = jaccard_components(documents(spark, list(enumerate(map(" ".join, texts)))))
+    expected = [(n, 96, 0, count - 1) for n in range(count)]
+    assert found(result) == Counter(expected + [(n, 116, n, 0) for n in range(count, 2 * count)])
+    assert not any(compared)
+
+
 def test_odd_rows_without_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(frames, "BROADCAST_VALUES", 0)
     long = random.Random(4).choices(WORDS, k=150_000)
