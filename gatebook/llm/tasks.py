@@ -21,11 +21,13 @@ Batches = Iterable[pa.RecordBatch]
 PACKAGE = Path(__file__).parents[1]
 # Working arrays take some twenty times the size of their text. This much stays near the CPU.
 SLICE_BYTES = 1 << 20
+# Spark's own limit suits narrow rows. With long texts, every task holds several copies of it.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this package, unless it was submitted as an archive already."""
     context = spark.sparkContext
     if context in _supplied_contexts or not PACKAGE.is_dir():
@@ -38,6 +40,19 @@ def ship_library(spark: SparkSession) -> None:
     context.addPyFile(Scratch(spark).add_file("gatebook-tasks.zip", content.getvalue()))
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Make a session ready for Python tasks. A batch size that it has been given stays."""
+    _ship_library(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """Hand back what earlier tasks have freed, since a worker outlives them."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(batches: Batches, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes of ``column``. No value is cut."""
     for batch in batches:
@@ -49,8 +64,13 @@ def slices(batches: Batches, column: str, size: int = SLICE_BYTES) -> Iterator[p
 
 def map_partitions(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Turn each partition's stream of batches into another."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+
+    def task(batches: Batches) -> Batches:
+        _release_memory()
+        yield from work(batches)
+
+    _prepare(rows.sparkSession)
+    return rows.mapInArrow(task, schema)
 
 
 def map_slices(
@@ -72,7 +92,7 @@ def map_groups(
     rows: DataFrame, keys: Sequence[str], work: Callable[[pa.RecordBatch], dict], schema: str
 ) -> DataFrame:
     """Turn each group into named columns. The caller sees to it that groups are small."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(
         lambda group: pa.table(work(group.combine_chunks().to_batches()[0])), schema
     )
