@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatebook.llm.arrays import (
+    GOLDEN,
     HashList,
-    distinct_in_rows,
     from_binary,
     matrix_rows,
     row_sums,
@@ -36,12 +36,16 @@ from gatebook.llm.frames import id_and_text, labelled_sample
 from gatebook.llm.logistic import fit_logistic, sigmoid, with_bias
 from gatebook.llm.tasks import Batches, map_slices, slices, sum_over_partitions
 from gatebook.llm.words import LETTERS_AND_DIGITS, Words
+from gatebook.sources.scratch import Scratch
 
 SCORES = """
     doc_id long, score double,
     evidence array<struct<example: long, similarity: double, toxic_share: double>>
 """
-STEM_BYTES = (5, 7)
+LABELS = ("clean", "toxic")
+STEM_BYTES = (4, 5, 6, 7)
+# In the choice of terms, an example counts for a term as often as it says it, up to this.
+COUNTED_REPEATS = 3
 # The G statistic that chance exceeds once in ten thousand terms.
 SIGNIFICANCE = 15.1
 NEAREST_DISTANCE = 0.01
@@ -92,38 +96,33 @@ def tf_idf(counts: SparseRows, rarity: np.ndarray) -> SparseRows:
 
 
 def _labelled_terms(examples: pa.RecordBatch) -> dict:
-    words, toxic = Words(examples["text"], LETTERS_AND_DIGITS), examples["label"].to_numpy()
-    held = [distinct_in_rows(*each) for each in _all_terms(words)]
-    terms, which = np.unique(np.concatenate([terms for terms, _ in held]), return_inverse=True)
-    toxic = np.concatenate([toxic[rows_of(bounds)] for _, bounds in held])
-    return {
-        "term": terms.view(np.int64),
-        "toxic": np.bincount(which[toxic == 1], minlength=len(terms)),
-        "clean": np.bincount(which[toxic == 0], minlength=len(terms)),
-    }
-
-
-def _label_totals(batches: Batches) -> np.ndarray:
-    totals = np.zeros(2)
-    for examples in slices(batches, "text"):
-        words = Words(examples["text"], LETTERS_AND_DIGITS)
-        _, bounds = distinct_in_rows(words.hashes, words.bounds)
-        totals += np.bincount(examples["label"].to_numpy(), np.diff(bounds), 2)
-    return totals
+    said = _all_terms(Words(examples["text"], LETTERS_AND_DIGITS))
+    hashes = np.concatenate([hashes for hashes, _ in said])
+    rows = np.concatenate([rows_of(bounds) for _, bounds in said])
+    in_row = hashes + rows.view(np.uint64) * GOLDEN
+    _, first, counts = np.unique(in_row, return_index=True, return_counts=True)
+    terms, which = np.unique(hashes[first], return_inverse=True)
+    counts, toxic = counts.clip(max=COUNTED_REPEATS), examples["label"].to_numpy()[rows[first]]
+    totals = {"clean": counts * (1 - toxic), "toxic": counts * toxic, "toxic_examples": toxic}
+    summed = {name: np.bincount(which, each).astype(np.int64) for name, each in totals.items()}
+    return {"term": terms.view(np.int64), **summed}
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> HashList:
-    """The terms that mostly toxic examples hold, and too many of them for chance."""
-    totals = sum_over_partitions(examples, _label_totals, 2) + 1
-    held = map_slices(examples, _labelled_terms, "term long, toxic long, clean long")
-    held = held.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    holders = F.col("toxic") + F.col("clean")
-    surprise = 2 * sum(
-        F.col(label) * F.log(F.greatest(label, F.lit(1)) / (holders * float(share)))
-        for label, share in zip(("clean", "toxic"), totals / totals.sum())
-    )
-    telling = held.where((surprise >= SIGNIFICANCE) & (F.col("toxic") >= F.col("clean")))
-    terms = telling.orderBy(surprise.desc(), "term").limit(max_terms).toArrow()["term"]
+    """The terms that mostly toxic examples say, several of them, and too often for chance."""
+    schema = "term long, clean long, toxic long, toxic_examples long"
+    said = map_slices(examples, _labelled_terms, schema)
+    with Scratch(examples.sparkSession) as work:
+        said = work.save(said.groupBy("term").sum(*said.columns[1:]).toDF(*said.columns))
+        totals = np.array(said.agg(*(F.zeroifnull(F.sum(name)) + 1 for name in LABELS)).first())
+        clean, toxic = map(F.col, LABELS)
+        surprise = 2 * sum(
+            count * F.log(F.greatest(count, F.lit(1)) / ((clean + toxic) * float(share)))
+            for count, share in zip((clean, toxic), totals / totals.sum())
+        )
+        telling = said.where((toxic >= clean) & (surprise >= SIGNIFICANCE))
+        telling = telling.where("toxic_examples > 1")
+        terms = telling.orderBy(surprise.desc(), "term").limit(max_terms).toArrow()["term"]
     return HashList(np.sort(terms.to_numpy().view(np.uint64)))
 
 
