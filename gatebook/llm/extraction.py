@@ -13,6 +13,7 @@ import math
 from collections import deque
 from collections.abc import Sequence
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +42,15 @@ ZONE_ODDS = {
 }
 # The odds of a plain block on a page that marks its article elsewhere.
 BESIDE_ARTICLE_ODDS = -5.0
+# On a page that marks none, the element with this share of the prose stands in for the article.
+# Prose is what a likely block has beyond one line. A long paragraph outside is only doubted.
+CENTRE_SHARE, CENTRE_ODDS = 0.85, 1.5
+LINE_CHARS = 80
+PARAGRAPH_CHARS, STRAY_PARAGRAPH_ODDS = 200, -2.0
 NEIGHBOUR_TIE = 3.0
 SIBLING_TIE = 0.75
+# A change of zone is a likely place to cut, so a tie across one keeps only this share.
+ACROSS_ZONES = 0.2
 # Capacities are whole hundredths, so that flows are exact.
 UNITS = 100
 DECLARED_LANGUAGE = r"""(?i)<html[^<>]*?[\s:]lang\s*=\s*["']?([a-z-]+)"""
@@ -103,11 +111,32 @@ def _ties(blocks: Sequence[Block]) -> list[tuple[int, int, int]]:
     ties, last_child = [], {}
     for index, block in enumerate(blocks):
         if index:
-            ties.append((index - 1, index, int(UNITS * NEIGHBOUR_TIE / max(block.steps, 2))))
+            steps = blocks[index - 1].depth + block.depth - 2 * block.shared
+            ties.append((index - 1, index, NEIGHBOUR_TIE / max(steps, 2)))
         if block.parent in last_child:
-            ties.append((last_child[block.parent], index, int(UNITS * SIBLING_TIE)))
+            ties.append((last_child[block.parent], index, SIBLING_TIE))
         last_child[block.parent] = index
-    return ties
+    return [
+        (a, b, int(UNITS * tie * (1 if blocks[a].zone is blocks[b].zone else ACROSS_ZONES)))
+        for a, b, tie in ties
+    ]
+
+
+def _centre(blocks: Sequence[Block], odds: Sequence[float]) -> range:
+    """The innermost element with several blocks and most of the prose, and its title before it."""
+    beyond_a_line = (max(len(block.text) - LINE_CHARS, 0) for block in blocks)
+    prose = [0, *accumulate(chars * (own > 0) for chars, own in zip(beyond_a_line, odds))]
+    # The open runs of blocks that share an element, as (its depth, their first block).
+    runs = [(-1, 0)]
+    for stop, shared in enumerate([*(block.shared for block in blocks[1:]), -1], 1):
+        start = stop - 1
+        while runs[-1][0] > shared:
+            _, start = runs.pop()
+            if prose[stop] - prose[start] > CENTRE_SHARE * prose[-1]:
+                return range(start - (start > 0 and blocks[start - 1].tag == "h1"), stop)
+        if runs[-1][0] < shared:
+            runs.append((shared, start))
+    return range(len(blocks))
 
 
 def _content(blocks: Sequence[Block], shape_odds: Sequence[float]) -> str:
@@ -117,8 +146,14 @@ def _content(blocks: Sequence[Block], shape_odds: Sequence[float]) -> str:
     elif Zone.PLAIN not in zones and any(block.tag == "h1" for block in blocks):
         # Some sites wrap the whole page in a form.
         zone_odds[Zone.FORM] = 0.0
-    odds = [int(UNITS * (own + zone_odds[block.zone])) for block, own in zip(blocks, shape_odds)]
-    kept = source_side(odds, _ties(blocks))
+    odds = [own + zone_odds[block.zone] for block, own in zip(blocks, shape_odds)]
+    if Zone.ARTICLE not in zones:
+        centre = _centre(blocks, odds)
+        for index, block in enumerate(blocks):
+            is_long = len(block.text) >= PARAGRAPH_CHARS
+            outside = STRAY_PARAGRAPH_ODDS if is_long else BESIDE_ARTICLE_ODDS
+            odds[index] += CENTRE_ODDS if index in centre else outside
+    kept = source_side([int(UNITS * own) for own in odds], _ties(blocks))
     return "\n\n".join(block.text for block, keep in zip(blocks, kept) if keep)
 
 

@@ -23,6 +23,7 @@ MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # HTML elements by the part that they play in a page.
@@ -53,6 +54,12 @@ FRAME_WORDS = frozenset(
     signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 LAYOUT_WORDS = frozenset("has no with without".split())
+# Headings after which the rest of an element is what readers wrote or what else there is to read.
+APPENDIX_HEADING = re.compile(
+    r"""(\d+\s|readers?'?\s)?(comments?|kommentare|commentaires|comentarios)\W*\d*\W*
+      | \d+\s(replies|responses) | leave\sa\s(comment|reply) | related\s(articles|posts|stories)""",
+    re.IGNORECASE | re.VERBOSE,
+)
 
 
 class Zone(IntEnum):
@@ -67,22 +74,25 @@ class Zone(IntEnum):
 
 
 class Element(NamedTuple):
-    """An open element. ``number`` is where it starts in the page, which tells it from others."""
+    """An open element, numbered by where it starts, and the number of the ``article`` it is in."""
 
     tag: str
     number: int
     zone: Zone
+    article: int | None = None
 
 
 class Block(NamedTuple):
-    """A run of text. ``steps`` is its distance in the element tree from the block before."""
+    """A run of text inside ``depth`` elements, of which ``shared`` also hold the block before."""
 
     text: str
     link_share: float
     tag: str
     zone: Zone
+    article: int | None
     parent: int
-    steps: int
+    depth: int
+    shared: int
 
 
 @lru_cache(maxsize=4096)
@@ -92,6 +102,8 @@ def _named_zone(names: str) -> Zone:
         words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)}
         if words & LAYOUT_WORDS or name.startswith(("category-", "tag-")):
             continue
+        if words & FRAME_WORDS == {"header"} and words & ARTICLE_WORDS:
+            return Zone.ARTICLE_HEADER
         if words & FRAME_WORDS:
             return Zone.FRAME
         if words & ARTICLE_WORDS or words and words <= {"main", "content"}:
@@ -129,13 +141,14 @@ class _Scan:
         self.blocks: list[Block] = []
         self.open = [Element("", -2, Zone.PLAIN), Element("", -1, Zone.PLAIN)]
         self.open_tags: Counter[str] = Counter()
+        self.framed_articles: set[int] = set()
         self.gathered: list[str] = []
         self.in_link = False
-        self.linked = self.last_depth = self.least_depth = 0
+        self.linked = self.least_depth = 0
 
     def add_text(self, text: str) -> None:
         if self.open[-1].zone is not Zone.UNSEEN:
-            text = html.unescape(text)
+            text = html.unescape(OVERLONG_REFERENCE.sub("\ufffd", text))
             self.gathered.append(text)
             self.linked += self.in_link and len(text.strip())
 
@@ -145,16 +158,20 @@ class _Scan:
         text = " ".join("".join(self.gathered).split())
         if text:
             parent, element = self.open[-2:]
-            steps = self.last_depth + len(self.open) - 2 * self.least_depth
+            zone, depth = element.zone, len(self.open)
+            if element.tag in ("h2", "h3", "h4") and APPENDIX_HEADING.fullmatch(text):
+                zone, self.open[-2] = Zone.FRAME, parent._replace(zone=Zone.FRAME)
             share = min(self.linked / len(text), 1.0)
-            self.blocks.append(Block(text, share, element.tag, element.zone, parent.number, steps))
-            self.last_depth = self.least_depth = len(self.open)
+            place = element.article, parent.number, depth, self.least_depth
+            self.blocks.append(Block(text, share, element.tag, zone, *place))
+            self.least_depth = depth
         self.gathered, self.linked = [], 0
 
     def start(self, tag: str, attributes: str, number: int) -> None:
         around = self.open[-1]
         if tag in INLINE_TAGS:
-            self.in_link |= tag == "a" and "href" in attributes.lower()
+            is_title = around.tag == "h1" and around.zone is Zone.ARTICLE
+            self.in_link |= tag == "a" and "href" in attributes.lower() and not is_title
             zone = _zone(tag, attributes, around.zone)
             apart = zone is Zone.FRAME and around.tag not in PROSE_TAGS
             if zone is not Zone.UNSEEN and not apart:
@@ -167,7 +184,12 @@ class _Scan:
             self.end_block()
         elif attributes.endswith("/"):
             return
-        self.open.append(Element(tag, number, zone))
+        article = self.open[-1].article
+        if tag == "article" and zone is not Zone.UNSEEN:
+            if zone is Zone.FRAME or article in self.framed_articles:
+                self.framed_articles.add(number)
+            zone, article = Zone.ARTICLE, number
+        self.open.append(Element(tag, number, zone, article))
         self.open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -186,6 +208,25 @@ class _Scan:
         return tag
 
 
+def _settled(blocks: list[Block], framed: set[int]) -> list[Block]:
+    """Decide between a page's articles. One with a main heading outranks all that lack one.
+
+    An article inside the frame is a comment or a teaser, unless no other has such a heading.
+    """
+    titled = {block.article for block in blocks if block.tag == "h1" and block.zone is Zone.ARTICLE}
+    main = titled - framed or titled
+
+    def settled(block: Block) -> Block:
+        if block.article in main:
+            return block
+        if block.article in framed:
+            return block._replace(zone=Zone.FRAME)
+        is_outranked = block.zone is Zone.ARTICLE and main and None not in main
+        return block._replace(zone=Zone.PLAIN) if is_outranked else block
+
+    return list(map(settled, blocks))
+
+
 def page_blocks(page: str | None) -> list[Block]:
     """The visible blocks of a page in order, with references decoded and white space evened."""
     page, scan, at = (page or "").lstrip("\ufeff"), _Scan(), 0
@@ -206,4 +247,4 @@ def page_blocks(page: str | None) -> list[Block]:
             scan.start(tag, attributes, start)
     scan.add_text(page[at:])
     scan.end_block()
-    return scan.blocks
+    return _settled(scan.blocks, scan.framed_articles)

@@ -39,6 +39,22 @@ CASES = {
         <div>{STORY}</div></div><div><ul>{LINKS}</ul><div>Town paper 2020</div></div>""",
         ["Flood", STORY, "Then it fell", STORY],
     ),
+    "prose around an unmarked article": (
+        f"""<div class="x1"><p>We use small files to remember you, as the law says we may.</p></div>
+        <div><div class="x3"><h1>Flood</h1><p>{STORY}<p>It fell.<p>{STORY}<p>The end</div>
+        <div class="x4"><h3>About</h3><p>We have been printing local news for many years.</p></div>
+        <div class="x5"><h3>2 Comments</h3><div><b>Reader</b><p>{STORY}</p></div></div></div>
+        <div class="x6"><p>Nothing on this site may be copied without asking us first.</p></div>""",
+        ["Flood", STORY, "It fell.", STORY, "The end"],
+    ),
+    "an article in unequal sections": (
+        f"<div><h2>One</h2><p>{STORY}<p>{STORY}<p>{STORY}</div><div><h2>Two</h2><p>{STORY}</div>",
+        ["One", STORY, STORY, STORY, "Two", STORY],
+    ),
+    "a table as layout": (
+        f"<table><tr><td><ul>{LINKS}</ul><td><h1>Flood</h1>{STORY}<tr><td>Town paper 2020</table>",
+        ["Flood", STORY],
+    ),
     "references and inline markup": (
         """<article><P title='a>b'> Fish&nbsp;&amp;\n\t<B>chi</B>ps &lt;p&gt; &#233;&#x41;<br>1 < 2
         <!-- <p>hidden --><script>"</p>"</script><span hidden>no</span>
@@ -49,6 +65,14 @@ CASES = {
         f'<form><div class="has-sidebar"><h1>Flood</h1><p>{STORY}</p></div></form>',
         ["Flood", STORY],
     ),
+    "teasers and a misleading wrapper": (
+        """<div class="sidebar-left"><article class="comments-open"><div class="post-header">
+        <h1><a href="/">Flood</a></h1>Monday</div><p>So.<div class=ad>Buy</div><p>No.
+        <div class=ad>Buy</div></article></div>
+        <main><article><h3>Drought</h3><p>Read on.</p></article></main>""",
+        ["Flood", "So.", "No."],
+    ),
+    "a reference beyond all characters": (f"<article>a&#{'9' * 5000};", ["a\ufffd"]),
     "broken off": (f'</div></b><article><p>{STORY}<p>And th<a href="/x', [STORY, "And th"]),
     "only a menu": (f"<ul>{LINKS}</ul>", []),
 }
