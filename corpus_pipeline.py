@@ -10,6 +10,7 @@ if any of them is rejected. Texts are judged whole. An empty table stays empty.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ from gatebook.llm.queries import (
 )
 from gatebook.llm.similarity_join import jaccard_components
 from gatebook.llm.toxicity import fit_toxicity, score_toxicity
+from gatebook.session import build_session
 from gatebook.sources.scratch import Scratch
 
 LANGUAGE_CONFIDENCE = 0.8
@@ -114,3 +116,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier.push(folder)
         earlier.pop_all()
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    args = parser.parse_args()
+    run(build_session(args.local), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
