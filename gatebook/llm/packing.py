@@ -47,7 +47,7 @@ class PackingRules:
     end_id: int = 1
     sentence_penalty: int = 16
     word_penalty: int = 64
-    range_bytes: int = 8 << 20
+    range_bytes: int = 2 << 20
     stretch_tokens: int = 4 << 20
 
     def __post_init__(self) -> None:
