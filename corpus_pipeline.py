@@ -55,9 +55,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not clearly in one of the languages that ``lang`` names.
 
-    A document's own ``lang`` may be null or wrong. Texts that are null or have no letters go.
+    A document's own ``lang`` may be null or wrong. If all are null, the folder's documents teach
+    the languages instead. Texts that are null or have no letters go.
     """
-    found = identify_languages(as_pages(docs), fit_languages(docs))
+    model = fit_languages(docs)
+    if not model.languages:
+        model = fit_languages(read_table(spark, sf_dir, "documents"))
+    found = identify_languages(as_pages(docs), model)
     unclear = (F.col("language") == UNDETERMINED) | (F.col("confidence") < LANGUAGE_CONFIDENCE)
     return _without(docs, found.where(unclear))
 

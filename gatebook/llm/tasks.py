@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -24,20 +25,22 @@ SLICE_BYTES = 1 << 20
 # Spark's own limit suits narrow rows. With long texts, every task holds several copies of it.
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
+_shipping = threading.Lock()
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 
 
 def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this package, unless it was submitted as an archive already."""
     context = spark.sparkContext
-    if context in _supplied_contexts or not PACKAGE.is_dir():
-        return
-    _supplied_contexts.add(context)
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for path in PACKAGE.rglob("*.py"):
-            archive.writestr(path.relative_to(PACKAGE.parent).as_posix(), path.read_bytes())
-    context.addPyFile(Scratch(spark).add_file("gatebook-tasks.zip", content.getvalue()))
+    with _shipping:
+        if context in _supplied_contexts or not PACKAGE.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for path in PACKAGE.rglob("*.py"):
+                archive.writestr(path.relative_to(PACKAGE.parent).as_posix(), path.read_bytes())
+        context.addPyFile(Scratch(spark).add_file("gatebook-tasks.zip", content.getvalue()))
+        _supplied_contexts.add(context)
 
 
 def _prepare(spark: SparkSession) -> None:

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, drop_unidentified, run
 from tests.llm.support import prose, table, vocabulary
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
@@ -48,6 +48,12 @@ def test_stages_in_turn_and_as_one_run(spark, corpus, tmp_path):
     assert all(len(piece.ids) == 4 * piece.length for piece in pieces)
 
 
+def test_clean_documents_stay_although_none_names_its_language(spark, corpus):
+    rows = [(1, prose(random.Random(1), vocabulary("de"), 40), None, None), (2, "?", None, None)]
+    kept = drop_unidentified(spark, table(spark, rows, DOCUMENTS), corpus[0])
+    assert list(map(tuple, kept.collect())) == rows[:1]
+
+
 @pytest.mark.parametrize("name", [name for name, _ in STAGES])
 def test_an_empty_table_stays_empty(spark, corpus, name):
     assert dict(STAGES)[name](spark, table(spark, [], DOCUMENTS), corpus[0]).count() == 0
