@@ -127,13 +127,13 @@ def format_chats(turns: DataFrame, turns_per_part: int = 256) -> DataFrame:
 
     Turns go by ``turn``, nulls last, and ties by role and text. Repeated rows are all kept. A null
     role or text is empty, and no text is shortened. Rows without ``conv_id`` are one conversation.
-    An empty table gives no rows.
+    Bytes that are not UTF-8 are replaced. An empty table gives no rows.
     """
     turns = turns.select(
         F.col("conv_id").cast("long"),
         F.floor(F.col("turn") / turns_per_part).cast("long").alias("section"),
         "turn",
-        *(F.ifnull(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
+        *(F.ifnull(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text")),
     )
     order = F.asc_nulls_last("turn"), "role", "text"
     place = F.row_number().over(Window.partitionBy("conv_id", "section").orderBy(*order)) - 1

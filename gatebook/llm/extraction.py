@@ -178,8 +178,8 @@ def _marked_blocks(pages: pa.RecordBatch) -> dict:
 
 
 def _page_columns(pages: DataFrame) -> DataFrame:
-    types = {"page_id": "long", "url": "string", "html": "string"}
-    return pages.select(*(F.col(name).cast(kind) for name, kind in types.items()))
+    html = F.make_valid_utf8(F.col("html").cast("string")).alias("html")
+    return pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html)
 
 
 def fit_block_classifier(
@@ -205,7 +205,7 @@ def extract_main_text(pages: DataFrame, weights: Sequence[float] = PRIOR_WEIGHTS
 
     Pages are read whole and on their own, without a shuffle, so every row gives one row, whether
     repeated or with a null id or address. A page that is null, empty or all boilerplate has an
-    empty text. An empty table stays empty.
+    empty text, and bytes that are not UTF-8 are replaced. An empty table stays empty.
     """
     declared = F.nullif(F.regexp_extract("html", DECLARED_LANGUAGE, 1), F.lit(""))
     pages = _page_columns(pages).withColumn("declared", declared)

@@ -66,5 +66,10 @@ def test_odd_turns_read_back_across_parts_and_batches(spark, tiny_batches):
         assert digest[1:] == (len(turns), sha256(said), len(trained), sha256(trained), len(whole))
 
 
+def test_bytes_of_another_encoding_are_replaced(spark):
+    turns = spark.sql("SELECT 1 conv_id, 0 turn, 'assistant' role, string(X'436166E9') text")
+    assert format_chats(turns).first().text == " Caf\ufffd</s>"
+
+
 def test_empty_table(spark):
     assert chat_digests(format_chats(table(spark, [], TURNS))).count() == 0

@@ -112,6 +112,11 @@ def test_odd_rows(spark):
     assert Counter(map(tuple, found)) == Counter(expected)
 
 
+def test_bytes_of_another_encoding_are_replaced(spark):
+    pages = table(spark, [(1, "u", b"<article>Caf\xe9")], "page_id long, url string, html binary")
+    assert extract_main_text(pages).first().text == "Caf\ufffd"
+
+
 def test_empty_table(spark):
     pages = table(spark, [], PAGES)
     assert np.array_equal(fit_block_classifier(pages), PRIOR_WEIGHTS)
