@@ -25,7 +25,7 @@ ROWS_PER_CUT = 4096
 CUTS_PER_TASK = 32
 # These bound every broadcast in this module, whatever the size of the data.
 MAX_CUTS = 2**18 - 1
-FILTER_SLOTS = 2**23
+FILTER_SLOTS = 2**22
 
 
 def shuffle_tasks(rows: DataFrame) -> int:

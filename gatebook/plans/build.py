@@ -17,6 +17,7 @@ from gatebook.operators.keys import require_ids
 from gatebook.operators.ranking import TOP_PLACES, badge_totals, rank_people
 from gatebook.operators.trends import MONTH
 from gatebook.plans.analysis_facts import rebuild_monthly_fact, rebuild_span_fact
+from gatebook.plans.daily_fact import Backfill
 from gatebook.plans.dimensions import store_calendar, store_dates, store_people
 from gatebook.plans.events import append_visits, store_events
 from gatebook.plans.repair import fill_daily_fact, repair_daily_fact
@@ -46,7 +47,7 @@ def build_warehouse(warehouse: Warehouse, data_dir: str, run_id: str | None = No
 
     warehouse.once(run_id, "dimensions", partial(run_together, spark, dates, people))
     warehouse.once(run_id, "events", load_events)
-    fill_daily_fact(warehouse, warehouse_period(spark).first, run_id)
+    fill_daily_fact(warehouse, warehouse_period(spark).first, run_id, Backfill.daily)
 
 
 def build_analysis_tables(warehouse: Warehouse, data_dir: str, run_id: str | None = None) -> None:

@@ -6,7 +6,7 @@ dates, even by none, touches no other date, and leaves its rule on record for la
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date, timedelta
 from functools import partial
 
@@ -107,10 +107,22 @@ class Backfill:
 
     def daily(self, first: date | None = None, last: date | None = None) -> None:
         """Do the daily runs. An open end reaches to the furthest date with a swipe or fact row."""
-        stored = map(date.fromisoformat, self.warehouse.table(DAILY_FACT).partitions())
-        everything = Period.spanning([*self.swiped, *stored])
+        everything = self._everything()
         self._in_steps(Rule.DAILY, Period(first or everything.first, last or everything.last))
 
+    def by_own_rules(self, first: date | None = None, weekly: Collection[date] = ()) -> None:
+        """Load every date from ``first`` on by the rule that last loaded it.
+
+        A date that none has is loaded by the daily rule, unless it is among the ``weekly`` ones.
+        """
+        everything = self._everything(*weekly)
+        dates = Period(first or everything.first, everything.last).dates()
+        rules = FactRecord(self.warehouse).loaded_by(dates)
+        for day in dates:
+            rules[day] = rules[day] or (Rule.WEEKLY if day in weekly else Rule.DAILY)
+        for rule in Rule:
+            self._in_steps(rule, *Period.runs([day for day in dates if rules[day] is rule]))
+
     def weekly(self, first_week: date | None = None, rule: Rule = Rule.WEEKLY) -> None:
         """Do the weekly runs through the last swipe's week, as far as the date dimension goes.
 
@@ -121,6 +133,10 @@ class Backfill:
         days = min(7 * weeks, len(Period(first_week, self._end_of_dimension())))
         self._in_steps(rule, Period(first_week, first_week + timedelta(days=days - 1)))
 
+    def _everything(self, *more: date) -> Period:
+        stored = map(date.fromisoformat, self.warehouse.table(DAILY_FACT).partitions())
+        return Period.spanning([*self.swiped, *stored, *more])
+
     def _end_of_dimension(self) -> date:
         stored = self.warehouse.table(DIM_DATE)
         if stored.is_new():

@@ -6,6 +6,7 @@ whichever job or stream appended them, and redoes each date by the rule that loa
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial, reduce
 from itertools import chain
@@ -25,7 +26,7 @@ from gatebook.operators.repair import (
 )
 from gatebook.operators.sessions import pair_swipes
 from gatebook.operators.swiped_days import days_of
-from gatebook.plans.daily_fact import Backfill, attendance, dimension_dates, reload
+from gatebook.plans.daily_fact import Backfill, attendance, dimension_dates
 from gatebook.plans.events import append_swipes, append_visits, start_events_from
 from gatebook.session import run_together
 from gatebook.sources.fact_record import FactRecord
@@ -57,20 +58,15 @@ def fill_daily_fact(
     warehouse: Warehouse,
     first: date | None = None,
     run_id: str | None = None,
-    weeks: Period | None = None,
+    load: Callable[[Backfill, date | None], None] = Backfill.by_own_rules,
 ) -> None:
-    """Build the fact from all of the warehouse's swipes, for the dates from ``first`` on.
-
-    The dates of ``weeks`` are loaded by the weekly rule, all others by the daily one.
-    """
+    """Build the fact from all of the warehouse's swipes, for the dates from ``first`` on."""
     record, events = FactRecord(warehouse), warehouse.table(EVENTS).read()
     deliveries = warehouse.finished_steps(APPENDED)
     # The steps of an earlier attempt no longer hold once another delivery has come in.
     backfill = Backfill(warehouse, events, run_id and f"{run_id}.{len(deliveries)}")
     index = SwipeStore(warehouse.folder).update_index
-    run_together(warehouse.spark, partial(backfill.daily, first), index)
-    if weeks:
-        reload(warehouse, events, weeks, Rule.WEEKLY)
+    run_together(warehouse.spark, partial(load, backfill, first), index)
     record.note_start(first or date.min)
     record.note_counted(deliveries)
 
@@ -180,8 +176,8 @@ def warehouse_refresh(
     warehouse = Warehouse(spark, warehouse_dir)
     start_events_from(warehouse, data_dir)
     if not FactRecord(warehouse).is_filled():
-        weeks = Period(weekly_first, weekly_last)
-        fill_daily_fact(warehouse, warehouse_period(spark).first, weeks=weeks)
+        load = partial(Backfill.by_own_rules, weekly=set(Period(weekly_first, weekly_last).dates()))
+        fill_daily_fact(warehouse, warehouse_period(spark).first, load=load)
     swipes = append_swipes(warehouse, read_input(spark, data_dir, "event_inbox"))
     visits = append_visits(warehouse, read_input_with_origin(spark, data_dir, "visits"))
     repair_daily_fact(warehouse, swipes if swipes in FactRecord(warehouse).uncounted() else visits)

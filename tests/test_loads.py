@@ -259,6 +259,15 @@ def test_a_repair_redoes_each_date_by_the_rule_that_loaded_it(spark, tmp_path):
     assert moved == {(r.badge_id, r.date_id.day) for r in changes if r.old_hours != r.new_hours}
 
 
+def test_a_first_repair_keeps_the_rule_of_earlier_runs(spark, tmp_path, warehouse):
+    history, late = swipes(A="01-05 20:00 IN, 01-12 20:00 IN"), swipes(100, B="01-06 22:00 IN")
+    data_dir = write_inputs(tmp_path / "data", badge_events=history, event_inbox=late)
+    weekly_fact_load(spark, data_dir, warehouse.folder.path, date(2026, 1, 4))
+    repair.late_event_repair(spark, data_dir, warehouse.folder.path)
+    quiet = {("NO_ATTENDANCE", day): 0 for day in (4, 7, 8, 9, 10)}
+    assert stored_hours(warehouse) == {("A", 5): 4, ("B", 6): 2, **quiet}
+
+
 def test_visits_and_swipes_all_arrive_in_either_order(spark, medium_data, tmp_path):
     def loaded(*loads):
         folder = str(tmp_path / loads[0].__name__)
