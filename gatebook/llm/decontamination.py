@@ -19,10 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatebook.llm.arrays import matrix_rows, run_bounds, to_lists, top_bits
-from gatebook.llm.frames import id_and_text, look_up
+from gatebook.llm.frames import WorkFolder, id_and_text, look_up
 from gatebook.llm.tasks import map_slices
 from gatebook.llm.words import LETTERS_AND_DIGITS, Words
-from gatebook.sources.scratch import Scratch
 
 MARKS = """array<struct<
     fingerprint: long, at: long, size: long, before: array<long>, after: array<long>
@@ -158,7 +157,7 @@ def find_contamination(
         raise ValueError("A fingerprint needs at least one word and at most a window")
     spark, reach = documents.sparkSession, window - gram
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
-    with Scratch(spark) as work:
+    with WorkFolder(documents) as work:
         schema = f"item_id string, needed long, marks {MARKS}"
         wanted = map_slices(items, partial(_item_marks, gram, window), schema)
         wanted = wanted.select("item_id", "needed", F.inline("marks")).drop("at", "size")
@@ -169,8 +168,7 @@ def find_contamination(
 
         mark = partial(_document_marks, gram, window, sorted(set(sizes) - {window}), bitmap)
         schema = f"doc_id long, n_words long, marks {MARKS}"
-        marked = map_slices(id_and_text(documents), mark, schema)
-        marked = work.save(marked.withColumn("row", F.monotonically_increasing_id()))
+        marked = work.save_numbered(map_slices(id_and_text(documents), mark, schema))
 
         offered = marked.select("row", F.inline("marks"))
         hits = look_up(offered, wanted, "fingerprint", "row", width=2 * reach + 8).withColumns(
@@ -187,4 +185,4 @@ def find_contamination(
             F.ifnull("spans", F.array().cast(SPANS)).alias("spans"),
             F.ifnull("item_ids", F.array()).alias("item_ids"),
         )
-        return Scratch(spark).save(report)
+        return WorkFolder(documents).save(report)

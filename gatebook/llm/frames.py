@@ -5,10 +5,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatebook.operators.skew import salted_join
+from gatebook.operators.skew import salted_join, shuffle_tasks
+from gatebook.sources.scratch import Scratch
 
 # A table of at most this many numbers is sent to every executor instead of being shuffled.
 BROADCAST_VALUES = 2_000_000
+SOURCE_BYTES_PER_FILE = 64 << 20
+
+
+class WorkFolder(Scratch):
+    """Scratch space for tables derived from ``source``, in no more files than its size calls for.
+
+    A modest corpus in a session of many shuffle partitions would otherwise spend its time on
+    thousands of tiny files. A source of unknown size counts as large.
+    """
+
+    def __init__(self, source: DataFrame) -> None:
+        super().__init__(source.sparkSession)
+        size = int(str(source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        cores = self.spark.sparkContext.defaultParallelism
+        self._writers = max(size // SOURCE_BYTES_PER_FILE, cores)
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Like ``Scratch.save``. The rows are still computed by as many tasks as before."""
+        is_scattered = self._writers < shuffle_tasks(rows)
+        return super().save(rows.repartition(self._writers) if is_scattered else rows)
+
+    def save_numbered(self, rows: DataFrame) -> DataFrame:
+        """Save rows where they are, each with a number of its own as ``row``."""
+        return super().save(rows.withColumn("row", F.monotonically_increasing_id()))
 
 
 def id_and_text(documents: DataFrame) -> DataFrame:

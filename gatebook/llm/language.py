@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from gatebook.functions.barriers import computed_once
 from gatebook.llm.arrays import matrix_rows, row_sums, to_lists
-from gatebook.llm.frames import look_up
+from gatebook.llm.frames import WorkFolder, look_up
 from gatebook.llm.tasks import Batches, map_slices, slices, sum_over_partitions
 from gatebook.llm.words import LETTERS, SPACE, spaced_bytes
 from gatebook.sources.scratch import Scratch
@@ -207,9 +207,8 @@ def identify_languages(
     carried = pages.drop("text").schema.toNullable().toDDL()
     schema = f"{carried}, lettered boolean, fit array<double>"
     weigh = partial(_text_evidence, spark.sparkContext.broadcast(model))
-    with Scratch(spark) as work:
-        evidence = map_slices(pages, weigh, schema)
-        evidence = work.save(evidence.withColumn("row", F.monotonically_increasing_id()))
+    with WorkFolder(pages) as work:
+        evidence = work.save_numbered(map_slices(pages, weigh, schema))
         vote = F.transform("fit", lambda fit: fit * F.col("lettered").cast("int"))
         hosts = _host_priors(evidence.withColumn("votes", vote), classes, work)
         joint = _times(_times("fit", _smoothed(vote)), _declared_likelihood(evidence, classes))

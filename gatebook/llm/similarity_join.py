@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatebook.llm import voronoi
-from gatebook.llm.frames import id_and_text, look_up
+from gatebook.llm.frames import WorkFolder, id_and_text, look_up
 from gatebook.llm.islands import find_islands
 from gatebook.llm.shingles import ShingleSets
 from gatebook.llm.tasks import map_groups, map_slices
@@ -210,7 +210,7 @@ def jaccard_components(
         raise ValueError("The threshold must be in (0, 1], and the sizes must be positive")
     spark, exactly = documents.sparkSession, Fraction(threshold).limit_denominator(1_000_000)
     documents = id_and_text(documents).where("doc_id IS NOT NULL")
-    with Scratch(spark) as work:
+    with WorkFolder(documents) as work:
         schema = "doc_id long, n_shingles long, fingerprint binary"
         summary = work.save(map_slices(documents, partial(_summary, shingle_words), schema))
         classes = summary.where("n_shingles > 0").groupBy("fingerprint", "n_shingles")

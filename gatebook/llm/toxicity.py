@@ -32,11 +32,10 @@ from gatebook.llm.arrays import (
     to_lists,
 )
 from gatebook.llm.block_max import BlockMaxIndex, SparseRows
-from gatebook.llm.frames import id_and_text, labelled_sample
+from gatebook.llm.frames import WorkFolder, id_and_text, labelled_sample
 from gatebook.llm.logistic import fit_logistic, sigmoid, with_bias
 from gatebook.llm.tasks import Batches, map_slices, slices, sum_over_partitions
 from gatebook.llm.words import LETTERS_AND_DIGITS, Words
-from gatebook.sources.scratch import Scratch
 
 SCORES = """
     doc_id long, score double,
@@ -108,11 +107,11 @@ def _labelled_terms(examples: pa.RecordBatch) -> dict:
     return {"term": terms.view(np.int64), **summed}
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> HashList:
+def _telling_terms(documents: DataFrame, examples: DataFrame, max_terms: int) -> HashList:
     """The terms that mostly toxic examples say, several of them, and too often for chance."""
     schema = "term long, clean long, toxic long, toxic_examples long"
     said = map_slices(examples, _labelled_terms, schema)
-    with Scratch(examples.sparkSession) as work:
+    with WorkFolder(documents) as work:
         said = work.save(said.groupBy("term").sum(*said.columns[1:]).toDF(*said.columns))
         totals = np.array(said.agg(*(F.zeroifnull(F.sum(name)) + 1 for name in LABELS)).first())
         clean, toxic = map(F.col, LABELS)
@@ -184,7 +183,7 @@ def fit_toxicity(
     """
     documents = id_and_text(documents)
     examples = labelled_sample(documents, labels, "toxic", max_examples)
-    terms = _telling_terms(examples, max_terms)
+    terms = _telling_terms(documents, examples, max_terms)
     holders = sum_over_partitions(documents, partial(_document_frequencies, terms), len(terms) + 1)
     rarity = 1 + np.log((1 + holders[-1]) / (1 + holders))
 
