@@ -14,15 +14,17 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator
 from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from gatebook.llm.arrays import bounds_of, from_binary, ranges, rows_of, to_lists
-from gatebook.llm.tasks import Batches, map_partitions, slices
+from gatebook.llm.tasks import Batches, map_partitions, map_slices, slices
 
 # What opens and closes a turn of each role. A turn of any other role spells its role out.
 MARKERS = {
@@ -35,16 +37,20 @@ CONTROL_STRINGS = ("<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "[
 TRAINED_ROLE = "assistant"
 
 FORMATTED = """
-    conv_id long, section long, part long, text string, loss array<struct<start: long, stop: long>>
+    conv_id long, section long, part long, whole boolean, text string,
+    loss array<struct<start: long, stop: long>>
 """
-DIGESTS = {
-    "conv_id": "long",
-    "n_turns": "long",
-    "turns_sha256": "string",
-    "loss_chars": "long",
-    "loss_sha256": "string",
-    "formatted_chars": "long",
-}
+PLACE_COLUMNS = ("conv_id", "section", "part", "whole")
+DIGEST = pa.struct(
+    {
+        "conv_id": pa.int64(),
+        "n_turns": pa.int64(),
+        "turns_sha256": pa.binary(),
+        "loss_chars": pa.int64(),
+        "loss_sha256": pa.binary(),
+        "formatted_chars": pa.int64(),
+    }
+)
 DIGESTS_AT_ONCE = 4096
 
 
@@ -99,7 +105,7 @@ def _assemble(turns: pa.RecordBatch) -> pa.RecordBatch:
     spans = pa.record_batch(spans).to_struct_array()
     return pa.record_batch(
         {
-            **{key: turns[key].take(firsts) for key in ("conv_id", "section", "part")},
+            **{key: turns[key].take(firsts) for key in PLACE_COLUMNS},
             "text": pa.Array.from_buffers(pa.string(), len(firsts), [None, edges, buffer]),
             "loss": to_lists(spans, np.searchsorted(trained, parts)),
         }
@@ -122,8 +128,9 @@ def format_chats(turns: DataFrame, turns_per_part: int = 256) -> DataFrame:
     """Each conversation as marked-up ``text``, with the spans of it that count in the ``loss``.
 
     Takes ``conv_id, turn, role, text``; other columns are ignored. Spans are in code points and
-    cover exactly the assistant's texts. An ordinary conversation is one row. A longer one is
-    formatted by several tasks, and is its rows end to end in the order of ``section`` and ``part``.
+    cover exactly the assistant's texts. An ordinary conversation is one row, marked ``whole``. A
+    longer one is formatted by several tasks, and is its rows end to end in the order of ``section``
+    and ``part``.
 
     Turns go by ``turn``, nulls last, and ties by role and text. Repeated rows are all kept. A null
     role or text is empty, and no text is shortened. Rows without ``conv_id`` are one conversation.
@@ -135,12 +142,22 @@ def format_chats(turns: DataFrame, turns_per_part: int = 256) -> DataFrame:
         "turn",
         *(F.ifnull(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text")),
     )
-    order = F.asc_nulls_last("turn"), "role", "text"
-    place = F.row_number().over(Window.partitionBy("conv_id", "section").orderBy(*order)) - 1
-    parted = turns.withColumns(
-        {"part": F.floor(place / turns_per_part), "opens": place % turns_per_part == 0}
+    # A row without a role tells a conversation's first section that there are others.
+    is_first = F.col("section").eqNullSafe(0)
+    notices = turns.where(~is_first).select("conv_id", F.lit(0).alias("section")).distinct()
+    order = F.asc_nulls_last("turn"), F.asc_nulls_last("role"), "text"
+    in_order = Window.partitionBy("conv_id", "section").orderBy(*order)
+    throughout = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    place = F.row_number().over(in_order) - 1
+    is_alone = F.last("role").over(throughout).isNotNull()
+    parted = turns.unionByName(notices, allowMissingColumns=True).withColumns(
+        {
+            "part": F.floor(place / turns_per_part),
+            "opens": place % turns_per_part == 0,
+            "whole": is_first & is_alone & (F.count("*").over(throughout) <= turns_per_part),
+        }
     )
-    ordered = parted.sortWithinPartitions("conv_id", "section", *order)
+    ordered = parted.where("role IS NOT NULL").sortWithinPartitions("conv_id", "section", *order)
     return map_partitions(ordered, _assemble_whole_parts, FORMATTED)
 
 
@@ -173,15 +190,30 @@ def _digest(conv_id: int | None, parts: Iterable[dict]) -> tuple:
             text = unescaped(part["text"][span["start"] : span["stop"]])
             loss_chars += len(text)
             trained.update(text.encode())
-    return conv_id, n_turns, said.hexdigest(), loss_chars, trained.hexdigest(), formatted_chars
+    return conv_id, n_turns, said.digest(), loss_chars, trained.digest(), formatted_chars
+
+
+def _digest_in_place(parts: pa.RecordBatch) -> dict:
+    """The same rows, with a ``digest`` instead of the text where that is a whole conversation."""
+    rows = parts.to_pylist()
+    digests = [_digest(row["conv_id"], [row]) if row["whole"] else None for row in rows]
+    unread = pa.array(np.arange(len(parts)), mask=parts["whole"].to_numpy(zero_copy_only=False))
+    return {
+        **{name: parts[name] for name in PLACE_COLUMNS},
+        **{name: parts[name].take(unread) for name in ("text", "loss")},
+        "digest": pa.array(digests, DIGEST),
+    }
+
+
+def _digests_of(parts: Iterable[dict]) -> Iterator[tuple]:
+    for (conv_id, digest), group in groupby(parts, itemgetter("conv_id", "digest")):
+        yield tuple(digest.values()) if digest else _digest(conv_id, group)
 
 
-def _digest_conversations(batches: Batches) -> Batches:
-    parts = (part for batch in slices(batches, "text") for part in batch.to_pylist())
-    digests = (_digest(*group) for group in groupby(parts, lambda part: part["conv_id"]))
-    types = [pa.int64() if kind == "long" else pa.string() for kind in DIGESTS.values()]
+def _digest_gathered(batches: Batches) -> Batches:
+    digests = _digests_of(part for batch in slices(batches, "text") for part in batch.to_pylist())
     while rows := list(islice(digests, DIGESTS_AT_ONCE)):
-        yield pa.record_batch(list(map(pa.array, zip(*rows), types)), list(DIGESTS))
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, DIGEST))
 
 
 def chat_digests(formatted: DataFrame) -> DataFrame:
@@ -189,10 +221,14 @@ def chat_digests(formatted: DataFrame) -> DataFrame:
 
     Per ``conv_id``: ``n_turns``, ``turns_sha256`` over a line of role and a line of text per turn,
     ``loss_chars`` and ``loss_sha256`` of the unescaped text under the mask, and
-    ``formatted_chars``. SHA-256 cannot be split, so a conversation's parts stream through one task.
+    ``formatted_chars``. A whole conversation is read where it lies. SHA-256 cannot be split, so the
+    parts of a longer one are shuffled and stream through one task.
     """
-    ordered = formatted.repartition("conv_id").sortWithinPartitions(
+    digest = from_arrow_type(DIGEST).toDDL()
+    parts = map_slices(formatted, _digest_in_place, f"{FORMATTED}, digest struct<{digest}>")
+    ordered = parts.repartition("conv_id").sortWithinPartitions(
         "conv_id", F.asc_nulls_last("section"), "part"
     )
-    schema = ", ".join(f"{name} {kind}" for name, kind in DIGESTS.items())
-    return map_partitions(ordered.select("conv_id", "text", "loss"), _digest_conversations, schema)
+    gathered = ordered.select("conv_id", "text", "loss", "digest")
+    spelled = {name: F.lower(F.hex(name)) for name in ("turns_sha256", "loss_sha256")}
+    return map_partitions(gathered, _digest_gathered, digest).withColumns(spelled)

@@ -66,6 +66,24 @@ def test_odd_turns_read_back_across_parts_and_batches(spark, tiny_batches):
         assert digest[1:] == (len(turns), sha256(said), len(trained), sha256(trained), len(whole))
 
 
+def test_only_a_row_with_all_turns_of_its_conversation_is_whole(spark):
+    numbers = {1: [0, 1, 2], 2: [0, 3], 3: [0, None], 4: [-1, 0], 5: [1, 1, 1, 1], None: [2]}
+    rows = [(conv_id, turn, None, None) for conv_id, turns in numbers.items() for turn in turns]
+    formatted = format_chats(table(spark, rows, TURNS, ["whole", "digest"]), turns_per_part=3)
+    assert set(by(formatted.where("whole"), "conv_id")) == {1, None}
+    counted = {row.conv_id: row.n_turns for row in chat_digests(formatted).collect()}
+    assert counted == {conv_id: len(turns) for conv_id, turns in numbers.items()}
+
+
+def test_a_batch_of_several_megabytes_is_read_back_slice_by_slice(spark):
+    roles, texts = ["tool", "assistant"], {n: f"{n:03} " * 5000 for n in range(300)}
+    rows = [(n, turn, role, text) for n, text in texts.items() for turn, role in enumerate(roles)]
+    digests = by(chat_digests(format_chats(table(spark, rows, TURNS))), "conv_id")
+    assert {n: (row.turns_sha256, row.loss_sha256) for n, row in digests.items()} == {
+        n: (sha256(f"tool\n{text}\nassistant\n{text}\n"), sha256(text)) for n, text in texts.items()
+    }
+
+
 def test_bytes_of_another_encoding_are_replaced(spark):
     turns = spark.sql("SELECT 1 conv_id, 0 turn, 'assistant' role, string(X'436166E9') text")
     assert format_chats(turns).first().text == " Caf\ufffd</s>"
