@@ -3,7 +3,9 @@
 Of the word k-grams in every window of words, the one with the least hash is a fingerprint. Two
 texts that share a whole window choose the same fingerprint in it, so joining fingerprints misses no
 shared span of that length. Each fingerprint carries the words around it, which is enough to extend
-a hit over every window that holds it without fetching either text again.
+a hit over every window that holds it without fetching either text again. Hits are extended on each
+side by itself and meet by their windows, so a stock phrase that many items and many documents begin
+with never pairs them all.
 
 Words are runs of digits, letters and non-ASCII characters, with A-Z read as a-z.
 """
@@ -116,11 +118,21 @@ def _bitmap(marks: DataFrame, count: int) -> np.ndarray:
     return bitmap
 
 
-def _agreeing(side: str, reach: int) -> Column:
-    """For how many words in a row document and item agree on one side of a fingerprint."""
-    ours, theirs = F.col(side), F.col(f"item_{side}")
-    stops = [F.when(~F.ifnull(ours[n] == theirs[n], F.lit(False)), n) for n in range(reach)]
-    return F.coalesce(*stops, F.lit(reach))
+def _extended(marks: DataFrame, reach: int) -> DataFrame:
+    """Each mark once per ``window`` of ``needed`` words around it, with its ``lead`` of words.
+
+    A window that would leave the text is left out.
+    """
+    missing = (F.col("needed") - F.col("size")).cast("int")
+
+    def window(lead: int) -> Column:
+        trail = F.greatest(missing - lead, F.lit(0))
+        around = F.concat(F.slice("before", 1, lead), F.slice("after", 1, trail))
+        fits = (missing >= lead) & (F.array_size(F.array_compact(around)) == missing)
+        return F.when(fits, F.xxhash64("fingerprint", F.lit(lead), around))
+
+    windows = F.posexplode(F.array(*map(window, range(reach + 1)))).alias("lead", "window")
+    return marks.select("*", windows).where("window IS NOT NULL")
 
 
 def _merged(hits: DataFrame) -> DataFrame:
@@ -160,9 +172,9 @@ def find_contamination(
     with WorkFolder(documents) as work:
         schema = f"item_id string, needed long, marks {MARKS}"
         wanted = map_slices(items, partial(_item_marks, gram, window), schema)
-        wanted = wanted.select("item_id", "needed", F.inline("marks")).drop("at", "size")
-        renamed = {"before": "item_before", "after": "item_after"}
-        wanted = work.save(wanted.withColumnsRenamed(renamed).distinct())
+        wanted = work.save(wanted.select("item_id", "needed", F.inline("marks")))
+        passages = work.save(_extended(wanted, reach).select("window", "item_id").distinct())
+        wanted = work.save(wanted.select("fingerprint", "needed").distinct())
         count, sizes = wanted.agg(F.count("*"), F.collect_set("needed")).first()
         bitmap = spark.sparkContext.broadcast(_bitmap(wanted, count))
 
@@ -170,14 +182,12 @@ def find_contamination(
         schema = f"doc_id long, n_words long, marks {MARKS}"
         marked = work.save_numbered(map_slices(id_and_text(documents), mark, schema))
 
-        offered = marked.select("row", F.inline("marks"))
-        hits = look_up(offered, wanted, "fingerprint", "row", width=2 * reach + 8).withColumns(
-            {
-                "start": F.col("at") - _agreeing("before", reach),
-                "stop": F.col("at") + F.col("size") + _agreeing("after", reach),
-            }
+        hits = look_up(marked.select("row", F.inline("marks")), wanted, "fingerprint", "row")
+        start = F.col("at") - F.col("lead")
+        hits = _extended(hits, reach).select(
+            "row", "window", start.alias("start"), (start + F.col("needed")).alias("stop")
         )
-        found = _merged(hits.where("stop - start >= needed"))
+        found = _merged(look_up(hits, passages, "window", "row", width=4))
         report = marked.join(found, "row", "left").select(
             "doc_id",
             "n_words",

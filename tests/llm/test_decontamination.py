@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from gatebook.llm import frames
+from gatebook.llm import decontamination, frames
 from gatebook.llm.decontamination import find_contamination
 from gatebook.llm.queries import benchmark_overlap, read_table
 from tests.llm.support import by, documents, table
@@ -76,6 +76,22 @@ def test_odd_rows(spark, monkeypatch, broadcast_values):
     assert_matches(spark, rows, [*items, (None, "without a name")])
 
 
+def test_a_stock_phrase_does_not_pair_all_documents_with_all_items(spark, monkeypatch):
+    def question(topic):
+        return f"{topic}: which one of the following statements is true about {topic}?"
+
+    def counted(*args, **kwargs):
+        rows = frames.look_up(*args, **kwargs)
+        joined.append(rows.count())
+        return rows
+
+    joined = []
+    monkeypatch.setattr(decontamination, "look_up", counted)
+    rows, items = ([(n, question(f"topic{n}")) for n in range(at, at + 500)] for at in (0, 498))
+    assert_matches(spark, rows, items)
+    assert max(joined) <= 2 * len(rows)
+
+
 def test_empty_tables(spark):
     assert_matches(spark, [], [(1, "some item")])
     assert_matches(spark, [(1, "some text")], [])
