@@ -107,21 +107,19 @@ def _labelled_terms(examples: pa.RecordBatch) -> dict:
     return {"term": terms.view(np.int64), **summed}
 
 
-def _telling_terms(documents: DataFrame, examples: DataFrame, max_terms: int) -> HashList:
+def _telling_terms(examples: DataFrame, max_terms: int, work: WorkFolder) -> HashList:
     """The terms that mostly toxic examples say, several of them, and too often for chance."""
     schema = "term long, clean long, toxic long, toxic_examples long"
     said = map_slices(examples, _labelled_terms, schema)
-    with WorkFolder(documents) as work:
-        said = work.save(said.groupBy("term").sum(*said.columns[1:]).toDF(*said.columns))
-        totals = np.array(said.agg(*(F.zeroifnull(F.sum(name)) + 1 for name in LABELS)).first())
-        clean, toxic = map(F.col, LABELS)
-        surprise = 2 * sum(
-            count * F.log(F.greatest(count, F.lit(1)) / ((clean + toxic) * float(share)))
-            for count, share in zip((clean, toxic), totals / totals.sum())
-        )
-        telling = said.where((toxic >= clean) & (surprise >= SIGNIFICANCE))
-        telling = telling.where("toxic_examples > 1")
-        terms = telling.orderBy(surprise.desc(), "term").limit(max_terms).toArrow()["term"]
+    said = work.save(said.groupBy("term").sum(*said.columns[1:]).toDF(*said.columns))
+    totals = np.array(said.agg(*(F.zeroifnull(F.sum(name)) + 1 for name in LABELS)).first())
+    clean, toxic = map(F.col, LABELS)
+    surprise = 2 * sum(
+        count * F.log(F.greatest(count, F.lit(1)) / ((clean + toxic) * float(share)))
+        for count, share in zip((clean, toxic), totals / totals.sum())
+    )
+    telling = said.where((toxic >= clean) & (surprise >= SIGNIFICANCE)).where("toxic_examples > 1")
+    terms = telling.orderBy(surprise.desc(), "term").limit(max_terms).toArrow()["term"]
     return HashList(np.sort(terms.to_numpy().view(np.uint64)))
 
 
@@ -144,6 +142,16 @@ def _counted_examples(terms: HashList, examples: pa.RecordBatch) -> dict:
     }
 
 
+def _distinct_examples(examples: DataFrame, terms: HashList) -> DataFrame:
+    """Each vector of term counts with its least id, its ``copies`` and how many are ``toxic``."""
+    schema = "doc_id long, label int, terms binary, counts binary"
+    counted = map_slices(examples, partial(_counted_examples, terms), schema)
+    distinct = counted.groupBy("terms", "counts").agg(
+        F.min("doc_id").alias("doc_id"), F.sum("label").alias("toxic"), F.count("*").alias("copies")
+    )
+    return distinct.orderBy("doc_id", "terms", "counts")
+
+
 def _vote(
     shares: np.ndarray, similarities: np.ndarray, counted: np.ndarray | int = 1
 ) -> np.ndarray:
@@ -182,17 +190,13 @@ def fit_toxicity(
     count, and a document with both is toxic. Either table may be empty.
     """
     documents = id_and_text(documents)
-    examples = labelled_sample(documents, labels, "toxic", max_examples)
-    terms = _telling_terms(documents, examples, max_terms)
+    with WorkFolder(documents) as work:
+        examples = work.save(labelled_sample(documents, labels, "toxic", max_examples))
+        terms = _telling_terms(examples, max_terms, work)
+        distinct = _distinct_examples(examples, terms).limit(max_examples).toArrow()
     holders = sum_over_partitions(documents, partial(_document_frequencies, terms), len(terms) + 1)
     rarity = 1 + np.log((1 + holders[-1]) / (1 + holders))
 
-    schema = "doc_id long, label int, terms binary, counts binary"
-    counted = map_slices(examples, partial(_counted_examples, terms), schema)
-    distinct = counted.groupBy("terms", "counts").agg(
-        F.min("doc_id").alias("doc_id"), F.sum("label").alias("toxic"), F.count("*").alias("copies")
-    )
-    distinct = distinct.orderBy("doc_id", "terms", "counts").limit(max_examples).toArrow()
     places, bounds = from_binary(distinct["terms"].combine_chunks(), np.int64)
     counts, _ = from_binary(distinct["counts"].combine_chunks(), np.int64)
     vectors = tf_idf(SparseRows(places, counts, bounds), rarity)
