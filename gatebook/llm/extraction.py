@@ -13,7 +13,7 @@ import math
 from collections import deque
 from collections.abc import Sequence
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from gatebook.llm.arrays import bounds_of, from_binary, matrix_rows, to_binary
 from gatebook.llm.frames import sample_of
 from gatebook.llm.logistic import fit_logistic
-from gatebook.llm.page_blocks import Block, Zone, page_blocks
+from gatebook.llm.page_blocks import HEADINGS, PROSE_TAGS, Block, Zone, page_blocks
 from gatebook.llm.tasks import map_slices
 
 # Log odds of content for each unit of the features in ``_shape``, before any page has been seen.
@@ -45,8 +45,9 @@ BESIDE_ARTICLE_ODDS = -5.0
 # On a page that marks none, the element with this share of the prose stands in for the article.
 # Prose is what a likely block has beyond one line. A long paragraph outside is only doubted.
 CENTRE_SHARE, CENTRE_ODDS = 0.85, 1.5
-LINE_CHARS = 80
 PARAGRAPH_CHARS, STRAY_PARAGRAPH_ODDS = 200, -2.0
+# After an article, so many boxes in a row that each open with a byline are a thread of comments.
+THREAD_POSTS = 3
 NEIGHBOUR_TIE = 3.0
 SIBLING_TIE = 0.75
 # A change of zone is a likely place to cut, so a tie across one keeps only this share.
@@ -124,8 +125,7 @@ def _ties(blocks: Sequence[Block]) -> list[tuple[int, int, int]]:
 
 def _centre(blocks: Sequence[Block], odds: Sequence[float]) -> range:
     """The innermost element with several blocks and most of the prose, and its title before it."""
-    beyond_a_line = (max(len(block.text) - LINE_CHARS, 0) for block in blocks)
-    prose = [0, *accumulate(chars * (own > 0) for chars, own in zip(beyond_a_line, odds))]
+    prose = [0, *accumulate(block.prose * (own > 0) for block, own in zip(blocks, odds))]
     # The open runs of blocks that share an element, as (its depth, their first block).
     runs = [(-1, 0)]
     for stop, shared in enumerate([*(block.shared for block in blocks[1:]), -1], 1):
@@ -139,20 +139,53 @@ def _centre(blocks: Sequence[Block], odds: Sequence[float]) -> range:
     return range(len(blocks))
 
 
-def _content(blocks: Sequence[Block], shape_odds: Sequence[float]) -> str:
-    zones, zone_odds = {block.zone for block in blocks}, dict(ZONE_ODDS)
-    if Zone.ARTICLE in zones:
-        zone_odds[Zone.PLAIN] = BESIDE_ARTICLE_ODDS
-    elif Zone.PLAIN not in zones and any(block.tag == "h1" for block in blocks):
-        # Some sites wrap the whole page in a form.
-        zone_odds[Zone.FORM] = 0.0
-    odds = [own + zone_odds[block.zone] for block, own in zip(blocks, shape_odds)]
-    if Zone.ARTICLE not in zones:
-        centre = _centre(blocks, odds)
-        for index, block in enumerate(blocks):
+def _threads(blocks: Sequence[Block]) -> set[int]:
+    """The elements that hold posts of an unnamed thread: prose under a line that is no heading."""
+    signed = {
+        block.parent
+        for line, block in pairwise(blocks)
+        if line.shared < block.depth - 1 <= block.shared
+        and not (line.prose or line.tag in PROSE_TAGS)
+    }
+    parents = (block.parent for block in blocks if block.prose and block.zone is Zone.PLAIN)
+    runs = [(is_signed, set(run)) for is_signed, run in groupby(parents, signed.__contains__)]
+    threads = (run for is_signed, run in runs[1:] if is_signed and len(run) >= THREAD_POSTS)
+    return set().union(*threads)
+
+
+def _marked_odds(blocks: Sequence[Block], odds: Sequence[float]) -> list[float]:
+    """On a page that marks its article, doubt all beside it except the title that it lacks."""
+    first = next(index for index, block in enumerate(blocks) if block.zone is Zone.ARTICLE)
+    is_titled = first and blocks[first - 1].tag == "h1" and blocks[first].tag not in HEADINGS
+    title = first - 1 if is_titled else None
+    return [
+        own + BESIDE_ARTICLE_ODDS * (block.zone is Zone.PLAIN and index != title)
+        for index, (block, own) in enumerate(zip(blocks, odds))
+    ]
+
+
+def _unmarked_odds(blocks: Sequence[Block], odds: Sequence[float]) -> list[float]:
+    """On other pages, trust the centre, and most of all the lists and tables amid its prose."""
+    posts = _threads(blocks)
+    odds = [own + ZONE_ODDS[Zone.FRAME] * (each.parent in posts) for each, own in zip(blocks, odds)]
+    centre = _centre(blocks, odds)
+    prose = [index for index in centre if blocks[index].prose and odds[index] > 0]
+    for index, block in enumerate(blocks):
+        is_amid = prose and prose[0] < index < prose[-1]
+        if is_amid and block.zone is Zone.PLAIN and block.tag in PROSE_TAGS:
+            odds[index] += ZONE_ODDS[Zone.ARTICLE]
+        elif index in centre:
+            odds[index] += CENTRE_ODDS
+        else:
             is_long = len(block.text) >= PARAGRAPH_CHARS
-            outside = STRAY_PARAGRAPH_ODDS if is_long else BESIDE_ARTICLE_ODDS
-            odds[index] += CENTRE_ODDS if index in centre else outside
+            odds[index] += STRAY_PARAGRAPH_ODDS if is_long else BESIDE_ARTICLE_ODDS
+    return odds
+
+
+def _content(blocks: Sequence[Block], shape_odds: Sequence[float]) -> str:
+    odds = [own + ZONE_ODDS[block.zone] for block, own in zip(blocks, shape_odds)]
+    is_marked = any(block.zone is Zone.ARTICLE for block in blocks)
+    odds = _marked_odds(blocks, odds) if is_marked else _unmarked_odds(blocks, odds)
     kept = source_side([int(UNITS * own) for own in odds], _ties(blocks))
     return "\n\n".join(block.text for block, keep in zip(blocks, kept) if keep)
 

@@ -1,7 +1,8 @@
 """Cutting a web page into blocks of text, each with its place in the element tree.
 
 The scan is a single pass that forgives what browsers forgive: unclosed and stray tags, unquoted
-attributes and pages that break off.
+attributes and pages that break off. A page is scanned again only if its article turns out to lie
+in elements whose names mislead.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Container
 from enum import IntEnum
 from functools import lru_cache
 from typing import NamedTuple
@@ -32,7 +34,8 @@ INLINE_TAGS = frozenset(
     ruby s samp small span strike strong sub sup time tt u var""".split()
 )
 EMPTY_TAGS = frozenset("area base col embed img input link meta param source track wbr".split())
-PROSE_TAGS = frozenset("p pre blockquote h1 h2 h3 h4 h5 h6 li dd dt td th".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE_TAGS = HEADINGS | frozenset("p pre blockquote li dd dt td th".split())
 UNSEEN_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 FRAME_TAGS = frozenset("aside dialog footer header menu nav".split())
 # The open elements that a start tag closes. Any block closes a paragraph.
@@ -47,11 +50,17 @@ CLOSED_BY = {
 # Words in a class, id or role that name the article, the frame around it, or a mere layout option.
 ARTICLE_WORDS = frozenset("article entry post story".split())
 FRAME_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog disclaimer foot
-    footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo recommended related replies reply search share sharing side sidebar
-    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb
+    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
+    disclaimer disqus foot footer gdpr header login masthead menu modal nav navbar navigation
+    newsletter notice pager pagination paywall popup promo recommended related replies reply respond
+    responses search share sharing side sidebar signup social sponsor sponsored subscribe teaser
+    teasers toolbar topbar trending widget""".split()
+)
+# What is written as one word with those, before or after them, as in "sitefooter" or "adbox".
+AFFIXES = re.compile(
+    "^(?:left|main|page|right|site|sub|top|user)(?=.)"
+    "|(?<=.)(?:area|bar|block|box|container|form|links|list|slot|unit|wrap|wrapper)$"
 )
 LAYOUT_WORDS = frozenset("has no with without".split())
 # Headings after which the rest of an element is what readers wrote or what else there is to read.
@@ -60,6 +69,8 @@ APPENDIX_HEADING = re.compile(
       | \d+\s(replies|responses) | leave\sa\s(comment|reply) | related\s(articles|posts|stories)""",
     re.IGNORECASE | re.VERBOSE,
 )
+# A block of more characters than a line holds is prose.
+LINE_CHARS = 80
 
 
 class Zone(IntEnum):
@@ -74,12 +85,13 @@ class Zone(IntEnum):
 
 
 class Element(NamedTuple):
-    """An open element, numbered by where it starts, and the number of the ``article`` it is in."""
+    """An open element, numbered by where it starts, and its innermost ``article`` and ``frame``."""
 
     tag: str
     number: int
     zone: Zone
     article: int | None = None
+    frame: int | None = None
 
 
 class Block(NamedTuple):
@@ -90,10 +102,16 @@ class Block(NamedTuple):
     tag: str
     zone: Zone
     article: int | None
+    frame: int | None
     parent: int
     depth: int
     shared: int
 
+    @property
+    def prose(self) -> int:
+        """The characters beyond one line."""
+        return max(len(self.text) - LINE_CHARS, 0)
+
 
 @lru_cache(maxsize=4096)
 def _named_zone(names: str) -> Zone:
@@ -104,40 +122,49 @@ def _named_zone(names: str) -> Zone:
             continue
         if words & FRAME_WORDS == {"header"} and words & ARTICLE_WORDS:
             return Zone.ARTICLE_HEADER
-        if words & FRAME_WORDS:
+        if (words | {AFFIXES.sub("", word) for word in words}) & FRAME_WORDS:
             return Zone.FRAME
         if words & ARTICLE_WORDS or words and words <= {"main", "content"}:
             zone = Zone.ARTICLE
     return zone
 
 
-def _zone(tag: str, attributes: str, around: Zone) -> Zone:
+def _stated_zone(tag: str, attributes: str) -> Zone:
+    """What an element's attributes say. A heading is named after its text, which says nothing."""
+    if not attributes or tag in ("html", "body"):
+        return Zone.PLAIN
+    given = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
+    if "hidden" in given or INVISIBLE_STYLE.search(given.get("style", "")):
+        return Zone.UNSEEN
+    names = [given.get(name, "") for name in ("class", "id", "role", "itemprop")]
+    if given.get("aria-label", "").isalpha():
+        names.append(given["aria-label"])
+    return Zone.PLAIN if tag in HEADINGS else _named_zone(" ".join(names))
+
+
+def _zone(tag: str, stated: Zone, around: Zone) -> Zone:
     """The zone inside an element that starts in the zone ``around``."""
-    if around is Zone.UNSEEN or tag in UNSEEN_TAGS:
+    if Zone.UNSEEN in (stated, around) or tag in UNSEEN_TAGS:
         return Zone.UNSEEN
-    own = Zone.PLAIN
-    if attributes and tag not in ("html", "body"):
-        given = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
-        if "hidden" in given or INVISIBLE_STYLE.search(given.get("style", "")):
-            return Zone.UNSEEN
-        own = _named_zone(" ".join(given.get(name, "") for name in ("class", "id", "role")))
     if tag == "main":
         return Zone.ARTICLE
     if tag == "header" and around is Zone.ARTICLE:
         return Zone.ARTICLE_HEADER
-    if tag in FRAME_TAGS or Zone.FRAME in (own, around):
+    if tag in FRAME_TAGS or Zone.FRAME in (stated, around):
         return Zone.FRAME
     if tag == "form":
         return Zone.FORM
-    if tag == "article" or tag == "h1" and around is Zone.ARTICLE_HEADER:
+    if tag == "article" or tag in HEADINGS and around is Zone.ARTICLE_HEADER:
         return Zone.ARTICLE
-    return own or around
+    return stated or around
 
 
 class _Scan:
-    """The open elements and the text gathered since the last block."""
+    """The open elements and the text gathered since the last block. ``wrappers`` frame nothing."""
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: Container[int]) -> None:
+        self.wrappers = wrappers
+        self.outer_frames: dict[int, int | None] = {}
         self.blocks: list[Block] = []
         self.open = [Element("", -2, Zone.PLAIN), Element("", -1, Zone.PLAIN)]
         self.open_tags: Counter[str] = Counter()
@@ -162,34 +189,39 @@ class _Scan:
             if element.tag in ("h2", "h3", "h4") and APPENDIX_HEADING.fullmatch(text):
                 zone, self.open[-2] = Zone.FRAME, parent._replace(zone=Zone.FRAME)
             share = min(self.linked / len(text), 1.0)
-            place = element.article, parent.number, depth, self.least_depth
+            place = element.article, element.frame, parent.number, depth, self.least_depth
             self.blocks.append(Block(text, share, element.tag, zone, *place))
             self.least_depth = depth
         self.gathered, self.linked = [], 0
 
     def start(self, tag: str, attributes: str, number: int) -> None:
-        around = self.open[-1]
+        around, stated = self.open[-1], _stated_zone(tag, attributes)
         if tag in INLINE_TAGS:
             is_title = around.tag == "h1" and around.zone is Zone.ARTICLE
             self.in_link |= tag == "a" and "href" in attributes.lower() and not is_title
-            zone = _zone(tag, attributes, around.zone)
+            zone = _zone(tag, stated, around.zone)
             apart = zone is Zone.FRAME and around.tag not in PROSE_TAGS
             if zone is not Zone.UNSEEN and not apart:
                 return
         else:
             while tag not in UNSEEN_TAGS and self.open[-1].tag in CLOSED_BY.get(tag, ("p",)):
                 self._close()
-            zone = _zone(tag, attributes, self.open[-1].zone)
+            around = self.open[-1]
+            zone = around.zone if number in self.wrappers else _zone(tag, stated, around.zone)
         if zone is not Zone.UNSEEN:
             self.end_block()
         elif attributes.endswith("/"):
             return
-        article = self.open[-1].article
+        article, frame = around.article, around.frame
+        if stated is Zone.FRAME or tag == "form":
+            self.outer_frames[number], frame = frame, number
+        if tag in FRAME_TAGS and tag != "header":
+            frame = None
         if tag == "article" and zone is not Zone.UNSEEN:
             if zone is Zone.FRAME or article in self.framed_articles:
                 self.framed_articles.add(number)
             zone, article = Zone.ARTICLE, number
-        self.open.append(Element(tag, number, zone, article))
+        self.open.append(Element(tag, number, zone, article, frame))
         self.open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -227,9 +259,32 @@ def _settled(blocks: list[Block], framed: set[int]) -> list[Block]:
     return list(map(settled, blocks))
 
 
-def page_blocks(page: str | None) -> list[Block]:
-    """The visible blocks of a page in order, with references decoded and white space evened."""
-    page, scan, at = (page or "").lstrip("\ufeff"), _Scan(), 0
+def _wrappers(blocks: list[Block], outer_frames: dict[int, int | None]) -> set[int]:
+    """The forms and the elements named as frames that hold the article of a page, if any do.
+
+    They have a main heading and clearly more prose than stands in the open. If the open part of the
+    page has both a main heading and prose, that is the article.
+    """
+    unframed = [block for block in blocks if block.zone <= Zone.ARTICLE]
+    in_the_open = sum(block.prose for block in unframed)
+    if in_the_open and any(block.tag == "h1" for block in unframed):
+        return set()
+    prose = Counter()
+    for block in blocks:
+        prose[block.frame] += block.prose
+    titled = {block.frame for block in blocks if block.tag == "h1"}
+    titled = (titled | set(map(outer_frames.get, titled))) - {None}
+    frame, found = max(sorted(titled), key=prose.__getitem__, default=None), set()
+    if prose[frame] > in_the_open + LINE_CHARS:
+        while frame is not None:
+            found.add(frame)
+            frame = outer_frames[frame]
+    return found
+
+
+def _scanned(page: str, wrappers: Container[int] = ()) -> tuple[list[Block], dict]:
+    """The blocks of a page, and for each form or named frame the one around it."""
+    scan, at = _Scan(wrappers), 0
     for markup in MARKUP.finditer(page):
         start, stop = markup.span()
         if start > at:
@@ -247,4 +302,12 @@ def page_blocks(page: str | None) -> list[Block]:
             scan.start(tag, attributes, start)
     scan.add_text(page[at:])
     scan.end_block()
-    return _settled(scan.blocks, scan.framed_articles)
+    return _settled(scan.blocks, scan.framed_articles), scan.outer_frames
+
+
+def page_blocks(page: str | None) -> list[Block]:
+    """The visible blocks of a page in order, with references decoded and white space evened."""
+    page = (page or "").lstrip("\ufeff")
+    blocks, outer_frames = _scanned(page)
+    wrappers = _wrappers(blocks, outer_frames)
+    return _scanned(page, wrappers)[0] if wrappers else blocks

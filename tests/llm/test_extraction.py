@@ -22,6 +22,7 @@ from tests.llm.support import by, table
 PAGES = "page_id long, url string, html string"
 STORY = "The river rose through the night and the town moved its boats uphill before dawn. " * 3
 STORY = STORY.strip()
+ASIDE = "Somebody else wrote this long remark, which belongs nowhere in the article itself. " * 2
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(4))
 CASES = {
     "semantic markup": (
@@ -72,6 +73,43 @@ CASES = {
         <main><article><h3>Drought</h3><p>Read on.</p></article></main>""",
         ["Flood", "So.", "No."],
     ),
+    "wrappers named after what else they hold": (
+        f"""<a href="#a">Skip</a><form><div class="content-sidebar-wrap">
+        <div class="comments-open"><h1>Flood</h1><p>{STORY}</p></div>
+        <div class="sidebar"><p>{ASIDE}</p></div></div></form>""",
+        ["Flood", STORY],
+    ),
+    "a titled frame with more prose than the article": (
+        f"<div><h1>Flood</h1><p>{STORY}</div><div class=modal><h1>Join</h1><p>{ASIDE * 3}</div>",
+        ["Flood", STORY],
+    ),
+    "nothing but a titled sidebar": (f"<aside class=sidebar><h1>Join</h1><p>{STORY}</aside>", []),
+    "nothing but a wordy header": (f"<div class=header><h1>Site</h1><p>{ASIDE[:120]}</div>", []),
+    "headings in headers and with anchors": (
+        f"""<header><h1>Site</h1></header><article><header><h2>Flood</h2></header><p>{STORY}
+        <h3 id="related-work" class="section-header">Related work</h3><p>{STORY}</article>""",
+        ["Flood", STORY, "Related work", STORY],
+    ),
+    "a title above the marked article": (
+        f'<div><h1>Flood</h1><div class="entry-content"><p>{STORY}</div></div>',
+        ["Flood", STORY],
+    ),
+    "names in one word and labels": (
+        f"""<main><h1>Flood</h1><div class=adbox><p>{ASIDE}</div><p class=lead>{STORY}
+        <section aria-label="Social impact"><p>{STORY}</section><ol class=commentlist><li>{ASIDE}
+        </ol><div aria-label=Advertisement>{ASIDE}</div><div id=sitefooter>{ASIDE}</div></main>""",
+        ["Flood", STORY, STORY],
+    ),
+    "a table and a list amid unmarked prose": (
+        f"""<div><p>{STORY}<table><tr><th>Day<th>Level<tr><td>1<td>4 m</table>
+        <ul><li>ropes<li>oars</ul><ul>{LINKS}</ul><p>{STORY}</div>""",
+        [STORY, "Day", "Level", "1", "4 m", "ropes", "oars", STORY],
+    ),
+    "an unnamed thread longer than the article": (
+        f"""<div><h1>Flood</h1><p>{STORY}<p>{STORY}</div>
+        <div>{f"<div><b>Reader</b><p>{ASIDE}</p><a href=/r>Answer</a></div>" * 5}</div>""",
+        ["Flood", STORY, STORY],
+    ),
     "a reference beyond all characters": (f"<article>a&#{'9' * 5000};", ["a\ufffd"]),
     "broken off": (f'</div></b><article><p>{STORY}<p>And th<a href="/x', [STORY, "And th"]),
     "only a menu": (f"<ul>{LINKS}</ul>", []),
