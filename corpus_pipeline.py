@@ -5,7 +5,7 @@ which it reads labelled examples or the benchmark. All but the last return the r
 unchanged and with all their columns.
 
 Stages refer to documents by ``doc_id``. So rows without one go, and rows that share one go together
-if any of them is rejected. Texts are judged whole. An empty table stays empty.
+if a stage after the first rejects any of them. Texts are judged whole. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from gatebook.llm.queries import (
     read_table,
 )
 from gatebook.llm.similarity_join import jaccard_components
-from gatebook.llm.toxicity import fit_toxicity, score_toxicity
+from gatebook.llm.toxicity import fit_toxicity, toxicity_of
 from gatebook.session import build_session
 from gatebook.sources.scratch import Scratch
 
@@ -44,12 +44,12 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose nearest labelled examples make them likely to be toxic.
 
-    Null and empty texts stay, and so does everything if there are no labels.
+    Each row is judged where it lies, by its own text. Null and empty texts stay, and so does
+    everything if there are no labels.
     """
     examples = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
-    model = fit_toxicity(*examples)
-    scores = score_toxicity(docs, model, evidence=0)
-    return _without(docs, scores.where(F.col("score") >= TOXIC_SCORE))
+    score = toxicity_of(spark, F.col("text"), fit_toxicity(*examples))
+    return docs.where("doc_id IS NOT NULL").where(score < TOXIC_SCORE)
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gatebook.llm.arrays import run_bounds
 from gatebook.sources.scratch import Scratch
@@ -91,6 +92,17 @@ def map_slices(
     return map_partitions(rows, each_slice, schema)
 
 
+def map_texts(spark: SparkSession, text: Column, work: Callable[[pa.Array], np.ndarray]) -> Column:
+    """A column of the number that ``work`` gives each text. It is handed them in ``slices``."""
+
+    def each_slice(texts: pa.Array) -> pa.Array:
+        parts = slices([pa.record_batch({"text": texts})], "text")
+        return pa.array(np.concatenate([np.empty(0), *(work(part["text"]) for part in parts)]))
+
+    _prepare(spark)
+    return F.arrow_udf(each_slice, "double")(text.cast("string"))
+
+
 def map_groups(
     rows: DataFrame, keys: Sequence[str], work: Callable[[pa.RecordBatch], dict], schema: str
 ) -> DataFrame:

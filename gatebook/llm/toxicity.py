@@ -18,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatebook.llm.arrays import (
@@ -34,7 +34,7 @@ from gatebook.llm.arrays import (
 from gatebook.llm.block_max import BlockMaxIndex, SparseRows
 from gatebook.llm.frames import WorkFolder, id_and_text, labelled_sample
 from gatebook.llm.logistic import fit_logistic, sigmoid, with_bias
-from gatebook.llm.tasks import Batches, map_slices, slices, sum_over_partitions
+from gatebook.llm.tasks import Batches, map_slices, map_texts, slices, sum_over_partitions
 from gatebook.llm.words import LETTERS_AND_DIGITS, Words
 
 SCORES = """
@@ -206,11 +206,17 @@ def fit_toxicity(
     return replace(model, calibration=_calibration(model, vectors, toxic, copies))
 
 
-def _score(shared: Broadcast, shown: int, documents: pa.RecordBatch) -> dict:
-    model = shared.value
-    vectors = tf_idf(term_counts(documents["text"], model.terms), model.rarity)
+def _judge(model: ToxicityModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's score, its nearest examples and its similarities to them."""
+    vectors = tf_idf(term_counts(texts, model.terms), model.rarity)
     nearest, similarities = model.index.search(vectors, model.neighbours)
     votes = _vote(model.toxic_shares[nearest], similarities)
+    return sigmoid(model.calibration[0] + model.calibration[1] * votes), nearest, similarities
+
+
+def _score(shared: Broadcast, shown: int, documents: pa.RecordBatch) -> dict:
+    model = shared.value
+    scores, nearest, similarities = _judge(model, documents["text"])
     cited, bounds = matrix_rows(nearest[:, :shown])
     evidence = {
         "example": model.example_ids[cited],
@@ -219,7 +225,7 @@ def _score(shared: Broadcast, shown: int, documents: pa.RecordBatch) -> dict:
     }
     return {
         "doc_id": documents["doc_id"],
-        "score": sigmoid(model.calibration[0] + model.calibration[1] * votes),
+        "score": scores,
         "evidence": to_lists(pa.record_batch(evidence).to_struct_array(), bounds),
     }
 
@@ -234,3 +240,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, evidence: int = 3
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     return map_slices(id_and_text(documents), partial(_score, shared, evidence), SCORES)
+
+
+def toxicity_of(spark: SparkSession, text: Column, model: ToxicityModel) -> Column:
+    """The score of ``score_toxicity`` as a column, so that rows can be filtered without a join."""
+    shared = spark.sparkContext.broadcast(model)
+    return map_texts(spark, text, lambda texts: _judge(shared.value, texts)[0])

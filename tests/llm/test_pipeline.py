@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from corpus_pipeline import STAGES, drop_unidentified, run
+from corpus_pipeline import STAGES, drop_toxic, drop_unidentified, run
 from tests.llm.support import prose, table, vocabulary
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
@@ -48,6 +48,16 @@ def test_stages_in_turn_and_as_one_run(spark, corpus, tmp_path):
     assert all(len(piece.ids) == 4 * piece.length for piece in pieces)
 
 
+def test_toxic_rows_go_without_a_join_or_a_shuffle(spark, corpus, capsys):
+    texts = ["grubnik snarfle", prose(random.Random(1), vocabulary(), 300_000), "", None]
+    rows = [(1, text, None, None) for text in texts]
+    kept = drop_toxic(spark, table(spark, rows, DOCUMENTS), corpus[0])
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+    assert list(map(tuple, kept.collect())) == rows[1:]
+
+
 def test_clean_documents_stay_although_none_names_its_language(spark, corpus):
     rows = [(1, prose(random.Random(1), vocabulary("de"), 40), None, None), (2, "?", None, None)]
     kept = drop_unidentified(spark, table(spark, rows, DOCUMENTS), corpus[0])
