@@ -120,19 +120,32 @@ def loose_sessions(paired: DataFrame, *kept: str) -> DataFrame:
     return _sessions(paired.where(following.isNotNull()), following, *kept)
 
 
+def _closed_end() -> Column:
+    out_time = F.when(next_is_out(), F.col("next_event_time"))
+    return F.struct(
+        F.coalesce(out_time, day_end("event_time")).alias("out_time"),
+        date_of(F.coalesce(out_time, "event_time")).alias("last_date"),
+    )
+
+
+def _legacy_end() -> Column:
+    out_time = F.when(next_is_out() | F.col("next_event_type").isNull(), F.col("next_event_time"))
+    return F.struct(
+        F.coalesce(out_time, day_end("event_time")).alias("out_time"),
+        date_of(F.coalesce("next_event_time", "event_time")).alias("last_date"),
+    )
+
+
+def _ending_at(paired: DataFrame, end: Column, *extra: Column) -> DataFrame:
+    return _sessions(paired, end.out_time, *extra, end.last_date.alias("last_date"))
+
+
 def closed_sessions(paired: DataFrame) -> DataFrame:
     """Every IN. One without its OUT is flagged ``is_incomplete`` and ends at the next midnight.
 
     ``last_date`` is the last date that the session counts on.
     """
-    complete = next_is_out()
-    out_time = F.when(complete, F.col("next_event_time"))
-    return _sessions(
-        paired,
-        F.coalesce(out_time, day_end("event_time")),
-        (~complete).alias("is_incomplete"),
-        date_of(F.coalesce(out_time, "event_time")).alias("last_date"),
-    )
+    return _ending_at(paired, _closed_end(), (~next_is_out()).alias("is_incomplete"))
 
 
 def legacy_sessions(paired: DataFrame) -> DataFrame:
@@ -141,12 +154,14 @@ def legacy_sessions(paired: DataFrame) -> DataFrame:
     An untyped swipe passes for an OUT. An IN that was closed at midnight still counts on every
     date through the next swipe's, where it ends before it starts and yields negative hours.
     """
-    ends_session = next_is_out() | F.col("next_event_type").isNull()
-    return _sessions(
-        paired,
-        F.coalesce(F.when(ends_session, F.col("next_event_time")), day_end("event_time")),
-        date_of(F.coalesce("next_event_time", "event_time")).alias("last_date"),
-    )
+    return _ending_at(paired, _legacy_end())
+
+
+def closed_and_legacy_sessions(paired: DataFrame) -> DataFrame:
+    """Both readings of every IN from one pairing, told apart by ``is_legacy``."""
+    is_legacy = F.col("is_legacy")
+    twice = paired.where(is_in()).withColumn("is_legacy", F.explode(F.lit([False, True])))
+    return _ending_at(twice, F.when(is_legacy, _legacy_end()).otherwise(_closed_end()), is_legacy)
 
 
 def cut_at_midnight(sessions: DataFrame, period: Period | None = None) -> DataFrame:

@@ -8,11 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatebook.functions.times import date_of, day_end, hours, micros_between, total_micros
-from gatebook.operators.facts import day_spans, span_micros, weekly_fact
+from gatebook.operators.facts import day_spans, span_micros
 from gatebook.operators.keys import key_health, repeated_keys
 from gatebook.operators.people import STUDENT, TEACHER, roster
-from gatebook.operators.repair import differences
-from gatebook.operators.sessions import day_pieces, is_in, is_out, next_is_out, pair_swipes
+from gatebook.operators.sessions import (
+    closed_and_legacy_sessions,
+    cut_at_midnight,
+    day_pieces,
+    is_in,
+    is_out,
+    next_is_out,
+    pair_swipes,
+)
 from gatebook.operators.skew import with_earlier_max
 from gatebook.operators.validation import check_events, invalid
 from gatebook.reports.datasets import event_sessions, paired_events
@@ -201,10 +208,7 @@ def overnight_hours_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stays_by_nights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions and their hours by the number of midnights crossed: how far a reload must look.
-
-    A ``max_stay_days`` below the greatest ``nights`` would make the daily run lose hours.
-    """
+    """Sessions and their hours by the number of midnights crossed: how far a reload must look."""
     nights = F.date_diff(date_of("out_time"), date_of("in_time")).alias("nights")
     return (
         event_sessions(spark, data_dir)
@@ -218,14 +222,14 @@ def legacy_weekly_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A side on which the badge has no row for the date is null.
     """
-    paired = paired_events(spark, data_dir)
-    key = ["badge_id", "date_id"]
-    figures = [*key, "total_hours", "total_sessions"]
-    legacy, corrected = weekly_fact(paired, legacy=True), weekly_fact(paired)
-    return differences(legacy.select(*figures), corrected, key).select(
-        *key,
-        F.col("old.total_hours").alias("legacy_hours"),
-        F.col("old.total_sessions").alias("legacy_sessions"),
-        F.col("new.total_hours").alias("corrected_hours"),
-        F.col("new.total_sessions").alias("corrected_sessions"),
+    pieces = cut_at_midnight(closed_and_legacy_sessions(paired_events(spark, data_dir)))
+    figures = []
+    for rule, is_its_piece in (("legacy", F.col("is_legacy")), ("corrected", ~F.col("is_legacy"))):
+        length = F.when(is_its_piece, F.col("micros"))
+        figures.append(hours(total_micros(length)).alias(f"{rule}_hours"))
+        figures.append(F.sum((length > 0).cast("long")).alias(f"{rule}_sessions"))
+    return (
+        pieces.groupBy("badge_id", "date_id")
+        .agg(*figures)
+        .where("NOT (legacy_hours <=> corrected_hours AND legacy_sessions <=> corrected_sessions)")
     )

@@ -47,6 +47,11 @@ def test_pairing_shuffles_and_sorts_the_swipes_once(spark, small_data, plan_of):
     assert len(re.findall(r"- (Exchange|Sort|Window) ", plan)) == 3
 
 
+def test_both_weekly_rules_are_compared_from_one_pairing(spark, small_data, plan_of):
+    plan = plan_of(jobs()["legacy_weekly_differences"](spark, small_data), "simple")
+    assert plan.count("- Window ") == 1 and "FullOuter" not in plan
+
+
 def test_scans_get_their_filters_and_read_only_the_columns_used(spark, small_data, plan_of):
     lookup = plan_of(jobs()["events_for_badge"](spark, small_data))
     assert "PushedFilters: [In(badge_id" in lookup
