@@ -28,7 +28,7 @@ from gatebook.llm.queries import (
     read_table,
 )
 from gatebook.llm.similarity_join import jaccard_components
-from gatebook.llm.toxicity import fit_toxicity, toxicity_of
+from gatebook.llm.toxicity import fit_toxicity, without_toxic
 from gatebook.session import build_session
 from gatebook.sources.scratch import Scratch
 
@@ -48,8 +48,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     everything if there are no labels.
     """
     examples = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
-    score = toxicity_of(spark, F.col("text"), fit_toxicity(*examples))
-    return docs.where("doc_id IS NOT NULL").where(score < TOXIC_SCORE)
+    return without_toxic(docs.where("doc_id IS NOT NULL"), fit_toxicity(*examples), TOXIC_SCORE)
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatebook.llm.arrays import (
@@ -34,7 +34,7 @@ from gatebook.llm.arrays import (
 from gatebook.llm.block_max import BlockMaxIndex, SparseRows
 from gatebook.llm.frames import WorkFolder, id_and_text, labelled_sample
 from gatebook.llm.logistic import fit_logistic, sigmoid, with_bias
-from gatebook.llm.tasks import Batches, map_slices, map_texts, slices, sum_over_partitions
+from gatebook.llm.tasks import Batches, map_partitions, map_slices, slices, sum_over_partitions
 from gatebook.llm.words import LETTERS_AND_DIGITS, Words
 
 SCORES = """
@@ -242,7 +242,17 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, evidence: int = 3
     return map_slices(id_and_text(documents), partial(_score, shared, evidence), SCORES)
 
 
-def toxicity_of(spark: SparkSession, text: Column, model: ToxicityModel) -> Column:
-    """The score of ``score_toxicity`` as a column, so that rows can be filtered without a join."""
-    shared = spark.sparkContext.broadcast(model)
-    return map_texts(spark, text, lambda texts: _judge(shared.value, texts)[0])
+def _clean_rows(shared: Broadcast, threshold: float, batches: Batches) -> Batches:
+    for rows in slices(batches, "text"):
+        scores, _, _ = _judge(shared.value, rows["text"])
+        yield rows.filter(scores < threshold)
+
+
+def without_toxic(documents: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
+    """The rows whose ``text`` scores below ``threshold``, with all their columns unchanged.
+
+    Scores are those of ``score_toxicity``. Rows are filtered as they pass, without a shuffle.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    schema = documents.schema.toDDL()
+    return map_partitions(documents, partial(_clean_rows, shared, threshold), schema)

@@ -54,7 +54,7 @@ def test_toxic_rows_go_without_a_join_or_a_shuffle(spark, corpus, capsys):
     kept = drop_toxic(spark, table(spark, rows, DOCUMENTS), corpus[0])
     kept.explain()
     plan = capsys.readouterr().out
-    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+    assert plan.count("MapInArrow") == 1 and "Exchange" not in plan
     assert list(map(tuple, kept.collect())) == rows[1:]
 
 
