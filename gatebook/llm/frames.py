@@ -53,13 +53,18 @@ def sample_of(rows: DataFrame, key: str, size: int) -> DataFrame:
     return likely.orderBy(draw).limit(size)
 
 
+def known_labels(labels: DataFrame, column: str) -> DataFrame:
+    """Each ``doc_id`` that has a 0 or 1 in ``column``, with the greatest as its ``label``."""
+    known = labels.where(F.col(column).cast("int").isin(0, 1))
+    return known.groupBy("doc_id").agg(F.max(column).cast("int").alias("label"))
+
+
 def labelled_sample(rows: DataFrame, labels: DataFrame, column: str, size: int) -> DataFrame:
     """The rows of at most ``size`` ids that have a 0 or 1 in ``column``, as their ``label``.
 
     An id that has both is labelled 1.
     """
-    known = labels.where(F.col(column).cast("int").isin(0, 1))
-    known = known.groupBy("doc_id").agg(F.max(column).cast("int").alias("label"))
+    known = known_labels(labels, column)
     return rows.join(F.broadcast(sample_of(known, "doc_id", size)), "doc_id")
 
 

@@ -5,6 +5,9 @@ words and word beginnings that a likelihood-ratio test ties to toxic examples, a
 that stands for the text's words at large. The last makes the angle depend on how dense the telling
 terms are. Document frequencies are counted over the whole corpus.
 
+A group of exact or near copies counts once among the examples. Otherwise one much-copied text would
+fill the sample, and its words would displace the terms that tell toxic from clean.
+
 Neighbours vote by the inverse of their distance. Examples with the same vector vote once, with
 their share of toxic labels, so that copies cannot outvote the rest. A logistic curve, fitted on
 leave-one-out votes, turns the vote into a probability.
@@ -32,8 +35,9 @@ from gatebook.llm.arrays import (
     to_lists,
 )
 from gatebook.llm.block_max import BlockMaxIndex, SparseRows
-from gatebook.llm.frames import WorkFolder, id_and_text, labelled_sample
+from gatebook.llm.frames import WorkFolder, id_and_text, known_labels, look_up, sample_of
 from gatebook.llm.logistic import fit_logistic, sigmoid, with_bias
+from gatebook.llm.similarity_join import jaccard_components
 from gatebook.llm.tasks import Batches, map_partitions, map_slices, slices, sum_over_partitions
 from gatebook.llm.words import LETTERS_AND_DIGITS, Words
 
@@ -94,6 +98,29 @@ def tf_idf(counts: SparseRows, rarity: np.ndarray) -> SparseRows:
     return counts._replace(weights=weights / norms[rows_of(counts.bounds)])
 
 
+def _originals(labelled: DataFrame) -> DataFrame:
+    """The ``doc_id``, ``row`` and ``label`` of the rows that stand for their groups of copies."""
+    groups = jaccard_components(labelled.select(F.col("row").alias("doc_id"), "text"))
+    # Texts without words link with nothing. Here they share the null group.
+    group = F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("group")
+    members = labelled.select("doc_id", "row", "label", F.xxhash64("text").alias("digest"))
+    members = members.join(groups.select(F.col("doc_id").alias("row"), group), "row")
+    texts = members.groupBy("group", "digest").agg(
+        F.min(F.struct("doc_id", "digest", "row")).alias("first"),
+        (F.avg("label") >= 0.5).cast("int").alias("label"),
+    )
+    firsts = texts.groupBy("group", "label").agg(F.min("first").alias("first"))
+    return firsts.select("first.doc_id", "first.row", "label")
+
+
+def _examples(documents: DataFrame, labels: DataFrame, size: int, work: WorkFolder) -> DataFrame:
+    """At most ``size`` rows of ``doc_id, text, label``, drawn after copies have been folded."""
+    known = work.save(known_labels(labels, "toxic"))
+    labelled = work.save_numbered(look_up(documents, known, "doc_id", "doc_id"))
+    drawn = sample_of(work.save(_originals(labelled)), "doc_id", size)
+    return labelled.select("row", "text").join(F.broadcast(drawn), "row").drop("row")
+
+
 def _labelled_terms(examples: pa.RecordBatch) -> dict:
     said = _all_terms(Words(examples["text"], LETTERS_AND_DIGITS))
     hashes = np.concatenate([hashes for hashes, _ in said])
@@ -188,10 +215,14 @@ def fit_toxicity(
 
     Takes ``doc_id, text`` and ``doc_id, toxic``; other columns are ignored. Only the labels 0 and 1
     count, and a document with both is toxic. Either table may be empty.
+
+    Copies are folded before the draw. Equal texts take the label that most of them have, toxic in a
+    tie. Of near copies, as ``jaccard_components`` groups them, the least id of each label counts,
+    since an edit may be what makes a text toxic.
     """
     documents = id_and_text(documents)
     with WorkFolder(documents) as work:
-        examples = work.save(labelled_sample(documents, labels, "toxic", max_examples))
+        examples = work.save(_examples(documents, labels, max_examples, work))
         terms = _telling_terms(examples, max_terms, work)
         distinct = _distinct_examples(examples, terms).limit(max_examples).toArrow()
     holders = sum_over_partitions(documents, partial(_document_frequencies, terms), len(terms) + 1)

@@ -10,14 +10,16 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from gatebook.llm.arrays import bounds_of
 from gatebook.llm.block_max import BlockMaxIndex, SparseRows
-from gatebook.llm.queries import read_table, toxicity_scores
+from gatebook.llm.queries import held_out, read_table, toxicity_scores
 from gatebook.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.support import by, documents, prose, table, vocabulary
 
 LABELS = "doc_id long, toxic int"
+LABELLED = "doc_id long, text string, toxic int"
 INSULTS = ["grubnik", "snarfle", "blockwit", "mudlarker"]
 CLASHING = ["label", "score", "terms", "toxic"]
 
@@ -97,3 +99,42 @@ def test_held_out_labels_of_the_sample_data(spark, data_root):
     assert truth[score >= 0.7].mean() >= 0.97
     assert (score[truth == 1] >= 0.7).mean() >= 0.88
     assert np.square(score - truth).mean() <= 0.015
+
+
+@pytest.mark.parametrize("edited", [False, True], ids=["exact", "near"])
+def test_a_toxic_text_in_a_third_of_the_rows_hides_no_others(spark, data_root, edited):
+    folder = str(data_root / "sf0.1")
+    corpus = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
+    original = corpus.join(labels, "doc_id").where("doc_id = 9203").first()
+    assert original.toxic and len(original.text.split()) >= 1500
+    ids = spark.range(-corpus.count() // 2, 0).toDF("doc_id")
+    ending = F.format_string(" %d", "doc_id") if edited else F.lit("")
+    copies = ids.withColumn("text", F.concat(F.lit(original.text), ending))
+    taught = labels.where(~held_out()).union(ids.withColumn("toxic", F.lit(1)))
+    scores = score_toxicity(corpus, fit_toxicity(corpus.union(copies), taught))
+    tested = scores.join(labels.where(held_out()), "doc_id").select("toxic", "score")
+    truth, score = np.array(tested.collect()).T
+    flagged = truth[score >= 0.7]
+    assert flagged.sum() / truth.sum() >= 0.88
+    assert flagged.mean() >= 0.97
+
+
+def test_copies_change_neither_terms_nor_calibration_nor_sample(spark):
+    draw, words = random.Random(2), vocabulary()
+    texts = [f"{prose(draw, words, 80)} {' '.join(INSULTS) * (n % 5 == 0)}" for n in range(100)]
+    rows = [(n, text, int(n % 5 == 0)) for n, text in enumerate(texts)]
+    rows += [(100, f"{texts[1]} grubnik", 1), (101, None, 0)]
+    copies = [rows[0]] * 200 + [(n, texts[0], int(n > 200)) for n in range(200, 400)]
+    copies += [(n, f"{texts[2]} {n}", 0) for n in range(400, 600)]
+    copies += [(n, "", 0) for n in range(600, 800)]
+    plain, copied = (
+        fit_toxicity(both, both, max_examples=len(rows))
+        for both in (table(spark, each, LABELLED) for each in (rows, rows + copies))
+    )
+    assert len(copied.terms) == len(plain.terms) > 0
+    assert copied.example_ids.tolist() == plain.example_ids.tolist()
+    assert copied.toxic_shares.tolist() == plain.toxic_shares.tolist()
+    # Document frequencies cover every row, so the votes behind the curve move a little.
+    assert copied.calibration == pytest.approx(plain.calibration, rel=0.05)
+    assert copied.toxic_shares[copied.example_ids == 100].tolist() == [1]
