@@ -13,7 +13,7 @@ class, ``und``, spreads evenly over all trigrams and takes texts that no known l
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from gatebook.functions.barriers import computed_once
 from gatebook.llm.arrays import matrix_rows, row_sums, to_lists
 from gatebook.llm.frames import WorkFolder, look_up
-from gatebook.llm.tasks import Batches, map_slices, slices, sum_over_partitions
+from gatebook.llm.tasks import map_slices
 from gatebook.llm.words import LETTERS, SPACE, spaced_bytes
 from gatebook.sources.scratch import Scratch
 
@@ -64,10 +64,22 @@ SUFFIX = r"\.([a-z]+)$"
 
 
 class LanguageModel(NamedTuple):
-    """For each language, how much likelier each trigram is in it than by chance, as a logarithm."""
+    """For each language, how much likelier each trigram is in it than by chance, as a logarithm.
+
+    Only the ``slots`` that a language was seen to use are held, so a rare one takes little room.
+    """
 
     languages: tuple[str, ...]
-    log_ratios: np.ndarray
+    slots: tuple[np.ndarray, ...]
+    log_ratios: tuple[np.ndarray, ...]
+
+    def tables(self) -> Iterator[np.ndarray]:
+        """The log ratios of all slots, for one language at a time."""
+        for slots, log_ratios in zip(self.slots, self.log_ratios):
+            table = np.full(TRIGRAM_SLOTS, np.log(UNSEEN_SHARE), np.float32)
+            table[slots] = log_ratios
+            table[0] = 0
+            yield table
 
 
 def _primary_tag(tag: str) -> Column:
@@ -86,38 +98,45 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return slots.astype(np.intp), bounds
 
 
-def _count_trigrams(languages: list[str], batches: Batches) -> np.ndarray:
-    counts = np.zeros((len(languages), TRIGRAM_SLOTS))
-    for examples in slices(batches, "text"):
-        for language in pc.unique(examples["lang"]).to_pylist():
-            slots, _ = _trigrams(examples["text"].filter(pc.equal(examples["lang"], language)))
-            counts[languages.index(language), 1:] += np.bincount(slots, minlength=TRIGRAM_SLOTS)[1:]
-    return counts
+def _count_trigrams(examples: pa.RecordBatch) -> dict:
+    """The slots that each language uses, and how often. Even a null text uses slot 0."""
+    languages, used, uses = pc.unique(examples["lang"]), [], []
+    for language in languages:
+        slots, _ = _trigrams(examples["text"].filter(pc.equal(examples["lang"], language)))
+        counts = np.bincount(slots)
+        used.append(np.flatnonzero(counts))
+        uses.append(counts[used[-1]])
+    return {
+        "lang": languages.take(np.repeat(np.arange(len(used)), [len(each) for each in used])),
+        "slot": np.concatenate(used).astype(np.int32),
+        "uses": np.concatenate(uses),
+    }
 
 
-def fit_languages(examples: DataFrame, max_languages: int = 128) -> LanguageModel:
-    """Count the trigrams of all ``text, lang`` rows, for the ``max_languages`` commonest languages.
+def fit_languages(examples: DataFrame) -> LanguageModel:
+    """Count the trigrams of all ``text, lang`` rows, for every language that ``lang`` names.
 
     A tag such as ``en-GB`` counts as ``en``. Rows without a language or a text teach nothing.
     """
     examples = examples.select(F.col("text").cast("string"), _primary_tag("lang").alias("lang"))
-    sizes = examples.select("lang").dropna().groupBy("lang").count()
-    commonest = sizes.orderBy(F.desc("count"), "lang").limit(max_languages).collect()
-    languages = sorted(row.lang for row in commonest)
-    known = examples.where(F.col("lang").isin(languages))
-    length = len(languages) * TRIGRAM_SLOTS
-    counts = sum_over_partitions(known, partial(_count_trigrams, languages), length)
-    counts = counts.reshape(-1, TRIGRAM_SLOTS)
-    ratios = TRIGRAM_SLOTS * counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    smoothed = np.log((1 - UNSEEN_SHARE) * ratios + UNSEEN_SHARE).astype(np.float32)
-    smoothed[:, 0] = 0
-    return LanguageModel(tuple(languages), smoothed)
+    known = examples.where("lang IS NOT NULL")
+    counts = map_slices(known, _count_trigrams, "lang string, slot int, uses long")
+    counts = counts.groupBy("lang", "slot").agg(F.sum("uses").alias("uses"))
+    counts = counts.groupBy("lang").agg(F.collect_list(F.struct("slot", "uses")).alias("seen"))
+    counts = counts.toArrow().sort_by("lang")
+    used, log_ratios = [], []
+    for seen in counts["seen"]:
+        slots, uses = (each.to_numpy() for each in seen.values.flatten())
+        ratios = TRIGRAM_SLOTS * (uses / max(uses[slots > 0].sum(), 1))
+        used.append(slots.astype(np.min_scalar_type(TRIGRAM_SLOTS - 1)))
+        log_ratios.append(np.log((1 - UNSEEN_SHARE) * ratios + UNSEEN_SHARE).astype(np.float32))
+    return LanguageModel(tuple(counts["lang"].to_pylist()), tuple(used), tuple(log_ratios))
 
 
 def _text_evidence(model: Broadcast, pages: pa.RecordBatch) -> dict:
     """The likelihood of each text under every language and under none, scaled to add up to 1."""
     slots, bounds = _trigrams(pages["text"])
-    fits = [row_sums(ratios.take(slots), bounds, np.float64) for ratios in model.value.log_ratios]
+    fits = [row_sums(ratios.take(slots), bounds, np.float64) for ratios in model.value.tables()]
     fits = np.column_stack([*fits, np.zeros(len(pages))]) / OVERLAP
     fits = np.exp(fits - fits.max(axis=1, keepdims=True))
     return {

@@ -5,13 +5,16 @@ The texts and addresses are made up for the tests.
 
 import random
 import re
+from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 
+from corpus_pipeline import drop_unidentified
 from gatebook.llm import frames
 from gatebook.llm.language import fit_languages, identify_languages
-from gatebook.llm.queries import held_out, read_table, text_languages
+from gatebook.llm.queries import as_pages, held_out, read_table, text_languages
 from tests.llm.support import SYLLABLES, prose, table, vocabulary
 
 PAGES = "doc_id long, text string, declared string, url string"
@@ -63,6 +66,19 @@ def test_odd_rows(spark, model):
     assert [(row.confidence, row.host) for row in found[2:5]] == [(0, "extra")] * 3
 
 
+def test_the_rarest_of_many_languages_are_identified_and_kept(spark, small_data):
+    draw, rows = random.Random(0), []
+    tags = ["".join(letters) for letters in product(ascii_lowercase, repeat=2)][:150]
+    for place, tag in enumerate(tags):
+        words = ["".join(draw.choices(ascii_lowercase, k=6)) for _ in range(20)]
+        for _ in range(3 if place < 128 else 2):
+            rows.append((len(rows), prose(draw, words, 60), tag, "one.example"))
+    corpus = table(spark, rows, "doc_id long, text string, lang string, source string")
+    found = identify_languages(as_pages(corpus), fit_languages(corpus)).collect()
+    assert sum(row.language == rows[row.doc_id][2] for row in found) == len(rows)
+    assert drop_unidentified(spark, corpus, small_data).count() == len(rows)
+
+
 def test_empty_tables(spark, model):
     assert identify_languages(table(spark, [], PAGES), model).count() == 0
     blank = fit_languages(table(spark, [], "text string, lang string"))
