@@ -91,6 +91,19 @@ def dates_read(monkeypatch):
     return run
 
 
+@pytest.fixture
+def writes(monkeypatch):
+    """The path and the rows of every Parquet write from here on."""
+    write, seen = DataFrameWriter.parquet, []
+
+    def watched(writer, path, *args, **kwargs):
+        seen.append((path, writer._df))
+        write(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return seen
+
+
 @pytest.fixture
 def with_stops(monkeypatch):
     """Run a job until it ends, stopping it after its first write to a folder, its second and so on.

@@ -3,6 +3,7 @@
 import csv
 from datetime import date, timedelta
 from functools import partial
+from itertools import takewhile
 from pathlib import Path
 
 import pytest
@@ -282,6 +283,21 @@ def test_visits_and_swipes_all_arrive_in_either_order(spark, medium_data, tmp_pa
     assert one.count() == sum(map(len, parts))
 
 
+def test_a_first_load_by_two_rules_pairs_and_writes_once(
+    spark, small_data, warehouse, writes, monkeypatch
+):
+    monkeypatch.setattr("gatebook.plans.daily_fact.SWIPES_PER_FILE", 30, raising=False)
+    fact = repair.warehouse_refresh(spark, small_data, warehouse.folder.path)
+    assert_as_defined(fact, "warehouse_refresh", small_data)
+    first_load = takewhile(lambda write: "/quarantine" not in write[0], writes)
+    from_swipes = [
+        Path(path).stem
+        for path, rows in first_load
+        if any("/event_date=" in file for file in rows.inputFiles())
+    ]
+    assert sorted(from_swipes) == [DAILY_FACT.name, "swiped_days"]
+
+
 def test_a_second_refresh_changes_nothing(spark, awkward_data, warehouse):
     repair.warehouse_refresh(spark, awkward_data, warehouse.folder.path)
     files = data_files(warehouse.table(DAILY_FACT).folder.path)
