@@ -75,6 +75,17 @@ def test_merge_rewrites_only_the_partitions_it_changes(table, notes):
     assert files_of(table, 3) == untouched
 
 
+def test_a_merge_copies_large_files_without_shuffling_them(spark, table, notes, writes, capsys):
+    stored = spark.range(40_000).selectExpr("int(nullif(id, 0)) id", "'a' note", "int(id % 2) part")
+    table.merge(stored.limit(0), removals=notes(*STORED))
+    table.append(stored)
+    table.merge(notes((None, "new", 0), (1, "new", 1), (-1, "e", 4)), removals=notes((2, "a", 0)))
+    untouched = [(number, "a", number % 2) for number in range(3, 40_000)]
+    assert_same_rows(table.read(), [(None, "new", 0), (1, "new", 1), (-1, "e", 4), *untouched])
+    dict(writes)[table.folder.path].explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_a_merge_stopped_while_copying_loses_no_row(warehouse, table, notes, monkeypatch):
     def clear_then_stop(self, rows, partitions):
         self.replace_partition(notes(), 1)
