@@ -1,5 +1,6 @@
 """Sliced windows and salted joins equal the plain ones, and do spread a busy key."""
 
+import re
 from datetime import date
 
 import pytest
@@ -15,8 +16,9 @@ from gatebook.operators.skew import (
     with_next,
     with_position,
 )
-from tests.samples import days, random_swipes
-from tests.support import assert_same_rows, frame, settings
+from gatebook.reports.quality import repeated_events
+from tests.samples import at, days, random_swipes
+from tests.support import assert_as_defined, assert_same_rows, frame, settings, write_inputs
 
 KEY = ["badge_id"]
 AS_ON_A_CLUSTER = {
@@ -115,3 +117,25 @@ def test_pairing_spreads_a_busy_badge_over_tasks(crowded):
 def test_salting_spreads_a_busy_badge_over_tasks(crowded):
     joined = salted_join(crowded, crowded.groupBy(*KEY).count(), KEY, "event_id")
     assert largest_task_share(joined, "count") < 2 / 32
+
+
+@pytest.fixture
+def copied(spark):
+    """3,000 swipes, a third of them copies of one, for tasks of 100 rows."""
+    rows = random_swipes(4, 1900, days(date(2026, 1, 5), 12), [str(n) for n in range(40)])
+    rows += [(10**6 + n, *row[1:]) for n, row in enumerate(rows[:100])]
+    rows += [(2 * 10**6 + n, "stuck", at("01-05 08:00"), None) for n in range(1000)]
+    with settings(spark, {"spark.gatebook.rowsPerTask": "100"}):
+        yield rows
+
+
+def fixed_task_counts(rows, capsys):
+    rows.explain()
+    return re.findall(r"(\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+
+
+def test_repeated_swipes_are_grouped_in_tasks_of_bounded_size(spark, tmp_path, copied, capsys):
+    data_dir = write_inputs(tmp_path, badge_events=copied)
+    found = repeated_events(spark, data_dir)
+    assert fixed_task_counts(found, capsys) == ["31"]
+    assert_as_defined(found, "repeated_events", data_dir)
