@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from gatebook.models.anomalies import badge_days
 from gatebook.operators.medians import exact_medians
 from gatebook.operators.sessions import SWIPE_ORDER, pair_swipes
 from gatebook.operators.skew import (
@@ -139,3 +140,11 @@ def test_repeated_swipes_are_grouped_in_tasks_of_bounded_size(spark, tmp_path, c
     found = repeated_events(spark, data_dir)
     assert fixed_task_counts(found, capsys) == ["31"]
     assert_as_defined(found, "repeated_events", data_dir)
+
+
+def test_badge_days_count_copies_once_in_tasks_of_bounded_size(spark, copied, capsys):
+    swipes = frame(spark, "badge_events", copied)
+    found = badge_days(swipes).select("badge_id", "date_id", "swipes")
+    assert fixed_task_counts(found, capsys) == ["31", "31"]
+    distinct = swipes.drop("event_id").distinct()
+    assert_same_rows(found, distinct.groupBy("badge_id", F.to_date("event_time")).count())
